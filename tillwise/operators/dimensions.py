@@ -1,0 +1,21 @@
+"""Joining large facts to small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor instead of shuffling the facts.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(dimension: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dimension`` for a broadcast join only if it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the table turns out to be
+    large; a larger table is returned unmarked and joins by shuffle, where adaptive execution can still
+    pick a broadcast from runtime sizes. Use it for raw dimension tables, not for expensive derived
+    frames, since the check runs the plan once.
+    """
+    rows = dimension.limit(max_rows + 1).count()
+    return F.broadcast(dimension) if rows <= max_rows else dimension
