@@ -317,3 +317,142 @@ def run_session_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def run_checkout_batch(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return checkout_batch(t.store_stock, t.cart_requests, t.shoppers, new_run_folder(spark, "checkout"))
+
+
+# Reference SQL (DuckDB, over views named after the input tables), compared with the queries in tests.
+# The allocation is stated as a recursive CTE that walks each (session, item) one request at a time.
+
+CATALOG_LISTING_SQL = "SELECT item, price, stock FROM store_stock"
+
+_VALIDATION_CTES = """
+requests AS (SELECT DISTINCT session_id, seq, item_text, qty_text FROM cart_requests),
+cuts AS (SELECT session_id, min(seq) AS cut FROM requests WHERE lower(item_text) = 'done' GROUP BY session_id),
+kept AS (
+  SELECT r.* FROM requests r LEFT JOIN cuts c ON r.session_id = c.session_id
+  WHERE c.cut IS NULL OR r.seq < c.cut),
+matched AS (
+  SELECT k.session_id, k.seq, s.item,
+         CASE WHEN regexp_matches(trim(k.qty_text), '^[+-]?[0-9]+$')
+              THEN TRY_CAST(trim(k.qty_text) AS BIGINT) END AS q
+  FROM kept k LEFT JOIN store_stock s ON lower(s.item) = lower(k.item_text)),
+validated AS (
+  SELECT session_id, seq, item,
+         CASE WHEN item IS NOT NULL THEN q END AS quantity,
+         CASE WHEN item IS NULL THEN 'not_found' WHEN q IS NULL THEN 'invalid_quantity' ELSE 'valid' END
+           AS status
+  FROM matched)
+"""
+
+_ALLOCATION_CTES = (
+    _VALIDATION_CTES
+    + """,
+ordered AS (
+  SELECT v.session_id, v.seq, v.item, v.quantity, s.stock,
+         row_number() OVER (PARTITION BY v.session_id, v.item ORDER BY v.seq) AS rn
+  FROM validated v JOIN store_stock s ON v.item = s.item
+  WHERE v.status = 'valid'),
+walk(session_id, item, rn, seq, quantity, status, stock_after) AS (
+  SELECT session_id, item, rn, seq, quantity,
+         CASE WHEN quantity <= stock THEN 'accepted' ELSE 'insufficient_stock' END,
+         CASE WHEN quantity <= stock THEN stock - quantity ELSE stock END
+  FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.session_id, o.item, o.rn, o.seq, o.quantity,
+         CASE WHEN o.quantity <= w.stock_after THEN 'accepted' ELSE 'insufficient_stock' END,
+         CASE WHEN o.quantity <= w.stock_after THEN w.stock_after - o.quantity ELSE w.stock_after END
+  FROM walk w JOIN ordered o ON o.session_id = w.session_id AND o.item = w.item AND o.rn = w.rn + 1),
+decisions AS (
+  SELECT session_id, seq, item, quantity, status, CAST(stock_after AS BIGINT) AS stock_after FROM walk
+  UNION ALL
+  SELECT session_id, seq, item, quantity, status, CAST(NULL AS BIGINT) FROM validated WHERE status <> 'valid'),
+lines AS (
+  SELECT session_id, CAST(row_number() OVER (PARTITION BY session_id ORDER BY first_seq) AS BIGINT) AS line_no,
+         item, quantity, price, quantity * price AS amount
+  FROM (
+    SELECT d.session_id, d.item, CAST(sum(d.quantity) AS BIGINT) AS quantity, min(d.seq) AS first_seq, s.price
+    FROM decisions d JOIN store_stock s ON d.item = s.item
+    WHERE d.status = 'accepted'
+    GROUP BY d.session_id, d.item, s.price)),
+fees AS (
+  SELECT session_id, name, address, distance_text, d AS distance_km,
+         CAST(CASE WHEN d <= 15 THEN 50 WHEN d <= 30 THEN 100 END AS BIGINT) AS delivery_fee
+  FROM (
+    SELECT *, CASE WHEN regexp_matches(trim(distance_text), '^[+-]?[0-9]+$')
+                   THEN TRY_CAST(trim(distance_text) AS BIGINT) END AS d
+    FROM shoppers)),
+bills AS (
+  SELECT f.session_id, f.name, f.address, f.distance_km,
+         CAST(COALESCE(t.subtotal, 0) AS BIGINT) AS subtotal, f.delivery_fee,
+         CAST(COALESCE(t.subtotal, 0) + f.delivery_fee AS BIGINT) AS total
+  FROM fees f LEFT JOIN (SELECT session_id, sum(amount) AS subtotal FROM lines GROUP BY session_id) t
+    ON t.session_id = f.session_id
+  WHERE f.delivery_fee IS NOT NULL)
+"""
+)
+
+REQUEST_VALIDATION_SQL = f"WITH {_VALIDATION_CTES} SELECT * FROM validated"
+
+STOCK_ALLOCATION_SQL = f"WITH RECURSIVE {_ALLOCATION_CTES} SELECT * FROM decisions"
+
+CART_LINES_SQL = f"WITH RECURSIVE {_ALLOCATION_CTES} SELECT * FROM lines"
+
+REMAINING_STOCK_SQL = f"""
+WITH RECURSIVE {_ALLOCATION_CTES}
+SELECT d.session_id, d.item,
+       CAST(s.stock - sum(CASE WHEN d.status = 'accepted' THEN d.quantity ELSE 0 END) AS BIGINT) AS remaining
+FROM decisions d JOIN store_stock s ON d.item = s.item
+GROUP BY d.session_id, d.item, s.stock
+"""
+
+DELIVERY_FEE_SQL = f"WITH RECURSIVE {_ALLOCATION_CTES} SELECT session_id, distance_km, delivery_fee FROM fees"
+
+UNDELIVERABLE_SESSIONS_SQL = f"""
+WITH RECURSIVE {_ALLOCATION_CTES}
+SELECT session_id, name, address, distance_text, distance_km FROM fees WHERE delivery_fee IS NULL
+"""
+
+FINAL_BILL_SQL = f"WITH RECURSIVE {_ALLOCATION_CTES} SELECT * FROM bills"
+
+CHECKOUT_BATCH_SQL = FINAL_BILL_SQL
+
+BILL_LINE_TEXT_SQL = f"""
+WITH RECURSIVE {_ALLOCATION_CTES}
+SELECT l.session_id, l.line_no,
+       l.item || ' - ' || CAST(l.quantity AS VARCHAR) || ' pcs - Rs ' || CAST(l.price AS VARCHAR) || ' each'
+         AS description
+FROM lines l WHERE l.session_id IN (SELECT session_id FROM bills)
+"""
+
+ITEM_DEMAND_SUMMARY_SQL = f"""
+WITH RECURSIVE {_ALLOCATION_CTES}
+SELECT s.item,
+       CAST(count(d.item) AS BIGINT) AS valid_requests,
+       CAST(count(CASE WHEN d.status = 'accepted' THEN 1 END) AS BIGINT) AS accepted_requests,
+       CAST(count(CASE WHEN d.status = 'insufficient_stock' THEN 1 END) AS BIGINT) AS refused_requests,
+       CAST(COALESCE(sum(CASE WHEN d.status = 'accepted' THEN d.quantity END), 0) AS BIGINT) AS accepted_units,
+       CAST(count(DISTINCT CASE WHEN d.status = 'accepted' THEN d.session_id END) AS BIGINT) AS sessions,
+       CAST(COALESCE(sum(CASE WHEN d.status = 'accepted' THEN d.quantity END), 0) * s.price AS BIGINT) AS revenue
+FROM store_stock s
+LEFT JOIN (SELECT * FROM decisions WHERE status IN ('accepted', 'insufficient_stock')) d ON d.item = s.item
+GROUP BY s.item, s.price
+"""
+
+SESSION_FUNNEL_SQL = f"""
+WITH RECURSIVE {_ALLOCATION_CTES}
+SELECT r.session_id, CAST(r.typed AS BIGINT) AS typed, r.finished,
+       CAST(COALESCE(o.kept, 0) AS BIGINT) AS kept,
+       CAST(COALESCE(o.not_found, 0) AS BIGINT) AS not_found,
+       CAST(COALESCE(o.invalid_quantity, 0) AS BIGINT) AS invalid_quantity,
+       CAST(COALESCE(o.accepted, 0) AS BIGINT) AS accepted,
+       CAST(COALESCE(o.refused, 0) AS BIGINT) AS refused,
+       r.session_id IN (SELECT session_id FROM bills) AS billed
+FROM (SELECT session_id, count(*) AS typed, bool_or(lower(item_text) = 'done') AS finished
+      FROM requests GROUP BY session_id) r
+LEFT JOIN (
+  SELECT session_id, count(*) AS kept,
+         count(CASE WHEN status = 'not_found' THEN 1 END) AS not_found,
+         count(CASE WHEN status = 'invalid_quantity' THEN 1 END) AS invalid_quantity,
+         count(CASE WHEN status = 'accepted' THEN 1 END) AS accepted,
+         count(CASE WHEN status = 'insufficient_stock' THEN 1 END) AS refused
+  FROM decisions GROUP BY session_id) o ON o.session_id = r.session_id
+"""

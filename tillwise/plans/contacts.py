@@ -160,3 +160,87 @@ def run_contact_snapshot_clone(spark: SparkSession, folder: str) -> DataFrame:
 def run_contact_backup_sync(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return contact_backup_sync(t.contacts, t.contact_edits, new_run_folder(spark, "contact-sync"))
+
+
+# Reference SQL (DuckDB, over views named after the input tables), compared with the queries in tests.
+# The edit batch is stated as a recursive CTE that applies each cid's edits one at a time.
+
+_REPLAY_CTES = """
+edits AS (
+  SELECT DISTINCT edit_id, cid, op AS stored_op, lower(trim(op)) AS op, name, email, changed_at
+  FROM contact_edits),
+valid AS (
+  SELECT *, row_number() OVER (PARTITION BY cid ORDER BY changed_at, edit_id) AS rn
+  FROM edits WHERE cid IS NOT NULL AND op IN ('insert', 'update', 'delete')),
+keys AS (SELECT cid FROM contacts UNION SELECT cid FROM valid),
+steps(cid, rn, present, name, email, last_change, edit_id, op, changed_at, effective, held_name, held_email) AS (
+  SELECT k.cid, CAST(0 AS BIGINT), c.cid IS NOT NULL, c.name, c.email, c.last_change,
+         CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS BOOLEAN),
+         CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR)
+  FROM keys k LEFT JOIN contacts c ON c.cid = k.cid
+  UNION ALL
+  SELECT s.cid, v.rn,
+         CASE WHEN v.op = 'insert' THEN true WHEN v.op = 'delete' THEN false ELSE s.present END,
+         CASE WHEN (v.op = 'insert' AND NOT s.present) OR (v.op = 'update' AND s.present) THEN v.name
+              ELSE s.name END,
+         CASE WHEN (v.op = 'insert' AND NOT s.present) OR (v.op = 'update' AND s.present) THEN v.email
+              ELSE s.email END,
+         CASE WHEN (v.op = 'insert' AND NOT s.present) OR (v.op = 'update' AND s.present) THEN v.changed_at
+              ELSE s.last_change END,
+         v.edit_id, v.op, v.changed_at,
+         (v.op = 'insert' AND NOT s.present) OR (v.op <> 'insert' AND s.present),
+         s.name, s.email
+  FROM steps s JOIN valid v ON v.cid = s.cid AND v.rn = s.rn + 1),
+final AS (
+  SELECT s.* FROM steps s
+  JOIN (SELECT cid, max(rn) AS rn FROM steps GROUP BY cid) m ON m.cid = s.cid AND m.rn = s.rn)
+"""
+
+CONTACT_EDITS_APPLY_SQL = f"""
+WITH RECURSIVE {_REPLAY_CTES}
+SELECT cid, name, email, last_change FROM final WHERE present
+"""
+
+CONTACT_TOMBSTONES_SQL = f"""
+WITH RECURSIVE {_REPLAY_CTES}
+SELECT cid, held_name AS name, held_email AS email, changed_at AS deleted_at
+FROM steps WHERE op = 'delete' AND effective
+"""
+
+EDIT_BATCH_VALIDATION_SQL = f"""
+WITH RECURSIVE {_REPLAY_CTES}
+SELECT edit_id, cid, stored_op AS op,
+       CASE WHEN cid IS NULL THEN 'null_cid' ELSE 'bad_op' END AS reason
+FROM edits WHERE cid IS NULL OR op NOT IN ('insert', 'update', 'delete') OR op IS NULL
+UNION ALL
+SELECT s.edit_id, s.cid, e.stored_op,
+       CASE WHEN s.op = 'insert' THEN 'insert_existing' ELSE 'missing_target' END
+FROM steps s JOIN edits e ON e.edit_id = s.edit_id
+WHERE s.rn > 0 AND NOT s.effective
+"""
+
+CONTACT_CONSTRAINT_VIOLATIONS_SQL = """
+SELECT cid, 'null_key' AS rule, CAST(count(*) AS BIGINT) AS offending_rows FROM contacts
+WHERE cid IS NULL GROUP BY cid
+UNION ALL
+SELECT cid, 'duplicate_key', CAST(count(*) AS BIGINT) FROM contacts
+WHERE cid IS NOT NULL GROUP BY cid HAVING count(*) > 1
+UNION ALL
+SELECT cid, 'name_too_long', CAST(count(*) AS BIGINT) FROM contacts WHERE length(name) > 20 GROUP BY cid
+UNION ALL
+SELECT cid, 'email_too_long', CAST(count(*) AS BIGINT) FROM contacts WHERE length(email) > 30 GROUP BY cid
+"""
+
+CONTACT_SNAPSHOT_CLONE_SQL = "SELECT cid, name, email, last_change FROM contacts"
+
+CONTACT_BACKUP_SYNC_SQL = f"""
+WITH RECURSIVE {_REPLAY_CTES},
+source AS (SELECT cid, name, email, last_change FROM final WHERE present)
+SELECT COALESCE(s.cid, t.cid) AS cid,
+       CASE WHEN s.cid IS NOT NULL THEN s.name ELSE t.name END AS name,
+       CASE WHEN s.cid IS NOT NULL THEN s.email ELSE t.email END AS email,
+       CASE WHEN s.cid IS NOT NULL THEN s.last_change ELSE t.last_change END AS last_change,
+       CASE WHEN s.cid IS NOT NULL AND t.cid IS NOT NULL THEN 'update'
+            WHEN s.cid IS NOT NULL THEN 'insert' ELSE 'delete' END AS action
+FROM contacts t FULL OUTER JOIN source s ON s.cid = t.cid
+"""

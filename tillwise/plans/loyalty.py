@@ -481,3 +481,186 @@ def run_customer_loyalty_profile(spark: SparkSession, folder: str) -> DataFrame:
 def run_member_conversion_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return member_conversion_summary(t.purchases, t.menu, t.memberships)
+
+
+# ---------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the input tables). Each statement states a query's
+# result directly, without the pre-aggregations above, and the tests compare the two.
+# ---------------------------------------------------------------------------------------------------
+
+CUSTOMER_SPEND_SQL = """
+SELECT p.customer_id,
+       CAST(count(p.product_id) AS BIGINT) AS total_items,
+       CAST(sum(m.price) AS BIGINT) AS total_spend
+FROM purchases p LEFT JOIN menu m ON p.product_id = m.product_id
+GROUP BY p.customer_id
+"""
+
+MEMBER_SPEND_SQL = """
+SELECT b.customer_id,
+       CAST(count(p.product_id) AS BIGINT) AS total_items,
+       CAST(sum(m.price) AS BIGINT) AS total_spend
+FROM memberships b
+LEFT JOIN purchases p ON p.customer_id = b.customer_id
+LEFT JOIN menu m ON p.product_id = m.product_id
+GROUP BY b.customer_id
+"""
+
+VISIT_DAYS_SQL = """
+SELECT customer_id, CAST(count(DISTINCT order_date) AS BIGINT) AS visit_days
+FROM purchases GROUP BY customer_id
+"""
+
+CUSTOMER_VISIT_DATES_SQL = "SELECT DISTINCT customer_id, order_date FROM purchases"
+
+FIRST_PURCHASE_SQL = """
+SELECT customer_id, product_id, product_name, order_date FROM (
+  SELECT p.customer_id, p.product_id, m.product_name, p.order_date,
+         row_number() OVER (PARTITION BY p.customer_id ORDER BY p.order_date, p.product_id) AS rn
+  FROM purchases p JOIN menu m ON p.product_id = m.product_id
+  WHERE p.order_date IS NOT NULL
+) WHERE rn = 1
+"""
+
+TOP_PRODUCT_SQL = """
+SELECT m.product_id, m.product_name, CAST(count(*) AS BIGINT) AS purchases
+FROM purchases p JOIN menu m ON p.product_id = m.product_id
+GROUP BY m.product_id, m.product_name
+ORDER BY purchases DESC, m.product_id
+LIMIT 1
+"""
+
+CUSTOMER_PRODUCT_COUNTS_SQL = """
+SELECT customer_id, product_id, CAST(count(*) AS BIGINT) AS purchases
+FROM purchases WHERE product_id IS NOT NULL
+GROUP BY customer_id, product_id
+"""
+
+FAVOURITE_PRODUCTS_SQL = f"""
+WITH counts AS ({CUSTOMER_PRODUCT_COUNTS_SQL})
+SELECT c.customer_id, c.product_id, c.purchases
+FROM counts c
+JOIN (SELECT customer_id, max(purchases) AS most FROM counts GROUP BY customer_id) t
+  ON c.customer_id = t.customer_id AND c.purchases = t.most
+"""
+
+
+def _around_joining_sql(comparison: str, direction: str) -> str:
+    return f"""
+SELECT customer_id, product_id, order_date FROM (
+  SELECT p.customer_id, p.product_id, p.order_date,
+         row_number() OVER (PARTITION BY p.customer_id ORDER BY p.order_date {direction}, p.product_id) AS rn
+  FROM purchases p JOIN memberships b ON p.customer_id = b.customer_id
+  WHERE p.order_date IS NOT NULL AND b.join_date IS NOT NULL AND p.product_id IS NOT NULL
+    AND p.order_date {comparison} b.join_date
+) WHERE rn = 1
+"""
+
+
+FIRST_AFTER_JOINING_SQL = _around_joining_sql(">=", "ASC")
+LAST_UP_TO_JOINING_SQL = _around_joining_sql("<=", "DESC")
+LAST_BEFORE_JOINING_SQL = _around_joining_sql("<", "DESC")
+
+SPEND_BEFORE_JOINING_SQL = """
+SELECT p.customer_id, CAST(count(*) AS BIGINT) AS total_items, CAST(sum(m.price) AS BIGINT) AS total_spend
+FROM purchases p
+JOIN memberships b ON p.customer_id = b.customer_id
+JOIN menu m ON p.product_id = m.product_id
+WHERE p.order_date < b.join_date
+GROUP BY p.customer_id
+"""
+
+PRODUCT_POINT_RATES_SQL = """
+SELECT product_id, product_name, price, category,
+       CAST(CASE WHEN product_name = 'gyoza' THEN 20 ELSE 10 END AS INTEGER) AS points_rate
+FROM menu
+"""
+
+LOYALTY_POINTS_SQL = """
+SELECT p.customer_id,
+       CAST(sum(CAST(m.price AS BIGINT) * CASE WHEN m.product_name = 'gyoza' THEN 20 ELSE 10 END) AS BIGINT)
+         AS total_points,
+       CAST(sum(m.price) AS BIGINT) AS total_spend
+FROM purchases p JOIN menu m ON p.product_id = m.product_id
+GROUP BY p.customer_id
+"""
+
+PROMO_POINTS_SQL = """
+SELECT p.customer_id,
+       CAST(sum(CAST(m.price AS BIGINT) * CASE
+             WHEN p.order_date BETWEEN b.join_date AND b.join_date + 6 THEN 20
+             WHEN m.product_name = 'gyoza' THEN 20
+             ELSE 10 END) AS BIGINT) AS total_points
+FROM purchases p
+JOIN memberships b ON p.customer_id = b.customer_id
+JOIN menu m ON p.product_id = m.product_id
+WHERE p.order_date BETWEEN DATE '2021-01-01' AND DATE '2021-01-31'
+GROUP BY p.customer_id
+"""
+
+BONUS_WEEK_FLAGS_SQL = """
+SELECT p.customer_id, p.order_date, p.product_id, b.join_date,
+       COALESCE(p.order_date BETWEEN b.join_date AND b.join_date + 6, false) AS in_bonus_week
+FROM purchases p JOIN memberships b ON p.customer_id = b.customer_id
+"""
+
+POINTS_LEDGER_SQL = """
+SELECT customer_id, order_date, product_id, price, CAST(rate AS INTEGER) AS points_rate,
+       CAST(price AS BIGINT) * rate AS points
+FROM (
+  SELECT p.customer_id, p.order_date, p.product_id, m.price,
+         CASE WHEN p.order_date BETWEEN b.join_date AND b.join_date + 6 THEN 20
+              WHEN m.product_name = 'gyoza' THEN 20 ELSE 10 END AS rate
+  FROM purchases p
+  JOIN menu m ON p.product_id = m.product_id
+  LEFT JOIN memberships b ON p.customer_id = b.customer_id
+)
+"""
+
+MONTHLY_POINTS_STATEMENT_SQL = f"""
+SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS items, CAST(sum(price) AS BIGINT) AS spend,
+       CAST(sum(points) AS BIGINT) AS total_points
+FROM ({POINTS_LEDGER_SQL})
+WHERE order_date IS NOT NULL
+GROUP BY customer_id, date_trunc('month', order_date)
+"""
+
+CUSTOMER_LOYALTY_PROFILE_SQL = f"""
+WITH spend AS ({CUSTOMER_SPEND_SQL}),
+visits AS (
+  SELECT customer_id, count(DISTINCT order_date) AS visit_days,
+         min(order_date) AS first_order_date, max(order_date) AS last_order_date
+  FROM purchases GROUP BY customer_id),
+points AS ({LOYALTY_POINTS_SQL}),
+counts AS ({CUSTOMER_PRODUCT_COUNTS_SQL}),
+favourite AS (
+  SELECT customer_id, product_id FROM (
+    SELECT customer_id, product_id,
+           row_number() OVER (PARTITION BY customer_id ORDER BY purchases DESC, product_id) AS rn
+    FROM counts) WHERE rn = 1)
+SELECT s.customer_id, s.total_items, s.total_spend, CAST(v.visit_days AS BIGINT) AS visit_days,
+       v.first_order_date, v.last_order_date, b.customer_id IS NOT NULL AS is_member, b.join_date,
+       pt.total_points, f.product_id AS favourite_product_id
+FROM spend s
+JOIN visits v ON v.customer_id = s.customer_id
+LEFT JOIN memberships b ON b.customer_id = s.customer_id
+LEFT JOIN points pt ON pt.customer_id = s.customer_id
+LEFT JOIN favourite f ON f.customer_id = s.customer_id
+"""
+
+MEMBER_CONVERSION_SUMMARY_SQL = """
+SELECT b.customer_id, b.join_date,
+       CAST(count(CASE WHEN x.order_date < b.join_date THEN 1 END) AS BIGINT) AS items_before,
+       CAST(sum(CASE WHEN x.order_date < b.join_date THEN x.price END) AS BIGINT) AS spend_before,
+       CAST(count(CASE WHEN x.order_date >= b.join_date THEN 1 END) AS BIGINT) AS items_after,
+       CAST(sum(CASE WHEN x.order_date >= b.join_date THEN x.price END) AS BIGINT) AS spend_after
+FROM memberships b
+LEFT JOIN (
+  SELECT p.customer_id, p.order_date, m.price
+  FROM purchases p JOIN menu m ON p.product_id = m.product_id
+  WHERE p.order_date IS NOT NULL
+) x ON x.customer_id = b.customer_id
+WHERE b.join_date IS NOT NULL
+GROUP BY b.customer_id, b.join_date
+"""

@@ -62,3 +62,24 @@ def run_menu_feed_load(spark: SparkSession, folder: str) -> DataFrame:
 def run_menu_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return menu_feed_merge(t.menu, t.menu_feed, new_run_folder(spark, "menu-merge"))
+
+
+# Reference SQL (DuckDB, over views named after the input tables), compared with the queries in tests.
+
+MENU_FEED_LOAD_SQL = """
+SELECT DISTINCT product_id, product_name, TRY_CAST(trim(price_text) AS INTEGER) AS price, category, sent_at
+FROM menu_feed
+WHERE price_text IS NULL
+   OR (regexp_matches(trim(price_text), '^[+-]?[0-9]+$') AND TRY_CAST(trim(price_text) AS INTEGER) IS NOT NULL)
+"""
+
+MENU_FEED_MERGE_SQL = f"""
+WITH source AS ({MENU_FEED_LOAD_SQL})
+SELECT COALESCE(s.product_id, t.product_id) AS product_id,
+       CASE WHEN s.product_id IS NOT NULL THEN s.product_name ELSE t.product_name END AS product_name,
+       CASE WHEN s.product_id IS NOT NULL THEN s.price ELSE t.price END AS price,
+       CASE WHEN t.product_id IS NOT NULL THEN t.category END AS category,
+       CASE WHEN s.product_id IS NOT NULL AND t.product_id IS NOT NULL THEN 'update'
+            WHEN s.product_id IS NOT NULL THEN 'insert' ELSE 'delete' END AS action
+FROM menu t FULL OUTER JOIN source s ON s.product_id = t.product_id
+"""

@@ -290,3 +290,104 @@ def run_order_totals_report(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     out = new_run_folder(spark, "order-totals-report")
     return order_totals_report(t.accounts, t.order_headers, t.order_lines, out)
+
+
+# Reference SQL (DuckDB, over views named after the input tables), compared with the queries in tests.
+
+CUSTOMER_ORDER_TOTALS_SQL = """
+SELECT a.customer_number, a.customer_name,
+       CAST(count(DISTINCT h.order_number) AS BIGINT) AS total_orders,
+       CAST(sum(l.quantity_ordered * l.price_each) AS DECIMAL(38,2)) AS total_amount
+FROM accounts a
+JOIN order_headers h ON a.customer_number = h.customer_number
+JOIN order_lines l ON h.order_number = l.order_number
+GROUP BY a.customer_number, a.customer_name
+"""
+
+CUSTOMER_TOTALS_FROM_LINES_SQL = """
+SELECT customer_number, customer_name,
+       CAST(count(DISTINCT order_number) AS BIGINT) AS total_orders,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount_sum
+FROM (
+  SELECT a.customer_number, a.customer_name, h.order_number, l.quantity_ordered * l.price_each AS amount
+  FROM accounts a
+  JOIN order_headers h ON a.customer_number = h.customer_number
+  JOIN order_lines l ON h.order_number = l.order_number
+)
+GROUP BY customer_number, customer_name
+"""
+
+CUSTOMER_ORDERS_GRAND_TOTAL_SQL = """
+SELECT a.customer_number, a.customer_name,
+       CAST((SELECT count(DISTINCT h.order_number) FROM order_headers h
+             WHERE h.customer_number = a.customer_number) AS BIGINT) AS total_orders,
+       CAST((SELECT sum(l.quantity_ordered * l.price_each)
+             FROM order_headers h JOIN order_lines l ON h.order_number = l.order_number) AS DECIMAL(38,2))
+         AS total_amount
+FROM accounts a
+"""
+
+CUSTOMER_ORDERS_OWN_TOTAL_SQL = """
+SELECT a.customer_number, a.customer_name,
+       CAST(count(DISTINCT h.order_number) AS BIGINT) AS total_orders,
+       CAST(sum(l.quantity_ordered * l.price_each) AS DECIMAL(38,2)) AS total_amount
+FROM accounts a
+LEFT JOIN order_headers h ON a.customer_number = h.customer_number
+LEFT JOIN order_lines l ON h.order_number = l.order_number
+GROUP BY a.customer_number, a.customer_name
+"""
+
+CREDIT_RANKING_SQL = """
+SELECT customer_number, customer_name, credit_limit, country,
+       CAST(row_number() OVER (PARTITION BY country ORDER BY credit_limit DESC NULLS LAST, customer_number)
+            AS BIGINT) AS row_num,
+       CAST(rank() OVER (PARTITION BY country ORDER BY credit_limit DESC NULLS LAST) AS BIGINT) AS credit_rank,
+       CAST(dense_rank() OVER (PARTITION BY country ORDER BY credit_limit DESC NULLS LAST) AS BIGINT)
+         AS credit_dense_rank
+FROM accounts
+"""
+
+SECOND_BY_CREDIT_SQL = f"SELECT * FROM ({CREDIT_RANKING_SQL}) WHERE row_num = 2"
+
+QUANTITY_BANDS_SQL = """
+SELECT order_number, quantity_ordered,
+       CASE WHEN quantity_ordered > 30 THEN 'The quantity is greater than 30'
+            WHEN quantity_ordered = 30 THEN 'The quantity is 30'
+            ELSE 'The quantity is under 30' END AS remarks
+FROM order_lines
+"""
+
+ORDER_TOTALS_REPORT_SQL = CUSTOMER_ORDER_TOTALS_SQL
+
+ORDERS_WITHOUT_LINES_SQL = """
+SELECT order_number, customer_number, order_date, status FROM order_headers h
+WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_number = h.order_number)
+"""
+
+ORDER_LINES_AUDIT_SQL = """
+SELECT 'orphan_order' AS issue, CAST(count(*) AS BIGINT) AS line_rows FROM order_lines l
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_number = l.order_number)
+UNION ALL
+SELECT 'null_quantity', CAST(count(*) AS BIGINT) FROM order_lines WHERE quantity_ordered IS NULL
+UNION ALL
+SELECT 'null_price', CAST(count(*) AS BIGINT) FROM order_lines WHERE price_each IS NULL
+UNION ALL
+SELECT 'repeated_row', CAST(COALESCE(sum(n - 1), 0) AS BIGINT) FROM (
+  SELECT count(*) AS n FROM order_lines
+  GROUP BY order_number, order_line_number, product_code, quantity_ordered, price_each)
+"""
+
+TOP_CUSTOMERS_BY_COUNTRY_SQL = """
+WITH own AS (
+  SELECT a.customer_number, a.customer_name, a.country,
+         CAST(sum(l.quantity_ordered * l.price_each) AS DECIMAL(38,2)) AS total_amount
+  FROM accounts a
+  LEFT JOIN order_headers h ON a.customer_number = h.customer_number
+  LEFT JOIN order_lines l ON h.order_number = l.order_number
+  GROUP BY a.customer_number, a.customer_name, a.country),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY total_amount DESC, customer_number) AS position
+  FROM own WHERE total_amount IS NOT NULL)
+SELECT country, customer_number, customer_name, total_amount, CAST(position AS BIGINT) AS position
+FROM ranked WHERE position <= 3
+"""

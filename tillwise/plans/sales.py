@@ -163,3 +163,40 @@ def run_approx_spend_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def run_customer_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return customer_id_variants(t.purchases, t.memberships)
+
+
+# Reference SQL (DuckDB, over views named after the input tables), compared with the queries in tests.
+
+PURCHASES_INGEST_SQL = """
+SELECT customer_id, order_date, product_id, received_at FROM purchases
+WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND product_id IS NOT NULL
+"""
+
+DAILY_PRODUCT_SALES_SQL = """
+SELECT p.order_date, p.product_id, m.product_name,
+       CAST(count(*) AS BIGINT) AS units, CAST(sum(m.price) AS BIGINT) AS revenue,
+       CAST(count(DISTINCT p.customer_id) AS BIGINT) AS buyers
+FROM purchases p JOIN menu m ON p.product_id = m.product_id
+WHERE p.order_date IS NOT NULL
+GROUP BY p.order_date, p.product_id, m.product_name
+"""
+
+ORPHAN_PURCHASES_SQL = """
+SELECT p.product_id, CAST(count(*) AS BIGINT) AS units,
+       CAST(count(DISTINCT p.customer_id) AS BIGINT) AS buyers,
+       min(p.order_date) AS first_date, max(p.order_date) AS last_date
+FROM purchases p
+WHERE p.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM menu m WHERE m.product_id = p.product_id)
+GROUP BY p.product_id
+"""
+
+CUSTOMER_ID_VARIANTS_SQL = r"""
+WITH v AS (
+  SELECT customer_id, upper(regexp_replace(customer_id, '^\s+|\s+$', '', 'g')) AS canonical_id,
+         CAST(count(*) AS BIGINT) AS units
+  FROM purchases GROUP BY customer_id)
+SELECT customer_id, canonical_id, units,
+       canonical_id IN (SELECT customer_id FROM purchases UNION SELECT customer_id FROM memberships)
+         AS canonical_known
+FROM v WHERE customer_id <> canonical_id
+"""
