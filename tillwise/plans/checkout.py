@@ -40,12 +40,19 @@ def catalog_listing(store_stock: DataFrame) -> DataFrame:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per (session_id, seq): re-delivered rows are copies and count once."""
-    return requests.dropDuplicates(["session_id", "seq"])
+    """One row per (session_id, seq): re-delivered rows are copies and count once.
+
+    Because rows sharing the key are copies, a plain ``distinct`` over the columns the checkout uses is
+    the same as de-duplicating on the key, and it plans as a hash aggregation combined map-side.
+    """
+    return requests.select("session_id", "seq", "item_text", "qty_text").distinct()
 
 
 def session_cuts(requests: DataFrame) -> DataFrame:
-    """Per session that typed ``done``: the seq of its first ``done`` (any letter case, untrimmed)."""
+    """Per session that typed ``done``: the seq of its first ``done`` (any letter case, untrimmed).
+
+    Re-delivered copies cannot change a minimum, so this reads the raw requests without de-duplicating.
+    """
     return (
         requests.filter(F.lower("item_text") == DONE_WORD)
         .groupBy("session_id")
@@ -60,7 +67,7 @@ def request_validation(requests: DataFrame, store_stock: DataFrame) -> DataFrame
     otherwise ``valid`` with the parsed quantity, or ``invalid_quantity`` with a NULL quantity.
     """
     once = distinct_requests(requests)
-    kept = once.join(session_cuts(once), "session_id", "left").filter(
+    kept = once.join(session_cuts(requests), "session_id", "left").filter(
         F.col("_cut").isNull() | (F.col("seq") < F.col("_cut"))
     )
     catalog = bounded_broadcast(store_stock.select("item", F.lower("item").alias("_match")))
@@ -85,14 +92,22 @@ def stock_allocation(requests: DataFrame, store_stock: DataFrame) -> DataFrame:
 
     Valid rows become ``accepted`` (stock falls by the quantity) or ``insufficient_stock`` (stock
     unchanged); ``stock_after`` is the stock left after the decision. Other rows pass through with a
-    NULL ``stock_after``.
+    NULL ``stock_after``. All rows go through one sorted pass; only valid ones are decided.
     """
     checked = request_validation(requests, store_stock)
     opening = bounded_broadcast(store_stock.select("item", F.col("stock").alias("_opening")))
-    valid = checked.filter(F.col("status") == VALID).drop("status").join(opening, "item")
-    decided = allocate_in_order(valid, ["session_id", "item"], "seq", "quantity", "_opening").drop("_opening")
-    passed = checked.filter(F.col("status") != VALID).withColumn("stock_after", F.lit(None).cast("bigint"))
-    return decided.unionByName(passed).select("session_id", "seq", "item", "quantity", "status", "stock_after")
+    rows = checked.join(opening, "item", "left").withColumn("_decide", F.col("status") == VALID)
+    decided = allocate_in_order(
+        rows, ["session_id", "item"], "seq", "quantity", "_opening", status_col="_decision", decide_col="_decide"
+    )
+    return decided.select(
+        "session_id",
+        "seq",
+        "item",
+        "quantity",
+        F.coalesce("_decision", "status").alias("status"),
+        "stock_after",
+    )
 
 
 def cart_lines(decisions: DataFrame, store_stock: DataFrame) -> DataFrame:

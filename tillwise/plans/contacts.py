@@ -26,10 +26,11 @@ MAX_LENGTHS = {"name": 20, "email": 30}
 
 def classify_edits(edits: DataFrame) -> DataFrame:
     """Edits counted once per ``edit_id``, with the normalised ``_op`` and a ``reason`` (NULL when valid):
-    ``null_cid`` first, then ``bad_op``."""
+    ``null_cid`` first, then ``bad_op``. Rows sharing an ``edit_id`` are copies, so ``distinct`` (a
+    map-side hash aggregation) removes re-deliveries."""
     op = F.lower(F.trim("op"))
     reason = F.when(F.col("cid").isNull(), F.lit("null_cid")).when(~op.isin(*VALID_OPS), F.lit("bad_op"))
-    return edits.dropDuplicates(["edit_id"]).withColumn("_op", op).withColumn("reason", reason)
+    return edits.distinct().withColumn("_op", op).withColumn("reason", reason)
 
 
 def replayed(contacts: DataFrame, edits: DataFrame) -> DataFrame:

@@ -36,11 +36,11 @@ def split_purchases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_menu_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded, quarantine) rows of the supplier's menu feed.
 
-    Rows sent twice (same product id) are copies and count once. A NULL price text loads as a NULL
+    Rows sent twice (same product id) are copies and count once (``distinct``). A NULL price text loads as a NULL
     price; otherwise, after trimming spaces, it must be an optional sign and ASCII digits within the
     int range. Anything else is quarantined with its text and the reason ``bad_price_text``.
     """
-    once = feed.dropDuplicates(["product_id"])
+    once = feed.distinct()
     price = parse_whole_number("price_text", "int")
     ok = F.col("price_text").isNull() | price.isNotNull()
     tagged = once.withColumn("price", price).withColumn("_ok", ok)

@@ -48,49 +48,50 @@ def _whole_number(text) -> int | None:
     return value if LONG_MIN <= value <= LONG_MAX else None
 
 
-def decide_session(rows: pd.DataFrame, catalog: dict[str, tuple[str, int, int]]) -> list[tuple]:
-    """Decisions of one session's distinct rows (``seq``, ``item_text``, ``qty_text``) as tuples of
-    (seq, item, quantity, status, stock_after). ``catalog`` maps the lower-cased item to
+def decide_session(rows: list[tuple], catalog: dict[str, tuple[str, int, int]]) -> list[tuple]:
+    """Decisions of one session's distinct rows, given as (seq, item_text, qty_text) sorted by seq, as
+    tuples of (seq, item, quantity, status, stock_after). ``catalog`` maps the lower-cased item to
     (item, price, stock)."""
-    ordered = rows.sort_values("seq")
     decisions: list[list] = []
     by_item: dict[str, list[int]] = {}
-    for seq, text, qty in zip(ordered["seq"], ordered["item_text"], ordered["qty_text"]):
-        if str(text).lower() == "done":
+    for seq, text, qty in rows:
+        lowered = str(text).lower()
+        if lowered == "done":
             break
-        match = catalog.get(str(text).lower())
+        match = catalog.get(lowered)
         if match is None:
-            decisions.append([int(seq), None, None, "not_found", None])
+            decisions.append([seq, None, None, "not_found", None])
             continue
         quantity = _whole_number(qty)
         if quantity is None:
-            decisions.append([int(seq), match[0], None, "invalid_quantity", None])
+            decisions.append([seq, match[0], None, "invalid_quantity", None])
             continue
         by_item.setdefault(match[0], []).append(len(decisions))
-        decisions.append([int(seq), match[0], quantity, "valid", None])
-    stock = {item: s for item, _, s in catalog.values()}
+        decisions.append([seq, match[0], quantity, "valid", None])
     for item, positions in by_item.items():
-        statuses, after = decide_group([decisions[p][2] for p in positions], stock[item])
+        opening = catalog[item.lower()][2]
+        statuses, after = decide_group([decisions[p][2] for p in positions], opening)
         for p, status, left in zip(positions, statuses, after):
             decisions[p][3], decisions[p][4] = status, left
     return [tuple(d) for d in decisions]
 
 
-def _merge_state(batches: Iterator[pd.DataFrame], state: GroupState) -> tuple[pd.DataFrame, bool]:
-    """The session's distinct rows after this trigger, and whether any row was new."""
-    frames = [b[["seq", "item_text", "qty_text"]] for b in batches]
-    incoming = pd.concat(frames, ignore_index=True)
+def _merge_state(batches: Iterator[pd.DataFrame], state: GroupState) -> tuple[list[tuple], bool]:
+    """The session's distinct rows after this trigger, sorted by seq, and whether any row was new."""
     if state.exists:
         seqs, items, qtys = state.get
-        known = pd.DataFrame({"seq": list(seqs), "item_text": list(items), "qty_text": list(qtys)})
+        rows = {int(s): (t, q) for s, t, q in zip(seqs, items, qtys)}
     else:
-        known = incoming.iloc[0:0]
-    merged = pd.concat([known, incoming], ignore_index=True).drop_duplicates("seq", keep="first")
-    changed = len(merged) > len(known)
+        rows = {}
+    known = len(rows)
+    for batch in batches:
+        for s, t, q in zip(batch["seq"].tolist(), batch["item_text"].tolist(), batch["qty_text"].tolist()):
+            rows.setdefault(int(s), (t, None if q is None or (isinstance(q, float) and q != q) else q))
+    ordered = sorted((s, t, q) for s, (t, q) in rows.items())
+    changed = len(rows) > known
     if changed:
-        merged = merged.sort_values("seq")
-        state.update((merged["seq"].astype("int64").tolist(), merged["item_text"].tolist(), merged["qty_text"].tolist()))
-    return merged, changed
+        state.update(([r[0] for r in ordered], [r[1] for r in ordered], [r[2] for r in ordered]))
+    return ordered, changed
 
 
 def _decision_step(catalog):
@@ -115,13 +116,15 @@ def _decision_step(catalog):
 
 
 def _subtotal_step(catalog):
-    prices = {item: price for item, price, _ in catalog.values()}
-
     def step(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
         rows, changed = _merge_state(batches, state)
         if not changed:
             return
-        subtotal = sum(prices[item] * q for _, item, q, status, _ in decide_session(rows, catalog) if status == "accepted")
+        subtotal = sum(
+            catalog[item.lower()][1] * q
+            for _, item, q, status, _ in decide_session(rows, catalog)
+            if status == "accepted"
+        )
         yield pd.DataFrame({"session_id": [key[0]], "subtotal": [subtotal]})
 
     return step
