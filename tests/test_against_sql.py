@@ -25,6 +25,7 @@ CASES = [
     (sales.run_daily_product_sales, sales.DAILY_PRODUCT_SALES_SQL),
     (sales.run_orphan_purchases, sales.ORPHAN_PURCHASES_SQL),
     (sales.run_customer_id_variants, sales.CUSTOMER_ID_VARIANTS_SQL),
+    (sales.run_purchase_arrival_lag, sales.PURCHASE_ARRIVAL_LAG_SQL),
     (loyalty.run_spend_before_joining, loyalty.SPEND_BEFORE_JOINING_SQL),
     (loyalty.run_product_point_rates, loyalty.PRODUCT_POINT_RATES_SQL),
     (loyalty.run_loyalty_points, loyalty.LOYALTY_POINTS_SQL),
@@ -56,6 +57,7 @@ CASES = [
     (orders.run_orders_without_lines, orders.ORDERS_WITHOUT_LINES_SQL),
     (orders.run_order_lines_audit, orders.ORDER_LINES_AUDIT_SQL),
     (orders.run_top_customers_by_country, orders.TOP_CUSTOMERS_BY_COUNTRY_SQL),
+    (orders.run_order_status_summary, orders.ORDER_STATUS_SUMMARY_SQL),
     (contacts.run_contact_edits_apply, contacts.CONTACT_EDITS_APPLY_SQL),
     (contacts.run_contact_tombstones, contacts.CONTACT_TOMBSTONES_SQL),
     (contacts.run_edit_batch_validation, contacts.EDIT_BATCH_VALIDATION_SQL),

@@ -226,6 +226,22 @@ def approx_order_amount_quantiles(
     )
 
 
+def order_status_summary(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order status: orders, orders that have lines, their order lines and total amount (NULL when no
+    line adds to it). Shows how much value sits in cancelled, disputed or held orders. Lines are reduced
+    to one row per order before meeting the headers."""
+    per_order = lines.groupBy("order_number").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(line_amount()).alias("_amount")
+    )
+    joined = headers.select("order_number", "status").join(per_order, "order_number", "left")
+    return joined.groupBy("status").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.count("_lines").cast("bigint").alias("orders_with_lines"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("order_lines"),
+        F.sum("_amount").cast(AMOUNT_TYPE).alias("total_amount"),
+    )
+
+
 def order_totals_report(accounts: DataFrame, headers: DataFrame, lines: DataFrame, out_path: str) -> DataFrame:
     """Write :func:`customer_order_totals` as a new version of the report table at ``out_path``, stored
     ordered by amount (highest first, NULL last) then account, and return the stored rows."""
@@ -286,6 +302,11 @@ def run_approx_order_amount_quantiles(spark: SparkSession, folder: str) -> DataF
     return approx_order_amount_quantiles(t.order_headers, t.order_lines)
 
 
+def run_order_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return order_status_summary(t.order_headers, t.order_lines)
+
+
 def run_order_totals_report(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     out = new_run_folder(spark, "order-totals-report")
@@ -391,3 +412,14 @@ ranked AS (
 SELECT country, customer_number, customer_name, total_amount, CAST(position AS BIGINT) AS position
 FROM ranked WHERE position <= 3
 """
+
+ORDER_STATUS_SUMMARY_SQL = """
+SELECT h.status, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(x.n) AS BIGINT) AS orders_with_lines,
+       CAST(COALESCE(sum(x.n), 0) AS BIGINT) AS order_lines,
+       CAST(sum(x.amount) AS DECIMAL(38,2)) AS total_amount
+FROM order_headers h
+LEFT JOIN (SELECT order_number, count(*) AS n, sum(quantity_ordered * price_each) AS amount
+           FROM order_lines GROUP BY order_number) x ON x.order_number = h.order_number
+GROUP BY h.status
+"""

@@ -132,6 +132,31 @@ def customer_id_variants(purchases: DataFrame, memberships: DataFrame) -> DataFr
     )
 
 
+def purchase_arrival_lag(purchases: DataFrame) -> DataFrame:
+    """Purchase rows per load month (UTC calendar month of ``received_at``) and arrival lag band: how
+    many whole UTC days after the sale the row was loaded. Bands: ``same_day`` (0 days or fewer),
+    ``1-3``, ``4-30``, ``over_30`` and ``unknown_date`` for rows without an order date. Days are counted
+    from epoch seconds, so the result does not depend on the session time zone."""
+    load_day = F.floor(F.unix_seconds("received_at") / F.lit(86400))
+    sale_day = F.datediff(F.col("order_date"), F.lit("1970-01-01").cast("date"))
+    lag = load_day - sale_day
+    band = (
+        F.when(F.col("order_date").isNull(), F.lit("unknown_date"))
+        .when(lag <= 0, F.lit("same_day"))
+        .when(lag <= 3, F.lit("1-3"))
+        .when(lag <= 30, F.lit("4-30"))
+        .otherwise(F.lit("over_30"))
+    )
+    month = F.trunc(F.date_from_unix_date(load_day.cast("int")), "month")
+    return purchases.groupBy(month.alias("load_month"), band.alias("lag_band")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("purchase_rows")
+    )
+
+
+def run_purchase_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return purchase_arrival_lag(Tables(spark, folder).purchases)
+
+
 def run_purchases_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return purchases_ingest(Tables(spark, folder).purchases, new_run_folder(spark, "purchases-ingest"))
 
@@ -200,3 +225,15 @@ SELECT customer_id, canonical_id, units,
          AS canonical_known
 FROM v WHERE customer_id <> canonical_id
 """
+
+PURCHASE_ARRIVAL_LAG_SQL = """
+SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(load_day AS INTEGER)) AS DATE) AS load_month,
+       CASE WHEN order_date IS NULL THEN 'unknown_date'
+            WHEN load_day - (order_date - DATE '1970-01-01') <= 0 THEN 'same_day'
+            WHEN load_day - (order_date - DATE '1970-01-01') <= 3 THEN '1-3'
+            WHEN load_day - (order_date - DATE '1970-01-01') <= 30 THEN '4-30'
+            ELSE 'over_30' END AS lag_band,
+       CAST(count(*) AS BIGINT) AS purchase_rows
+FROM (SELECT order_date, CAST(floor(epoch(received_at) / 86400) AS BIGINT) AS load_day FROM purchases)
+GROUP BY ALL
+"""
