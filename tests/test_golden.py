@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.plans import checkout, contacts, loyalty, orders
-from tillwise.sources import TABLE_SCHEMAS
+from tillwise.operators import delete_where, insert_with_defaults, merge_by_key, tombstones, update_where
+from tillwise.sources import TABLE_SCHEMAS, latest_version, materialize, publish
 
 D = dt.date
 T0 = dt.datetime(2024, 1, 1)
@@ -244,7 +245,7 @@ def test_backup_sync(spark, sync_scenario, scratch):
     start, edits = sync_scenario
     report = contacts.contact_backup_sync(start, edits, scratch)
     assert rows(report, "cid", "action") == [(1, "update"), (2, "delete"), (3, "update"), (4, "insert")]
-    backup = contacts.latest_version(spark, f"{scratch}/backup")
+    backup = latest_version(spark, f"{scratch}/backup")
     assert rows(backup, "*") == rows(contacts.applied_contacts(start, edits), "*")
     again = contacts.sync_actions(backup, backup)
     assert {r[0] for r in rows(again, "action")} == {"update"}
@@ -314,3 +315,47 @@ def test_carts_and_bills(shop):
     assert all(r[0] != 4 for r in text)
     remaining = rows(checkout.remaining_stock(decisions, stock), "*")
     assert (1, "Apple", 0) in remaining and (5, "Orange", 0) in remaining and (2, "Banana", 12) in remaining
+
+
+def test_table_change_operators_replay_the_sync_exercise(spark, scratch):
+    """Insert three rows with a default stamp, back them up, update, delete, insert, then merge."""
+    schema = TABLE_SCHEMAS["contacts"]
+    empty = spark.createDataFrame([], schema)
+    seeded = insert_with_defaults(
+        empty,
+        spark.createDataFrame([(n, f"user{n}", f"u{n}@example.com") for n in (1, 2, 3)], "cid BIGINT, name STRING, email STRING"),
+        {"last_change": F.lit(T0)},
+    )
+    publish(seeded, f"{scratch}/backup")
+    backup = latest_version(spark, f"{scratch}/backup")
+    changed = update_where(
+        seeded, F.col("cid") == 1, {"email": F.lit("new@example.com")}, touch="last_change", now=F.lit(T1)
+    )
+    removed = tombstones(changed, F.col("cid") == 2, "last_change", F.lit(T1))
+    changed = delete_where(changed, F.col("cid") == 2)
+    changed = insert_with_defaults(
+        changed, spark.createDataFrame([(4, "user4", "u4@example.com")], "cid BIGINT, name STRING, email STRING"),
+        {"last_change": F.lit(T1)},
+    )
+    assert rows(removed, "cid", "last_change") == [(2, T1)]
+    assert rows(backup, "cid", "email") == [(1, "u1@example.com"), (2, "u2@example.com"), (3, "u3@example.com")]
+    merged = merge_by_key(backup, changed, "cid")
+    assert rows(merged, "cid", "email", "last_change", "action") == [
+        (1, "new@example.com", T1, "update"),
+        (2, "u2@example.com", T0, "delete"),
+        (3, "u3@example.com", T0, "update"),
+        (4, "u4@example.com", T1, "insert"),
+    ]
+    snapshot = materialize(changed, "current_contacts")
+    assert rows(spark.table("current_contacts"), "cid") == [(1,), (3,), (4,)]
+    assert snapshot.count() == 3
+
+
+def test_selected_column_merge_keeps_unlisted_columns(spark):
+    target = spark.createDataFrame([(1, "tea", 3, "old"), (2, "bun", 4, "old")], "product_id INT, product_name STRING, price INT, note STRING")
+    source = spark.createDataFrame([(1, "chai", None, "new"), (3, "pie", 6, "new")], "product_id INT, product_name STRING, price INT, note STRING")
+    merged = merge_by_key(target, source, "product_id", update_columns=["product_name", "price"])
+    assert rows(merged.filter("action != 'delete'"), "product_id", "product_name", "price", "note") == [
+        (1, "chai", None, "old"),
+        (3, "pie", 6, None),
+    ]

@@ -5,6 +5,7 @@ from tillwise.sources.tables import (
     TABLE_SCHEMAS,
     Tables,
     latest_version,
+    materialize,
     publish,
     read_table,
     table_path,
@@ -15,5 +16,5 @@ __all__ = [
     "first_null_reason",
     "split_menu_feed",
     "split_purchases",
-    "TABLE_SCHEMAS", "Tables", "latest_version", "publish", "read_table", "table_path", "work_root",
+    "TABLE_SCHEMAS", "Tables", "latest_version", "materialize", "publish", "read_table", "table_path", "work_root",
 ]

@@ -112,3 +112,15 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(path)
     newest = table.agg(F.max(VERSION_COLUMN)).first()[0]
     return table.filter(F.col(VERSION_COLUMN) == F.lit(newest)).drop(VERSION_COLUMN)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Keep a query's result under a session view name as a snapshot, not a lazy view.
+
+    The rows are computed once and written to the checkpoint folder (see :func:`work_root`), which also
+    cuts the lineage; later changes to the inputs do not change the view.
+    """
+    work_root(df.sparkSession)
+    snapshot = df.checkpoint(eager=True)
+    snapshot.createOrReplaceTempView(name)
+    return snapshot
