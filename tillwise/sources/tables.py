@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,15 +53,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy, typed access to the input tables of one folder: ``Tables(spark, folder).purchases``."""
+    """Lazy, typed access to the input tables of one folder: ``Tables(spark, folder).purchases``.
+
+    Each table is read once per ``Tables`` object, so a query that uses a table twice plans both uses
+    over the same relation and Spark can reuse its exchanges.
+    """
 
     spark: SparkSession
     folder: str
+    _read: dict = field(default_factory=dict, compare=False, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLE_SCHEMAS:
+        if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.folder, name)
+        return self._read[name]
 
 
 def work_root(spark: SparkSession) -> str:
