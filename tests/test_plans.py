@@ -3,6 +3,9 @@ selections reach the Parquet scan, and top-n per group runs as a partial group l
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from tests.conftest import data_folder
@@ -29,7 +32,11 @@ BATCH = [
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("run", BATCH, ids=[r.__name__.removeprefix("run_") for r in BATCH])
