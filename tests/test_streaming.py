@@ -35,7 +35,7 @@ def _arrival_order(name: str, redeliver: bool) -> pa.Table:
     return scrambled
 
 
-def _run_in_two_sessions(start, name: str, redeliver: bool, scratch: str, spark, *args):
+def _run_in_two_sessions(start, name: str, redeliver: bool, scratch: str, spark, *args, between=None):
     source = os.path.join(scratch, "source")
     state = os.path.join(scratch, "state")
     os.makedirs(source)
@@ -43,6 +43,8 @@ def _run_in_two_sessions(start, name: str, redeliver: bool, scratch: str, spark,
     _write_parts(source, name, rows.slice(0, rows.num_rows // 2), 2, 0)
     for q in _as_list(start(spark, source, *args, state, max_files_per_trigger=1)):
         streaming.common.run_to_completion(q)
+    if between is not None:
+        between(state)
     rest = rows.slice(rows.num_rows // 2)
     size = (rest.num_rows + 1) // 2
     for i in range(2):
@@ -67,6 +69,25 @@ def test_customer_spend_survives_restart(spark, scratch):
     assert_same_rows(streaming.current_customer_spend(spark, state), FOLDER, loyalty.CUSTOMER_SPEND_SQL)
 
 
+def test_compacted_change_log_reads_the_same(spark, scratch):
+    menu = read_table(spark, FOLDER, "menu")
+    bases = []
+
+    def compact_log(state):
+        bases.append(
+            streaming.common.compact(
+                spark, f"{state}/customer_spend", ["customer_id"],
+                "customer_id STRING, total_items BIGINT, total_spend BIGINT",
+            )
+        )
+
+    state = _run_in_two_sessions(
+        streaming.start_customer_spend, "purchases", False, scratch, spark, menu, between=compact_log
+    )
+    assert bases and bases[0] is not None
+    assert_same_rows(streaming.current_customer_spend(spark, state), FOLDER, loyalty.CUSTOMER_SPEND_SQL)
+
+
 def test_daily_sales_revise_late_days(spark, scratch):
     menu = read_table(spark, FOLDER, "menu")
     state = _run_in_two_sessions(streaming.start_daily_product_sales, "purchases", False, scratch, spark, menu)

@@ -3,10 +3,10 @@
 Every reader applies the declared schema instead of inferring one, so a file with an extra or re-typed
 column fails loudly rather than silently changing a query's types.
 
-Written tables are versioned: each write appends a new ``version=<stamp>`` partition to the table folder
-and readers take the newest one. A rerun therefore replaces the visible table without deleting anything
-that an earlier run (or another writer) left behind, and a run that fails before its commit leaves the
-previous version visible.
+Written tables are versioned: each write appends a new ``version=<stamp>`` partition to the table folder,
+then records the stamp in a small manifest, and readers take the newest recorded one. A rerun therefore
+replaces the visible table without deleting anything that an earlier run (or another writer) left behind,
+and a run that fails before its commit leaves the previous version visible.
 """
 
 from __future__ import annotations
@@ -104,21 +104,30 @@ def new_version_stamp() -> str:
 def publish(df: DataFrame, path: str, version: str | None = None, sort_by: list | None = None) -> str:
     """Append ``df`` as a new version of the table at ``path`` and return the version label.
 
-    ``sort_by`` stores the rows globally ordered (range-partitioned, then sorted within files).
+    The rows go to ``<path>/version=<label>``; only after that write has committed is the label appended
+    to the table's manifest (``<path>/_versions``), so readers never see a half-written version. Nothing
+    is overwritten or deleted. ``sort_by`` stores the rows globally ordered (range-partitioned, then sorted
+    within files).
     """
+    spark = df.sparkSession
     label = version or new_version_stamp()
     out = df.withColumn(VERSION_COLUMN, F.lit(label))
     if sort_by:
         out = out.orderBy(*sort_by)
     out.write.mode("append").partitionBy(VERSION_COLUMN).parquet(path)
+    spark.createDataFrame([(label,)], f"{VERSION_COLUMN} STRING").write.mode("append").parquet(f"{path}/_versions")
     return label
 
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table written with :func:`publish`, without its version column."""
-    table = spark.read.parquet(path)
-    newest = table.agg(F.max(VERSION_COLUMN)).first()[0]
-    return table.filter(F.col(VERSION_COLUMN) == F.lit(newest)).drop(VERSION_COLUMN)
+    """The newest committed version of a table written with :func:`publish`, without its version column.
+
+    Reads the small manifest for the newest label, then lists and reads only that version's folder.
+    """
+    newest = spark.read.parquet(f"{path}/_versions").agg(F.max(VERSION_COLUMN)).first()[0]
+    if newest is None:
+        raise ValueError(f"no committed version at {path}")
+    return spark.read.option("basePath", path).parquet(f"{path}/{VERSION_COLUMN}={newest}").drop(VERSION_COLUMN)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -47,7 +47,10 @@ class ChangelogSink:
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """Current view of a change log: per key, the rows written by the newest batch, each once.
 
-    A log that no batch has written to yet reads as empty (``schema`` gives its columns).
+    When the log has been compacted, the newest base snapshot stands in for every batch up to its own,
+    and only later batches are read; the batch id of each log file is constant, so Parquet statistics
+    skip the older files. A log that no batch has written to yet reads as empty (``schema`` gives its
+    columns).
     """
     reader = spark.read
     if schema is not None:
@@ -58,6 +61,10 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
+    base = _latest_base(spark, path)
+    if base is not None:
+        base_rows, base_batch = base
+        log = base_rows.unionByName(log.filter(F.col(BATCH_COLUMN) > F.lit(base_batch)))
     newest = Window.partitionBy(*keys)
     return (
         log.withColumn("_newest", F.max(BATCH_COLUMN).over(newest))
@@ -67,6 +74,48 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     )
 
 
+def _latest_base(spark: SparkSession, path: str) -> tuple[DataFrame, int] | None:
+    try:
+        newest = spark.read.parquet(f"{path}/_bases/_committed").agg(F.max(BATCH_COLUMN)).first()[0]
+    except AnalysisException:
+        return None
+    if newest is None:
+        return None
+    rows = spark.read.parquet(f"{path}/_bases/{BATCH_COLUMN}={newest}").withColumn(
+        BATCH_COLUMN, F.lit(newest).cast("bigint")
+    )
+    return rows, int(newest)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> int | None:
+    """Write the current view of a change log as a base snapshot so readers skip older batches.
+
+    Each key's newest rows are written with the batch id they came from, under ``_bases`` (ignored by
+    plain readers of the log), and the base is recorded as committed only after the write. Runs beside
+    a live stream: batches after the base keep appending to the log as before. Returns the base's batch
+    id, or None for an empty log.
+    """
+    log = spark.read.schema(f"{schema}, {BATCH_COLUMN} BIGINT").parquet(path)
+    upto = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return None
+    base = _latest_base(spark, path)
+    if base is not None and base[1] >= upto:
+        return base[1]
+    newest = Window.partitionBy(*keys)
+    stamped = (
+        log.filter(F.col(BATCH_COLUMN) <= F.lit(upto))
+        .unionByName(base[0] if base is not None else log.limit(0))
+        .withColumn("_newest", F.max(BATCH_COLUMN).over(newest))
+        .filter(F.col(BATCH_COLUMN) == F.col("_newest"))
+        .drop("_newest", BATCH_COLUMN)
+        .dropDuplicates()
+    )
+    stamped.write.mode("append").parquet(f"{path}/_bases/{BATCH_COLUMN}={upto}")
+    spark.createDataFrame([(upto,)], f"{BATCH_COLUMN} BIGINT").write.mode("append").parquet(f"{path}/_bases/_committed")
+    return int(upto)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()
