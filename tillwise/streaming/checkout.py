@@ -1,6 +1,7 @@
 """Streaming checkout: decide cart requests as they arrive and keep bills current.
 
-Each session's distinct requests so far live in Spark's state store (``applyInPandasWithState`` keyed by
+Arriving requests are joined with the catalog (a broadcast, stream-to-static join) and each session's
+distinct, matched requests so far live in Spark's state store (``applyInPandasWithState`` keyed by
 session). When new rows arrive for a session, its decisions are recomputed from all its rows in ``seq``
 order, so rows that arrive late, after rows with a higher ``seq``, or twice, end in exactly the batch
 result. Every update publishes the session's whole current snapshot to a change log; readers take the
@@ -22,18 +23,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillwise.operators import bounded_broadcast
 from tillwise.operators.allocation import decide_group
 from tillwise.plans.checkout import final_bill
 from tillwise.sources import read_table
 from tillwise.sources.tables import new_run_folder
 from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion
 
-# Catalog rows shipped to every task with the state function; larger catalogs are refused.
-MAX_CATALOG_ROWS = 100_000
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 _WHOLE = re.compile(r"[+-]?[0-9]+")
 
-REQUEST_STATE = "seqs ARRAY<BIGINT>, items ARRAY<STRING>, qtys ARRAY<STRING>"
+REQUEST_STATE = (
+    "seqs ARRAY<BIGINT>, texts ARRAY<STRING>, qtys ARRAY<STRING>, "
+    "items ARRAY<STRING>, prices ARRAY<BIGINT>, stocks ARRAY<BIGINT>"
+)
 DECISION_COLUMNS = "session_id BIGINT, seq BIGINT, item STRING, quantity BIGINT, status STRING, stock_after BIGINT"
 SUBTOTAL_COLUMNS = "session_id BIGINT, subtotal BIGINT"
 
@@ -48,99 +51,112 @@ def _whole_number(text) -> int | None:
     return value if LONG_MIN <= value <= LONG_MAX else None
 
 
-def decide_session(rows: list[tuple], catalog: dict[str, tuple[str, int, int]]) -> list[tuple]:
-    """Decisions of one session's distinct rows, given as (seq, item_text, qty_text) sorted by seq, as
-    tuples of (seq, item, quantity, status, stock_after). ``catalog`` maps the lower-cased item to
-    (item, price, stock)."""
+def _value(v):
+    return None if v is None or (isinstance(v, float) and v != v) else v
+
+
+def _row(values) -> tuple:
+    """One request as stored in state: (seq, item_text, qty_text, item, price, stock), with the numbers as
+    ints (a pandas column holding NULLs arrives as floats, which a BIGINT state field would not keep)."""
+    seq, text, qty, item, price, stock = (_value(v) for v in values)
+    return (
+        int(seq),
+        text,
+        qty,
+        item,
+        None if price is None else int(price),
+        None if stock is None else int(stock),
+    )
+
+
+def decide_session(rows: list[tuple]) -> list[tuple]:
+    """Decisions of one session's distinct rows, given sorted by seq as (seq, item_text, qty_text, item,
+    price, stock) where item, price and stock come from the catalog match (NULL when none), as tuples of
+    (seq, item, quantity, status, stock_after, price)."""
     decisions: list[list] = []
     by_item: dict[str, list[int]] = {}
-    for seq, text, qty in rows:
-        lowered = str(text).lower()
-        if lowered == "done":
+    opening: dict[str, int] = {}
+    for seq, text, qty, item, price, stock in rows:
+        if str(text).lower() == "done":
             break
-        match = catalog.get(lowered)
-        if match is None:
-            decisions.append([seq, None, None, "not_found", None])
+        if item is None:
+            decisions.append([seq, None, None, "not_found", None, None])
             continue
         quantity = _whole_number(qty)
         if quantity is None:
-            decisions.append([seq, match[0], None, "invalid_quantity", None])
+            decisions.append([seq, item, None, "invalid_quantity", None, price])
             continue
-        by_item.setdefault(match[0], []).append(len(decisions))
-        decisions.append([seq, match[0], quantity, "valid", None])
+        by_item.setdefault(item, []).append(len(decisions))
+        opening[item] = int(stock)
+        decisions.append([seq, item, quantity, "valid", None, price])
     for item, positions in by_item.items():
-        opening = catalog[item.lower()][2]
-        statuses, after = decide_group([decisions[p][2] for p in positions], opening)
+        statuses, after = decide_group([decisions[p][2] for p in positions], opening[item])
         for p, status, left in zip(positions, statuses, after):
             decisions[p][3], decisions[p][4] = status, left
     return [tuple(d) for d in decisions]
 
 
+_FIELDS = ("seq", "item_text", "qty_text", "item", "price", "stock")
+
+
 def _merge_state(batches: Iterator[pd.DataFrame], state: GroupState) -> tuple[list[tuple], bool]:
     """The session's distinct rows after this trigger, sorted by seq, and whether any row was new."""
+    rows: dict[int, tuple] = {}
     if state.exists:
-        seqs, items, qtys = state.get
-        rows = {int(s): (t, q) for s, t, q in zip(seqs, items, qtys)}
-    else:
-        rows = {}
+        for values in zip(*state.get):
+            row = _row(values)
+            rows[row[0]] = row
     known = len(rows)
     for batch in batches:
-        for s, t, q in zip(batch["seq"].tolist(), batch["item_text"].tolist(), batch["qty_text"].tolist()):
-            rows.setdefault(int(s), (t, None if q is None or (isinstance(q, float) and q != q) else q))
-    ordered = sorted((s, t, q) for s, (t, q) in rows.items())
+        for values in zip(*(batch[f].tolist() for f in _FIELDS)):
+            row = _row(values)
+            rows.setdefault(row[0], row)
+    ordered = [rows[s] for s in sorted(rows)]
     changed = len(rows) > known
     if changed:
-        state.update(([r[0] for r in ordered], [r[1] for r in ordered], [r[2] for r in ordered]))
+        state.update(tuple(list(column) for column in zip(*ordered)))
     return ordered, changed
 
 
-def _decision_step(catalog):
-    def step(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
-        rows, changed = _merge_state(batches, state)
-        if not changed:
-            return
-        decided = decide_session(rows, catalog) + [(None, None, None, None, None)]
-        columns = list(zip(*decided))
-        yield pd.DataFrame(
-            {
-                "session_id": pd.array([key[0]] * len(decided), dtype="Int64"),
-                "seq": pd.array(columns[0], dtype="Int64"),
-                "item": pd.Series(columns[1], dtype=object),
-                "quantity": pd.array(columns[2], dtype="Int64"),
-                "status": pd.Series(columns[3], dtype=object),
-                "stock_after": pd.array(columns[4], dtype="Int64"),
-            }
-        )
-
-    return step
-
-
-def _subtotal_step(catalog):
-    def step(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
-        rows, changed = _merge_state(batches, state)
-        if not changed:
-            return
-        subtotal = sum(
-            catalog[item.lower()][1] * q
-            for _, item, q, status, _ in decide_session(rows, catalog)
-            if status == "accepted"
-        )
-        yield pd.DataFrame({"session_id": [key[0]], "subtotal": [subtotal]})
-
-    return step
-
-
-def load_catalog(store_stock: DataFrame, max_rows: int = MAX_CATALOG_ROWS) -> dict[str, tuple[str, int, int]]:
-    """The catalog as a lookup from lower-cased item to (item, price, stock); refuses an unbounded table."""
-    rows = store_stock.select("item", "price", "stock").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"store catalog has more than {max_rows} rows")
-    return {r["item"].lower(): (r["item"], int(r["price"]), int(r["stock"])) for r in rows}
-
-
-def _session_stream(spark: SparkSession, source_folder: str, max_files_per_trigger: int | None) -> DataFrame:
-    return read_stream(spark, source_folder, "cart_requests", max_files_per_trigger).select(
-        "session_id", "seq", "item_text", "qty_text"
+def _decision_step(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
+    rows, changed = _merge_state(batches, state)
+    if not changed:
+        return
+    decided = [d[:5] for d in decide_session(rows)] + [(None, None, None, None, None)]
+    columns = list(zip(*decided))
+    yield pd.DataFrame(
+        {
+            "session_id": pd.array([key[0]] * len(decided), dtype="Int64"),
+            "seq": pd.array(columns[0], dtype="Int64"),
+            "item": pd.Series(columns[1], dtype=object),
+            "quantity": pd.array(columns[2], dtype="Int64"),
+            "status": pd.Series(columns[3], dtype=object),
+            "stock_after": pd.array(columns[4], dtype="Int64"),
+        }
+    )
+
+
+def _subtotal_step(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
+    rows, changed = _merge_state(batches, state)
+    if not changed:
+        return
+    subtotal = sum(d[5] * d[2] for d in decide_session(rows) if d[3] == "accepted")
+    yield pd.DataFrame({"session_id": [key[0]], "subtotal": [subtotal]})
+
+
+def _matched_requests(
+    spark: SparkSession, source_folder: str, store_stock: DataFrame, max_files_per_trigger: int | None
+) -> DataFrame:
+    """Arriving requests, each joined (stream to static, catalog broadcast after a size check) with the
+    catalog item it names ignoring case, so the state function needs no lookup of its own."""
+    catalog = bounded_broadcast(
+        store_stock.select(F.lower("item").alias("_match"), "item", "price", "stock")
+    )
+    requests = read_stream(spark, source_folder, "cart_requests", max_files_per_trigger)
+    return (
+        requests.withColumn("_match", F.lower("item_text"))
+        .join(catalog, "_match", "left")
+        .select("session_id", "seq", "item_text", "qty_text", "item", "price", "stock")
     )
 
 
@@ -149,10 +165,9 @@ def start_stock_allocation(
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start deciding requests as they arrive; snapshots go to ``<state>/decisions``."""
-    catalog = load_catalog(store_stock)
-    decided = _session_stream(spark, source_folder, max_files_per_trigger).groupBy("session_id").applyInPandasWithState(
-        _decision_step(catalog), DECISION_COLUMNS, REQUEST_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    decided = _matched_requests(spark, source_folder, store_stock, max_files_per_trigger).groupBy(
+        "session_id"
+    ).applyInPandasWithState(_decision_step, DECISION_COLUMNS, REQUEST_STATE, "update", GroupStateTimeout.NoTimeout)
     return (
         decided.writeStream.outputMode("update")
         .foreachBatch(ChangelogSink(f"{state_folder}/decisions"))
@@ -173,10 +188,9 @@ def start_final_bill(
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start keeping each session's cart subtotal current; updates go to ``<state>/subtotals``."""
-    catalog = load_catalog(store_stock)
-    subtotals = _session_stream(spark, source_folder, max_files_per_trigger).groupBy("session_id").applyInPandasWithState(
-        _subtotal_step(catalog), SUBTOTAL_COLUMNS, REQUEST_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    subtotals = _matched_requests(spark, source_folder, store_stock, max_files_per_trigger).groupBy(
+        "session_id"
+    ).applyInPandasWithState(_subtotal_step, SUBTOTAL_COLUMNS, REQUEST_STATE, "update", GroupStateTimeout.NoTimeout)
     return (
         subtotals.writeStream.outputMode("update")
         .foreachBatch(ChangelogSink(f"{state_folder}/subtotals"))
