@@ -119,3 +119,35 @@ def test_dates_are_whole_days(spark):
     t = Tables(spark, FOLDER)
     assert dict(t.purchases.dtypes)["order_date"] == "date"
     assert isinstance(t.purchases.select("order_date").dropna().first()[0], dt.date)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    accounts=st.lists(
+        st.tuples(st.sampled_from(["fr", "us", None]), st.one_of(st.none(), st.sampled_from([1, 2, 3]))),
+        min_size=1,
+        max_size=60,
+    ),
+    split_rows=st.sampled_from([1, 3, 1_000_000]),
+)
+def test_ranks_equal_a_sorted_walk_even_when_blocks_are_split(spark, accounts, split_rows):
+    from tillwise.operators import ranks_by_value
+
+    df = spark.createDataFrame(
+        [(n, c, v) for n, (c, v) in enumerate(accounts)], "id BIGINT, country STRING, v INT"
+    )
+    got = {
+        r["id"]: (r["row_num"], r["rank"], r["dense_rank"])
+        for r in ranks_by_value(df, "country", "v", "id", split_rows=split_rows).collect()
+    }
+    want = {}
+    for country in {c for c, _ in accounts}:
+        members = sorted(
+            [(n, v) for n, (c, v) in enumerate(accounts) if c == country],
+            key=lambda nv: (nv[1] is None, -(nv[1] or 0), nv[0]),
+        )
+        values = [v for _, v in members]
+        for pos, (n, v) in enumerate(members, start=1):
+            higher = [w for w in values if (v is None and w is not None) or (w is not None and v is not None and w > v)]
+            want[n] = (pos, len(higher) + 1, len(set(higher)) + 1)
+    assert got == want

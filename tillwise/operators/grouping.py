@@ -89,6 +89,11 @@ def top_n_per_group(
     return df.withColumn(position_col, F.row_number().over(w).cast("bigint")).filter(F.col(position_col) <= n)
 
 
+# Tied blocks larger than this are numbered in BLOCK_PIECES ordered pieces instead of one window partition.
+DEFAULT_BLOCK_SPLIT_ROWS = 1_000_000
+BLOCK_PIECES = 1024
+
+
 def ranks_by_value(
     df: DataFrame,
     partition_by: str,
@@ -97,17 +102,21 @@ def ranks_by_value(
     row_col: str = "row_num",
     rank_col: str = "rank",
     dense_col: str = "dense_rank",
+    split_rows: int = DEFAULT_BLOCK_SPLIT_ROWS,
 ) -> DataFrame:
     """Row number, rank and dense rank within ``partition_by`` by ``value_col`` descending, NULLs last.
 
-    ``row_col`` breaks ties by ascending ``tiebreak_col``; ranks ignore the tie-break. Partitions compare
-    exactly and a NULL partition value forms one partition.
+    ``row_col`` breaks ties by ascending ``tiebreak_col`` (which should be unique); ranks ignore the
+    tie-break. Partitions compare exactly and a NULL partition value forms one partition.
 
     Instead of one window per partition (a single task per country, say), ranks come from a histogram of
     (partition, value) counts: a value's rank is one plus the rows above it, its dense rank one plus the
     distinct values above it. Only the histogram, which is as small as the number of distinct values, is
-    windowed by partition. Row numbers then need order only inside a block of tied values, so the
-    remaining window is partitioned by (partition, value).
+    windowed by partition. Row numbers then need order only inside a block of tied values. A block with
+    more than ``split_rows`` rows is cut into ``BLOCK_PIECES`` ordered pieces at approximate quantiles of
+    the tie-break, so one task numbers about 1/1024 of it; each row's number is its block's rank plus
+    the rows of earlier pieces plus its position in its own piece, which stays exact whatever the cut
+    points are.
     """
     desc_nulls_last = F.col(value_col).desc_nulls_last()
     histogram = df.groupBy(partition_by, value_col).agg(F.count(F.lit(1)).alias("_block_rows"))
@@ -115,14 +124,46 @@ def ranks_by_value(
     histogram = histogram.select(
         F.col(partition_by).alias("_h_part"),
         F.col(value_col).alias("_h_value"),
+        "_block_rows",
         (F.coalesce(F.sum("_block_rows").over(above.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1)
         .cast("bigint")
         .alias(rank_col),
         F.row_number().over(above).cast("bigint").alias(dense_col),
     )
-    ranked = df.join(
-        histogram,
-        F.col(partition_by).eqNullSafe(F.col("_h_part")) & F.col(value_col).eqNullSafe(F.col("_h_value")),
-    ).drop("_h_part", "_h_value")
-    in_block = Window.partitionBy(partition_by, value_col).orderBy(F.col(tiebreak_col).asc_nulls_last())
-    return ranked.withColumn(row_col, (F.col(rank_col) + F.row_number().over(in_block) - 1).cast("bigint"))
+    same_block = F.col(partition_by).eqNullSafe(F.col("_h_part")) & F.col(value_col).eqNullSafe(F.col("_h_value"))
+    ranked = df.join(histogram, same_block).drop("_h_part", "_h_value")
+
+    big = histogram.filter(F.col("_block_rows") > split_rows).select("_h_part", "_h_value")
+    quantiles = ", ".join(f"{i / BLOCK_PIECES!r}D" for i in range(1, BLOCK_PIECES))
+    cuts = (
+        df.join(big, same_block)
+        .groupBy("_h_part", "_h_value")
+        .agg(F.expr(f"percentile_approx({tiebreak_col}, array({quantiles}), 10000)").alias("_cuts"))
+    )
+    piece = (
+        F.when(F.col(tiebreak_col).isNull(), F.lit(BLOCK_PIECES))
+        .when(F.col("_cuts").isNull(), F.lit(0))
+        .otherwise(F.expr(f"size(filter(_cuts, c -> c < {tiebreak_col}))"))
+    )
+    pieced = (
+        ranked.join(cuts, same_block, "left").drop("_h_part", "_h_value").withColumn("_piece", piece).drop("_cuts")
+    )
+
+    piece_rows = pieced.groupBy(partition_by, value_col, "_piece").agg(F.count(F.lit(1)).alias("_piece_rows"))
+    earlier = Window.partitionBy(partition_by, value_col).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = piece_rows.select(
+        F.col(partition_by).alias("_o_part"),
+        F.col(value_col).alias("_o_value"),
+        F.col("_piece").alias("_o_piece"),
+        F.coalesce(F.sum("_piece_rows").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    same_piece = (
+        F.col(partition_by).eqNullSafe(F.col("_o_part"))
+        & F.col(value_col).eqNullSafe(F.col("_o_value"))
+        & (F.col("_piece") == F.col("_o_piece"))
+    )
+    in_piece = Window.partitionBy(partition_by, value_col, "_piece").orderBy(F.col(tiebreak_col).asc_nulls_last())
+    numbered = pieced.join(offsets, same_piece).withColumn(
+        row_col, (F.col(rank_col) + F.col("_offset") + F.row_number().over(in_piece) - 1).cast("bigint")
+    )
+    return numbered.drop("_o_part", "_o_value", "_o_piece", "_offset", "_piece", "_block_rows")
