@@ -334,7 +334,7 @@ def run_checkout_batch(spark: SparkSession, folder: str) -> DataFrame:
     return checkout_batch(t.store_stock, t.cart_requests, t.shoppers, new_run_folder(spark, "checkout"))
 
 
-# Reference SQL (DuckDB, over views named after the input tables), compared with the queries in tests.
+# The same results in DuckDB SQL, over views named after the input tables; tests compare the two.
 # The allocation is stated as a recursive CTE that walks each (session, item) one request at a time.
 
 CATALOG_LISTING_SQL = "SELECT item, price, stock FROM store_stock"

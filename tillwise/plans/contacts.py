@@ -163,7 +163,7 @@ def run_contact_backup_sync(spark: SparkSession, folder: str) -> DataFrame:
     return contact_backup_sync(t.contacts, t.contact_edits, new_run_folder(spark, "contact-sync"))
 
 
-# Reference SQL (DuckDB, over views named after the input tables), compared with the queries in tests.
+# The same results in DuckDB SQL, over views named after the input tables; tests compare the two.
 # The edit batch is stated as a recursive CTE that applies each cid's edits one at a time.
 
 _REPLAY_CTES = """

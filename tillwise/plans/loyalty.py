@@ -484,7 +484,7 @@ def run_member_conversion_summary(spark: SparkSession, folder: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the input tables). Each statement states a query's
+# The same results in DuckDB SQL, over views named after the input tables. Each statement gives a query's
 # result directly, without the pre-aggregations above, and the tests compare the two.
 # ---------------------------------------------------------------------------------------------------
 

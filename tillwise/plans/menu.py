@@ -64,7 +64,7 @@ def run_menu_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
     return menu_feed_merge(t.menu, t.menu_feed, new_run_folder(spark, "menu-merge"))
 
 
-# Reference SQL (DuckDB, over views named after the input tables), compared with the queries in tests.
+# The same results in DuckDB SQL, over views named after the input tables; tests compare the two.
 
 MENU_FEED_LOAD_SQL = """
 SELECT DISTINCT product_id, product_name, TRY_CAST(trim(price_text) AS INTEGER) AS price, category, sent_at

@@ -313,7 +313,7 @@ def run_order_totals_report(spark: SparkSession, folder: str) -> DataFrame:
     return order_totals_report(t.accounts, t.order_headers, t.order_lines, out)
 
 
-# Reference SQL (DuckDB, over views named after the input tables), compared with the queries in tests.
+# The same results in DuckDB SQL, over views named after the input tables; tests compare the two.
 
 CUSTOMER_ORDER_TOTALS_SQL = """
 SELECT a.customer_number, a.customer_name,

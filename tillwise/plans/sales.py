@@ -190,7 +190,7 @@ def run_customer_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     return customer_id_variants(t.purchases, t.memberships)
 
 
-# Reference SQL (DuckDB, over views named after the input tables), compared with the queries in tests.
+# The same results in DuckDB SQL, over views named after the input tables; tests compare the two.
 
 PURCHASES_INGEST_SQL = """
 SELECT customer_id, order_date, product_id, received_at FROM purchases
