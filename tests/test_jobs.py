@@ -42,8 +42,10 @@ def test_contact_job_writes_snapshot_tombstones_and_rejections(spark, scratch):
     t = Tables(spark, ODD)
     snapshot = contacts.contact_edits_apply(t.contacts, t.contact_edits, scratch)
     assert snapshot.groupBy("cid").count().filter("count > 1").count() == 0
-    for table in ("tombstones", "rejected_edits"):
+    for table in ("tombstones", "quarantine", "no_effect"):
         assert latest_version(spark, f"{scratch}/{table}").count() > 0
+    reasons = {r[0] for r in latest_version(spark, f"{scratch}/quarantine").select("reason").distinct().collect()}
+    assert reasons <= {"null_cid", "bad_op"}
     assert t.contacts.count() == spark.read.schema("cid BIGINT").parquet(os.path.join(ODD, "contacts.parquet")).count()
 
 

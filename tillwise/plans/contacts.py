@@ -69,6 +69,16 @@ def contact_tombstones(contacts: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def quarantined_edits(edits: DataFrame) -> DataFrame:
+    """Edits that cannot be applied (NULL cid or unknown op), whole, with their ``reason``."""
+    return classify_edits(edits).filter(F.col("reason").isNotNull()).drop("_op")
+
+
+def edits_without_effect(contacts: DataFrame, edits: DataFrame) -> DataFrame:
+    """Valid edits that changed nothing: ``insert_existing`` or ``missing_target``."""
+    return edit_batch_validation(contacts, edits).filter(F.col("reason").isin("insert_existing", "missing_target"))
+
+
 def edit_batch_validation(contacts: DataFrame, edits: DataFrame) -> DataFrame:
     """Every edit that was rejected or had no effect, with the first reason that applies:
     ``null_cid``, ``bad_op``, ``insert_existing`` or ``missing_target``."""
@@ -131,7 +141,8 @@ def contact_edits_apply(contacts: DataFrame, edits: DataFrame, out_folder: str)
     spark = contacts.sparkSession
     version = publish(applied_contacts(contacts, edits), f"{out_folder}/contacts")
     publish(contact_tombstones(contacts, edits), f"{out_folder}/tombstones", version=version)
-    publish(edit_batch_validation(contacts, edits), f"{out_folder}/rejected_edits", version=version)
+    publish(quarantined_edits(edits), f"{out_folder}/quarantine", version=version)
+    publish(edits_without_effect(contacts, edits), f"{out_folder}/no_effect", version=version)
     return latest_version(spark, f"{out_folder}/contacts")
 
 
