@@ -60,17 +60,17 @@ def session_cuts(requests: DataFrame) -> DataFrame:
     )
 
 
-def request_validation(requests: DataFrame, store_stock: DataFrame) -> DataFrame:
-    """Cut each session at its first ``done`` and classify the rows before it.
+def _catalog(store_stock: DataFrame) -> DataFrame:
+    """The catalog keyed by lower-cased item, broadcast after a size check."""
+    return bounded_broadcast(store_stock.select(F.lower("item").alias("_match"), "item", "stock"))
 
-    ``not_found`` (item and quantity NULL) when the text matches no catalog item ignoring case;
-    otherwise ``valid`` with the parsed quantity, or ``invalid_quantity`` with a NULL quantity.
-    """
+
+def _validate(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Validated rows plus ``_opening``, the matched item's opening stock (NULL when not found)."""
     once = distinct_requests(requests)
     kept = once.join(session_cuts(requests), "session_id", "left").filter(
         F.col("_cut").isNull() | (F.col("seq") < F.col("_cut"))
     )
-    catalog = bounded_broadcast(store_stock.select("item", F.lower("item").alias("_match")))
     matched = kept.withColumn("_match", F.lower("item_text")).join(catalog, "_match", "left")
     quantity = parse_whole_number("qty_text")
     status = (
@@ -84,19 +84,28 @@ def request_validation(requests: DataFrame, store_stock: DataFrame) -> DataFrame
         "item",
         F.when(status == VALID, quantity).alias("quantity"),
         status.alias("status"),
+        F.col("stock").alias("_opening"),
     )
 
 
+def request_validation(requests: DataFrame, store_stock: DataFrame) -> DataFrame:
+    """Cut each session at its first ``done`` and classify the rows before it.
+
+    ``not_found`` (item and quantity NULL) when the text matches no catalog item ignoring case;
+    otherwise ``valid`` with the parsed quantity, or ``invalid_quantity`` with a NULL quantity.
+    """
+    return _validate(requests, _catalog(store_stock)).drop("_opening")
+
+
 def stock_allocation(requests: DataFrame, store_stock: DataFrame) -> DataFrame:
     """Decide every valid request per session and item in seq order against the session's stock.
 
     Valid rows become ``accepted`` (stock falls by the quantity) or ``insufficient_stock`` (stock
     unchanged); ``stock_after`` is the stock left after the decision. Other rows pass through with a
-    NULL ``stock_after``. All rows go through one sorted pass; only valid ones are decided.
+    NULL ``stock_after``. All rows go through one sorted pass; only valid ones are decided, and the
+    opening stock arrives with the catalog match, so the catalog is joined once.
     """
-    checked = request_validation(requests, store_stock)
-    opening = bounded_broadcast(store_stock.select("item", F.col("stock").alias("_opening")))
-    rows = checked.join(opening, "item", "left").withColumn("_decide", F.col("status") == VALID)
+    rows = _validate(requests, _catalog(store_stock)).withColumn("_decide", F.col("status") == VALID)
     decided = allocate_in_order(
         rows, ["session_id", "item"], "seq", "quantity", "_opening", status_col="_decision", decide_col="_decide"
     )

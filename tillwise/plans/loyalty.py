@@ -90,9 +90,9 @@ def customer_visit_dates(purchases: DataFrame) -> DataFrame:
 
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's earliest purchase of a menu product (ties to the smallest product id)."""
-    on_menu = purchases.join(bounded_broadcast(menu.select("product_id")), "product_id", "left_semi")
-    first = earliest_per_group(on_menu, ["customer_id"], "order_date", "product_id")
     names = bounded_broadcast(menu.select("product_id", "product_name"))
+    on_menu = purchases.join(names.select("product_id"), "product_id", "left_semi")
+    first = earliest_per_group(on_menu, ["customer_id"], "order_date", "product_id")
     return first.join(names, "product_id").select("customer_id", "product_id", "product_name", "order_date")
 
 

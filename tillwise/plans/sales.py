@@ -38,10 +38,10 @@ def daily_product_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     Rows are first reduced to one per (day, product, customer), so ``buyers`` is a plain count of the
     second aggregation instead of a distinct count, and both aggregations combine map-side.
     """
-    prices = bounded_broadcast(menu.select("product_id", "product_name", "price"))
+    products = bounded_broadcast(menu.select("product_id", "product_name", "price"))
     per_buyer = (
         purchases.filter(F.col("order_date").isNotNull())
-        .join(prices, "product_id")
+        .join(products.select("product_id", "price"), "product_id")
         .groupBy("order_date", "product_id", "customer_id")
         .agg(F.count(F.lit(1)).alias("units"), F.sum(F.col("price").cast("bigint")).alias("revenue"))
     )
@@ -50,8 +50,7 @@ def daily_product_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         F.sum("revenue").cast("bigint").alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("buyers"),
     )
-    names = bounded_broadcast(menu.select("product_id", "product_name"))
-    return per_day.join(names, "product_id").select(
+    return per_day.join(products.select("product_id", "product_name"), "product_id").select(
         "order_date", "product_id", "product_name", "units", "revenue", "buyers"
     )
 
@@ -76,11 +75,11 @@ def orphan_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def approx_product_buyers(purchases: DataFrame, menu: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct buyers per menu product, from mergeable HyperLogLog++ sketches."""
-    on_menu = purchases.join(bounded_broadcast(menu.select("product_id")), "product_id", "left_semi")
+    names = bounded_broadcast(menu.select("product_id", "product_name"))
+    on_menu = purchases.join(names.select("product_id"), "product_id", "left_semi")
     estimates = on_menu.groupBy("product_id").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate")
     )
-    names = bounded_broadcast(menu.select("product_id", "product_name"))
     return estimates.join(names, "product_id").select("product_id", "product_name", "buyers_estimate")
 
 
