@@ -16,11 +16,12 @@ from tillwise.operators.changes import (
     tombstones,
     update_where,
 )
-from tillwise.operators.edits import replay_edits
+from tillwise.operators.edits import apply_edits, replay_edits
 from tillwise.operators.allocation import allocate_in_order
 
 __all__ = [
     "allocate_in_order",
+    "apply_edits",
     "bounded_broadcast",
     "constraint_violations",
     "delete_where",

@@ -76,3 +76,30 @@ def replay_edits(
         ),
         F.lead(F.lit(1)).over(order).isNull().alias("_is_last"),
     )
+
+
+def apply_edits(
+    snapshot: DataFrame,
+    edits: DataFrame,
+    key: str,
+    values: Sequence[str],
+    stamp: str,
+    time_col: str,
+    id_col: str,
+    op_col: str = "op",
+) -> DataFrame:
+    """The snapshot after :func:`replay_edits`: one row per key present at the end, with ``key``,
+    ``values`` and ``stamp``.
+
+    Only keys that have edits are replayed; the rest of the snapshot passes through an anti join
+    untouched, so the windows sort the edit batch and its keys' rows, not the whole table.
+    """
+    touched = edits.select(key).distinct()
+    untouched = snapshot.join(touched, key, "left_anti")
+    replayed = replay_edits(
+        snapshot.join(touched, key, "left_semi"), edits, key, values, stamp, time_col, id_col, op_col
+    )
+    final = replayed.filter(F.col("_is_last") & F.col("_present_after")).select(
+        key, *[F.col(f"_after.{c}").alias(c) for c in values], F.col(f"_after.{stamp}").alias(stamp)
+    )
+    return untouched.select(key, *values, stamp).unionByName(final)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import constraint_violations, merge_by_key, replay_edits, require_unique_keys
+from tillwise.operators import apply_edits, constraint_violations, merge_by_key, replay_edits, require_unique_keys
 from tillwise.sources import Tables, latest_version, publish
 from tillwise.sources.tables import new_run_folder
 
@@ -33,12 +33,29 @@ def classify_edits(edits: DataFrame) -> DataFrame:
     return edits.distinct().withColumn("_op", op).withColumn("reason", reason)
 
 
+def _valid_edits(edits: DataFrame) -> DataFrame:
+    return (
+        classify_edits(edits)
+        .filter(F.col("reason").isNull())
+        .select("edit_id", "cid", F.col("_op").alias("op"), *VALUE_COLUMNS, "changed_at")
+    )
+
+
 def replayed(contacts: DataFrame, edits: DataFrame) -> DataFrame:
-    """Every snapshot row and valid edit after replay, with presence, effect and held values."""
-    valid = classify_edits(edits).filter(F.col("reason").isNull())
+    """Every valid edit, and the snapshot row of each edited cid, after replay, with presence, effect
+    and held values. Contacts without edits are left out: nothing happens to them."""
+    valid = _valid_edits(edits)
+    touched = contacts.join(valid.select("cid").distinct(), "cid", "left_semi")
     return replay_edits(
+        touched, valid, key="cid", values=list(VALUE_COLUMNS), stamp="last_change", time_col="changed_at", id_col="edit_id"
+    )
+
+
+def applied_contacts(contacts: DataFrame, edits: DataFrame) -> DataFrame:
+    """The snapshot after the edits: one row per cid present at the end; untouched rows unchanged."""
+    return apply_edits(
         contacts,
-        valid.select("edit_id", "cid", F.col("_op").alias("op"), *VALUE_COLUMNS, "changed_at"),
+        _valid_edits(edits),
         key="cid",
         values=list(VALUE_COLUMNS),
         stamp="last_change",
@@ -47,17 +64,6 @@ def replayed(contacts: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def applied_contacts(contacts: DataFrame, edits: DataFrame) -> DataFrame:
-    """The snapshot after the edits: one row per cid present at the end; untouched rows unchanged."""
-    final = replayed(contacts, edits).filter(F.col("_is_last") & F.col("_present_after"))
-    return final.select(
-        "cid",
-        F.col("_after.name").alias("name"),
-        F.col("_after.email").alias("email"),
-        F.col("_after.last_change").alias("last_change"),
-    )
-
-
 def contact_tombstones(contacts: DataFrame, edits: DataFrame) -> DataFrame:
     """Every delete that took effect: the cid, the values it held just before, and the delete's time."""
     rows = replayed(contacts, edits)
