@@ -216,12 +216,12 @@ final AS (
 
 CONTACT_EDITS_APPLY_SQL = f"""
 WITH RECURSIVE {_REPLAY_CTES}
-SELECT cid, name, email, last_change FROM final WHERE present
+SELECT cid, name, email, last_change AT TIME ZONE 'UTC' AS last_change FROM final WHERE present
 """
 
 CONTACT_TOMBSTONES_SQL = f"""
 WITH RECURSIVE {_REPLAY_CTES}
-SELECT cid, held_name AS name, held_email AS email, changed_at AS deleted_at
+SELECT cid, held_name AS name, held_email AS email, changed_at AT TIME ZONE 'UTC' AS deleted_at
 FROM steps WHERE op = 'delete' AND effective
 """
 
@@ -249,7 +249,7 @@ UNION ALL
 SELECT cid, 'email_too_long', CAST(count(*) AS BIGINT) FROM contacts WHERE length(email) > 30 GROUP BY cid
 """
 
-CONTACT_SNAPSHOT_CLONE_SQL = "SELECT cid, name, email, last_change FROM contacts"
+CONTACT_SNAPSHOT_CLONE_SQL = "SELECT cid, name, email, last_change AT TIME ZONE 'UTC' AS last_change FROM contacts"
 
 CONTACT_BACKUP_SYNC_SQL = f"""
 WITH RECURSIVE {_REPLAY_CTES},
@@ -257,7 +257,7 @@ source AS (SELECT cid, name, email, last_change FROM final WHERE present)
 SELECT COALESCE(s.cid, t.cid) AS cid,
        CASE WHEN s.cid IS NOT NULL THEN s.name ELSE t.name END AS name,
        CASE WHEN s.cid IS NOT NULL THEN s.email ELSE t.email END AS email,
-       CASE WHEN s.cid IS NOT NULL THEN s.last_change ELSE t.last_change END AS last_change,
+       (CASE WHEN s.cid IS NOT NULL THEN s.last_change ELSE t.last_change END) AT TIME ZONE 'UTC' AS last_change,
        CASE WHEN s.cid IS NOT NULL AND t.cid IS NOT NULL THEN 'update'
             WHEN s.cid IS NOT NULL THEN 'insert' ELSE 'delete' END AS action
 FROM contacts t FULL OUTER JOIN source s ON s.cid = t.cid

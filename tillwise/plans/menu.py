@@ -67,7 +67,8 @@ def run_menu_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
 # The same results in DuckDB SQL, over views named after the input tables; tests compare the two.
 
 MENU_FEED_LOAD_SQL = """
-SELECT DISTINCT product_id, product_name, TRY_CAST(trim(price_text) AS INTEGER) AS price, category, sent_at
+SELECT DISTINCT product_id, product_name, TRY_CAST(trim(price_text) AS INTEGER) AS price, category,
+       sent_at AT TIME ZONE 'UTC' AS sent_at
 FROM menu_feed
 WHERE price_text IS NULL
    OR (regexp_matches(trim(price_text), '^[+-]?[0-9]+$') AND TRY_CAST(trim(price_text) AS INTEGER) IS NOT NULL)

@@ -192,7 +192,7 @@ def run_customer_id_variants(spark: SparkSession, folder: str) -> DataFrame:
 # The same results in DuckDB SQL, over views named after the input tables; tests compare the two.
 
 PURCHASES_INGEST_SQL = """
-SELECT customer_id, order_date, product_id, received_at FROM purchases
+SELECT customer_id, order_date, product_id, received_at AT TIME ZONE 'UTC' AS received_at FROM purchases
 WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND product_id IS NOT NULL
 """
 
