@@ -74,3 +74,11 @@ def test_scale_settings_size_partitions_from_input():
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(huge["spark.sql.shuffle.partitions"]) == 819200
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_command_line_runs_a_query_into_a_versioned_table(spark, scratch):
+    from tillwise.cli import available_queries, main
+
+    assert len(available_queries()) >= 67
+    assert main(["order_status_summary", "--input", data_folder("sf0.001"), "--output", f"{scratch}/out"]) == 0
+    assert latest_version(spark, f"{scratch}/out").count() > 0
