@@ -89,7 +89,7 @@ def top_n_per_group(
     return df.withColumn(position_col, F.row_number().over(w).cast("bigint")).filter(F.col(position_col) <= n)
 
 
-# Tied blocks larger than this are numbered in BLOCK_PIECES ordered pieces instead of one window partition.
+# Tied blocks larger than this are numbered in BLOCK_PIECES ordered ranges instead of one window partition.
 DEFAULT_BLOCK_SPLIT_ROWS = 1_000_000
 BLOCK_PIECES = 1024
 
@@ -113,10 +113,11 @@ def ranks_by_value(
     (partition, value) counts: a value's rank is one plus the rows above it, its dense rank one plus the
     distinct values above it. Only the histogram, which is as small as the number of distinct values, is
     windowed by partition. Row numbers then need order only inside a block of tied values. A block with
-    more than ``split_rows`` rows is cut into ``BLOCK_PIECES`` ordered pieces at approximate quantiles of
-    the tie-break, so one task numbers about 1/1024 of it; each row's number is its block's rank plus
-    the rows of earlier pieces plus its position in its own piece, which stays exact whatever the cut
-    points are.
+    more than ``split_rows`` rows is cut into ``BLOCK_PIECES`` equal-width ranges of the (numeric)
+    tie-break between its smallest and largest value, so with evenly spread keys one task numbers about
+    1/1024 of it. Each row's number is its block's rank plus the rows of earlier pieces plus its position
+    in its own piece; that is exact for any cut, and the cut depends only on the block's minimum and
+    maximum, so a recomputed task always lands every row in the same piece.
     """
     desc_nulls_last = F.col(value_col).desc_nulls_last()
     histogram = df.groupBy(partition_by, value_col).agg(F.count(F.lit(1)).alias("_block_rows"))
@@ -134,19 +135,23 @@ def ranks_by_value(
     ranked = df.join(histogram, same_block).drop("_h_part", "_h_value")
 
     big = histogram.filter(F.col("_block_rows") > split_rows).select("_h_part", "_h_value")
-    quantiles = ", ".join(f"{i / BLOCK_PIECES!r}D" for i in range(1, BLOCK_PIECES))
-    cuts = (
+    spans = (
         df.join(big, same_block)
         .groupBy("_h_part", "_h_value")
-        .agg(F.expr(f"percentile_approx({tiebreak_col}, array({quantiles}), 10000)").alias("_cuts"))
+        .agg(F.min(tiebreak_col).alias("_lo"), F.max(tiebreak_col).alias("_hi"))
     )
+    width = (F.col("_hi") - F.col("_lo")).cast("double") + 1.0
+    position = (F.col(tiebreak_col) - F.col("_lo")).cast("double") / width * BLOCK_PIECES
     piece = (
         F.when(F.col(tiebreak_col).isNull(), F.lit(BLOCK_PIECES))
-        .when(F.col("_cuts").isNull(), F.lit(0))
-        .otherwise(F.expr(f"size(filter(_cuts, c -> c < {tiebreak_col}))"))
+        .when(F.col("_lo").isNull(), F.lit(0))
+        .otherwise(F.least(F.floor(position), F.lit(BLOCK_PIECES - 1)).cast("int"))
     )
     pieced = (
-        ranked.join(cuts, same_block, "left").drop("_h_part", "_h_value").withColumn("_piece", piece).drop("_cuts")
+        ranked.join(spans, same_block, "left")
+        .drop("_h_part", "_h_value")
+        .withColumn("_piece", piece)
+        .drop("_lo", "_hi")
     )
 
     piece_rows = pieced.groupBy(partition_by, value_col, "_piece").agg(F.count(F.lit(1)).alias("_piece_rows"))

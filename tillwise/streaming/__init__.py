@@ -13,6 +13,7 @@ from tillwise.streaming.checkout import (
     start_final_bill,
     start_stock_allocation,
 )
+from tillwise.streaming.common import compact, latest_rows
 from tillwise.streaming.contacts import current_contacts, run_stream_contact_upsert, start_contact_upsert
 from tillwise.streaming.purchases import (
     current_customer_spend,
@@ -27,6 +28,8 @@ from tillwise.streaming.purchases import (
 )
 
 __all__ = [
+    "compact",
+    "latest_rows",
     "current_contacts",
     "current_customer_spend",
     "current_daily_product_sales",
