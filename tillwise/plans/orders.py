@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators import ranks_by_value, top_n_per_group
+from tillwise.operators.grouping import DEFAULT_BLOCK_SPLIT_ROWS
 from tillwise.sources import Tables, latest_version, publish
 from tillwise.sources.tables import new_run_folder
 
@@ -114,11 +115,12 @@ def _own_totals(accounts: DataFrame, headers: DataFrame, lines: DataFrame) -> Da
     )
 
 
-def credit_ranking(accounts: DataFrame) -> DataFrame:
+def credit_ranking(accounts: DataFrame, split_rows: int = DEFAULT_BLOCK_SPLIT_ROWS) -> DataFrame:
     """Row number, rank and dense rank of every account by credit limit within its country.
 
     Countries compare exactly and NULL is one country; limits run high to low with NULL last; row
-    numbers break ties by ascending account number, ranks do not.
+    numbers break ties by ascending account number, ranks do not. Blocks of equal limits larger than
+    ``split_rows`` are numbered in ordered pieces (see ``ranks_by_value``).
     """
     ranked = ranks_by_value(
         accounts,
@@ -128,6 +130,7 @@ def credit_ranking(accounts: DataFrame) -> DataFrame:
         row_col="row_num",
         rank_col="credit_rank",
         dense_col="credit_dense_rank",
+        split_rows=split_rows,
     )
     return ranked.select(
         "customer_number", "customer_name", "credit_limit", "country", "row_num", "credit_rank", "credit_dense_rank"
