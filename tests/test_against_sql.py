@@ -36,6 +36,7 @@ CASES = [
     (loyalty.run_monthly_points_statement, loyalty.MONTHLY_POINTS_STATEMENT_SQL),
     (loyalty.run_customer_loyalty_profile, loyalty.CUSTOMER_LOYALTY_PROFILE_SQL),
     (loyalty.run_member_conversion_summary, loyalty.MEMBER_CONVERSION_SUMMARY_SQL),
+    (loyalty.run_member_monthly_retention, loyalty.MEMBER_MONTHLY_RETENTION_SQL),
     (loyalty.run_member_spend, loyalty.MEMBER_SPEND_SQL),
     (loyalty.run_customer_spend, loyalty.CUSTOMER_SPEND_SQL),
     (loyalty.run_visit_days, loyalty.VISIT_DAYS_SQL),
@@ -66,6 +67,7 @@ CASES = [
     (contacts.run_contact_backup_sync, contacts.CONTACT_BACKUP_SYNC_SQL),
     (menu.run_menu_feed_load, menu.MENU_FEED_LOAD_SQL),
     (menu.run_menu_feed_merge, menu.MENU_FEED_MERGE_SQL),
+    (menu.run_menu_price_changes, menu.MENU_PRICE_CHANGES_SQL),
 ]
 
 

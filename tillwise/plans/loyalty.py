@@ -383,6 +383,37 @@ def customer_loyalty_profile(
     )
 
 
+def member_monthly_retention(purchases: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Join-month cohorts: per calendar month of joining and each month after it (0 = the join month),
+    the cohort's size and how many of its members bought anything in that month.
+
+    Members need a join date; purchases count from the join month on, whatever the product. Purchases are
+    first reduced to one row per (customer, month), so a hot customer reaches the join as one row per month.
+    """
+    months = (
+        purchases.filter(F.col("order_date").isNotNull())
+        .select("customer_id", F.trunc("order_date", "month").alias("_month"))
+        .distinct()
+    )
+    members = memberships.filter(F.col("join_date").isNotNull()).select(
+        "customer_id", F.trunc("join_date", "month").alias("join_month")
+    )
+    cohorts = members.groupBy("join_month").agg(F.count(F.lit(1)).alias("cohort_members"))
+    months_after = F.months_between("_month", "join_month").cast("bigint")
+    active = (
+        months.join(members, "customer_id")
+        .filter(F.col("_month") >= F.col("join_month"))
+        .groupBy("join_month", months_after.alias("months_after"))
+        .agg(F.count(F.lit(1)).alias("active_members"))
+    )
+    return active.join(cohorts, "join_month").select(
+        "join_month",
+        "months_after",
+        F.col("cohort_members").cast("bigint").alias("cohort_members"),
+        F.col("active_members").cast("bigint").alias("active_members"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------------
 # Entry points over a folder of input tables
 # ---------------------------------------------------------------------------------------------------
@@ -478,6 +509,11 @@ def run_customer_loyalty_profile(spark: SparkSession, folder: str) -> DataFrame:
     return customer_loyalty_profile(t.purchases, t.menu, t.memberships)
 
 
+def run_member_monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return member_monthly_retention(t.purchases, t.memberships)
+
+
 def run_member_conversion_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return member_conversion_summary(t.purchases, t.menu, t.memberships)
@@ -664,3 +700,21 @@ LEFT JOIN (
 WHERE b.join_date IS NOT NULL
 GROUP BY b.customer_id, b.join_date
 """
+
+MEMBER_MONTHLY_RETENTION_SQL = """
+WITH members AS (
+  SELECT customer_id, CAST(date_trunc('month', join_date) AS DATE) AS join_month
+  FROM memberships WHERE join_date IS NOT NULL),
+months AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM purchases WHERE order_date IS NOT NULL),
+cohorts AS (SELECT join_month, count(*) AS cohort_members FROM members GROUP BY join_month)
+SELECT m.join_month,
+       CAST(date_diff('month', m.join_month, x.month) AS BIGINT) AS months_after,
+       CAST(c.cohort_members AS BIGINT) AS cohort_members,
+       CAST(count(*) AS BIGINT) AS active_members
+FROM months x JOIN members m ON m.customer_id = x.customer_id
+JOIN cohorts c ON c.join_month = m.join_month
+WHERE x.month >= m.join_month
+GROUP BY m.join_month, date_diff('month', m.join_month, x.month), c.cohort_members
+"""

@@ -34,6 +34,30 @@ def menu_merge_actions(menu: DataFrame, loaded_feed: DataFrame) -> DataFrame:
     )
 
 
+def menu_price_changes(menu: DataFrame, feed: DataFrame) -> DataFrame:
+    """Products the loaded feed would change: one row per product in both the menu and the feed whose
+    name or price differs (NULL compared as a value), with the old and new name and price and the price
+    change (NULL when either price is NULL). Lets a merge be reviewed before it runs."""
+    loaded, _ = split_menu_feed(feed)
+    new = loaded.select(
+        "product_id", F.col("product_name").alias("new_name"), F.col("price").alias("new_price")
+    )
+    old = menu.select("product_id", F.col("product_name").alias("old_name"), F.col("price").alias("old_price"))
+    changed = ~F.col("old_name").eqNullSafe(F.col("new_name")) | ~F.col("old_price").eqNullSafe(F.col("new_price"))
+    return (
+        old.join(new, "product_id")
+        .filter(changed)
+        .select(
+            "product_id",
+            "old_name",
+            "new_name",
+            "old_price",
+            "new_price",
+            (F.col("new_price").cast("bigint") - F.col("old_price").cast("bigint")).alias("price_change"),
+        )
+    )
+
+
 def menu_feed_merge(menu: DataFrame, feed: DataFrame, out_folder: str) -> DataFrame:
     """Load the feed, merge it into the menu, and write the quarantine, the merge report and the new
     menu (its non-delete rows) as new versions under ``out_folder``. Returns the merge report."""
@@ -59,6 +83,11 @@ def run_menu_feed_load(spark: SparkSession, folder: str) -> DataFrame:
     return menu_feed_load_job(Tables(spark, folder).menu_feed, new_run_folder(spark, "menu-feed"))
 
 
+def run_menu_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return menu_price_changes(t.menu, t.menu_feed)
+
+
 def run_menu_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return menu_feed_merge(t.menu, t.menu_feed, new_run_folder(spark, "menu-merge"))
@@ -84,3 +113,12 @@ SELECT COALESCE(s.product_id, t.product_id) AS product_id,
             WHEN s.product_id IS NOT NULL THEN 'insert' ELSE 'delete' END AS action
 FROM menu t FULL OUTER JOIN source s ON s.product_id = t.product_id
 """
+
+MENU_PRICE_CHANGES_SQL = f"""
+WITH source AS ({MENU_FEED_LOAD_SQL})
+SELECT t.product_id, t.product_name AS old_name, s.product_name AS new_name,
+       t.price AS old_price, s.price AS new_price,
+       CAST(s.price AS BIGINT) - CAST(t.price AS BIGINT) AS price_change
+FROM menu t JOIN source s ON s.product_id = t.product_id
+WHERE t.product_name IS DISTINCT FROM s.product_name OR t.price IS DISTINCT FROM s.price
+"""
