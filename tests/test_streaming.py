@@ -88,9 +88,16 @@ def test_compacted_change_log_reads_the_same(spark, scratch):
     assert_same_rows(streaming.current_customer_spend(spark, state), FOLDER, loyalty.CUSTOMER_SPEND_SQL)
 
 
-def test_daily_sales_revise_late_days(spark, scratch):
+@pytest.mark.parametrize("max_lateness", [None, "36500 days"])
+def test_daily_sales_revise_late_days(spark, scratch, max_lateness):
     menu = read_table(spark, FOLDER, "menu")
-    state = _run_in_two_sessions(streaming.start_daily_product_sales, "purchases", False, scratch, spark, menu)
+
+    def start(spark, source, menu, state, max_files_per_trigger):
+        return streaming.start_daily_product_sales(
+            spark, source, menu, state, max_files_per_trigger=max_files_per_trigger, max_lateness=max_lateness
+        )
+
+    state = _run_in_two_sessions(start, "purchases", False, scratch, spark, menu)
     assert_same_rows(
         streaming.current_daily_product_sales(spark, state, menu), FOLDER, sales.DAILY_PRODUCT_SALES_SQL
     )
