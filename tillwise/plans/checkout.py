@@ -26,7 +26,7 @@ from tillwise.functions import bill_line_text as _bill_text
 from tillwise.functions import delivery_fee as _fee
 from tillwise.functions import parse_whole_number
 from tillwise.operators import allocate_in_order, bounded_broadcast
-from tillwise.sources import Tables, latest_version, publish
+from tillwise.sources import Tables, publish, read_version
 from tillwise.sources.tables import new_run_folder
 
 DONE_WORD = "done"
@@ -273,12 +273,12 @@ def checkout_batch(store_stock: DataFrame, requests: DataFrame, shoppers: DataFr
     """
     spark = requests.sparkSession
     version = publish(stock_allocation(requests, store_stock), f"{out_folder}/decisions")
-    decisions = latest_version(spark, f"{out_folder}/decisions")
+    decisions = read_version(spark, f"{out_folder}/decisions", version)
     publish(cart_lines(decisions, store_stock), f"{out_folder}/cart_lines", version=version)
-    lines = latest_version(spark, f"{out_folder}/cart_lines")
+    lines = read_version(spark, f"{out_folder}/cart_lines", version)
     publish(final_bill(shoppers, lines), f"{out_folder}/bills", version=version)
     publish(undeliverable_sessions(shoppers), f"{out_folder}/undeliverable", version=version)
-    return latest_version(spark, f"{out_folder}/bills")
+    return read_version(spark, f"{out_folder}/bills", version)
 
 
 def _decisions(t: Tables) -> DataFrame:

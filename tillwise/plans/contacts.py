@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import apply_edits, constraint_violations, merge_by_key, replay_edits, require_unique_keys
-from tillwise.sources import Tables, latest_version, publish
+from tillwise.sources import Tables, publish, read_version
 from tillwise.sources.tables import new_run_folder
 
 VALID_OPS = ("insert", "update", "delete")
@@ -112,8 +112,8 @@ def contact_constraint_violations(contacts: DataFrame) -> DataFrame:
 def contact_snapshot_clone(contacts: DataFrame, backup_path: str) -> DataFrame:
     """Write the contacts, schema and rows, as a new version of an independent backup table and return
     the stored copy. The source is only read."""
-    publish(contacts, backup_path)
-    return latest_version(contacts.sparkSession, backup_path)
+    version = publish(contacts, backup_path)
+    return read_version(contacts.sparkSession, backup_path, version)
 
 
 def sync_actions(backup: DataFrame, current: DataFrame) -> DataFrame:
@@ -134,9 +134,9 @@ def contact_backup_sync(contacts: DataFrame, edits: DataFrame, out_folder: str)
     spark = contacts.sparkSession
     backup = contact_snapshot_clone(contacts, f"{out_folder}/backup")
     version = publish(applied_contacts(contacts, edits), f"{out_folder}/contacts")
-    current = latest_version(spark, f"{out_folder}/contacts")
+    current = read_version(spark, f"{out_folder}/contacts", version)
     publish(sync_actions(backup, current), f"{out_folder}/sync_report", version=version)
-    report = latest_version(spark, f"{out_folder}/sync_report")
+    report = read_version(spark, f"{out_folder}/sync_report", version)
     publish(report.filter(F.col("action") != "delete").drop("action"), f"{out_folder}/backup", version=version)
     return report
 
@@ -149,7 +149,7 @@ def contact_edits_apply(contacts: DataFrame, edits: DataFrame, out_folder: str)
     publish(contact_tombstones(contacts, edits), f"{out_folder}/tombstones", version=version)
     publish(quarantined_edits(edits), f"{out_folder}/quarantine", version=version)
     publish(edits_without_effect(contacts, edits), f"{out_folder}/no_effect", version=version)
-    return latest_version(spark, f"{out_folder}/contacts")
+    return read_version(spark, f"{out_folder}/contacts", version)
 
 
 def run_contact_edits_apply(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import merge_by_key, require_unique_keys
-from tillwise.sources import Tables, latest_version, publish, split_menu_feed
+from tillwise.sources import Tables, publish, read_version, split_menu_feed
 from tillwise.sources.tables import new_run_folder
 
 # Columns a matched or new product takes from the feed; the category stays the menu's own.
@@ -65,7 +65,7 @@ def menu_feed_merge(menu: DataFrame, feed: DataFrame, out_folder: str) -> DataFr
     loaded, quarantine = split_menu_feed(feed)
     version = publish(menu_merge_actions(menu, loaded), f"{out_folder}/merge_report")
     publish(quarantine, f"{out_folder}/feed_quarantine", version=version)
-    report = latest_version(spark, f"{out_folder}/merge_report")
+    report = read_version(spark, f"{out_folder}/merge_report", version)
     publish(report.filter(F.col("action") != "delete").drop("action"), f"{out_folder}/menu", version=version)
     return report
 
@@ -76,7 +76,7 @@ def menu_feed_load_job(feed: DataFrame, out_folder: str) -> DataFrame:
     loaded, quarantine = split_menu_feed(feed)
     version = publish(loaded, f"{out_folder}/feed")
     publish(quarantine, f"{out_folder}/feed_quarantine", version=version)
-    return latest_version(feed.sparkSession, f"{out_folder}/feed")
+    return read_version(feed.sparkSession, f"{out_folder}/feed", version)
 
 
 def run_menu_feed_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import ranks_by_value, top_n_per_group
 from tillwise.operators.grouping import DEFAULT_BLOCK_SPLIT_ROWS
-from tillwise.sources import Tables, latest_version, publish
+from tillwise.sources import Tables, publish, read_version
 from tillwise.sources.tables import new_run_folder
 
 AMOUNT_TYPE = "decimal(38,2)"
@@ -249,8 +249,8 @@ def order_totals_report(accounts: DataFrame, headers: DataFrame, lines: DataFram
     """Write :func:`customer_order_totals` as a new version of the report table at ``out_path``, stored
     ordered by amount (highest first, NULL last) then account, and return the stored rows."""
     report = customer_order_totals(accounts, headers, lines)
-    publish(report, out_path, sort_by=[F.col("total_amount").desc_nulls_last(), F.col("customer_number")])
-    return latest_version(accounts.sparkSession, out_path)
+    version = publish(report, out_path, sort_by=[F.col("total_amount").desc_nulls_last(), F.col("customer_number")])
+    return read_version(accounts.sparkSession, out_path, version)
 
 
 def run_customer_order_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import canonical_customer_id
 from tillwise.operators import bounded_broadcast
 from tillwise.plans.loyalty import customer_spend
-from tillwise.sources import Tables, latest_version, publish, split_purchases
+from tillwise.sources import Tables, publish, read_version, split_purchases
 from tillwise.sources.tables import new_run_folder
 
 # Relative standard deviation asked of the HyperLogLog++ sketches; 1% keeps results well inside 5%.
@@ -29,7 +29,7 @@ def purchases_ingest(raw: DataFrame, out_folder: str) -> DataFrame:
     spark = raw.sparkSession
     version = publish(valid, f"{out_folder}/sales")
     publish(quarantine, f"{out_folder}/quarantine", version=version)
-    return latest_version(spark, f"{out_folder}/sales")
+    return read_version(spark, f"{out_folder}/sales", version)
 
 
 def daily_product_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:

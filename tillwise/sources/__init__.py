@@ -8,6 +8,7 @@ from tillwise.sources.tables import (
     materialize,
     publish,
     read_table,
+    read_version,
     table_path,
     work_root,
 )
@@ -16,5 +17,5 @@ __all__ = [
     "first_null_reason",
     "split_menu_feed",
     "split_purchases",
-    "TABLE_SCHEMAS", "Tables", "latest_version", "materialize", "publish", "read_table", "table_path", "work_root",
+    "TABLE_SCHEMAS", "Tables", "latest_version", "materialize", "publish", "read_table", "read_version", "table_path", "work_root",
 ]

@@ -119,6 +119,12 @@ def publish(df: DataFrame, path: str, version: str | None = None, sort_by: list
     return label
 
 
+def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
+    """One version of a table written with :func:`publish`, without its version column. A job that has
+    just published a version reads it back this way, without consulting the manifest."""
+    return spark.read.option("basePath", path).parquet(f"{path}/{VERSION_COLUMN}={version}").drop(VERSION_COLUMN)
+
+
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of a table written with :func:`publish`, without its version column.
 
@@ -127,7 +133,7 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame:
     newest = spark.read.parquet(f"{path}/_versions").agg(F.max(VERSION_COLUMN)).first()[0]
     if newest is None:
         raise ValueError(f"no committed version at {path}")
-    return spark.read.option("basePath", path).parquet(f"{path}/{VERSION_COLUMN}={newest}").drop(VERSION_COLUMN)
+    return read_version(spark, path, newest)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
