@@ -28,7 +28,7 @@ from tillwise.operators.allocation import decide_group
 from tillwise.plans.checkout import final_bill
 from tillwise.sources import read_table
 from tillwise.sources.tables import new_run_folder
-from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion
+from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion, start_stateful
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 _WHOLE = re.compile(r"[+-]?[0-9]+")
@@ -162,19 +162,19 @@ def _matched_requests(
 
 def start_stock_allocation(
     spark: SparkSession, source_folder: str, store_stock: DataFrame, state_folder: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start deciding requests as they arrive; snapshots go to ``<state>/decisions``."""
     decided = _matched_requests(spark, source_folder, store_stock, max_files_per_trigger).groupBy(
         "session_id"
     ).applyInPandasWithState(_decision_step, DECISION_COLUMNS, REQUEST_STATE, "update", GroupStateTimeout.NoTimeout)
-    return (
+    writer = (
         decided.writeStream.outputMode("update")
         .foreachBatch(ChangelogSink(f"{state_folder}/decisions"))
         .option("checkpointLocation", f"{state_folder}/_checkpoints/decisions")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return start_stateful(spark, writer.start, state_partitions)
 
 
 def current_stock_allocation(spark: SparkSession, state_folder: str) -> DataFrame:
@@ -185,19 +185,19 @@ def current_stock_allocation(spark: SparkSession, state_folder: str) -> DataFram
 
 def start_final_bill(
     spark: SparkSession, source_folder: str, store_stock: DataFrame, state_folder: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping each session's cart subtotal current; updates go to ``<state>/subtotals``."""
     subtotals = _matched_requests(spark, source_folder, store_stock, max_files_per_trigger).groupBy(
         "session_id"
     ).applyInPandasWithState(_subtotal_step, SUBTOTAL_COLUMNS, REQUEST_STATE, "update", GroupStateTimeout.NoTimeout)
-    return (
+    writer = (
         subtotals.writeStream.outputMode("update")
         .foreachBatch(ChangelogSink(f"{state_folder}/subtotals"))
         .option("checkpointLocation", f"{state_folder}/_checkpoints/subtotals")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return start_stateful(spark, writer.start, state_partitions)
 
 
 def current_final_bill(spark: SparkSession, state_folder: str, shoppers: DataFrame) -> DataFrame:

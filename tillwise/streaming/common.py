@@ -8,7 +8,7 @@ rows with the same id, so the current view is unchanged and no file is ever dele
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -116,6 +116,27 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str) ->
     return int(upto)
 
 
+def start_stateful(
+    spark: SparkSession, start: Callable[[], StreamingQuery], state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a stateful query with ``state_partitions`` state-store partitions.
+
+    A stateful query fixes its number of state partitions at its first start (later restarts from the
+    checkpoint keep it). Each partition costs a fixed amount per trigger, so the count should follow the
+    cluster, not whatever shuffle setting the session happens to carry: it defaults to the cluster's
+    total cores. The session setting is changed only while ``start`` runs; the query copies the
+    session's settings when it starts.
+    """
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tillwise.plans.contacts import VALID_OPS
 from tillwise.sources import read_table
 from tillwise.sources.tables import new_run_folder
-from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion
+from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion, start_stateful
 
 EDIT_STATE = (
     "start_present BOOLEAN, start_name STRING, start_email STRING, start_stamp BIGINT, "
@@ -104,7 +104,7 @@ def _contact_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 def start_contact_upsert(
     spark: SparkSession, source_folder: str, contacts: DataFrame, state_folder: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the upsert (current states to ``<state>/contact_states``) and the quarantine of invalid
     edits (``<state>/quarantine``)."""
@@ -129,13 +129,13 @@ def start_contact_upsert(
         _contact_step, CONTACT_STATE_COLUMNS, EDIT_STATE, "update", GroupStateTimeout.NoTimeout
     )
     trig = trigger or {"availableNow": True}
-    upsert = (
+    writer = (
         states.writeStream.outputMode("update")
         .foreachBatch(ChangelogSink(f"{state_folder}/contact_states"))
         .option("checkpointLocation", f"{state_folder}/_checkpoints/contact_states")
         .trigger(**trig)
-        .start()
     )
+    upsert = start_stateful(spark, writer.start, state_partitions)
     quarantine = (
         tagged.filter(F.col("reason").isNotNull())
         .writeStream.format("parquet")

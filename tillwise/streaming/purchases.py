@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.operators import bounded_broadcast
 from tillwise.sources import read_table, split_purchases
 from tillwise.sources.tables import new_run_folder
-from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion
+from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion, start_stateful
 
 SALES_SCHEMA = "customer_id STRING, order_date DATE, product_id BIGINT, received_at TIMESTAMP"
 
@@ -51,7 +51,7 @@ def ingested_sales(spark: SparkSession, state_folder: str) -> DataFrame:
 
 def start_customer_spend(
     spark: SparkSession, source_folder: str, menu: DataFrame, state_folder: str, trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the running per-customer items and spend; updated totals go to ``<state>/customer_spend``."""
     purchases = read_stream(spark, source_folder, "purchases", max_files_per_trigger)
@@ -63,13 +63,13 @@ def start_customer_spend(
             F.sum("price").cast("bigint").alias("total_spend"),
         )
     )
-    return (
+    writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(ChangelogSink(f"{state_folder}/customer_spend"))
         .option("checkpointLocation", f"{state_folder}/_checkpoints/customer_spend")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return start_stateful(spark, writer.start, state_partitions)
 
 
 def current_customer_spend(spark: SparkSession, state_folder: str) -> DataFrame:
@@ -89,6 +89,7 @@ def start_daily_product_sales(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     max_lateness: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the daily product sales; state is kept per (day, product, buyer) so that distinct buyers
     stay exact, and a late row revises its own day whenever it arrives."""
@@ -105,13 +106,13 @@ def start_daily_product_sales(
         .agg(F.count(F.lit(1)).cast("bigint").alias("units"), F.sum("price").cast("bigint").alias("revenue"))
         .select("order_date", "product_id", "customer_id", "units", "revenue")
     )
-    return (
+    writer = (
         per_buyer.writeStream.outputMode("update")
         .foreachBatch(ChangelogSink(f"{state_folder}/daily_buyers"))
         .option("checkpointLocation", f"{state_folder}/_checkpoints/daily_buyers")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return start_stateful(spark, writer.start, state_partitions)
 
 
 def current_daily_product_sales(spark: SparkSession, state_folder: str, menu: DataFrame) -> DataFrame:
