@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +72,24 @@ def test_bill_line_keeps_the_store_spelling(spark):
         "Açaí - 3 pcs - Rs 40 each",
         "Fig - -1 pcs - Rs 5 each",
     ]
+
+
+def test_text_rows_load_into_a_declared_schema(spark):
+    from tillwise.sources import coerce_to_schema
+
+    # Made-up seed rows typed as text, the way a script would insert them.
+    text = spark.createDataFrame(
+        [("A", "2021-01-01", "1"), ("B", " 2021-01-09 ", "2"), ("C", "2021-02-30", "3"), ("D", None, "x"), ("E", None, None)],
+        "customer_id STRING, order_date STRING, product_id STRING",
+    )
+    typed, rejected = coerce_to_schema(text, "customer_id STRING, order_date DATE, product_id BIGINT")
+    assert [tuple(r) for r in typed.orderBy("customer_id").collect()] == [
+        ("A", dt.date(2021, 1, 1), 1),
+        ("B", dt.date(2021, 1, 9), 2),
+        ("E", None, None),
+    ]
+    assert dict((r[0], r[1]) for r in rejected.select("customer_id", "reason").collect()) == {
+        "C": "bad_order_date",
+        "D": "bad_product_id",
+    }
+    assert dict(typed.dtypes) == {"customer_id": "string", "order_date": "date", "product_id": "bigint"}

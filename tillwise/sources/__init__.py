@@ -1,6 +1,6 @@
 """Table schemas, typed readers and versioned writers."""
 
-from tillwise.sources.ingest import first_null_reason, split_menu_feed, split_purchases
+from tillwise.sources.ingest import coerce_to_schema, first_null_reason, split_menu_feed, split_purchases
 from tillwise.sources.tables import (
     TABLE_SCHEMAS,
     Tables,
@@ -14,6 +14,7 @@ from tillwise.sources.tables import (
 )
 
 __all__ = [
+    "coerce_to_schema",
     "first_null_reason",
     "split_menu_feed",
     "split_purchases",
