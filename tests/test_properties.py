@@ -151,3 +151,85 @@ def test_ranks_equal_a_sorted_walk_even_when_blocks_are_split(spark, accounts, s
             higher = [w for w in values if (v is None and w is not None) or (w is not None and v is not None and w > v)]
             want[n] = (pos, len(higher) + 1, len(set(higher)) + 1)
     assert got == want
+
+
+edit_strategy = st.lists(
+    st.tuples(
+        st.integers(0, 3),
+        st.sampled_from(["insert", "update", "delete"]),
+        st.integers(0, 5),
+        st.sampled_from(["a", "b", None]),
+    ),
+    max_size=25,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(edits=edit_strategy, start_keys=st.sets(st.integers(0, 3), max_size=4))
+def test_edit_replay_equals_a_step_by_step_walk(spark, edits, start_keys):
+    from tillwise.operators import apply_edits, replay_edits
+
+    t0 = dt.datetime(2024, 1, 1)
+    snapshot_rows = [(k, f"n{k}", t0) for k in sorted(start_keys)]
+    edit_rows = [(i, k, op, v, t0 + dt.timedelta(hours=h)) for i, (k, op, h, v) in enumerate(edits)]
+    snapshot = spark.createDataFrame(snapshot_rows, "k INT, v STRING, ts TIMESTAMP")
+    log = spark.createDataFrame(edit_rows, "id INT, k INT, op STRING, v STRING, at TIMESTAMP")
+
+    state = {k: (v, ts) for k, v, ts in snapshot_rows}
+    tombs, no_effect = [], []
+    for i, k, op, v, at in sorted(edit_rows, key=lambda r: (r[4], r[0])):
+        present = k in state
+        if op == "insert" and not present:
+            state[k] = (v, at)
+        elif op == "update" and present:
+            state[k] = (v, at)
+        elif op == "delete" and present:
+            tombs.append((k, state.pop(k)[0], at))
+        else:
+            no_effect.append(i)
+
+    final = apply_edits(snapshot, log, "k", ["v"], "ts", "at", "id")
+    assert sorted(map(tuple, final.collect())) == sorted((k, v, ts) for k, (v, ts) in state.items())
+    replay = replay_edits(snapshot, log, "k", ["v"], "ts", "at", "id")
+    got_tombs = replay.filter("_is_edit AND _op = 'delete' AND _effective").select("k", "_held.v", "at").collect()
+    assert sorted(map(tuple, got_tombs), key=str) == sorted(tombs, key=str)
+    got_no_effect = replay.filter("_is_edit AND NOT _effective").select("id").collect()
+    assert sorted(r[0] for r in got_no_effect) == sorted(no_effect)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    events=st.lists(
+        st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(0, 9)), st.one_of(st.none(), st.integers(1, 5))),
+        max_size=30,
+    ),
+    anchors=st.dictionaries(st.integers(0, 4), st.one_of(st.none(), st.integers(0, 9)), max_size=5),
+    direction=st.sampled_from(["after", "before"]),
+    inclusive=st.booleans(),
+)
+def test_nearest_event_equals_brute_force(spark, events, anchors, direction, inclusive):
+    from tillwise.operators import nearest_event
+
+    base = dt.date(2021, 1, 1)
+
+    def day(d):
+        return None if d is None else base + dt.timedelta(days=d)
+
+    ev = spark.createDataFrame([(k, day(t), v) for k, t, v in events], "k INT, t DATE, v INT")
+    an = spark.createDataFrame([(k, day(a)) for k, a in anchors.items()], "k INT, a DATE")
+    got = {r["k"]: (r["t"], r["v"]) for r in nearest_event(ev, an, "k", "t", "a", "v", direction, inclusive).collect()}
+
+    want = {}
+    for k, a in anchors.items():
+        if a is None:
+            continue
+        ok = [
+            (t, v)
+            for kk, t, v in events
+            if kk == k and t is not None and v is not None
+            and ((t > a or (inclusive and t == a)) if direction == "after" else (t < a or (inclusive and t == a)))
+        ]
+        if ok:
+            best_t = min(t for t, _ in ok) if direction == "after" else max(t for t, _ in ok)
+            want[k] = (day(best_t), min(v for t, v in ok if t == best_t))
+    assert got == want
