@@ -61,6 +61,11 @@ def _as_list(q):
 def test_purchase_ingest_survives_restart(spark, scratch):
     state = _run_in_two_sessions(streaming.start_purchases_ingest, "purchases", False, scratch, spark)
     assert_same_rows(streaming.ingested_sales(spark, state), FOLDER, sales.PURCHASES_INGEST_SQL)
+    quarantine = spark.read.parquet(f"{state}/quarantine")
+    raw = read_table(spark, FOLDER, "purchases")
+    invalid = raw.filter("customer_id IS NULL OR order_date IS NULL OR product_id IS NULL").count()
+    assert quarantine.count() == invalid
+    assert quarantine.filter("reason IS NULL").count() == 0
 
 
 def test_customer_spend_survives_restart(spark, scratch):
