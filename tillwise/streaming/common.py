@@ -125,7 +125,8 @@ def start_stateful(
     checkpoint keep it). Each partition costs a fixed amount per trigger, so the count should follow the
     cluster, not whatever shuffle setting the session happens to carry: it defaults to the cluster's
     total cores. The session setting is changed only while ``start`` runs; the query copies the
-    session's settings when it starts.
+    session's settings when it starts. A query planned by another thread of the same session during that
+    moment would use the same partition count, which changes its task sizes but never its results.
     """
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
