@@ -126,3 +126,78 @@ def test_contact_upsert_stream_equals_batch(spark, scratch):
     start = read_table(spark, FOLDER, "contacts")
     state = _run_in_two_sessions(streaming.start_contact_upsert, "contact_edits", True, scratch, spark, start)
     assert_same_rows(streaming.current_contacts(spark, state, start), FOLDER, contacts.CONTACT_EDITS_APPLY_SQL)
+
+
+class _FakeState:
+    """Stands in for Spark's per-key state in a direct call of a state function."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_contact_state_folds_settled_edits():
+    import datetime as dt
+
+    import pandas as pd
+
+    from tillwise.streaming.contacts import _contact_step
+
+    step = _contact_step(dt.timedelta(hours=10))
+    state = _FakeState()
+    t0 = pd.Timestamp("2024-07-01")
+
+    def batch(*edits):
+        return pd.DataFrame(
+            {
+                "edit_id": [e[0] for e in edits],
+                "op": [e[1] for e in edits],
+                "name": [e[2] for e in edits],
+                "email": [e[2] for e in edits],
+                "changed_at": [t0 + pd.Timedelta(hours=e[3]) for e in edits],
+                "_start_present": [True] * len(edits),
+                "_start_name": ["start"] * len(edits),
+                "_start_email": ["start"] * len(edits),
+                "_start_stamp": [t0] * len(edits),
+            }
+        )
+
+    out = list(step((7,), iter([batch((1, "update", "a", 0), (2, "update", "b", 100))]), state))
+    assert out[0]["name"].tolist() == ["b"]
+    assert list(state.value[4]) == [2] and state.value[1] == "a"
+    assert list(step((7,), iter([batch((1, "update", "a", 0))]), state)) == []
+    out = list(step((7,), iter([batch((3, "update", "c", 95))]), state))
+    assert out[0]["name"].tolist() == ["b"] and sorted(state.value[4]) == [2, 3]
+
+
+def test_contact_upsert_with_a_lateness_bound_equals_batch(spark, scratch):
+    import datetime as dt
+
+    start = read_table(spark, FOLDER, "contacts")
+    raw = pq.read_table(table_path(FOLDER, "contact_edits"))
+    frame = raw.to_pandas()
+    order = frame.sort_values("edit_id", kind="mergesort").index.to_list()
+    edits = frame.loc[order]
+    behind = edits.groupby("cid", dropna=False)["changed_at"].cummax() - edits["changed_at"]
+    bound = behind.max().to_pytimedelta() + dt.timedelta(seconds=1)
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    table = raw.take(order)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(source, "contact_edits-000.parquet"))
+    pq.write_table(table.slice(half), os.path.join(source, "contact_edits-001.parquet"))
+    pq.write_table(table.slice(0, 20), os.path.join(source, "contact_edits-002.parquet"))
+    state = os.path.join(scratch, "state")
+    for q in streaming.start_contact_upsert(spark, source, start, state, max_files_per_trigger=1, max_lateness=bound):
+        streaming.common.run_to_completion(q)
+    assert_same_rows(streaming.current_contacts(spark, state, start), FOLDER, contacts.CONTACT_EDITS_APPLY_SQL)
