@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -46,6 +47,14 @@ def test_no_cartesian_product_or_row_python(spark, run):
         assert banned not in plan, banned
 
 
+@pytest.mark.parametrize("run", BATCH, ids=[r.__name__.removeprefix("run_") for r in BATCH])
+def test_every_window_is_partitioned(spark, run):
+    """A window without a partition key would move all rows to one task."""
+    plan = plan_text(run(spark, FOLDER))
+    window_args = re.findall(r"\(\d+\) Window\s*\nInput .*\nArguments: (.*)", plan)
+    assert all("], [], [" not in args for args in window_args)
+
+
 def test_period_filter_reaches_scan(spark):
     plan = plan_text(loyalty.run_promo_points(spark, FOLDER))
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2021-01-01)" in plan or (
@@ -66,3 +75,9 @@ def test_top_n_uses_partial_group_limit(spark):
 def test_earliest_per_group_uses_hash_aggregation(spark):
     plan = plan_text(loyalty.run_first_after_joining(spark, FOLDER))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_window_check_sees_windows(spark):
+    plan = plan_text(orders.run_credit_ranking(spark, FOLDER))
+    args = re.findall(r"\(\d+\) Window\s*\nInput .*\nArguments: (.*)", plan)
+    assert len(args) >= 3 and all("], [], [" not in a for a in args)
