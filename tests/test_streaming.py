@@ -201,3 +201,11 @@ def test_contact_upsert_with_a_lateness_bound_equals_batch(spark, scratch):
     for q in streaming.start_contact_upsert(spark, source, start, state, max_files_per_trigger=1, max_lateness=bound):
         streaming.common.run_to_completion(q)
     assert_same_rows(streaming.current_contacts(spark, state, start), FOLDER, contacts.CONTACT_EDITS_APPLY_SQL)
+
+
+def test_starting_streams_leaves_the_session_setting_alone(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    menu = read_table(spark, FOLDER, "menu")
+    query = streaming.start_customer_spend(spark, FOLDER, menu, os.path.join(scratch, "state"), state_partitions=3)
+    streaming.common.run_to_completion(query)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

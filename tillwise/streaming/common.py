@@ -8,6 +8,7 @@ rows with the same id, so the current view is unchanged and no file is ever dele
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -18,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.sources import TABLE_SCHEMAS
 
 BATCH_COLUMN = "_batch"
+# Serialises the brief change of the session's shuffle setting in start_stateful across threads.
+_START_LOCK = threading.Lock()
 
 
 def read_stream(
@@ -130,12 +133,13 @@ def start_stateful(
     """
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        return start()
-    finally:
-        spark.conf.set(key, previous)
+    with _START_LOCK:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, str(partitions))
+        try:
+            return start()
+        finally:
+            spark.conf.set(key, previous)
 
 
 def run_to_completion(query: StreamingQuery) -> None:
