@@ -8,6 +8,8 @@ Sub-packages:
                   ranking, ordered stock allocation, keyed change logs and merges.
 * ``plans``     - the analytics themselves, one module per business area.
 * ``streaming`` - Structured Streaming versions of the ingest, spend, sales, checkout and contact jobs.
+* ``session``   - session settings sized from the input and the cluster (adaptive execution, skew joins).
+* ``cli``       - run any query from the command line into a versioned table.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
