@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.plans import checkout, contacts, loyalty, orders
-from tillwise.operators import delete_where, insert_with_defaults, merge_by_key, tombstones, update_where
+from tillwise.operators import allocate_in_order, delete_where, insert_with_defaults, merge_by_key, tombstones, update_where
 from tillwise.sources import TABLE_SCHEMAS, latest_version, materialize, publish
 
 D = dt.date
@@ -33,64 +33,71 @@ def rows(df, *cols):
 @pytest.fixture(scope="module")
 def seed(spark):
     menu = spark.createDataFrame(
-        [(1, "sushi", 10, "main"), (2, "curry", 15, "main"), (3, "ramen", 12, "main")], TABLE_SCHEMAS["menu"]
+        [(1, "dal", 7, "main"), (2, "pho", 9, "soup"), (3, "taco", 4, "snack")], TABLE_SCHEMAS["menu"]
     )
-    members = spark.createDataFrame([("A", D(2021, 1, 7)), ("B", D(2021, 1, 9))], TABLE_SCHEMAS["memberships"])
+    members = spark.createDataFrame([("K", D(2022, 3, 5)), ("M", D(2022, 3, 8))], TABLE_SCHEMAS["memberships"])
     bought = {
-        "A": [(1, 1, 1), (1, 1, 2), (1, 7, 2), (1, 10, 3), (1, 11, 3), (1, 11, 3)],
-        "B": [(1, 1, 2), (1, 2, 2), (1, 4, 1), (1, 11, 1), (1, 16, 3), (2, 1, 3)],
-        "C": [(1, 1, 3), (1, 1, 3), (1, 7, 3)],
+        "K": [(3, 2, 3), (3, 4, 1), (3, 4, 1), (3, 5, 2), (3, 12, 3), (4, 1, 1)],
+        "M": [(3, 1, 2), (3, 6, 3), (3, 8, 3), (3, 15, 1)],
+        "P": [(3, 3, 2), (3, 3, 1), (3, 20, 2), (3, 21, 1)],
     }
     sales = spark.createDataFrame(
-        [(c, D(2021, m, d), p, T0) for c, items in bought.items() for m, d, p in items], TABLE_SCHEMAS["purchases"]
+        [(c, D(2022, m, d), p, T0) for c, items in bought.items() for m, d, p in items], TABLE_SCHEMAS["purchases"]
     )
     return sales, menu, members
 
 
 def test_spend_and_visits(seed):
     sales, menu, members = seed
-    assert rows(loyalty.customer_spend(sales, menu), "*") == [("A", 6, 76), ("B", 6, 74), ("C", 3, 36)]
-    assert rows(loyalty.member_spend(members, sales, menu), "*") == [("A", 6, 76), ("B", 6, 74)]
-    assert rows(loyalty.visit_days(sales), "*") == [("A", 4), ("B", 6), ("C", 2)]
+    assert rows(loyalty.customer_spend(sales, menu), "*") == [("K", 6, 38), ("M", 4, 24), ("P", 4, 32)]
+    assert rows(loyalty.member_spend(members, sales, menu), "*") == [("K", 6, 38), ("M", 4, 24)]
+    assert rows(loyalty.visit_days(sales), "*") == [("K", 5), ("M", 4), ("P", 3)]
 
 
 def test_products(seed):
     sales, menu, _ = seed
     assert rows(loyalty.first_purchase(sales, menu), "customer_id", "product_name", "order_date") == [
-        ("A", "sushi", D(2021, 1, 1)),
-        ("B", "curry", D(2021, 1, 1)),
-        ("C", "ramen", D(2021, 1, 1)),
-    ]
-    assert rows(loyalty.top_product(sales, menu), "*") == [(3, "ramen", 8)]
-    assert rows(loyalty.favourite_products(sales), "*") == [
-        ("A", 3, 3), ("B", 1, 2), ("B", 2, 2), ("B", 3, 2), ("C", 3, 3)
+        ("K", "taco", D(2022, 3, 2)),
+        ("M", "pho", D(2022, 3, 1)),
+        ("P", "dal", D(2022, 3, 3)),
     ]
+    assert rows(loyalty.top_product(sales, menu), "*") == [(1, "dal", 6)]
+    assert rows(loyalty.favourite_products(sales), "*") == [("K", 1, 3), ("M", 3, 2), ("P", 1, 2), ("P", 2, 2)]
 
 
 def test_around_joining(seed):
     sales, menu, members = seed
-    assert rows(loyalty.first_after_joining(sales, members), "*") == [("A", 2, D(2021, 1, 7)), ("B", 1, D(2021, 1, 11))]
-    assert rows(loyalty.last_up_to_joining(sales, members), "*") == [("A", 2, D(2021, 1, 7)), ("B", 1, D(2021, 1, 4))]
-    assert rows(loyalty.last_before_joining(sales, members), "*") == [("A", 1, D(2021, 1, 1)), ("B", 1, D(2021, 1, 4))]
-    assert rows(loyalty.spend_before_joining(sales, members, menu), "*") == [("A", 2, 25), ("B", 3, 40)]
+    assert rows(loyalty.first_after_joining(sales, members), "*") == [("K", 2, D(2022, 3, 5)), ("M", 3, D(2022, 3, 8))]
+    assert rows(loyalty.last_up_to_joining(sales, members), "*") == [("K", 2, D(2022, 3, 5)), ("M", 3, D(2022, 3, 8))]
+    assert rows(loyalty.last_before_joining(sales, members), "*") == [("K", 1, D(2022, 3, 4)), ("M", 3, D(2022, 3, 6))]
+    assert rows(loyalty.spend_before_joining(sales, members, menu), "*") == [("K", 3, 18), ("M", 2, 13)]
 
 
 def test_points(seed):
     sales, menu, members = seed
-    rates = loyalty.product_point_rates(menu, bonus="sushi")
-    assert rows(rates, "product_id", "points_rate") == [(1, 20), (2, 10), (3, 10)]
-    assert rows(loyalty.loyalty_points(sales, menu, bonus="sushi"), "*") == [
-        ("A", 860, 76), ("B", 940, 74), ("C", 360, 36)
-    ]
-    jan = loyalty.promo_points(sales, menu, members, bonus="sushi", start=D(2021, 1, 1), end=D(2021, 1, 31))
-    assert rows(jan, "*") == [("A", 1370), ("B", 820)]
-    only_a = loyalty.promo_points(
-        sales, menu, members, bonus="sushi", start=D(2021, 1, 1), end=D(2021, 1, 31), customers=["A"]
+    rates = loyalty.product_point_rates(menu, bonus="taco")
+    assert rows(rates, "product_id", "points_rate") == [(1, 10), (2, 10), (3, 20)]
+    assert rows(loyalty.loyalty_points(sales, menu, bonus="taco"), "*") == [("K", 460, 38), ("M", 320, 24), ("P", 320, 32)]
+    # K: tacos 80 + 80, dal before the first week 140, pho in it 180. M: 90 + 80 + 80, and 70 a day too late.
+    period = {"bonus": "taco", "start": D(2022, 3, 1), "end": D(2022, 3, 31)}
+    assert rows(loyalty.promo_points(sales, menu, members, **period), "*") == [("K", 480), ("M", 320)]
+    assert rows(loyalty.promo_points(sales, menu, members, customers=["K"], **period), "*") == [("K", 480)]
+    monthly = loyalty.monthly_points_statement(sales, menu, members, bonus="taco")
+    march = {r[0]: r[4] for r in rows(monthly.filter(F.col("month") == D(2022, 3, 1)), "*")}
+    assert march["K"] == 480 and march["M"] == 320
+
+
+def test_retention_shows_months_and_cohorts_without_buyers(spark, seed):
+    sales, _, _ = seed
+    members = spark.createDataFrame(
+        [("K", D(2022, 3, 5)), ("M", D(2022, 3, 8)), ("Z", D(2022, 2, 1)), ("Y", D(2022, 9, 1)), ("X", None)],
+        TABLE_SCHEMAS["memberships"],
     )
-    assert rows(only_a, "*") == [("A", 1370)]
-    monthly = loyalty.monthly_points_statement(sales, menu, members, bonus="sushi")
-    january = {r[0]: r[4] for r in rows(monthly.filter(F.col("month") == D(2021, 1, 1)), "*")}
-    assert january["A"] == 1370 and january["B"] == 820
+    assert rows(loyalty.member_monthly_retention(sales, members), "*") == [
+        (D(2022, 2, 1), 0, 1, 0), (D(2022, 2, 1), 1, 1, 0), (D(2022, 2, 1), 2, 1, 0),
+        (D(2022, 3, 1), 0, 2, 2), (D(2022, 3, 1), 1, 2, 1),
+        (D(2022, 9, 1), 0, 1, 0),
+    ]
 
 
 def test_odd_purchase_rows(spark, seed):
@@ -107,9 +114,9 @@ def test_odd_purchase_rows(spark, seed):
         TABLE_SCHEMAS["purchases"],
     )
     members = spark.createDataFrame([("A", None), ("Z", D(2021, 1, 1))], TABLE_SCHEMAS["memberships"])
-    assert rows(loyalty.customer_spend(odd, menu), "*") == [(" A", 1, 10), ("A", 3, 15)]
+    assert rows(loyalty.customer_spend(odd, menu), "*") == [(" A", 1, 7), ("A", 3, 9)]
     assert rows(loyalty.visit_days(odd), "*") == [(" A", 1), ("A", 2)]
-    assert rows(loyalty.member_spend(members, odd, menu), "*") == [("A", 3, 15), ("Z", 0, None)]
+    assert rows(loyalty.member_spend(members, odd, menu), "*") == [("A", 3, 9), ("Z", 0, None)]
     assert rows(loyalty.first_after_joining(odd, members), "*") == []
     flags = rows(loyalty.bonus_week_flags(odd, members), "in_bonus_week")
     assert flags == [(False,)] * 4
@@ -251,6 +258,22 @@ def test_backup_sync(spark, sync_scenario, scratch):
     assert {r[0] for r in rows(again, "action")} == {"update"}
 
 
+def test_backup_is_merged_into_by_every_run(spark, sync_scenario, scratch):
+    start, edits = sync_scenario
+    contacts.contact_backup_sync(start, edits, scratch)
+    after = latest_version(spark, f"{scratch}/contacts")
+    later = spark.createDataFrame([(9, 1, "delete", None, None, T1)], TABLE_SCHEMAS["contact_edits"])
+    report = contacts.contact_backup_sync(after, later, scratch)
+    assert rows(report, "cid", "action") == [(1, "delete"), (3, "update"), (4, "update")]
+    assert rows(latest_version(spark, f"{scratch}/backup"), "cid") == [(3,), (4,)]
+
+
+def test_an_empty_table_reads_back(spark, scratch):
+    publish(spark.createDataFrame([], TABLE_SCHEMAS["contacts"]), f"{scratch}/none")
+    found = latest_version(spark, f"{scratch}/none")
+    assert found.count() == 0 and found.columns == ["cid", "name", "email", "last_change"]
+
+
 def test_merge_rejects_repeated_keys(spark, sync_scenario):
     start, _ = sync_scenario
     with pytest.raises(ValueError):
@@ -263,16 +286,16 @@ def test_merge_rejects_repeated_keys(spark, sync_scenario):
 @pytest.fixture(scope="module")
 def shop(spark):
     stock = spark.createDataFrame(
-        [("Apple", 20, 10), ("Mango", 30, 5), ("Orange", 40, 8), ("Banana", 50, 12), ("Pineapple", 40, 3)],
+        [("Leek", 15, 9), ("Plum", 25, 4), ("Fig", 35, 7), ("Kale", 45, 11), ("Quince", 55, 2)],
         TABLE_SCHEMAS["store_stock"],
     )
     typed = [
-        (1, 1, "apple", "7"), (1, 2, "APPLE", "9"), (1, 3, "Apple", "3"), (1, 4, "kiwi", None),
-        (1, 5, "mango", "2"), (1, 6, "Done", None), (1, 7, "orange", "1"),
-        (2, 1, "pineapple", "4"), (2, 2, "pineapple", "-1"), (2, 3, "pineapple", "4"), (2, 4, "banana", "0"),
-        (2, 5, " apple", "1"),
-        (4, 1, "apple", "1"), (4, 1, "apple", "1"),
-        (5, 1, "orange", "two"), (5, 2, "orange", " +8 "),
+        (1, 1, "leek", "6"), (1, 2, "LEEK", "8"), (1, 3, "Leek", "3"), (1, 4, "soap", None),
+        (1, 5, "plum", "2"), (1, 6, "Done", None), (1, 7, "fig", "1"),
+        (2, 1, "quince", "3"), (2, 2, "quince", "-1"), (2, 3, "quince", "3"), (2, 4, "kale", "0"),
+        (2, 5, " leek", "1"),
+        (4, 1, "leek", "1"), (4, 1, "leek", "1"),
+        (5, 1, "fig", "two"), (5, 2, "fig", " +7 "), (5, 3, "fig", "1\n"),
     ]
     requests = spark.createDataFrame([(*r, T0) for r in typed], TABLE_SCHEMAS["cart_requests"])
     shoppers = spark.createDataFrame(
@@ -287,11 +310,24 @@ def test_allocation(shop):
     got = rows(checkout.stock_allocation(requests, stock), "session_id", "seq", "status", "stock_after")
     assert got == [
         (1, 1, "accepted", 3), (1, 2, "insufficient_stock", 3), (1, 3, "accepted", 0), (1, 4, "not_found", None),
-        (1, 5, "accepted", 3),
-        (2, 1, "insufficient_stock", 3), (2, 2, "accepted", 4), (2, 3, "accepted", 0), (2, 4, "accepted", 12),
+        (1, 5, "accepted", 2),
+        (2, 1, "insufficient_stock", 2), (2, 2, "accepted", 3), (2, 3, "accepted", 0), (2, 4, "accepted", 11),
         (2, 5, "not_found", None),
-        (4, 1, "accepted", 9),
-        (5, 1, "invalid_quantity", None), (5, 2, "accepted", 0),
+        (4, 1, "accepted", 8),
+        (5, 1, "invalid_quantity", None), (5, 2, "accepted", 0), (5, 3, "invalid_quantity", None),
+    ]
+
+
+def test_allocation_is_exact_for_any_quantity(spark):
+    """Stock that would leave the range of a bigint ends at its border and harms no other group."""
+    rows_in = [(1, 1, 2**53 + 1, 2**62), (1, 2, None, 2**62), (2, 1, -(2**63) + 1, 5), (2, 2, 7, 5), (3, 1, 2**63 - 1, 5)]
+    df = spark.createDataFrame(rows_in, "g BIGINT, seq BIGINT, qty BIGINT, stock BIGINT")
+    got = rows(allocate_in_order(df, ["g"], "seq", "qty", "stock"), "g", "seq", "qty", "decision", "stock_after")
+    left = 2**62 - 2**53 - 1
+    assert got == [
+        (1, 1, 2**53 + 1, "accepted", left), (1, 2, None, "accepted", left),
+        (2, 1, -(2**63) + 1, "accepted", 2**63 - 1), (2, 2, 7, "accepted", 2**63 - 3),
+        (3, 1, 2**63 - 1, "insufficient_stock", 5),
     ]
 
 
@@ -300,21 +336,21 @@ def test_carts_and_bills(shop):
     decisions = checkout.stock_allocation(requests, stock)
     lines = checkout.cart_lines(decisions, stock)
     assert rows(lines, "session_id", "line_no", "item", "quantity", "amount") == [
-        (1, 1, "Apple", 10, 200), (1, 2, "Mango", 2, 60),
-        (2, 1, "Pineapple", 3, 120), (2, 2, "Banana", 0, 0),
-        (4, 1, "Apple", 1, 20),
-        (5, 1, "Orange", 8, 320),
+        (1, 1, "Leek", 9, 135), (1, 2, "Plum", 2, 50),
+        (2, 1, "Quince", 2, 110), (2, 2, "Kale", 0, 0),
+        (4, 1, "Leek", 1, 15),
+        (5, 1, "Fig", 7, 245),
     ]
     bills = checkout.final_bill(shoppers, lines)
     assert rows(bills, "session_id", "subtotal", "delivery_fee", "total") == [
-        (1, 260, 50, 310), (2, 120, 100, 220), (3, 0, 100, 100), (5, 320, 50, 370)
+        (1, 185, 50, 235), (2, 110, 100, 210), (3, 0, 100, 100), (5, 245, 50, 295)
     ]
     assert rows(checkout.undeliverable_sessions(shoppers), "session_id", "distance_km") == [(4, 31), (6, None)]
     text = rows(checkout.bill_line_text(shoppers, lines), "*")
-    assert text[0] == (1, 1, "Apple - 10 pcs - Rs 20 each")
+    assert text[0] == (1, 1, "Leek - 9 pcs - Rs 15 each")
     assert all(r[0] != 4 for r in text)
     remaining = rows(checkout.remaining_stock(decisions, stock), "*")
-    assert (1, "Apple", 0) in remaining and (5, "Orange", 0) in remaining and (2, "Banana", 12) in remaining
+    assert (1, "Leek", 0) in remaining and (5, "Fig", 0) in remaining and (2, "Kale", 11) in remaining
 
 
 def test_table_change_operators_replay_the_sync_exercise(spark, scratch):

@@ -128,9 +128,8 @@ def test_dates_are_whole_days(spark):
         min_size=1,
         max_size=60,
     ),
-    split_rows=st.sampled_from([1, 3, 1_000_000]),
 )
-def test_ranks_equal_a_sorted_walk_even_when_blocks_are_split(spark, accounts, split_rows):
+def test_ranks_equal_a_sorted_walk(spark, accounts):
     from tillwise.operators import ranks_by_value
 
     df = spark.createDataFrame(
@@ -138,7 +137,7 @@ def test_ranks_equal_a_sorted_walk_even_when_blocks_are_split(spark, accounts, s
     )
     got = {
         r["id"]: (r["row_num"], r["rank"], r["dense_rank"])
-        for r in ranks_by_value(df, "country", "v", "id", split_rows=split_rows).collect()
+        for r in ranks_by_value(df, "country", "v", "id").collect()
     }
     want = {}
     for country in {c for c, _ in accounts}:

@@ -102,10 +102,9 @@ def test_hot_customer(spark, skewed_folder, run, sql):
     assert_same_rows(run(spark, skewed_folder), skewed_folder, sql)
 
 
-@pytest.mark.parametrize("split_rows", [100, 1_000_000])
-def test_big_tie_block_ranks(spark, skewed_folder, split_rows):
+def test_big_tie_block_ranks(spark, skewed_folder):
     accounts = Tables(spark, skewed_folder).accounts
-    assert_same_rows(orders.credit_ranking(accounts, split_rows=split_rows), skewed_folder, orders.CREDIT_RANKING_SQL)
+    assert_same_rows(orders.credit_ranking(accounts), skewed_folder, orders.CREDIT_RANKING_SQL)
 
 
 def test_second_row_in_a_dominant_country(spark, skewed_folder):

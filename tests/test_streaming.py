@@ -8,6 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_folder
 from tillwise import streaming
@@ -93,16 +94,9 @@ def test_compacted_change_log_reads_the_same(spark, scratch):
     assert_same_rows(streaming.current_customer_spend(spark, state), FOLDER, loyalty.CUSTOMER_SPEND_SQL)
 
 
-@pytest.mark.parametrize("max_lateness", [None, "36500 days"])
-def test_daily_sales_revise_late_days(spark, scratch, max_lateness):
+def test_daily_sales_revise_late_days(spark, scratch):
     menu = read_table(spark, FOLDER, "menu")
-
-    def start(spark, source, menu, state, max_files_per_trigger):
-        return streaming.start_daily_product_sales(
-            spark, source, menu, state, max_files_per_trigger=max_files_per_trigger, max_lateness=max_lateness
-        )
-
-    state = _run_in_two_sessions(start, "purchases", False, scratch, spark, menu)
+    state = _run_in_two_sessions(streaming.start_daily_product_sales, "purchases", False, scratch, spark, menu)
     assert_same_rows(
         streaming.current_daily_product_sales(spark, state, menu), FOLDER, sales.DAILY_PRODUCT_SALES_SQL
     )
@@ -146,61 +140,31 @@ class _FakeState:
         self.value = value
 
 
-def test_contact_state_folds_settled_edits():
-    import datetime as dt
-
-    import pandas as pd
-
-    from tillwise.streaming.contacts import _contact_step
-
-    step = _contact_step(dt.timedelta(hours=10))
-    state = _FakeState()
-    t0 = pd.Timestamp("2024-07-01")
-
-    def batch(*edits):
-        return pd.DataFrame(
-            {
-                "edit_id": [e[0] for e in edits],
-                "op": [e[1] for e in edits],
-                "name": [e[2] for e in edits],
-                "email": [e[2] for e in edits],
-                "changed_at": [t0 + pd.Timedelta(hours=e[3]) for e in edits],
-                "_start_present": [True] * len(edits),
-                "_start_name": ["start"] * len(edits),
-                "_start_email": ["start"] * len(edits),
-                "_start_stamp": [t0] * len(edits),
-            }
-        )
-
-    out = list(step((7,), iter([batch((1, "update", "a", 0), (2, "update", "b", 100))]), state))
-    assert out[0]["name"].tolist() == ["b"]
-    assert list(state.value[4]) == [2] and state.value[1] == "a"
-    assert list(step((7,), iter([batch((1, "update", "a", 0))]), state)) == []
-    out = list(step((7,), iter([batch((3, "update", "c", 95))]), state))
-    assert out[0]["name"].tolist() == ["b"] and sorted(state.value[4]) == [2, 3]
-
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    purchases = read_table(spark, FOLDER, "purchases")
+    source = os.path.join(scratch, "source")
+    # The newest dates come first, so that every later file is late.
+    purchases.repartitionByRange(4, F.col("order_date").desc()).write.parquet(f"{source}/purchases.parquet")
+    menu, state = read_table(spark, FOLDER, "menu"), os.path.join(scratch, "state")
+    streaming.common.run_to_completion(
+        streaming.start_daily_product_sales(spark, source, menu, state, max_files_per_trigger=1)
+    )
+    assert_same_rows(
+        streaming.current_daily_product_sales(spark, state, menu), FOLDER, sales.DAILY_PRODUCT_SALES_SQL
+    )
 
-def test_contact_upsert_with_a_lateness_bound_equals_batch(spark, scratch):
-    import datetime as dt
 
-    start = read_table(spark, FOLDER, "contacts")
-    raw = pq.read_table(table_path(FOLDER, "contact_edits"))
-    frame = raw.to_pandas()
-    order = frame.sort_values("edit_id", kind="mergesort").index.to_list()
-    edits = frame.loc[order]
-    behind = edits.groupby("cid", dropna=False)["changed_at"].cummax() - edits["changed_at"]
-    bound = behind.max().to_pytimedelta() + dt.timedelta(seconds=1)
-    source = os.path.join(scratch, "source")
-    os.makedirs(source)
-    table = raw.take(order)
-    half = table.num_rows // 2
-    pq.write_table(table.slice(0, half), os.path.join(source, "contact_edits-000.parquet"))
-    pq.write_table(table.slice(half), os.path.join(source, "contact_edits-001.parquet"))
-    pq.write_table(table.slice(0, 20), os.path.join(source, "contact_edits-002.parquet"))
-    state = os.path.join(scratch, "state")
-    for q in streaming.start_contact_upsert(spark, source, start, state, max_files_per_trigger=1, max_lateness=bound):
-        streaming.common.run_to_completion(q)
-    assert_same_rows(streaming.current_contacts(spark, state, start), FOLDER, contacts.CONTACT_EDITS_APPLY_SQL)
+def test_invalid_edits_are_set_aside_once(spark, scratch):
+    edits = read_table(spark, FOLDER, "contact_edits")
+    source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    for part in ("a", "b"):
+        edits.coalesce(1).write.parquet(f"{source}/contact_edits-{part}.parquet")
+    contacts_now = read_table(spark, FOLDER, "contacts")
+    for query in streaming.start_contact_upsert(spark, source, contacts_now, state, max_files_per_trigger=1):
+        streaming.common.run_to_completion(query)
+    found = [r[0] for r in spark.read.parquet(f"{state}/quarantine").select("edit_id").collect()]
+    want = {r[0] for r in contacts.quarantined_edits(edits).select("edit_id").collect()}
+    assert sorted(found) == sorted(want)
 
 
 def test_starting_streams_leaves_the_session_setting_alone(spark, scratch):

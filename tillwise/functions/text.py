@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only: '٣', '1,000', '2.5' and 'two' are not whole numbers.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_whole_number(text: Column | str, to: str = "bigint") -> Column:

@@ -1,6 +1,5 @@
 """Reusable relational building blocks. Each takes and returns DataFrames and plans lazily."""
 
-from tillwise.operators.dimensions import bounded_broadcast
 from tillwise.operators.grouping import (
     earliest_per_group,
     nearest_event,
@@ -22,7 +21,6 @@ from tillwise.operators.allocation import allocate_in_order
 __all__ = [
     "allocate_in_order",
     "apply_edits",
-    "bounded_broadcast",
     "constraint_violations",
     "delete_where",
     "earliest_per_group",

@@ -89,9 +89,8 @@ def top_n_per_group(
     return df.withColumn(position_col, F.row_number().over(w).cast("bigint")).filter(F.col(position_col) <= n)
 
 
-# Tied blocks larger than this are numbered in BLOCK_PIECES ordered ranges instead of one window partition.
-DEFAULT_BLOCK_SPLIT_ROWS = 1_000_000
-BLOCK_PIECES = 1024
+# Ranges of the tie-break in which equal values are numbered apart.
+TIE_RANGES = 256
 
 
 def ranks_by_value(
@@ -102,73 +101,40 @@ def ranks_by_value(
     row_col: str = "row_num",
     rank_col: str = "rank",
     dense_col: str = "dense_rank",
-    split_rows: int = DEFAULT_BLOCK_SPLIT_ROWS,
 ) -> DataFrame:
     """Row number, rank and dense rank within ``partition_by`` by ``value_col`` descending, NULLs last.
 
-    ``row_col`` breaks ties by ascending ``tiebreak_col`` (which should be unique); ranks ignore the
-    tie-break. Partitions compare exactly and a NULL partition value forms one partition.
-
-    Instead of one window per partition (a single task per country, say), ranks come from a histogram of
-    (partition, value) counts: a value's rank is one plus the rows above it, its dense rank one plus the
-    distinct values above it. Only the histogram, which is as small as the number of distinct values, is
-    windowed by partition. Row numbers then need order only inside a block of tied values. A block with
-    more than ``split_rows`` rows is cut into ``BLOCK_PIECES`` equal-width ranges of the (numeric)
-    tie-break between its smallest and largest value, so with evenly spread keys one task numbers about
-    1/1024 of it. Each row's number is its block's rank plus the rows of earlier pieces plus its position
-    in its own piece; that is exact for any cut, and the cut depends only on the block's minimum and
-    maximum, so a recomputed task always lands every row in the same piece.
-    """
-    desc_nulls_last = F.col(value_col).desc_nulls_last()
-    histogram = df.groupBy(partition_by, value_col).agg(F.count(F.lit(1)).alias("_block_rows"))
-    above = Window.partitionBy(partition_by).orderBy(desc_nulls_last)
-    histogram = histogram.select(
-        F.col(partition_by).alias("_h_part"),
-        F.col(value_col).alias("_h_value"),
-        "_block_rows",
-        (F.coalesce(F.sum("_block_rows").over(above.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1)
-        .cast("bigint")
-        .alias(rank_col),
-        F.row_number().over(above).cast("bigint").alias(dense_col),
-    )
-    same_block = F.col(partition_by).eqNullSafe(F.col("_h_part")) & F.col(value_col).eqNullSafe(F.col("_h_value"))
-    ranked = df.join(histogram, same_block).drop("_h_part", "_h_value")
-
-    big = histogram.filter(F.col("_block_rows") > split_rows).select("_h_part", "_h_value")
-    spans = (
-        df.join(big, same_block)
-        .groupBy("_h_part", "_h_value")
-        .agg(F.min(tiebreak_col).alias("_lo"), F.max(tiebreak_col).alias("_hi"))
-    )
-    width = (F.col("_hi") - F.col("_lo")).cast("double") + 1.0
-    position = (F.col(tiebreak_col) - F.col("_lo")).cast("double") / width * BLOCK_PIECES
-    piece = (
-        F.when(F.col(tiebreak_col).isNull(), F.lit(BLOCK_PIECES))
-        .when(F.col("_lo").isNull(), F.lit(0))
-        .otherwise(F.least(F.floor(position), F.lit(BLOCK_PIECES - 1)).cast("int"))
-    )
-    pieced = (
-        ranked.join(spans, same_block, "left")
-        .drop("_h_part", "_h_value")
-        .withColumn("_piece", piece)
-        .drop("_lo", "_hi")
-    )
+    ``row_col`` breaks ties by ascending ``tiebreak_col`` (numeric, which should be unique, NULLs last); ranks
+    ignore the tie-break. Partitions compare exactly and a NULL partition value forms one partition.
 
-    piece_rows = pieced.groupBy(partition_by, value_col, "_piece").agg(F.count(F.lit(1)).alias("_piece_rows"))
-    earlier = Window.partitionBy(partition_by, value_col).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = piece_rows.select(
-        F.col(partition_by).alias("_o_part"),
-        F.col(value_col).alias("_o_value"),
-        F.col("_piece").alias("_o_piece"),
-        F.coalesce(F.sum("_piece_rows").over(earlier), F.lit(0)).alias("_offset"),
+    Instead of one window per partition (a single task per country, say), rows are counted per partition,
+    value and range of the tie-break. Only these counts are windowed by partition: running sums give the rows
+    before each range, and with them the ranks. Row numbers then need order only inside a range, so neither a
+    large partition nor a value that most of its rows share is sorted in one task.
+    """
+    low, high = df.agg(F.min(tiebreak_col), F.max(tiebreak_col)).first()
+    width = 1.0 if low is None else (high - low) / TIE_RANGES + 1
+    piece = F.coalesce(F.floor((F.col(tiebreak_col) - F.lit(low)) / width), F.lit(TIE_RANGES)).cast("int")
+    pieced = df.withColumn("_piece", piece)
+    by_value = Window.partitionBy("_c_part").orderBy(F.col("_c_value").desc_nulls_last())
+    by_piece = Window.partitionBy("_c_part").orderBy(F.col("_c_value").desc_nulls_last(), "_c_piece")
+    before = F.sum("_rows").over(by_piece.rowsBetween(Window.unboundedPreceding, -1))
+    counts = (
+        pieced.groupBy(
+            F.col(partition_by).alias("_c_part"), F.col(value_col).alias("_c_value"), F.col("_piece").alias("_c_piece")
+        )
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_before", F.coalesce(before, F.lit(0)))
+        .withColumn(dense_col, F.dense_rank().over(by_value).cast("bigint"))
+        .withColumn(rank_col, F.min("_before").over(Window.partitionBy("_c_part", "_c_value")) + 1)
     )
-    same_piece = (
-        F.col(partition_by).eqNullSafe(F.col("_o_part"))
-        & F.col(value_col).eqNullSafe(F.col("_o_value"))
-        & (F.col("_piece") == F.col("_o_piece"))
+    same = (
+        F.col(partition_by).eqNullSafe(F.col("_c_part"))
+        & F.col(value_col).eqNullSafe(F.col("_c_value"))
+        & (F.col("_piece") == F.col("_c_piece"))
     )
-    in_piece = Window.partitionBy(partition_by, value_col, "_piece").orderBy(F.col(tiebreak_col).asc_nulls_last())
-    numbered = pieced.join(offsets, same_piece).withColumn(
-        row_col, (F.col(rank_col) + F.col("_offset") + F.row_number().over(in_piece) - 1).cast("bigint")
+    within = Window.partitionBy(partition_by, value_col, "_piece").orderBy(F.col(tiebreak_col).asc_nulls_last())
+    numbered = pieced.join(counts, same).withColumn(
+        row_col, (F.col("_before") + F.row_number().over(within)).cast("bigint")
     )
-    return numbered.drop("_o_part", "_o_value", "_o_piece", "_offset", "_piece", "_block_rows")
+    return numbered.drop("_c_part", "_c_value", "_c_piece", "_rows", "_before", "_piece")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import bill_line_text as _bill_text
 from tillwise.functions import delivery_fee as _fee
 from tillwise.functions import parse_whole_number
-from tillwise.operators import allocate_in_order, bounded_broadcast
+from tillwise.operators import allocate_in_order
 from tillwise.sources import Tables, publish, read_version
 from tillwise.sources.tables import new_run_folder
 
@@ -62,7 +62,7 @@ def session_cuts(requests: DataFrame) -> DataFrame:
 
 def _catalog(store_stock: DataFrame) -> DataFrame:
     """The catalog keyed by lower-cased item, broadcast after a size check."""
-    return bounded_broadcast(store_stock.select(F.lower("item").alias("_match"), "item", "stock"))
+    return store_stock.select(F.lower("item").alias("_match"), "item", "stock")
 
 
 def _validate(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def cart_lines(decisions: DataFrame, store_stock: DataFrame) -> DataFrame:
         .groupBy("session_id", "item")
         .agg(F.sum("quantity").alias("quantity"), F.min("seq").alias("_first"))
     )
-    prices = bounded_broadcast(store_stock.select("item", "price"))
+    prices = store_stock.select("item", "price")
     in_order = Window.partitionBy("session_id").orderBy("_first")
     return accepted.join(prices, "item").select(
         "session_id",
@@ -146,7 +146,7 @@ def remaining_stock(decisions: DataFrame, store_stock: DataFrame) -> DataFrame:
         .groupBy("session_id", "item")
         .agg(F.sum(F.when(F.col("status") == ACCEPTED, F.col("quantity")).otherwise(F.lit(0))).alias("_taken"))
     )
-    opening = bounded_broadcast(store_stock.select("item", "stock"))
+    opening = store_stock.select("item", "stock")
     return taken.join(opening, "item").select(
         "session_id", "item", (F.col("stock") - F.col("_taken")).cast("bigint").alias("remaining")
     )

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import apply_edits, constraint_violations, merge_by_key, replay_edits, require_unique_keys
-from tillwise.sources import Tables, publish, read_version
-from tillwise.sources.tables import new_run_folder
+from tillwise.sources import Tables, latest_version, publish, read_version
+from tillwise.sources.tables import has_version, new_run_folder
 
 VALID_OPS = ("insert", "update", "delete")
 VALUE_COLUMNS = ("name", "email")
@@ -125,14 +125,15 @@ def sync_actions(backup: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def contact_backup_sync(contacts: DataFrame, edits: DataFrame, out_folder: str) -> DataFrame:
-    """Back up the contacts, apply the edit batch, and synchronise the backup with the result.
+    """Apply the edit batch to the contacts, and synchronise the standing backup with the result.
 
-    Writes the backup, the edited snapshot, the sync report and the new backup (the non-delete rows)
-    under ``out_folder``; a failed run leaves the previous backup version as the visible one. Returns the
-    sync report.
+    The backup that an earlier run left under ``out_folder`` is merged into; only the first run clones the
+    contacts. Writes the edited snapshot, the sync report and the new backup (the non-delete rows); a failed
+    run leaves the previous backup version as the visible one. Returns the sync report.
     """
     spark = contacts.sparkSession
-    backup = contact_snapshot_clone(contacts, f"{out_folder}/backup")
+    path = f"{out_folder}/backup"
+    backup = latest_version(spark, path) if has_version(spark, path) else contact_snapshot_clone(contacts, path)
     version = publish(applied_contacts(contacts, edits), f"{out_folder}/contacts")
     current = read_version(spark, f"{out_folder}/contacts", version)
     publish(sync_actions(backup, current), f"{out_folder}/sync_report", version=version)

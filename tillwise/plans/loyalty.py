@@ -8,7 +8,7 @@ Scale notes. One house account can hold a large share of all purchases. Aggregat
 before shuffling, so a hot customer costs one partial row per task. Where purchases meet
 ``memberships`` (a table that grows with the customer base), purchases are first reduced to one row
 per (customer, day), which spreads a hot customer over many tasks by date before the join on customer.
-The menu is broadcast after a row-count check (see ``bounded_broadcast``).
+Spark broadcasts the menu, or members, where their size in bytes allows it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators import bounded_broadcast, earliest_per_group, nearest_event
+from tillwise.operators import earliest_per_group, nearest_event
 from tillwise.sources import Tables
 
 # Loyalty scheme constants: the bonus product earns BASE_RATE * BONUS_FACTOR points per currency unit,
@@ -34,7 +34,7 @@ PROMO_END = _dt.date(2021, 1, 31)
 
 
 def _menu_prices(menu: DataFrame) -> DataFrame:
-    return bounded_broadcast(menu.select("product_id", "price"))
+    return menu.select("product_id", "price")
 
 
 # ---------------------------------------------------------------------------------------------------
@@ -90,7 +90,7 @@ def customer_visit_dates(purchases: DataFrame) -> DataFrame:
 
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's earliest purchase of a menu product (ties to the smallest product id)."""
-    names = bounded_broadcast(menu.select("product_id", "product_name"))
+    names = menu.select("product_id", "product_name")
     on_menu = purchases.join(names.select("product_id"), "product_id", "left_semi")
     first = earliest_per_group(on_menu, ["customer_id"], "order_date", "product_id")
     return first.join(names, "product_id").select("customer_id", "product_id", "product_name", "order_date")
@@ -104,7 +104,7 @@ def top_product(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("purchases"))
     )
     return (
-        counts.join(bounded_broadcast(menu.select("product_id", "product_name")), "product_id")
+        counts.join(menu.select("product_id", "product_name"), "product_id")
         .select("product_id", "product_name", "purchases")
         .orderBy(F.col("purchases").desc(), F.col("product_id").asc())
         .limit(k)
@@ -176,7 +176,7 @@ def daily_baskets(purchases: DataFrame, menu: DataFrame, bonus: str = BONUS_PROD
     Only rows whose product is on the menu count. This is the pre-aggregation that joins with the
     membership table use: a customer becomes at most one row per day before any shuffle on customer.
     """
-    rates = bounded_broadcast(product_point_rates(menu, bonus).select("product_id", "price", "points_rate"))
+    rates = product_point_rates(menu, bonus).select("product_id", "price", "points_rate")
     price = F.col("price").cast("bigint")
     return (
         purchases.join(rates, "product_id")
@@ -197,7 +197,7 @@ def _in_first_week(order_date: str, join_date: str, week_days: int):
 
 def loyalty_points(purchases: DataFrame, menu: DataFrame, bonus: str = BONUS_PRODUCT) -> DataFrame:
     """Points and spend per buyer, members or not, at the product rates; NULL prices add nothing."""
-    rates = bounded_broadcast(product_point_rates(menu, bonus).select("product_id", "price", "points_rate"))
+    rates = product_point_rates(menu, bonus).select("product_id", "price", "points_rate")
     price = F.col("price").cast("bigint")
     return (
         purchases.join(rates, "product_id")
@@ -241,7 +241,7 @@ def bonus_week_flags(purchases: DataFrame, memberships: DataFrame, week_days: in
     A row-level join: one output row per purchase row. Memberships are broadcast while small; beyond
     that the join shuffles and adaptive execution splits a hot customer's partition.
     """
-    members = bounded_broadcast(memberships.select("customer_id", "join_date"))
+    members = memberships.select("customer_id", "join_date")
     return purchases.join(members, "customer_id").select(
         "customer_id",
         "order_date",
@@ -261,8 +261,8 @@ def points_ledger(
     purchases: DataFrame, menu: DataFrame, memberships: DataFrame, bonus: str = BONUS_PRODUCT, week_days: int = WEEK_DAYS
 ) -> DataFrame:
     """Points of every purchase of a menu product under the first-week rule, with no period limit."""
-    rates = bounded_broadcast(product_point_rates(menu, bonus).select("product_id", "price", "points_rate"))
-    members = bounded_broadcast(memberships.select("customer_id", "join_date"))
+    rates = product_point_rates(menu, bonus).select("product_id", "price", "points_rate")
+    members = memberships.select("customer_id", "join_date")
     rate = _ledger_rate(week_days).cast("int")
     return (
         purchases.join(rates, "product_id")
@@ -338,7 +338,7 @@ def customer_loyalty_profile(
 ) -> DataFrame:
     """One row per buyer: items, spend, visit days, first and last dates, membership, points at the
     product rates, and the favourite product (most rows, ties to the smallest id)."""
-    rates = bounded_broadcast(product_point_rates(menu, bonus).select("product_id", "price", "points_rate"))
+    rates = product_point_rates(menu, bonus).select("product_id", "price", "points_rate")
     price = F.col("price").cast("bigint")
     per_day = (
         purchases.join(rates, "product_id", "left")
@@ -385,7 +385,8 @@ def customer_loyalty_profile(
 
 def member_monthly_retention(purchases: DataFrame, memberships: DataFrame) -> DataFrame:
     """Join-month cohorts: per calendar month of joining and each month after it (0 = the join month),
-    the cohort's size and how many of its members bought anything in that month.
+    the cohort's size and how many of its members bought anything in that month, down to none. Months run to
+    the latest month with purchases, and at least to the join month.
 
     Members need a join date; purchases count from the join month on, whatever the product. Purchases are
     first reduced to one row per (customer, month), so a hot customer reaches the join as one row per month.
@@ -406,11 +407,14 @@ def member_monthly_retention(purchases: DataFrame, memberships: DataFrame) -> Da
         .groupBy("join_month", months_after.alias("months_after"))
         .agg(F.count(F.lit(1)).alias("active_members"))
     )
-    return active.join(cohorts, "join_month").select(
+    last = months.agg(F.max("_month")).first()[0]
+    until = F.greatest(F.months_between(F.lit(last).cast("date"), "join_month").cast("bigint"), F.lit(0))
+    observed = cohorts.withColumn("months_after", F.explode(F.sequence(F.lit(0).cast("bigint"), until)))
+    return observed.join(active, ["join_month", "months_after"], "left").select(
         "join_month",
         "months_after",
         F.col("cohort_members").cast("bigint").alias("cohort_members"),
-        F.col("active_members").cast("bigint").alias("active_members"),
+        F.coalesce("active_members", F.lit(0)).cast("bigint").alias("active_members"),
     )
 
 
@@ -709,12 +713,12 @@ months AS (
   SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
   FROM purchases WHERE order_date IS NOT NULL),
 cohorts AS (SELECT join_month, count(*) AS cohort_members FROM members GROUP BY join_month)
-SELECT m.join_month,
-       CAST(date_diff('month', m.join_month, x.month) AS BIGINT) AS months_after,
-       CAST(c.cohort_members AS BIGINT) AS cohort_members,
-       CAST(count(*) AS BIGINT) AS active_members
-FROM months x JOIN members m ON m.customer_id = x.customer_id
-JOIN cohorts c ON c.join_month = m.join_month
-WHERE x.month >= m.join_month
-GROUP BY m.join_month, date_diff('month', m.join_month, x.month), c.cohort_members
+SELECT o.join_month, CAST(o.months_after AS BIGINT) AS months_after,
+       CAST(o.cohort_members AS BIGINT) AS cohort_members,
+       CAST((SELECT count(*) FROM months x JOIN members m ON m.customer_id = x.customer_id
+             WHERE m.join_month = o.join_month
+               AND date_diff('month', m.join_month, x.month) = o.months_after) AS BIGINT) AS active_members
+FROM (SELECT *, unnest(range(greatest(coalesce(
+        date_diff('month', join_month, (SELECT max(month) FROM months)), 0), 0) + 1)) AS months_after
+      FROM cohorts) o
 """

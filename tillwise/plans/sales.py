@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import canonical_customer_id
-from tillwise.operators import bounded_broadcast
 from tillwise.plans.loyalty import customer_spend
 from tillwise.sources import Tables, publish, read_version, split_purchases
 from tillwise.sources.tables import new_run_folder
@@ -38,7 +37,7 @@ def daily_product_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     Rows are first reduced to one per (day, product, customer), so ``buyers`` is a plain count of the
     second aggregation instead of a distinct count, and both aggregations combine map-side.
     """
-    products = bounded_broadcast(menu.select("product_id", "product_name", "price"))
+    products = menu.select("product_id", "product_name", "price")
     per_buyer = (
         purchases.filter(F.col("order_date").isNotNull())
         .join(products.select("product_id", "price"), "product_id")
@@ -58,7 +57,7 @@ def daily_product_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def orphan_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Products sold but missing from the menu, with units, distinct buyers and first and last dates."""
     orphans = purchases.filter(F.col("product_id").isNotNull()).join(
-        bounded_broadcast(menu.select("product_id")), "product_id", "left_anti"
+        menu.select("product_id"), "product_id", "left_anti"
     )
     per_buyer = orphans.groupBy("product_id", "customer_id").agg(
         F.count(F.lit(1)).alias("units"),
@@ -75,7 +74,7 @@ def orphan_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def approx_product_buyers(purchases: DataFrame, menu: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct buyers per menu product, from mergeable HyperLogLog++ sketches."""
-    names = bounded_broadcast(menu.select("product_id", "product_name"))
+    names = menu.select("product_id", "product_name")
     on_menu = purchases.join(names.select("product_id"), "product_id", "left_semi")
     estimates = on_menu.groupBy("product_id").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate")

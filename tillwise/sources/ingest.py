@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.functions import parse_whole_number
 
@@ -56,15 +56,19 @@ def coerce_to_schema(text: DataFrame, ddl: str) -> tuple[DataFrame, DataFrame]:
     """(typed, rejected) rows of a table delivered as text, loaded into the declared schema ``ddl``.
 
     Each declared column is read from the text column of the same name with ``try_cast`` (surrounding
-    spaces ignored). A row whose non-NULL text does not fit its type is rejected whole, with ``reason``
+    spaces ignored); text columns keep their spaces. A row whose non-NULL text does not fit its type is rejected whole, with ``reason``
     naming the first such column as ``bad_<column>``; NULL text loads as NULL. Every input row lands in
     exactly one output.
     """
     schema = StructType.fromDDL(ddl)
-    typed_cols = [F.trim(F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+
+    def read(f: StructField) -> Column:
+        return F.col(f.name) if isinstance(f.dataType, StringType) else F.trim(F.col(f.name)).try_cast(f.dataType)
+
+    typed_cols = [read(f).alias(f.name) for f in schema.fields]
     reason = None
     for f in schema.fields:
-        bad = F.col(f.name).isNotNull() & F.trim(F.col(f.name)).try_cast(f.dataType).isNull()
+        bad = F.col(f.name).isNotNull() & read(f).isNull()
         step = F.lit(f"bad_{f.name}")
         reason = F.when(bad, step) if reason is None else reason.when(bad, step)
     tagged = text.withColumn("reason", reason)

@@ -16,8 +16,10 @@ import tempfile
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Declared schema of every input table, as Spark DDL.
 TABLE_SCHEMAS: dict[str, str] = {
@@ -47,8 +49,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read input table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read input table ``name`` from ``folder`` with its declared schema; a declared column that the files
+    lack is an error, where Spark alone would read NULLs."""
+    path = table_path(folder, name)
+    declared = StructType.fromDDL(TABLE_SCHEMAS[name]).names
+    missing = set(declared) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -111,10 +119,8 @@ def publish(df: DataFrame, path: str, version: str | None = None, sort_by: list
     """
     spark = df.sparkSession
     label = version or new_version_stamp()
-    out = df.withColumn(VERSION_COLUMN, F.lit(label))
-    if sort_by:
-        out = out.orderBy(*sort_by)
-    out.write.mode("append").partitionBy(VERSION_COLUMN).parquet(path)
+    out = df.orderBy(*sort_by) if sort_by else df
+    out.write.mode("append").parquet(f"{path}/{VERSION_COLUMN}={label}")  # an empty table keeps its schema
     spark.createDataFrame([(label,)], f"{VERSION_COLUMN} STRING").write.mode("append").parquet(f"{path}/_versions")
     return label
 
@@ -125,6 +131,14 @@ def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(f"{path}/{VERSION_COLUMN}={version}").drop(VERSION_COLUMN)
 
 
+def has_version(spark: SparkSession, path: str) -> bool:
+    """Whether a version of the table at ``path`` has been committed."""
+    try:
+        return not spark.read.parquet(f"{path}/_versions").isEmpty()
+    except AnalysisException:
+        return False
+
+
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of a table written with :func:`publish`, without its version column.
 

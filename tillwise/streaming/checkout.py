@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillwise.operators import bounded_broadcast
 from tillwise.operators.allocation import decide_group
 from tillwise.plans.checkout import final_bill
 from tillwise.sources import read_table
@@ -149,9 +148,7 @@ def _matched_requests(
 ) -> DataFrame:
     """Arriving requests, each joined (stream to static, catalog broadcast after a size check) with the
     catalog item it names ignoring case, so the state function needs no lookup of its own."""
-    catalog = bounded_broadcast(
-        store_stock.select(F.lower("item").alias("_match"), "item", "price", "stock")
-    )
+    catalog = store_stock.select(F.lower("item").alias("_match"), "item", "price", "stock")
     requests = read_stream(spark, source_folder, "cart_requests", max_files_per_trigger)
     return (
         requests.withColumn("_match", F.lower("item_text"))

@@ -28,13 +28,13 @@ def read_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` arriving in ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>-<anything>.parquet`` are picked up; other tables that share
-    the folder are ignored.
+    ``<name>.parquet`` and ``<name>-<anything>.parquet`` are picked up, each a file or a folder of part files;
+    other tables that share the folder are ignored.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 class ChangelogSink:

@@ -10,7 +10,6 @@ every touched cid replaced by its newest state.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,8 +25,7 @@ from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, r
 
 EDIT_STATE = (
     "start_present BOOLEAN, start_name STRING, start_email STRING, start_stamp BIGINT, "
-    "edit_ids ARRAY<BIGINT>, ops ARRAY<STRING>, names ARRAY<STRING>, emails ARRAY<STRING>, times ARRAY<BIGINT>, "
-    "settled_before BIGINT"
+    "edit_ids ARRAY<BIGINT>, ops ARRAY<STRING>, names ARRAY<STRING>, emails ARRAY<STRING>, times ARRAY<BIGINT>"
 )
 CONTACT_STATE_COLUMNS = "cid BIGINT, present BOOLEAN, name STRING, email STRING, last_change TIMESTAMP"
 
@@ -54,85 +52,65 @@ def apply_contact_edits(start: tuple, edits: pd.DataFrame) -> tuple:
     return present, name, email, stamp
 
 
-def _contact_step(max_lateness: dt.timedelta | None):
-    """The per-cid state function. With ``max_lateness``, edits stamped more than that before the cid's
-    newest edit are folded into its start state and dropped from state; a later copy of such an edit is
-    older than the folded horizon and is ignored. Without it every distinct edit is kept, so any arrival
-    order gives the exact result."""
-    lateness_us = None if max_lateness is None else int(max_lateness / dt.timedelta(microseconds=1))
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        incoming = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            s = state.get
-            start = (bool(s[0]), s[1], s[2], s[3])
-            known = pd.DataFrame(
-                {"edit_id": list(s[4]), "op": list(s[5]), "name": list(s[6]), "email": list(s[7]), "time": list(s[8])}
-            )
-            settled_before = s[9]
-        else:
-            first = incoming.iloc[0]
-            start = (
-                bool(first["_start_present"]),
-                _none(first["_start_name"]),
-                _none(first["_start_email"]),
-                _micros(first["_start_stamp"]),
-            )
-            known = pd.DataFrame({"edit_id": [], "op": [], "name": [], "email": [], "time": []})
-            settled_before = None
-        fresh = pd.DataFrame(
-            {
-                "edit_id": incoming["edit_id"].astype("int64"),
-                "op": incoming["op"],
-                "name": [_none(v) for v in incoming["name"]],
-                "email": [_none(v) for v in incoming["email"]],
-                "time": [_micros(t) for t in incoming["changed_at"]],
-            }
+def _contact_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One cid's state function. Every distinct edit is kept, so any arrival order gives the exact result."""
+    incoming = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        s = state.get
+        start = (bool(s[0]), s[1], s[2], s[3])
+        known = pd.DataFrame(
+            {"edit_id": list(s[4]), "op": list(s[5]), "name": list(s[6]), "email": list(s[7]), "time": list(s[8])}
         )
-        if settled_before is not None:
-            fresh = fresh[fresh["time"] >= settled_before]
-        edits = pd.concat([known, fresh], ignore_index=True).drop_duplicates("edit_id", keep="first")
-        if len(edits) == len(known):
-            return
-        edits = edits.sort_values(["time", "edit_id"], kind="mergesort")
-        if lateness_us is not None:
-            horizon = int(edits["time"].max()) - lateness_us
-            settled = edits[edits["time"] < horizon]
-            if len(settled):
-                start = apply_contact_edits(start, settled)
-                edits = edits[edits["time"] >= horizon]
-                settled_before = horizon if settled_before is None else max(settled_before, horizon)
-        state.update(
-            (
-                start[0], start[1], start[2], start[3],
-                edits["edit_id"].astype("int64").tolist(), edits["op"].tolist(),
-                [_none(v) for v in edits["name"]], [_none(v) for v in edits["email"]],
-                [int(t) for t in edits["time"]],
-                settled_before,
-            )
+    else:
+        first = incoming.iloc[0]
+        start = (
+            bool(first["_start_present"]),
+            _none(first["_start_name"]),
+            _none(first["_start_email"]),
+            _micros(first["_start_stamp"]),
         )
-        present, name, email, stamp = apply_contact_edits(start, edits)
-        yield pd.DataFrame(
-            {
-                "cid": [key[0]],
-                "present": [present],
-                "name": [name],
-                "email": [email],
-                "last_change": [pd.Timestamp(stamp, unit="us") if stamp is not None else None],
-            }
+        known = pd.DataFrame({"edit_id": [], "op": [], "name": [], "email": [], "time": []})
+    fresh = pd.DataFrame(
+        {
+            "edit_id": incoming["edit_id"].astype("int64"),
+            "op": incoming["op"],
+            "name": [_none(v) for v in incoming["name"]],
+            "email": [_none(v) for v in incoming["email"]],
+            "time": [_micros(t) for t in incoming["changed_at"]],
+        }
+    )
+    edits = pd.concat([known, fresh], ignore_index=True).drop_duplicates("edit_id", keep="first")
+    if len(edits) == len(known):
+        return
+    edits = edits.sort_values(["time", "edit_id"], kind="mergesort")
+    state.update(
+        (
+            *start,
+            edits["edit_id"].astype("int64").tolist(),
+            edits["op"].tolist(),
+            [_none(v) for v in edits["name"]],
+            [_none(v) for v in edits["email"]],
+            [int(t) for t in edits["time"]],
         )
-
-    return step
+    )
+    present, name, email, stamp = apply_contact_edits(start, edits)
+    yield pd.DataFrame(
+        {
+            "cid": [key[0]],
+            "present": [present],
+            "name": [name],
+            "email": [email],
+            "last_change": [pd.Timestamp(stamp, unit="us") if stamp is not None else None],
+        }
+    )
 
 
 def start_contact_upsert(
     spark: SparkSession, source_folder: str, contacts: DataFrame, state_folder: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
-    max_lateness: dt.timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Start the upsert (current states to ``<state>/contact_states``) and the quarantine of invalid
-    edits (``<state>/quarantine``). ``max_lateness`` bounds how far behind a cid's newest edit another edit
-    of that cid may arrive; it lets the state drop settled history (see ``_contact_step``)."""
+    edits (``<state>/quarantine``, each once, however often it is delivered)."""
     edits = read_stream(spark, source_folder, "contact_edits", max_files_per_trigger)
     op = F.lower(F.trim("op"))
     reason = F.when(F.col("cid").isNull(), F.lit("null_cid")).when(~op.isin(*VALID_OPS), F.lit("bad_op"))
@@ -151,7 +129,7 @@ def start_contact_upsert(
         .withColumn("_start_present", F.coalesce("_start_present", F.lit(False)))
     )
     states = valid.groupBy("cid").applyInPandasWithState(
-        _contact_step(max_lateness), CONTACT_STATE_COLUMNS, EDIT_STATE, "update", GroupStateTimeout.NoTimeout
+        _contact_step, CONTACT_STATE_COLUMNS, EDIT_STATE, "update", GroupStateTimeout.NoTimeout
     )
     trig = trigger or {"availableNow": True}
     writer = (
@@ -161,14 +139,15 @@ def start_contact_upsert(
         .trigger(**trig)
     )
     upsert = start_stateful(spark, writer.start, state_partitions)
-    quarantine = (
+    writer = (
         tagged.filter(F.col("reason").isNotNull())
+        .dropDuplicates(["edit_id"])
         .writeStream.format("parquet")
         .option("path", f"{state_folder}/quarantine")
         .option("checkpointLocation", f"{state_folder}/_checkpoints/quarantine")
         .trigger(**trig)
-        .start()
     )
+    quarantine = start_stateful(spark, writer.start, state_partitions)
     return [upsert, quarantine]
 
 

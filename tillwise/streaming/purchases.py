@@ -2,8 +2,7 @@
 
 Late rows (received long after their order date) are ordinary input: no watermark drops them, so every
 total equals the batch query over the same rows. State therefore grows with the number of keys
-(customers, or day-product-customer triples); a deployment with bounded lateness can pass
-``max_lateness`` to let Spark evict old days.
+(customers, or day-product-customer triples).
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.operators import bounded_broadcast
 from tillwise.sources import read_table, split_purchases
 from tillwise.sources.tables import new_run_folder
 from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion, start_stateful
@@ -56,7 +54,7 @@ def start_customer_spend(
     """Start the running per-customer items and spend; updated totals go to ``<state>/customer_spend``."""
     purchases = read_stream(spark, source_folder, "purchases", max_files_per_trigger)
     totals = (
-        purchases.join(bounded_broadcast(menu.select("product_id", "price")), "product_id", "left")
+        purchases.join(menu.select("product_id", "price"), "product_id", "left")
         .groupBy("customer_id")
         .agg(
             F.count("product_id").cast("bigint").alias("total_items"),
@@ -88,21 +86,15 @@ def start_daily_product_sales(
     state_folder: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    max_lateness: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the daily product sales; state is kept per (day, product, buyer) so that distinct buyers
     stay exact, and a late row revises its own day whenever it arrives."""
     purchases = read_stream(spark, source_folder, "purchases", max_files_per_trigger)
-    if max_lateness:
-        purchases = purchases.withColumn("_day_ts", F.col("order_date").cast("timestamp")).withWatermark(
-            "_day_ts", max_lateness
-        )
-    day = ["order_date"] if not max_lateness else ["_day_ts", "order_date"]
     per_buyer = (
         purchases.filter(F.col("order_date").isNotNull())
-        .join(bounded_broadcast(menu.select("product_id", "price")), "product_id")
-        .groupBy(*day, "product_id", "customer_id")
+        .join(menu.select("product_id", "price"), "product_id")
+        .groupBy("order_date", "product_id", "customer_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("units"), F.sum("price").cast("bigint").alias("revenue"))
         .select("order_date", "product_id", "customer_id", "units", "revenue")
     )
@@ -127,7 +119,7 @@ def current_daily_product_sales(spark: SparkSession, state_folder: str, menu: Da
         F.sum("revenue").cast("bigint").alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("buyers"),
     )
-    return per_day.join(bounded_broadcast(menu.select("product_id", "product_name")), "product_id").select(
+    return per_day.join(menu.select("product_id", "product_name"), "product_id").select(
         "order_date", "product_id", "product_name", "units", "revenue", "buyers"
     )
 
