@@ -14,6 +14,7 @@ often as they occur; an empty table gives an empty result; further columns are i
 from __future__ import annotations
 
 import json
+import math
 import os
 import zlib
 from collections.abc import Iterator
@@ -32,9 +33,6 @@ from tillwise.sources.tables import work_root
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
-#: Pieces of one length that are ranked together.
-SLICE_ROWS = 100_000
-
 
 @lru_cache(maxsize=1)
 def _encoding(vocabulary: str) -> tiktoken.Encoding:
@@ -136,7 +134,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     table = np.array(slots, np.int64).reshape(-1, 5)
     plan = pieces.sparkSession.sparkContext.broadcast(table)  # grows with the number of lengths, not of pieces
 
-    slices = max(1, max(counts.values(), default=0) // SLICE_ROWS)
+    # As many slices as rows in each, for the most common length.
+    slices = 1 + math.isqrt(max(counts.values(), default=0))
     order = [F.col(c) for c in ("doc_id", "piece", "start", "ids_crc32") if c in pieces.columns]
     sliced = stored.withColumn("slice", F.pmod(F.xxhash64(*order), F.lit(slices)))
     sizes = sliced.groupBy("length", "slice").agg(F.count("*").alias("n"))
