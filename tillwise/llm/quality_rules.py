@@ -30,6 +30,8 @@ CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 3
 #: Groups with fewer documents are pooled by language; pools that stay smaller are not judged by distance.
 MIN_GROUP_DOCS = 50
+#: Parts in which each group meets its estimates, so that a dominant source isn't joined in one task.
+PARTS = 32
 #: Squared Mahalanobis distance from which a document is an outlier. Far above the chi-square quantiles of
 #: normal data, as clean text has heavier tails.
 MAX_SQUARED_DISTANCE = 60.0
@@ -149,6 +151,10 @@ def _with_cholesky(estimates: DataFrame) -> DataFrame:
     return out.select("grp", "n_core", *[f"m_{n}" for n in names], *[c for c in out.columns if c.startswith("l_")])
 
 
+def _for_each_part(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
 def _moments(members: DataFrame) -> DataFrame:
     names = list(STATISTICS)
     return members.groupBy("grp").agg(
@@ -159,7 +165,8 @@ def _moments(members: DataFrame) -> DataFrame:
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimates per ``grp``: centre m_*, Cholesky factor l_*, size of the core.
+    """Minimum-covariance-determinant estimates for each ``grp`` of ``vectors`` (grp, part, statistics): centre
+    m_*, Cholesky factor l_*, size of the core.
 
     Starts from coordinate-wise medians and quartile ranges, then repeats the concentration step: keep the
     ``CORE_SHARE`` of the group nearest to the estimate, and estimate anew from those. Each step can only
@@ -183,9 +190,11 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
         )
     ).checkpoint()
     for _ in range(CONCENTRATION_STEPS):
-        measured = vectors.join(estimates, "grp").select("grp", *names, _squared_distance().alias("d2"))
+        measured = vectors.join(_for_each_part(estimates), ["grp", "part"]).select(
+            "grp", "part", *names, _squared_distance().alias("d2")
+        )
         reach = measured.groupBy("grp").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("reach"))
-        core = measured.join(reach, "grp").where(F.col("d2") <= F.col("reach"))
+        core = measured.join(_for_each_part(reach), ["grp", "part"]).where(F.col("d2") <= F.col("reach"))
         estimates = _with_cholesky(_moments(core)).checkpoint()
     return estimates
 
@@ -203,17 +212,21 @@ def judge(docs: DataFrame) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     lang, source = (F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in ("lang", "source"))
-    judged = counts.withColumns({"base_failed": failed, "lang_key": lang, "source_key": source})
+    part = F.pmod(F.xxhash64("doc_id", "row_key"), F.lit(PARTS)).cast("int")
+    judged = counts.withColumns({"base_failed": failed, "lang_key": lang, "source_key": source, "part": part})
     passed = judged.where(~F.col("base_failed"))
     groups = passed.groupBy("lang_key", "source_key").agg(
         F.when(F.count("*") >= MIN_GROUP_DOCS, F.concat_ws("\n", "lang_key", "source_key"))
         .otherwise(F.col("lang_key"))
         .alias("grp")
     )
-    vectors = passed.join(groups, ["lang_key", "source_key"]).select("grp", *[c.alias(n) for n, c in _vector().items()])
+    group = ["lang_key", "source_key", "part"]
+    vectors = passed.join(_for_each_part(groups), group).select(
+        "grp", "part", *[c.alias(n) for n, c in _vector().items()]
+    )
     estimates = robust_estimates(vectors).where(F.col("n_core") >= CORE_SHARE * MIN_GROUP_DOCS)
     by_group = groups.join(estimates, "grp").drop("grp")
-    measured = judged.withColumns(_vector()).join(by_group, ["lang_key", "source_key"], "left")
+    measured = judged.withColumns(_vector()).join(_for_each_part(by_group), group, "left")
     distance = F.when(~F.col("base_failed"), _squared_distance())
     kept = ~F.col("base_failed") & (F.coalesce(F.col("squared_distance"), F.lit(0.0)) <= MAX_SQUARED_DISTANCE)
     return (
