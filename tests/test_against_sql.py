@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_folder
-from tillwise.plans import checkout, contacts, loyalty, menu, orders, sales
+from tillwise.plans import checkout, contacts, loyalty, menu, orders, sales, visits
 
 CASES = [
     (checkout.run_catalog_listing, checkout.CATALOG_LISTING_SQL),
@@ -68,6 +68,13 @@ CASES = [
     (menu.run_menu_feed_load, menu.MENU_FEED_LOAD_SQL),
     (menu.run_menu_feed_merge, menu.MENU_FEED_MERGE_SQL),
     (menu.run_menu_price_changes, menu.MENU_PRICE_CHANGES_SQL),
+    (visits.run_till_lines_load, visits.TILL_LINES_LOAD_SQL),
+    (visits.run_customer_visit_rhythm, visits.CUSTOMER_VISIT_RHYTHM_SQL),
+    (visits.run_products_bought_together, visits.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (orders.run_credit_exposure, orders.CREDIT_EXPOSURE_SQL),
+    (sales.run_customer_id_rekey, sales.CUSTOMER_ID_REKEY_SQL),
+    (contacts.run_contact_version_history, contacts.CONTACT_VERSION_HISTORY_SQL),
+    (checkout.run_lost_item_requests, checkout.LOST_ITEM_REQUESTS_SQL),
 ]
 
 

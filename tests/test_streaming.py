@@ -120,6 +120,7 @@ def test_contact_upsert_stream_equals_batch(spark, scratch):
     start = read_table(spark, FOLDER, "contacts")
     state = _run_in_two_sessions(streaming.start_contact_upsert, "contact_edits", True, scratch, spark, start)
     assert_same_rows(streaming.current_contacts(spark, state, start), FOLDER, contacts.CONTACT_EDITS_APPLY_SQL)
+    assert_same_rows(streaming.current_tombstones(spark, state), FOLDER, contacts.CONTACT_TOMBSTONES_SQL)
 
 
 class _FakeState:

@@ -3,6 +3,7 @@
 from tillwise.functions.text import (
     bill_line_text,
     canonical_customer_id,
+    parse_iso_date,
     parse_whole_number,
 )
 from tillwise.functions.fees import DEFAULT_FEE_TIERS, delivery_fee
@@ -12,5 +13,6 @@ __all__ = [
     "bill_line_text",
     "canonical_customer_id",
     "delivery_fee",
+    "parse_iso_date",
     "parse_whole_number",
 ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # An optional sign followed by ASCII digits only: '٣', '1,000', '2.5' and 'two' are not whole numbers.
 # ``\z`` is the very end; ``$`` would also match before a final line break.
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_whole_number(text: Column | str, to: str = "bigint") -> Column:
@@ -20,6 +21,15 @@ def parse_whole_number(text: Column | str, to: str = "bigint") -> Column:
     return F.when(trimmed.rlike(WHOLE_NUMBER_PATTERN), trimmed.try_cast(to))
 
 
+def parse_iso_date(text: Column | str) -> Column:
+    """Read typed text as a calendar date of the years 0001 to 9999, written YYYY-MM-DD in ASCII digits.
+
+    Leading and trailing spaces are ignored; any other text, and dates that do not exist, give NULL.
+    """
+    trimmed = F.trim(_col(text))
+    return F.when(trimmed.rlike(ISO_DATE_PATTERN), trimmed.try_cast("date"))
+
+
 def canonical_customer_id(customer_id: Column | str) -> Column:
     """The id with surrounding white space removed and letters upper-cased."""
     return F.upper(F.regexp_replace(_col(customer_id), r"^\s+|\s+$", ""))

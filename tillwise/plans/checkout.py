@@ -65,13 +65,18 @@ def _catalog(store_stock: DataFrame) -> DataFrame:
     return store_stock.select(F.lower("item").alias("_match"), "item", "stock")
 
 
+def _before_done(requests: DataFrame) -> DataFrame:
+    """Distinct requests typed before their session's first ``done``."""
+    return (
+        distinct_requests(requests)
+        .join(session_cuts(requests), "session_id", "left")
+        .filter(F.col("_cut").isNull() | (F.col("seq") < F.col("_cut")))
+    )
+
+
 def _validate(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Validated rows plus ``_opening``, the matched item's opening stock (NULL when not found)."""
-    once = distinct_requests(requests)
-    kept = once.join(session_cuts(requests), "session_id", "left").filter(
-        F.col("_cut").isNull() | (F.col("seq") < F.col("_cut"))
-    )
-    matched = kept.withColumn("_match", F.lower("item_text")).join(catalog, "_match", "left")
+    matched = _before_done(requests).withColumn("_match", F.lower("item_text")).join(catalog, "_match", "left")
     quantity = parse_whole_number("qty_text")
     status = (
         F.when(F.col("item").isNull(), F.lit(NOT_FOUND))
@@ -97,6 +102,48 @@ def request_validation(requests: DataFrame, store_stock: DataFrame) -> DataFrame
     return _validate(requests, _catalog(store_stock)).drop("_opening")
 
 
+def lost_item_requests(requests: DataFrame, store_stock: DataFrame, block_items: int = 500) -> DataFrame:
+    """Texts that shoppers typed and the store did not find, beside the item whose name is the fewest edits away.
+
+    Texts are compared ignoring case and outer white space. The store's items are laid out in blocks of about
+    ``block_items`` names; each different text meets each block once and keeps its closest item there, so no row
+    for a pair of a text and an item is ever made. Ties go to the item first in code point order.
+    """
+    text = F.lower(F.regexp_replace("item_text", r"^\s+|\s+$", ""))
+    lost = (
+        _before_done(requests)
+        .withColumn("_match", F.lower("item_text"))
+        .join(_catalog(store_stock), "_match", "left_anti")
+        .groupBy(text.alias("request_text"))
+        .agg(F.count("*").alias("requests"), F.count_distinct("session_id").alias("sessions"))
+    )
+    n_blocks = store_stock.count() // block_items + 1
+    blocks = store_stock.groupBy(F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int").alias("block")).agg(
+        F.collect_list("item").alias("items")
+    )
+    nearest = F.array_min(
+        F.transform("items", lambda i: F.struct(F.levenshtein("request_text", F.lower(i)).alias("distance"), i.alias("item")))
+    )
+    closest = (
+        lost.select("request_text", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
+        .join(blocks, "block")
+        .groupBy("request_text")
+        .agg(F.min(nearest).alias("nearest"))
+    )
+    return lost.join(closest, "request_text", "left").select(
+        "request_text",
+        "requests",
+        "sessions",
+        F.col("nearest.item").alias("closest_item"),
+        F.col("nearest.distance").alias("distance"),
+    )
+
+
+def run_lost_item_requests(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return lost_item_requests(t.cart_requests, t.store_stock)
+
+
 def stock_allocation(requests: DataFrame, store_stock: DataFrame) -> DataFrame:
     """Decide every valid request per session and item in seq order against the session's stock.
 
@@ -480,3 +527,21 @@ LEFT JOIN (
          count(CASE WHEN status = 'insufficient_stock' THEN 1 END) AS refused
   FROM decisions GROUP BY session_id) o ON o.session_id = r.session_id
 """
+
+# DuckDB counts edits in bytes, so this holds where items and requests are ASCII.
+LOST_ITEM_REQUESTS_SQL = r"""
+WITH once AS (SELECT DISTINCT session_id, seq, item_text, qty_text FROM cart_requests),
+cuts AS (SELECT session_id, min(seq) AS cut FROM once WHERE lower(item_text) = 'done' GROUP BY session_id),
+lost AS (
+  SELECT lower(regexp_replace(item_text, '^\s+|\s+$', '', 'g')) AS request_text, count(*) AS requests,
+         count(DISTINCT session_id) AS sessions
+  FROM once LEFT JOIN cuts USING (session_id)
+  WHERE (cut IS NULL OR seq < cut) AND lower(item_text) NOT IN (SELECT lower(item) FROM store_stock)
+  GROUP BY ALL),
+near AS (
+  SELECT request_text, item, CAST(levenshtein(request_text, lower(item)) AS INTEGER) AS distance,
+         row_number() OVER (PARTITION BY request_text ORDER BY levenshtein(request_text, lower(item)), item) AS nth
+  FROM lost CROSS JOIN store_stock)
+SELECT request_text, requests, sessions, item AS closest_item, distance
+FROM lost LEFT JOIN (SELECT * FROM near WHERE nth = 1) USING (request_text)
+"""

@@ -11,7 +11,7 @@ Snapshots are immutable: each job writes a new version of its output table and n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators import apply_edits, constraint_violations, merge_by_key, replay_edits, require_unique_keys
@@ -75,6 +75,37 @@ def contact_tombstones(contacts: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def contact_version_history(contacts: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version each contact has had: the starting row, and one for each insert or update that took effect.
+
+    ``valid_to`` and ``ended_by`` come from the next edit of the cid that took effect; both are NULL for the
+    version that is current at the end.
+    """
+    in_order = Window.partitionBy("cid").orderBy("_is_edit", "changed_at", "edit_id")
+    changes = replayed(contacts, edits).filter("_effective")
+    versions = changes.withColumns(
+        {
+            "version": F.count(F.when(F.col("_op") != "delete", 1)).over(in_order),
+            "valid_to": F.lead("changed_at").over(in_order),
+            "ended_by": F.lead("_op").over(in_order),
+        }
+    ).filter(F.col("_op") != "delete")
+    columns = ("cid", "version", *VALUE_COLUMNS, F.col("last_change").alias("valid_from"), "valid_to", "ended_by")
+    untouched = contacts.join(_valid_edits(edits).select("cid").distinct(), "cid", "left_anti").withColumns(
+        {
+            "version": F.lit(1).cast("bigint"),
+            "valid_to": F.lit(None).cast("timestamp"),
+            "ended_by": F.lit(None).cast("string"),
+        }
+    )
+    return untouched.select(*columns).unionByName(versions.select(*columns))
+
+
+def run_contact_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return contact_version_history(t.contacts, t.contact_edits)
+
+
 def quarantined_edits(edits: DataFrame) -> DataFrame:
     """Edits that cannot be applied (NULL cid or unknown op), whole, with their ``reason``."""
     return classify_edits(edits).filter(F.col("reason").isNotNull()).drop("_op")
@@ -263,3 +294,15 @@ SELECT COALESCE(s.cid, t.cid) AS cid,
             WHEN s.cid IS NOT NULL THEN 'insert' ELSE 'delete' END AS action
 FROM contacts t FULL OUTER JOIN source s ON s.cid = t.cid
 """
+
+CONTACT_VERSION_HISTORY_SQL = f"""
+WITH RECURSIVE {_REPLAY_CTES},
+changes AS (
+  SELECT cid, rn, name, email, last_change, coalesce(op, 'insert') AS op,
+         lead(changed_at) OVER (PARTITION BY cid ORDER BY rn) AS valid_to,
+         lead(op) OVER (PARTITION BY cid ORDER BY rn) AS ended_by
+  FROM steps WHERE (rn = 0 AND present) OR effective)
+SELECT cid, row_number() OVER (PARTITION BY cid ORDER BY rn) AS version, name, email,
+       last_change AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to, ended_by
+FROM changes WHERE op <> 'delete'
+"""

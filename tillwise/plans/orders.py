@@ -21,6 +21,8 @@ from tillwise.sources.tables import new_run_folder
 
 AMOUNT_TYPE = "decimal(38,2)"
 QUANTITY_THRESHOLD = 30
+#: Statuses of orders that are still to be delivered or paid.
+OPEN_STATUSES = ("In Process", "On Hold", "Disputed")
 AMOUNT_FRACTIONS = (0.25, 0.5, 0.75, 0.95)
 PERCENTILE_ACCURACY = 10_000
 
@@ -250,6 +252,36 @@ def order_totals_report(accounts: DataFrame, headers: DataFrame, lines: DataFram
     return read_version(accounts.sparkSession, out_path, version)
 
 
+def credit_exposure(
+    accounts: DataFrame, headers: DataFrame, lines: DataFrame, open_statuses: tuple[str, ...] = OPEN_STATUSES
+) -> DataFrame:
+    """Every account's unfinished orders against its credit limit.
+
+    ``credit_left`` is negative for accounts beyond their limit and NULL for those without one. Accounts without
+    open orders have 0 of them, with amount 0.
+    """
+    unfinished = headers.filter(F.col("status").isin(*open_statuses)).select("order_number", "customer_number")
+    per_account = (
+        unfinished.join(order_amounts(lines), "order_number", "left")
+        .groupBy("customer_number")
+        .agg(F.count("*").alias("open_orders"), F.sum("amount").alias("open_amount"))
+    )
+    amount = F.coalesce("open_amount", F.lit(0)).cast(AMOUNT_TYPE)
+    return accounts.join(per_account, "customer_number", "left").select(
+        "customer_number",
+        "customer_name",
+        "credit_limit",
+        F.coalesce("open_orders", F.lit(0)).cast("bigint").alias("open_orders"),
+        amount.alias("open_amount"),
+        (F.col("credit_limit") - amount).cast(AMOUNT_TYPE).alias("credit_left"),
+    )
+
+
+def run_credit_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return credit_exposure(t.accounts, t.order_headers, t.order_lines)
+
+
 def run_customer_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return customer_order_totals(t.accounts, t.order_headers, t.order_lines)
@@ -423,3 +455,16 @@ LEFT JOIN (SELECT order_number, count(*) AS n, sum(quantity_ordered * price_each
            FROM order_lines GROUP BY order_number) x ON x.order_number = h.order_number
 GROUP BY h.status
 """
+
+CREDIT_EXPOSURE_SQL = """
+WITH unfinished AS (
+  SELECT customer_number, order_number FROM order_headers WHERE status IN ('In Process', 'On Hold', 'Disputed')),
+per_order AS (
+  SELECT u.customer_number, u.order_number, sum(l.quantity_ordered * l.price_each) AS amount
+  FROM unfinished u LEFT JOIN order_lines l ON l.order_number = u.order_number GROUP BY ALL)
+SELECT a.customer_number, a.customer_name, a.credit_limit, count(p.order_number) AS open_orders,
+       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(38,2)) AS open_amount,
+       CAST(a.credit_limit - coalesce(sum(p.amount), 0) AS DECIMAL(38,2)) AS credit_left
+FROM accounts a LEFT JOIN per_order p ON p.customer_number = a.customer_number
+GROUP BY a.customer_number, a.customer_name, a.credit_limit
+"""

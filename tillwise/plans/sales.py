@@ -130,6 +130,30 @@ def customer_id_variants(purchases: DataFrame, memberships: DataFrame) -> DataFr
     )
 
 
+def customer_id_rekey(purchases: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Every purchase under its customer's canonical id, where that id is known to exist, and ``keyed_id``, the id
+    as it was keyed.
+
+    Only rows whose id is not canonical are looked up; all others, the house account's among them, pass through
+    without a shuffle.
+    """
+    keyed = F.col("customer_id")
+    variant = F.coalesce(keyed != canonical_customer_id(keyed), F.lit(False))
+    confirmed = customer_id_variants(purchases, memberships).filter("canonical_known").select("customer_id", "canonical_id")
+    rest = ("order_date", "product_id", "received_at")
+    moved = (
+        purchases.filter(variant)
+        .join(confirmed, "customer_id", "left")
+        .select(F.coalesce("canonical_id", "customer_id").alias("customer_id"), keyed.alias("keyed_id"), *rest)
+    )
+    return purchases.filter(~variant).select("customer_id", keyed.alias("keyed_id"), *rest).unionByName(moved)
+
+
+def run_customer_id_rekey(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return customer_id_rekey(t.purchases, t.memberships)
+
+
 def purchase_arrival_lag(purchases: DataFrame) -> DataFrame:
     """Purchase rows per load month (UTC calendar month of ``received_at``) and arrival lag band: how
     many whole UTC days after the sale the row was loaded. Bands: ``same_day`` (0 days or fewer),
@@ -235,3 +259,11 @@ SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(load_day AS INTEGER)) A
 FROM (SELECT order_date, CAST(floor(epoch(received_at) / 86400) AS BIGINT) AS load_day FROM purchases)
 GROUP BY ALL
 """
+
+CUSTOMER_ID_REKEY_SQL = r"""
+WITH p AS (SELECT *, upper(regexp_replace(customer_id, '^\s+|\s+$', '', 'g')) AS canonical_id FROM purchases)
+SELECT CASE WHEN canonical_id IN (SELECT customer_id FROM purchases UNION SELECT customer_id FROM memberships)
+            THEN canonical_id ELSE customer_id END AS customer_id,
+       customer_id AS keyed_id, order_date, product_id, received_at AT TIME ZONE 'UTC' AS received_at
+FROM p
+"""

@@ -38,6 +38,10 @@ TABLE_SCHEMAS: dict[str, str] = {
     "store_stock": "item STRING, price BIGINT, stock BIGINT",
     "shoppers": "session_id BIGINT, name STRING, address STRING, distance_text STRING",
     "cart_requests": "session_id BIGINT, seq BIGINT, item_text STRING, qty_text STRING, typed_at TIMESTAMP",
+    "till_lines": (
+        "visit_id BIGINT, line_no BIGINT, customer_id STRING, product_id BIGINT, date_text STRING, "
+        "quantity_text STRING"
+    ),
 }
 
 VERSION_COLUMN = "version"

@@ -14,7 +14,13 @@ from tillwise.streaming.checkout import (
     start_stock_allocation,
 )
 from tillwise.streaming.common import compact, latest_rows
-from tillwise.streaming.contacts import current_contacts, run_stream_contact_upsert, start_contact_upsert
+from tillwise.streaming.contacts import (
+    current_contacts,
+    current_tombstones,
+    run_stream_contact_tombstones,
+    run_stream_contact_upsert,
+    start_contact_upsert,
+)
 from tillwise.streaming.purchases import (
     current_customer_spend,
     current_daily_product_sales,
@@ -35,7 +41,9 @@ __all__ = [
     "current_daily_product_sales",
     "current_final_bill",
     "current_stock_allocation",
+    "current_tombstones",
     "ingested_sales",
+    "run_stream_contact_tombstones",
     "run_stream_contact_upsert",
     "run_stream_customer_spend",
     "run_stream_daily_product_sales",

@@ -27,7 +27,10 @@ EDIT_STATE = (
     "start_present BOOLEAN, start_name STRING, start_email STRING, start_stamp BIGINT, "
     "edit_ids ARRAY<BIGINT>, ops ARRAY<STRING>, names ARRAY<STRING>, emails ARRAY<STRING>, times ARRAY<BIGINT>"
 )
-CONTACT_STATE_COLUMNS = "cid BIGINT, present BOOLEAN, name STRING, email STRING, last_change TIMESTAMP"
+CONTACT_STATE_COLUMNS = (
+    "cid BIGINT, present BOOLEAN, name STRING, email STRING, last_change TIMESTAMP, "
+    "removed ARRAY<STRUCT<name: STRING, email: STRING, deleted_at: TIMESTAMP>>"
+)
 
 
 def _micros(ts) -> int | None:
@@ -40,8 +43,10 @@ def _none(v):
 
 def apply_contact_edits(start: tuple, edits: pd.DataFrame) -> tuple:
     """Apply one cid's distinct edits, ordered by (time, edit id), to its starting state
-    (present, name, email, stamp); return the final (present, name, email, stamp)."""
+    (present, name, email, stamp); return the final (present, name, email, stamp) and the (name, email, time)
+    of every deletion that took effect."""
     present, name, email, stamp = start
+    removed = []
     for op, new_name, new_email, when in zip(edits["op"], edits["name"], edits["email"], edits["time"]):
         if op == "insert" and not present:
             present, name, email, stamp = True, new_name, new_email, when
@@ -49,7 +54,8 @@ def apply_contact_edits(start: tuple, edits: pd.DataFrame) -> tuple:
             name, email, stamp = new_name, new_email, when
         elif op == "delete" and present:
             present = False
-    return present, name, email, stamp
+            removed.append((name, email, when))
+    return present, name, email, stamp, removed
 
 
 def _contact_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -93,7 +99,7 @@ def _contact_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
             [int(t) for t in edits["time"]],
         )
     )
-    present, name, email, stamp = apply_contact_edits(start, edits)
+    present, name, email, stamp, removed = apply_contact_edits(start, edits)
     yield pd.DataFrame(
         {
             "cid": [key[0]],
@@ -101,6 +107,9 @@ def _contact_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
             "name": [name],
             "email": [email],
             "last_change": [pd.Timestamp(stamp, unit="us") if stamp is not None else None],
+            "removed": [
+                [{"name": n, "email": e, "deleted_at": pd.Timestamp(when, unit="us")} for n, e, when in removed]
+            ],
         }
     )
 
@@ -159,6 +168,20 @@ def current_contacts(spark: SparkSession, state_folder: str, contacts: DataFrame
     return untouched.select("cid", "name", "email", "last_change").unionByName(touched)
 
 
+def current_tombstones(spark: SparkSession, state_folder: str) -> DataFrame:
+    """The deletions published so far, each with the values it removed. They are part of the newest state of each
+    cid, so a late edit corrects or withdraws them."""
+    states = latest_rows(spark, f"{state_folder}/contact_states", ["cid"], CONTACT_STATE_COLUMNS)
+    return states.select("cid", F.inline("removed"))
+
+
+def run_stream_contact_tombstones(spark: SparkSession, folder: str) -> DataFrame:
+    state = new_run_folder(spark, "stream-contact-tombstones")
+    for query in start_contact_upsert(spark, folder, read_table(spark, folder, "contacts"), state):
+        run_to_completion(query)
+    return current_tombstones(spark, state)
+
+
 def run_stream_contact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     state = new_run_folder(spark, "stream-contact-upsert")
     contacts = read_table(spark, folder, "contacts")
