@@ -29,6 +29,8 @@ from tillwise.llm.text import read
 DIMENSIONS = 4096
 CENTROIDS = 4
 SAMPLE_DOCS = 4000
+#: Parts in which each language is first ranked to draw the sample.
+SAMPLE_PARTS = 64
 UNDETERMINED = "und"
 #: Characters that are turned into n-grams at a time, which bounds the memory for very long texts.
 BLOCK = 1 << 18
@@ -96,12 +98,12 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     languages."""
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     languages = usable.select("lang").distinct().count()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        usable.select("doc_id", "lang")
-        .withColumn("nth", F.row_number().over(order))
-        .where(F.col("nth") <= max(sample_docs // max(languages, 1), 1))
-    )
+    wanted = max(sample_docs // max(languages, 1), 1)
+    chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("lot"))
+    # The first of each part, then the first of those: a common language isn't ranked in one task.
+    for keys in (["lang", F.pmod("lot", F.lit(SAMPLE_PARTS))], ["lang"]):
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy("lot", "doc_id"))
+        chosen = chosen.withColumn("nth", nth).where(F.col("nth") <= wanted).drop("nth")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -109,7 +111,8 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
             counts = [count_ngrams(t).astype("<i4").tobytes() for t, _ in kept]
             yield pa.RecordBatch.from_arrays([pa.array([k[1] for k in kept], pa.string()), pa.array(counts, pa.binary())], ["lang", "counts"])
 
-    sample = usable.join(chosen, ["doc_id", "lang"], "left_semi").select("text", "lang").mapInArrow(count, "lang string, counts binary")
+    # At most ``sample_docs`` ids (or one for each language) are sent to the texts, which stay where they are.
+    sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("text", "lang").mapInArrow(count, "lang string, counts binary")
     rows = sorted((r["lang"], bytes(r["counts"])) for r in sample.collect())
     if not rows:
         return LanguageModel(np.ones(DIMENSIONS), np.empty((0, DIMENSIONS)), [], np.empty(0))
