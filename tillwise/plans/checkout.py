@@ -61,7 +61,7 @@ def session_cuts(requests: DataFrame) -> DataFrame:
 
 
 def _catalog(store_stock: DataFrame) -> DataFrame:
-    """The catalog keyed by lower-cased item, broadcast after a size check."""
+    """The catalog keyed by lower-cased item, ready to be matched."""
     return store_stock.select(F.lower("item").alias("_match"), "item", "stock")
 
 
