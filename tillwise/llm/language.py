@@ -35,10 +35,13 @@ UNDETERMINED = "und"
 #: Characters that are turned into n-grams at a time, which bounds the memory for very long texts.
 BLOCK = 1 << 18
 
-_LETTER = re.compile(r"[^\W\d_]")
 _OTHERS = re.compile(r"[\W\d_]+")
 
 
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def count_ngrams(text: str) -> np.ndarray:
     """How often each hashed n-gram of one to three letters, or word borders, occurs in the whole text."""
     counts = np.zeros(DIMENSIONS, np.int64)
@@ -73,7 +76,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine (0 to 1), and whether the text is too far from anything learned."""
-        if not self.languages or text is None or not _LETTER.search(text):
+        if not self.languages or text is None or not _has_letter(text):
             return UNDETERMINED, 0.0, True
         cosines = self.centroids @ _weighted(count_ngrams(text), self.idf)
         best = int(cosines.argmax())
@@ -107,7 +110,7 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            kept = [(t, lang) for t, lang in zip(*map(pa.Array.to_pylist, rows.columns), strict=True) if _LETTER.search(t)]
+            kept = [(t, lang) for t, lang in zip(*map(pa.Array.to_pylist, rows.columns), strict=True) if _has_letter(t)]
             counts = [count_ngrams(t).astype("<i4").tobytes() for t, _ in kept]
             yield pa.RecordBatch.from_arrays([pa.array([k[1] for k in kept], pa.string()), pa.array(counts, pa.binary())], ["lang", "counts"])
 
