@@ -65,6 +65,7 @@ CASES = [
     (contacts.run_contact_constraint_violations, contacts.CONTACT_CONSTRAINT_VIOLATIONS_SQL),
     (contacts.run_contact_snapshot_clone, contacts.CONTACT_SNAPSHOT_CLONE_SQL),
     (contacts.run_contact_backup_sync, contacts.CONTACT_BACKUP_SYNC_SQL),
+    (contacts.run_contact_daily_backup_sync, contacts.CONTACT_DAILY_BACKUP_SYNC_SQL),
     (menu.run_menu_feed_load, menu.MENU_FEED_LOAD_SQL),
     (menu.run_menu_feed_merge, menu.MENU_FEED_MERGE_SQL),
     (menu.run_menu_price_changes, menu.MENU_PRICE_CHANGES_SQL),

@@ -268,6 +268,38 @@ def test_backup_is_merged_into_by_every_run(spark, sync_scenario, scratch):
     assert rows(latest_version(spark, f"{scratch}/backup"), "cid") == [(3,), (4,)]
 
 
+def test_daily_sync_goes_on_after_the_last_finished_day(spark, sync_scenario, scratch, monkeypatch):
+    start, edits = sync_scenario
+    T2 = T1 + dt.timedelta(days=1, hours=23)
+    later = [(7, 1, "delete", None, None, T2), (8, 3, "update", "user3", "u3@example.com", T2), (9, 8, "delete", None, None, T2)]
+    edits = edits.unionByName(spark.createDataFrame(later, TABLE_SCHEMAS["contact_edits"]))
+    first, second = (T1.date(), 2, 1, 1, 1, 3), (T2.date(), 2, 1, 0, 1, 2)
+
+    write, written = contacts.write_version, []
+
+    def write_one_day(*args):
+        if written:
+            raise OSError("made-up failure on the second day")
+        written.append(args)
+        return write(*args)
+
+    monkeypatch.setattr(contacts, "write_version", write_one_day)
+    with pytest.raises(OSError):
+        contacts.contact_daily_backup_sync(start, edits, scratch)
+    assert rows(latest_version(spark, f"{scratch}/backup"), "cid") == [(1,), (3,), (4,)]
+    monkeypatch.undo()
+    assert rows(contacts.contact_daily_backup_sync(start, edits, scratch), "*") == [first, second]
+    assert rows(latest_version(spark, f"{scratch}/backup"), "*") == rows(contacts.applied_contacts(start, edits), "*")
+    assert rows(latest_version(spark, f"{scratch}/quarantine"), "edit_id", "reason") == [(4, "null_cid"), (5, "bad_op")]
+
+
+def test_daily_sync_of_an_empty_table(spark, scratch):
+    nobody = spark.createDataFrame([], TABLE_SCHEMAS["contacts"])
+    edits = spark.createDataFrame([(1, 5, "delete", None, None, T1)], TABLE_SCHEMAS["contact_edits"])
+    assert rows(contacts.contact_daily_backup_sync(nobody, edits, scratch), "*") == [(T1.date(), 0, 0, 0, 0, 0)]
+    assert rows(contacts.contact_daily_backup_sync(nobody, edits.limit(0), f"{scratch}/none"), "*") == []
+
+
 def test_an_empty_table_reads_back(spark, scratch):
     publish(spark.createDataFrame([], TABLE_SCHEMAS["contacts"]), f"{scratch}/none")
     found = latest_version(spark, f"{scratch}/none")

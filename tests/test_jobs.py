@@ -7,12 +7,14 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_folder
 from tillwise.plans import checkout, contacts, menu, orders, sales
 from tillwise.session import scale_settings
 from tillwise.sources import Tables, latest_version
+from tillwise.sources.tables import job_folder
 
 ODD = data_folder("odd")
 
@@ -58,6 +60,28 @@ def test_checkout_job_writes_every_table_and_reruns(spark, scratch):
     assert again.exceptAll(bills).count() == 0 and bills.exceptAll(again).count() == 0
 
 
+def test_a_failed_job_leaves_all_its_earlier_tables_visible(spark, scratch, monkeypatch):
+    t = Tables(spark, ODD)
+    names = ("decisions", "cart_lines", "bills", "undeliverable")
+    checkout.checkout_batch(t.store_stock, t.cart_requests, t.shoppers, scratch)
+    before = [latest_version(spark, f"{scratch}/{name}").count() for name in names]
+
+    def fail(*_):
+        raise OSError("made-up failure before the last table")
+
+    monkeypatch.setattr(checkout, "undeliverable_sessions", fail)
+    with pytest.raises(OSError):
+        checkout.checkout_batch(t.store_stock, t.cart_requests.limit(0), t.shoppers.limit(0), scratch)
+    assert [latest_version(spark, f"{scratch}/{name}").count() for name in names] == before
+
+
+def test_rerun_of_a_registered_job_replaces_its_tables(spark):
+    folder = data_folder("odd")
+    out = job_folder(spark, "purchases-ingest", folder)
+    stored = [sales.run_purchases_ingest(spark, folder).count() for _ in range(2)]
+    assert stored == [latest_version(spark, f"{out}/sales").count()] * 2
+
+
 def test_report_is_stored_sorted(spark, scratch):
     t = Tables(spark, data_folder("sf0.01"))
     orders.order_totals_report(t.accounts, t.order_headers, t.order_lines, scratch)

@@ -78,6 +78,13 @@ def replay_edits(
     )
 
 
+def final_rows(replayed: DataFrame, key: str, values: Sequence[str], stamp: str) -> DataFrame:
+    """From the rows of :func:`replay_edits`, each key that is present at the end, with ``values`` and ``stamp``."""
+    return replayed.filter(F.col("_is_last") & F.col("_present_after")).select(
+        key, *[F.col(f"_after.{c}").alias(c) for c in (*values, stamp)]
+    )
+
+
 def apply_edits(
     snapshot: DataFrame,
     edits: DataFrame,
@@ -99,7 +106,4 @@ def apply_edits(
     replayed = replay_edits(
         snapshot.join(touched, key, "left_semi"), edits, key, values, stamp, time_col, id_col, op_col
     )
-    final = replayed.filter(F.col("_is_last") & F.col("_present_after")).select(
-        key, *[F.col(f"_after.{c}").alias(c) for c in values], F.col(f"_after.{stamp}").alias(stamp)
-    )
-    return untouched.select(key, *values, stamp).unionByName(final)
+    return untouched.select(key, *values, stamp).unionByName(final_rows(replayed, key, values, stamp))

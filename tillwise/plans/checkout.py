@@ -26,8 +26,8 @@ from tillwise.functions import bill_line_text as _bill_text
 from tillwise.functions import delivery_fee as _fee
 from tillwise.functions import parse_whole_number
 from tillwise.operators import allocate_in_order
-from tillwise.sources import Tables, publish, read_version
-from tillwise.sources.tables import new_run_folder
+from tillwise.sources import Tables
+from tillwise.sources.tables import JobOutput, job_folder
 
 DONE_WORD = "done"
 VALID, NOT_FOUND, INVALID_QUANTITY = "valid", "not_found", "invalid_quantity"
@@ -313,19 +313,18 @@ def session_funnel(requests: DataFrame, decisions: DataFrame, bills: DataFrame)
 
 def checkout_batch(store_stock: DataFrame, requests: DataFrame, shoppers: DataFrame, out_folder: str) -> DataFrame:
     """The whole checkout job: decide every request, then write decisions, cart lines, bills and
-    undeliverable sessions under ``out_folder`` as one new version of each table, and return the bills.
+    undeliverable sessions under ``out_folder``, commit them together, and return the bills.
 
     Decisions are written first and everything else is derived from the stored decisions, so the
     allocation runs once and the lineage of the later tables starts from a file.
     """
-    spark = requests.sparkSession
-    version = publish(stock_allocation(requests, store_stock), f"{out_folder}/decisions")
-    decisions = read_version(spark, f"{out_folder}/decisions", version)
-    publish(cart_lines(decisions, store_stock), f"{out_folder}/cart_lines", version=version)
-    lines = read_version(spark, f"{out_folder}/cart_lines", version)
-    publish(final_bill(shoppers, lines), f"{out_folder}/bills", version=version)
-    publish(undeliverable_sessions(shoppers), f"{out_folder}/undeliverable", version=version)
-    return read_version(spark, f"{out_folder}/bills", version)
+    out = JobOutput(requests.sparkSession, out_folder)
+    decisions = out.write(stock_allocation(requests, store_stock), "decisions")
+    lines = out.write(cart_lines(decisions, store_stock), "cart_lines")
+    bills = out.write(final_bill(shoppers, lines), "bills")
+    out.write(undeliverable_sessions(shoppers), "undeliverable")
+    out.commit()
+    return bills
 
 
 def _decisions(t: Tables) -> DataFrame:
@@ -387,7 +386,7 @@ def run_session_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_checkout_batch(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return checkout_batch(t.store_stock, t.cart_requests, t.shoppers, new_run_folder(spark, "checkout"))
+    return checkout_batch(t.store_stock, t.cart_requests, t.shoppers, job_folder(spark, "checkout", folder))
 
 
 # The same results in DuckDB SQL, over views named after the input tables; tests compare the two.

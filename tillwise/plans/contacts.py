@@ -11,17 +11,28 @@ Snapshots are immutable: each job writes a new version of its output table and n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators import apply_edits, constraint_violations, merge_by_key, replay_edits, require_unique_keys
+from tillwise.operators.edits import final_rows
 from tillwise.sources import Tables, latest_version, publish, read_version
-from tillwise.sources.tables import has_version, new_run_folder
+from tillwise.sources.tables import (
+    JobOutput,
+    commit_version,
+    has_version,
+    job_folder,
+    new_run_folder,
+    new_version_stamp,
+    write_version,
+)
 
 VALID_OPS = ("insert", "update", "delete")
 VALUE_COLUMNS = ("name", "email")
 # Declared column limits of the system of record, in characters.
 MAX_LENGTHS = {"name": 20, "email": 30}
+# What the daily synchronisation records about each day.
+SYNC_DAY_SCHEMA = "sync_date DATE, updated BIGINT, changed BIGINT, inserted BIGINT, deleted BIGINT, backup_rows BIGINT"
 
 
 def classify_edits(edits: DataFrame) -> DataFrame:
@@ -66,7 +77,10 @@ def applied_contacts(contacts: DataFrame, edits: DataFrame) -> DataFrame:
 
 def contact_tombstones(contacts: DataFrame, edits: DataFrame) -> DataFrame:
     """Every delete that took effect: the cid, the values it held just before, and the delete's time."""
-    rows = replayed(contacts, edits)
+    return _tombstones(replayed(contacts, edits))
+
+
+def _tombstones(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("_is_edit") & (F.col("_op") == "delete") & F.col("_effective")).select(
         "cid",
         F.col("_held.name").alias("name"),
@@ -111,28 +125,20 @@ def quarantined_edits(edits: DataFrame) -> DataFrame:
     return classify_edits(edits).filter(F.col("reason").isNotNull()).drop("_op")
 
 
-def edits_without_effect(contacts: DataFrame, edits: DataFrame) -> DataFrame:
-    """Valid edits that changed nothing: ``insert_existing`` or ``missing_target``."""
-    return edit_batch_validation(contacts, edits).filter(F.col("reason").isin("insert_existing", "missing_target"))
+def edits_without_effect(rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """Valid edits that changed nothing, from the rows of :func:`replayed`, with the reason ``insert_existing`` or
+    ``missing_target``."""
+    reason = F.when(F.col("_op") == "insert", F.lit("insert_existing")).otherwise(F.lit("missing_target"))
+    no_effect = rows.filter(F.col("_is_edit") & ~F.col("_effective")).select("edit_id", reason.alias("reason"))
+    stored_ops = classify_edits(edits).select("edit_id", "cid", "op")
+    return no_effect.join(stored_ops, "edit_id").select("edit_id", "cid", "op", "reason")
 
 
 def edit_batch_validation(contacts: DataFrame, edits: DataFrame) -> DataFrame:
     """Every edit that was rejected or had no effect, with the first reason that applies:
     ``null_cid``, ``bad_op``, ``insert_existing`` or ``missing_target``."""
-    classified = classify_edits(edits)
-    rejected = classified.filter(F.col("reason").isNotNull()).select("edit_id", "cid", "op", "reason")
-    no_effect = (
-        replayed(contacts, edits)
-        .filter(F.col("_is_edit") & ~F.col("_effective"))
-        .select(
-            "edit_id",
-            F.when(F.col("_op") == "insert", F.lit("insert_existing")).otherwise(F.lit("missing_target")).alias(
-                "reason"
-            ),
-        )
-    )
-    stored_ops = classified.select("edit_id", "cid", "op")
-    return rejected.unionByName(no_effect.join(stored_ops, "edit_id").select("edit_id", "cid", "op", "reason"))
+    rejected = quarantined_edits(edits).select("edit_id", "cid", "op", "reason")
+    return rejected.unionByName(edits_without_effect(replayed(contacts, edits), edits))
 
 
 def contact_constraint_violations(contacts: DataFrame) -> DataFrame:
@@ -159,34 +165,114 @@ def contact_backup_sync(contacts: DataFrame, edits: DataFrame, out_folder: str)
     """Apply the edit batch to the contacts, and synchronise the standing backup with the result.
 
     The backup that an earlier run left under ``out_folder`` is merged into; only the first run clones the
-    contacts. Writes the edited snapshot, the sync report and the new backup (the non-delete rows); a failed
-    run leaves the previous backup version as the visible one. Returns the sync report.
+    contacts. Writes the edited snapshot, the sync report and the new backup (the non-delete rows), committed
+    together; a failed run leaves the previous versions visible. Returns the sync report.
     """
     spark = contacts.sparkSession
     path = f"{out_folder}/backup"
     backup = latest_version(spark, path) if has_version(spark, path) else contact_snapshot_clone(contacts, path)
-    version = publish(applied_contacts(contacts, edits), f"{out_folder}/contacts")
-    current = read_version(spark, f"{out_folder}/contacts", version)
-    publish(sync_actions(backup, current), f"{out_folder}/sync_report", version=version)
-    report = read_version(spark, f"{out_folder}/sync_report", version)
-    publish(report.filter(F.col("action") != "delete").drop("action"), f"{out_folder}/backup", version=version)
+    out = JobOutput(spark, out_folder)
+    current = out.write(applied_contacts(contacts, edits), "contacts")
+    report = out.write(sync_actions(backup, current), "sync_report")
+    out.write(report.filter(F.col("action") != "delete").drop("action"), "backup")
+    out.commit()
     return report
 
 
+def _sync_day(backup: DataFrame, edits: DataFrame) -> DataFrame:
+    """The merge of one day's edited contacts into ``backup``: every cid of either side with the contact's values
+    and the flags _was (in the backup), _is (in the contacts) and _changed (in both, with other values).
+
+    Only cids with edits are replayed and compared; the rest of the backup passes through an anti join.
+    """
+    values = [*VALUE_COLUMNS, "last_change"]
+    touched = edits.select("cid").distinct()
+    before = backup.join(touched, "cid", "left_semi")
+    replay = replay_edits(
+        before, edits, key="cid", values=list(VALUE_COLUMNS), stamp="last_change", time_col="changed_at", id_col="edit_id"
+    )
+    new = final_rows(replay, "cid", VALUE_COLUMNS, "last_change").select("cid", F.struct(*values).alias("new"))
+    pairs = before.select("cid", F.struct(*values).alias("old")).join(new, "cid", "full")
+    was, now = F.col("old").isNotNull(), F.col("new").isNotNull()
+    merged = pairs.select(
+        "cid",
+        *[F.col(f"new.{c}").alias(c) for c in values],
+        was.alias("_was"),
+        now.alias("_is"),
+        (was & now & ~F.col("old").eqNullSafe(F.col("new"))).alias("_changed"),
+    )
+    same = {"_was": F.lit(True), "_is": F.lit(True), "_changed": F.lit(False)}
+    return backup.join(touched, "cid", "left_anti").select("cid", *values).withColumns(same).unionByName(merged)
+
+
+def contact_daily_backup_sync(contacts: DataFrame, edits: DataFrame, out_folder: str) -> DataFrame:
+    """Day by day (UTC), apply the day's edits and merge the result into the backup that the day before left.
+
+    After each day the backup equals the contacts, so the next day starts from it. Writes the backup once a day,
+    and the edits that can't be applied to ``quarantine``. A day's counts are committed with its backup: a day
+    that fails leaves the previous backup visible, and a rerun with the same edits goes on after the last
+    finished day. Returns a row for each finished day.
+    """
+    spark, path = contacts.sparkSession, f"{out_folder}/backup"
+    if not has_version(spark, path):
+        require_unique_keys(contacts, "cid", "contacts")
+        contact_snapshot_clone(contacts, path)
+    publish(quarantined_edits(edits), f"{out_folder}/quarantine")
+
+    # Stored by day, so that each day reads its own edits only; a busy day is spread over several files.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86400).cast("int"))
+    by_day = f"{out_folder}/edits_by_day/{new_version_stamp()}"
+    dated = _valid_edits(edits).withColumn("sync_date", day)
+    dated.repartitionByRange("changed_at", "edit_id").write.partitionBy("sync_date").parquet(by_day)
+    stored = spark.read.schema(dated.schema).parquet(by_day)
+
+    finished = _finished_days(spark, path)
+    last = finished.agg(F.max("sync_date")).first()[0]
+    days = sorted(r[0] for r in stored.select("sync_date").distinct().collect())
+    backup = latest_version(spark, path)
+    for date in days:
+        if last is not None and date <= last:
+            continue
+        version, seen = new_version_stamp(), Observation()
+        was, now = F.col("_was"), F.col("_is")
+        merged = _sync_day(backup, stored.filter(F.col("sync_date") == F.lit(date)).drop("sync_date")).observe(
+            seen,
+            F.count(F.when(was & now, 1)).alias("updated"),
+            F.count(F.when(F.col("_changed"), 1)).alias("changed"),
+            F.count(F.when(~was & now, 1)).alias("inserted"),
+            F.count(F.when(was & ~now, 1)).alias("deleted"),
+            F.count(F.when(now, 1)).alias("backup_rows"),
+        )
+        backup = write_version(merged.filter("_is").drop("_was", "_is", "_changed"), path, version)
+        commit_version(spark, path, version, {"sync_date": date, **seen.get}, SYNC_DAY_SCHEMA)
+    return _finished_days(spark, path)
+
+
+def _finished_days(spark: SparkSession, backup_path: str) -> DataFrame:
+    """What the backup's manifest says about each finished day; the first copy of the contacts has no date."""
+    return spark.read.schema(SYNC_DAY_SCHEMA).parquet(f"{backup_path}/_versions").filter("sync_date IS NOT NULL")
+
+
 def contact_edits_apply(contacts: DataFrame, edits: DataFrame, out_folder: str) -> DataFrame:
     """The whole edit job: write the new snapshot, the tombstones, the quarantined edits and the edits
-    without effect as new versions under ``out_folder``, never over the input. Returns the snapshot."""
-    spark = contacts.sparkSession
-    version = publish(applied_contacts(contacts, edits), f"{out_folder}/contacts")
-    publish(contact_tombstones(contacts, edits), f"{out_folder}/tombstones", version=version)
-    publish(quarantined_edits(edits), f"{out_folder}/quarantine", version=version)
-    publish(edits_without_effect(contacts, edits), f"{out_folder}/no_effect", version=version)
-    return read_version(spark, f"{out_folder}/contacts", version)
+    without effect under ``out_folder``, committed together, never over the input. Returns the snapshot.
+
+    The edits are replayed once; the stored replay is where the snapshot and the other tables come from."""
+    out = JobOutput(contacts.sparkSession, out_folder)
+    replay = out.write(replayed(contacts, edits), "replay")
+    untouched = contacts.join(replay.select("cid").distinct(), "cid", "left_anti")
+    edited = final_rows(replay, "cid", VALUE_COLUMNS, "last_change")
+    snapshot = out.write(untouched.select(*edited.columns).unionByName(edited), "contacts")
+    out.write(_tombstones(replay), "tombstones")
+    out.write(quarantined_edits(edits), "quarantine")
+    out.write(edits_without_effect(replay, edits), "no_effect")
+    out.commit()
+    return snapshot
 
 
 def run_contact_edits_apply(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return contact_edits_apply(t.contacts, t.contact_edits, new_run_folder(spark, "contact-edits"))
+    return contact_edits_apply(t.contacts, t.contact_edits, job_folder(spark, "contact-edits", folder))
 
 
 def run_contact_tombstones(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,10 +294,17 @@ def run_contact_snapshot_clone(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_contact_backup_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Starts with a backup of its own, as the input contacts are the state before the edits."""
     t = Tables(spark, folder)
     return contact_backup_sync(t.contacts, t.contact_edits, new_run_folder(spark, "contact-sync"))
 
 
+def run_contact_daily_backup_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Starts with a backup of its own, as the input contacts are the state before the edits."""
+    t = Tables(spark, folder)
+    return contact_daily_backup_sync(t.contacts, t.contact_edits, new_run_folder(spark, "contact-daily-sync"))
+
+
 # The same results in DuckDB SQL, over views named after the input tables; tests compare the two.
 # The edit batch is stated as a recursive CTE that applies each cid's edits one at a time.
 
@@ -295,6 +388,26 @@ SELECT COALESCE(s.cid, t.cid) AS cid,
 FROM contacts t FULL OUTER JOIN source s ON s.cid = t.cid
 """
 
+CONTACT_DAILY_BACKUP_SYNC_SQL = f"""
+WITH RECURSIVE {_REPLAY_CTES},
+daily AS (
+  SELECT cid, CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS sync_date, min(rn) AS first_rn, max(rn) AS last_rn
+  FROM valid GROUP BY ALL),
+moves AS (
+  SELECT d.sync_date, o.present AS was, n.present AS now,
+         o.name IS DISTINCT FROM n.name OR o.email IS DISTINCT FROM n.email
+           OR o.last_change IS DISTINCT FROM n.last_change AS differs
+  FROM daily d JOIN steps o ON o.cid = d.cid AND o.rn = d.first_rn - 1 JOIN steps n ON n.cid = d.cid AND n.rn = d.last_rn),
+counts AS (
+  SELECT sync_date, count(*) FILTER (was AND now AND differs) AS changed, count(*) FILTER (now AND NOT was) AS inserted,
+         count(*) FILTER (was AND NOT now) AS deleted
+  FROM moves GROUP BY sync_date),
+totals AS (
+  SELECT *, CAST((SELECT count(*) FROM contacts) + sum(inserted - deleted) OVER (ORDER BY sync_date) AS BIGINT) AS backup_rows
+  FROM counts)
+SELECT sync_date, backup_rows - inserted AS updated, changed, inserted, deleted, backup_rows FROM totals
+"""
+
 CONTACT_VERSION_HISTORY_SQL = f"""
 WITH RECURSIVE {_REPLAY_CTES},
 changes AS (

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import merge_by_key, require_unique_keys
-from tillwise.sources import Tables, publish, read_version, split_menu_feed
-from tillwise.sources.tables import new_run_folder
+from tillwise.sources import Tables, split_menu_feed
+from tillwise.sources.tables import JobOutput, job_folder
 
 # Columns a matched or new product takes from the feed; the category stays the menu's own.
 FEED_COLUMNS = ("product_name", "price")
@@ -60,27 +60,29 @@ def menu_price_changes(menu: DataFrame, feed: DataFrame) -> DataFrame:
 
 def menu_feed_merge(menu: DataFrame, feed: DataFrame, out_folder: str) -> DataFrame:
     """Load the feed, merge it into the menu, and write the quarantine, the merge report and the new
-    menu (its non-delete rows) as new versions under ``out_folder``. Returns the merge report."""
-    spark = menu.sparkSession
+    menu (its non-delete rows) under ``out_folder``, committed together. Returns the merge report."""
+    out = JobOutput(menu.sparkSession, out_folder)
     loaded, quarantine = split_menu_feed(feed)
-    version = publish(menu_merge_actions(menu, loaded), f"{out_folder}/merge_report")
-    publish(quarantine, f"{out_folder}/feed_quarantine", version=version)
-    report = read_version(spark, f"{out_folder}/merge_report", version)
-    publish(report.filter(F.col("action") != "delete").drop("action"), f"{out_folder}/menu", version=version)
+    report = out.write(menu_merge_actions(menu, loaded), "merge_report")
+    out.write(quarantine, "feed_quarantine")
+    out.write(report.filter(F.col("action") != "delete").drop("action"), "menu")
+    out.commit()
     return report
 
 
 def menu_feed_load_job(feed: DataFrame, out_folder: str) -> DataFrame:
-    """Write the loaded feed and its quarantine (with the rejected price text) as new versions under
-    ``out_folder`` and return the stored loaded rows."""
+    """Write the loaded feed and its quarantine (with the rejected price text) under ``out_folder``, committed
+    together, and return the stored loaded rows."""
+    out = JobOutput(feed.sparkSession, out_folder)
     loaded, quarantine = split_menu_feed(feed)
-    version = publish(loaded, f"{out_folder}/feed")
-    publish(quarantine, f"{out_folder}/feed_quarantine", version=version)
-    return read_version(feed.sparkSession, f"{out_folder}/feed", version)
+    stored = out.write(loaded, "feed")
+    out.write(quarantine, "feed_quarantine")
+    out.commit()
+    return stored
 
 
 def run_menu_feed_load(spark: SparkSession, folder: str) -> DataFrame:
-    return menu_feed_load_job(Tables(spark, folder).menu_feed, new_run_folder(spark, "menu-feed"))
+    return menu_feed_load_job(Tables(spark, folder).menu_feed, job_folder(spark, "menu-feed", folder))
 
 
 def run_menu_price_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +92,7 @@ def run_menu_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_menu_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return menu_feed_merge(t.menu, t.menu_feed, new_run_folder(spark, "menu-merge"))
+    return menu_feed_merge(t.menu, t.menu_feed, job_folder(spark, "menu-merge", folder))
 
 
 # The same results in DuckDB SQL, over views named after the input tables; tests compare the two.

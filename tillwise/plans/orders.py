@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import ranks_by_value, top_n_per_group
 from tillwise.sources import Tables, publish, read_version
-from tillwise.sources.tables import new_run_folder
+from tillwise.sources.tables import job_folder
 
 AMOUNT_TYPE = "decimal(38,2)"
 QUANTITY_THRESHOLD = 30
@@ -341,7 +341,7 @@ def run_order_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_order_totals_report(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    out = new_run_folder(spark, "order-totals-report")
+    out = job_folder(spark, "order-totals-report", folder)
     return order_totals_report(t.accounts, t.order_headers, t.order_lines, out)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import canonical_customer_id
 from tillwise.plans.loyalty import customer_spend
-from tillwise.sources import Tables, publish, read_version, split_purchases
-from tillwise.sources.tables import new_run_folder
+from tillwise.sources import Tables, split_purchases
+from tillwise.sources.tables import JobOutput, job_folder
 
 # Relative standard deviation asked of the HyperLogLog++ sketches; 1% keeps results well inside 5%.
 DISTINCT_RSD = 0.01
@@ -21,14 +21,15 @@ SPEND_PERCENTILES = (0.5, 0.9, 0.99)
 def purchases_ingest(raw: DataFrame, out_folder: str) -> DataFrame:
     """Write valid purchases as the ``sales`` table and the rest to ``quarantine`` under ``out_folder``.
 
-    Each run appends a new version of both tables (a rerun replaces what readers see). Returns the
+    Each run commits a new version of both tables (a rerun replaces what readers see). Returns the
     newly written sales table, read back, so callers start from stored data instead of the raw plan.
     """
     valid, quarantine = split_purchases(raw)
-    spark = raw.sparkSession
-    version = publish(valid, f"{out_folder}/sales")
-    publish(quarantine, f"{out_folder}/quarantine", version=version)
-    return read_version(spark, f"{out_folder}/sales", version)
+    out = JobOutput(raw.sparkSession, out_folder)
+    stored = out.write(valid, "sales")
+    out.write(quarantine, "quarantine")
+    out.commit()
+    return stored
 
 
 def daily_product_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -180,7 +181,7 @@ def run_purchase_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_purchases_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return purchases_ingest(Tables(spark, folder).purchases, new_run_folder(spark, "purchases-ingest"))
+    return purchases_ingest(Tables(spark, folder).purchases, job_folder(spark, "purchases-ingest", folder))
 
 
 def run_daily_product_sales(spark: SparkSession, folder: str) -> DataFrame:

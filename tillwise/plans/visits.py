@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import parse_iso_date, parse_whole_number
-from tillwise.sources import Tables, publish, read_version
-from tillwise.sources.tables import new_run_folder
+from tillwise.sources import Tables
+from tillwise.sources.tables import JobOutput, job_folder
 
 SUGGESTIONS = 5
 #: Suggestions are learned from the lines before this date.
@@ -44,9 +44,11 @@ def till_lines_load(raw: DataFrame, out_folder: str) -> DataFrame:
     """Write the readable lines as the typed table ``visit_lines`` and the others to ``quarantine`` under
     ``out_folder``, as new versions that replace what readers see. Returns the stored lines."""
     loaded, quarantine = split_till_lines(raw)
-    version = publish(quarantine, f"{out_folder}/quarantine")
-    publish(loaded, f"{out_folder}/visit_lines", version=version)
-    return read_version(raw.sparkSession, f"{out_folder}/visit_lines", version)
+    out = JobOutput(raw.sparkSession, out_folder)
+    stored = out.write(loaded, "visit_lines")
+    out.write(quarantine, "quarantine")
+    out.commit()
+    return stored
 
 
 def sold_lines(raw: DataFrame) -> DataFrame:
@@ -177,7 +179,7 @@ def menu_suggestions(raw: DataFrame, menu: DataFrame, cutoff: dt.date = SUGGESTI
 
 
 def run_till_lines_load(spark: SparkSession, folder: str) -> DataFrame:
-    return till_lines_load(Tables(spark, folder).till_lines, new_run_folder(spark, "till-lines-load"))
+    return till_lines_load(Tables(spark, folder).till_lines, job_folder(spark, "till-lines-load", folder))
 
 
 def run_customer_visit_rhythm(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,14 @@ column fails loudly rather than silently changing a query's types.
 Written tables are versioned: each write appends a new ``version=<stamp>`` partition to the table folder,
 then records the stamp in a small manifest, and readers take the newest recorded one. A rerun therefore
 replaces the visible table without deleting anything that an earlier run (or another writer) left behind,
-and a run that fails before its commit leaves the previous version visible.
+and a run that fails before its commit leaves the previous version visible. A job that writes several tables
+commits them together (see :class:`JobOutput`), so readers never combine tables of different runs.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 from dataclasses import dataclass, field
@@ -45,6 +47,7 @@ TABLE_SCHEMAS: dict[str, str] = {
 }
 
 VERSION_COLUMN = "version"
+MANIFEST_SCHEMA = f"table_name STRING, {VERSION_COLUMN} STRING"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -107,12 +110,52 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str, inputs: str) -> str:
+    """The folder under :func:`work_root` for the tables that ``job`` makes from the input folder ``inputs``. It
+    is the same for every run, so a rerun replaces what readers of these tables see."""
+    return f"{work_root(spark)}/{job}-{hashlib.sha256(inputs.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def new_version_stamp() -> str:
     """A version label that sorts in write order: UTC time to the microsecond plus a random suffix."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def write_version(df: DataFrame, path: str, version: str, sort_by: list | None = None) -> DataFrame:
+    """Write ``df`` as a version of the table at ``path`` that readers don't see yet, and return the stored rows."""
+    out = df.orderBy(*sort_by) if sort_by else df
+    out.write.mode("append").parquet(f"{path}/{VERSION_COLUMN}={version}")  # an empty table keeps its schema
+    return read_version(df.sparkSession, path, version)
+
+
+def commit_version(spark: SparkSession, path: str, version: str, facts: dict | None = None, schema: str = "") -> None:
+    """Make a written version of the table at ``path`` the visible one. ``facts``, with their ``schema``, are kept
+    in the same manifest row, so they are recorded if and only if the version is."""
+    columns = f"{VERSION_COLUMN} STRING" + (f", {schema}" if facts else "")
+    row = (version, *(facts or {}).values())
+    spark.createDataFrame([row], columns).coalesce(1).write.mode("append").parquet(f"{path}/_versions")
+
+
+class JobOutput:
+    """The tables that one run of a job writes under ``folder``. Readers see the new version of all of them once
+    :meth:`commit` has returned, and of none before."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder, self.version = spark, folder, new_version_stamp()
+        self.names: list[str] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` and return the stored rows, for later steps to start from."""
+        self.names.append(name)
+        return write_version(df, f"{self.folder}/{name}", self.version)
+
+    def commit(self) -> None:
+        """Record all written tables in one manifest file."""
+        rows = self.spark.createDataFrame([(name, self.version) for name in self.names], MANIFEST_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{self.folder}/_commits")
+
+
 def publish(df: DataFrame, path: str, version: str | None = None, sort_by: list | None = None) -> str:
     """Append ``df`` as a new version of the table at ``path`` and return the version label.
 
@@ -121,11 +164,9 @@ def publish(df: DataFrame, path: str, version: str | None = None, sort_by: list
     is overwritten or deleted. ``sort_by`` stores the rows globally ordered (range-partitioned, then sorted
     within files).
     """
-    spark = df.sparkSession
     label = version or new_version_stamp()
-    out = df.orderBy(*sort_by) if sort_by else df
-    out.write.mode("append").parquet(f"{path}/{VERSION_COLUMN}={label}")  # an empty table keeps its schema
-    spark.createDataFrame([(label,)], f"{VERSION_COLUMN} STRING").write.mode("append").parquet(f"{path}/_versions")
+    write_version(df, path, label, sort_by)
+    commit_version(df.sparkSession, path, label)
     return label
 
 
@@ -135,20 +176,30 @@ def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(f"{path}/{VERSION_COLUMN}={version}").drop(VERSION_COLUMN)
 
 
+def _newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest label committed for the table at ``path``, on its own or with the other tables of a job."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    newest = []
+    for manifest in (f"{path}/_versions", f"{folder or '.'}/_commits"):
+        try:
+            rows = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)
+        except AnalysisException:
+            continue  # nothing was committed this way
+        newest.append(rows.filter(F.coalesce("table_name", F.lit(name)) == name).agg(F.max(VERSION_COLUMN)).first()[0])
+    return max(filter(None, newest), default=None)
+
+
 def has_version(spark: SparkSession, path: str) -> bool:
     """Whether a version of the table at ``path`` has been committed."""
-    try:
-        return not spark.read.parquet(f"{path}/_versions").isEmpty()
-    except AnalysisException:
-        return False
+    return _newest_version(spark, path) is not None
 
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a table written with :func:`publish`, without its version column.
+    """The newest committed version of the table at ``path``, without its version column.
 
-    Reads the small manifest for the newest label, then lists and reads only that version's folder.
+    Reads the small manifests for the newest label, then lists and reads only that version's folder.
     """
-    newest = spark.read.parquet(f"{path}/_versions").agg(F.max(VERSION_COLUMN)).first()[0]
+    newest = _newest_version(spark, path)
     if newest is None:
         raise ValueError(f"no committed version at {path}")
     return read_version(spark, path, newest)
