@@ -179,30 +179,20 @@ def contact_backup_sync(contacts: DataFrame, edits: DataFrame, out_folder: str)
     return report
 
 
-def _sync_day(backup: DataFrame, edits: DataFrame) -> DataFrame:
-    """The merge of one day's edited contacts into ``backup``: every cid of either side with the contact's values
-    and the flags _was (in the backup), _is (in the contacts) and _changed (in both, with other values).
-
-    Only cids with edits are replayed and compared; the rest of the backup passes through an anti join.
-    """
-    values = [*VALUE_COLUMNS, "last_change"]
-    touched = edits.select("cid").distinct()
-    before = backup.join(touched, "cid", "left_semi")
-    replay = replay_edits(
-        before, edits, key="cid", values=list(VALUE_COLUMNS), stamp="last_change", time_col="changed_at", id_col="edit_id"
-    )
-    new = final_rows(replay, "cid", VALUE_COLUMNS, "last_change").select("cid", F.struct(*values).alias("new"))
-    pairs = before.select("cid", F.struct(*values).alias("old")).join(new, "cid", "full")
-    was, now = F.col("old").isNotNull(), F.col("new").isNotNull()
-    merged = pairs.select(
-        "cid",
-        *[F.col(f"new.{c}").alias(c) for c in values],
-        was.alias("_was"),
-        now.alias("_is"),
-        (was & now & ~F.col("old").eqNullSafe(F.col("new"))).alias("_changed"),
+def _daily_changes(contacts: DataFrame, edits: DataFrame) -> DataFrame:
+    """Per day (UTC) and cid edited on it: the contact's values before and after the day's edits, as the structs
+    ``old`` and ``new``, NULL where the contact is absent."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86400).cast("int"))
+    order = F.struct("changed_at", "edit_id")
+    return (
+        replayed(contacts, edits)
+        .filter("_is_edit")
+        .groupBy("cid", day.alias("sync_date"))
+        .agg(
+            F.min_by(F.when(F.col("_present_before"), F.col("_held")), order).alias("old"),
+            F.max_by(F.when(F.col("_present_after"), F.col("_after")), order).alias("new"),
+        )
     )
-    same = {"_was": F.lit(True), "_is": F.lit(True), "_changed": F.lit(False)}
-    return backup.join(touched, "cid", "left_anti").select("cid", *values).withColumns(same).unionByName(merged)
 
 
 def contact_daily_backup_sync(contacts: DataFrame, edits: DataFrame, out_folder: str) -> DataFrame:
@@ -219,31 +209,33 @@ def contact_daily_backup_sync(contacts: DataFrame, edits: DataFrame, out_folder:
         contact_snapshot_clone(contacts, path)
     publish(quarantined_edits(edits), f"{out_folder}/quarantine")
 
-    # Stored by day, so that each day reads its own edits only; a busy day is spread over several files.
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86400).cast("int"))
-    by_day = f"{out_folder}/edits_by_day/{new_version_stamp()}"
-    dated = _valid_edits(edits).withColumn("sync_date", day)
-    dated.repartitionByRange("changed_at", "edit_id").write.partitionBy("sync_date").parquet(by_day)
-    stored = spark.read.schema(dated.schema).parquet(by_day)
+    # The edits are replayed once and stored by day, so that each day reads its own changes only.
+    by_day = f"{out_folder}/changes_by_day/{new_version_stamp()}"
+    changes = _daily_changes(contacts, edits)
+    changes.repartitionByRange("sync_date", "cid").write.partitionBy("sync_date").parquet(by_day)
+    stored = spark.read.schema(changes.schema).parquet(by_day)
 
-    finished = _finished_days(spark, path)
-    last = finished.agg(F.max("sync_date")).first()[0]
+    last = _finished_days(spark, path).agg(F.max("sync_date")).first()[0]
     days = sorted(r[0] for r in stored.select("sync_date").distinct().collect())
     backup = latest_version(spark, path)
+    values = [*VALUE_COLUMNS, "last_change"]
+    was, now = F.col("old").isNotNull(), F.col("new").isNotNull()
     for date in days:
         if last is not None and date <= last:
             continue
         version, seen = new_version_stamp(), Observation()
-        was, now = F.col("_was"), F.col("_is")
-        merged = _sync_day(backup, stored.filter(F.col("sync_date") == F.lit(date)).drop("sync_date")).observe(
+        edited = stored.filter(F.col("sync_date") == F.lit(date)).select("cid", "old", "new")
+        current = F.struct(*values)
+        others = backup.join(edited, "cid", "left_anti").select("cid", current.alias("old"), current.alias("new"))
+        merged = others.unionByName(edited).observe(
             seen,
             F.count(F.when(was & now, 1)).alias("updated"),
-            F.count(F.when(F.col("_changed"), 1)).alias("changed"),
+            F.count(F.when(was & now & ~F.col("old").eqNullSafe(F.col("new")), 1)).alias("changed"),
             F.count(F.when(~was & now, 1)).alias("inserted"),
             F.count(F.when(was & ~now, 1)).alias("deleted"),
             F.count(F.when(now, 1)).alias("backup_rows"),
         )
-        backup = write_version(merged.filter("_is").drop("_was", "_is", "_changed"), path, version)
+        backup = write_version(merged.filter(now).select("cid", "new.*"), path, version)
         commit_version(spark, path, version, {"sync_date": date, **seen.get}, SYNC_DAY_SCHEMA)
     return _finished_days(spark, path)
 

@@ -126,15 +126,17 @@ def write_version(df: DataFrame, path: str, version: str, sort_by: list | None =
     """Write ``df`` as a version of the table at ``path`` that readers don't see yet, and return the stored rows."""
     out = df.orderBy(*sort_by) if sort_by else df
     out.write.mode("append").parquet(f"{path}/{VERSION_COLUMN}={version}")  # an empty table keeps its schema
-    return read_version(df.sparkSession, path, version)
+    # With the schema at hand, Spark needs no job to infer it from the files.
+    stored = df.sparkSession.read.schema(df.schema).option("basePath", path)
+    return stored.parquet(f"{path}/{VERSION_COLUMN}={version}").drop(VERSION_COLUMN)
 
 
 def commit_version(spark: SparkSession, path: str, version: str, facts: dict | None = None, schema: str = "") -> None:
     """Make a written version of the table at ``path`` the visible one. ``facts``, with their ``schema``, are kept
     in the same manifest row, so they are recorded if and only if the version is."""
-    columns = f"{VERSION_COLUMN} STRING" + (f", {schema}" if facts else "")
-    row = (version, *(facts or {}).values())
-    spark.createDataFrame([row], columns).coalesce(1).write.mode("append").parquet(f"{path}/_versions")
+    kinds = {f.name: f.dataType for f in StructType.fromDDL(schema)} if facts else {}
+    columns = [F.lit(version).alias(VERSION_COLUMN), *[F.lit(v).cast(kinds[k]).alias(k) for k, v in (facts or {}).items()]]
+    spark.range(1, numPartitions=1).select(*columns).write.mode("append").parquet(f"{path}/_versions")
 
 
 class JobOutput:
@@ -152,8 +154,9 @@ class JobOutput:
 
     def commit(self) -> None:
         """Record all written tables in one manifest file."""
-        rows = self.spark.createDataFrame([(name, self.version) for name in self.names], MANIFEST_SCHEMA)
-        rows.coalesce(1).write.mode("append").parquet(f"{self.folder}/_commits")
+        names = F.explode(F.array(*map(F.lit, self.names))).alias("table_name")
+        rows = self.spark.range(1, numPartitions=1).select(names, F.lit(self.version).alias(VERSION_COLUMN))
+        rows.write.mode("append").parquet(f"{self.folder}/_commits")
 
 
 def publish(df: DataFrame, path: str, version: str | None = None, sort_by: list | None = None) -> str:
