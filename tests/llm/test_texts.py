@@ -53,6 +53,16 @@ def test_rules_reject_outliers_of_a_source_and_keep_the_rest(spark):
     assert [r["doc_id"] for r in rows if r["kept"]] and {r["doc_id"] for r in rows if r["kept"]} == set(range(150))
 
 
+def test_rules_reject_junk_that_is_a_large_share_of_a_source(spark):
+    rng = random.Random(5)
+    clean = [made_up_text(rng, 60) for _ in range(120)]
+    mixed = [t.replace(" ", "## $$ ") for t in clean[:80]]  # 40 % of the source
+    copies = mixed[:1] * 52  # 30 % of the source
+    for junk in (mixed, copies):
+        rows = quality_rules.judge(documents(spark, clean + junk)).collect()
+        assert {r["doc_id"] for r in rows if r["kept"]} == set(range(120))
+
+
 def test_rules_on_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS, lang=None, source=None)
     assert not any(r["kept"] for r in quality_rules.judge(docs).collect())

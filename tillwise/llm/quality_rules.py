@@ -3,8 +3,8 @@
 Every text is summed up in a few counts. Texts that are too short, or mostly repetition, fail outright. The
 counts of the others become a vector of length-independent statistics. For each (language, source) group a
 minimum covariance determinant (MCD) estimate gives the centre and spread of the group's ordinary documents,
-unmoved by however much junk the rest of it holds; documents far from that centre by Mahalanobis distance are
-rejected. Everything runs as built-in expressions and grouped aggregates, so a source that holds a third of
+unmoved by junk as long as that is less than half of the group; documents far from that centre by Mahalanobis
+distance are rejected. Everything runs as built-in expressions and grouped aggregates, so a source that holds a third of
 the corpus is summed up on the map side like any other.
 
 Defined results for odd input: NULL text counts as having no words and fails; NULL language or source is a
@@ -24,8 +24,9 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-#: Share of a group whose covariance determinant is minimised; the rest may be arbitrary junk.
-CORE_SHARE = 0.75
+#: Share of a group whose covariance determinant is minimised; the rest may be arbitrary junk. With more than
+#: half, junk beyond the remaining share would enter the core and widen it until the junk looks ordinary.
+CORE_SHARE = 0.5
 #: Concentration steps: each re-estimates the group from the documents nearest to the last estimate.
 CONCENTRATION_STEPS = 3
 #: Groups with fewer documents are pooled by language; pools that stay smaller are not judged by distance.
