@@ -63,6 +63,17 @@ def test_rules_reject_junk_that_is_a_large_share_of_a_source(spark):
         assert {r["doc_id"] for r in rows if r["kept"]} == set(range(120))
 
 
+def test_rules_judge_rare_languages_by_the_whole_corpus(spark):
+    rng = random.Random(5)
+    clean = [made_up_text(rng, 60) for _ in range(120)]
+    common, rare = documents(spark, clean[:110]), [*clean[110:], clean[0].replace(" ", "## $$ ")]
+    for lang in (None, "xx"):
+        rows = quality_rules.judge(common.union(documents(spark, rare, lang=lang, source="b"))).collect()
+        judged = [r for r in rows if r["source"] == "b"]
+        assert len(rows) == 121 and all(r["squared_distance"] is not None for r in rows)
+        assert {r["doc_id"] for r in judged if r["kept"]} == set(range(10))
+
+
 def test_rules_on_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS, lang=None, source=None)
     assert not any(r["kept"] for r in quality_rules.judge(docs).collect())

@@ -4,8 +4,8 @@ Every text is summed up in a few counts. Texts that are too short, or mostly rep
 counts of the others become a vector of length-independent statistics. For each (language, source) group a
 minimum covariance determinant (MCD) estimate gives the centre and spread of the group's ordinary documents,
 unmoved by junk as long as that is less than half of the group; documents far from that centre by Mahalanobis
-distance are rejected. Everything runs as built-in expressions and grouped aggregates, so a source that holds a third of
-the corpus is summed up on the map side like any other.
+distance are rejected. Everything runs as built-in expressions and grouped aggregates, so a source that holds
+a third of the corpus is summed up on the map side like any other.
 
 Defined results for odd input: NULL text counts as having no words and fails; NULL language or source is a
 value of its own; repeated rows are judged alike; an empty table gives an empty result; columns beyond those
@@ -29,8 +29,11 @@ MAX_REPEAT_PERCENT = 30
 CORE_SHARE = 0.5
 #: Concentration steps: each re-estimates the group from the documents nearest to the last estimate.
 CONCENTRATION_STEPS = 3
-#: Groups with fewer documents are pooled by language; pools that stay smaller are not judged by distance.
+#: Groups with fewer documents are pooled by language; pools that stay smaller are judged by an estimate over the
+#: whole corpus. If even that has fewer documents, there is nothing to compare them with.
 MIN_GROUP_DOCS = 50
+#: Group of all documents. The names of other groups are empty or start with '=' or a line break.
+WHOLE_CORPUS = "*"
 #: Parts in which each group meets its estimates, so that a dominant source isn't joined in one task.
 PARTS = 32
 #: Squared Mahalanobis distance from which a document is an outlier. Far above the chi-square quantiles of
@@ -204,7 +207,7 @@ def judge(docs: DataFrame) -> DataFrame:
     """Counts and verdict for every row of ``docs`` (doc_id, text, lang, source).
 
     Adds to :func:`text_counts`: base_failed (too few words, or mostly repeated windows), squared_distance
-    (NULL for failed documents and for groups too small to judge) and kept.
+    (NULL for failed documents and in a corpus too small to judge) and kept.
     """
     work_root(docs.sparkSession)
     # The counts cost far more than all later steps, which read them several times.
@@ -216,13 +219,21 @@ def judge(docs: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("doc_id", "row_key"), F.lit(PARTS)).cast("int")
     judged = counts.withColumns({"base_failed": failed, "lang_key": lang, "source_key": source, "part": part})
     passed = judged.where(~F.col("base_failed"))
-    groups = passed.groupBy("lang_key", "source_key").agg(
-        F.when(F.count("*") >= MIN_GROUP_DOCS, F.concat_ws("\n", "lang_key", "source_key"))
-        .otherwise(F.col("lang_key"))
-        .alias("grp")
-    )
+    sizes = passed.groupBy("lang_key", "source_key").agg(F.count("*").alias("n")).checkpoint()
+    pools = sizes.where(F.col("n") < MIN_GROUP_DOCS).groupBy("lang_key").agg(F.sum("n").alias("pooled"))
+    groups = sizes.join(pools, "lang_key", "left").select(
+        "lang_key",
+        "source_key",
+        F.when(F.col("n") >= MIN_GROUP_DOCS, F.concat_ws("\n", "lang_key", "source_key"))
+        .when(F.col("pooled") >= MIN_GROUP_DOCS, F.col("lang_key"))
+        .otherwise(WHOLE_CORPUS)
+        .alias("grp"),
+    ).checkpoint()
     group = ["lang_key", "source_key", "part"]
-    vectors = passed.join(_for_each_part(groups), group).select(
+    own = passed.join(_for_each_part(groups.where(F.col("grp") != WHOLE_CORPUS)), group)
+    # All documents count for the whole corpus, but only if some are judged by it.
+    needed = groups.where(F.col("grp") == WHOLE_CORPUS).select("grp").limit(1)
+    vectors = own.unionByName(passed.crossJoin(F.broadcast(needed)), allowMissingColumns=True).select(
         "grp", "part", *[c.alias(n) for n, c in _vector().items()]
     )
     estimates = robust_estimates(vectors).where(F.col("n_core") >= CORE_SHARE * MIN_GROUP_DOCS)
