@@ -82,6 +82,15 @@ def test_near_duplicates_on_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (4, d), (5, b), (6, a + " end"), (6, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs, distance=2)
+    found = sorted((r["doc_id"], r["text"]) for r in kept.where("text NOT LIKE '% end'").collect())
+    assert found == [(1, a), (2, b), (3, c), (3, d)]
+
+
 def test_packing_plans_use_every_piece_once():
     rng = random.Random(3)
     for counts in ({5: 3}, {2048: 2, 1: 1}, {1024: 3, 1023: 1, 1: 9}, {i: rng.randrange(9) for i in range(1, 2049)}):

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import connected_components
-from tillwise.llm.text import read
+from tillwise.llm.text import read, row_key
 from tillwise.sources.tables import work_root
 
 BITS = 64
@@ -44,6 +44,9 @@ DIRECT_COMPARE = 2048
 #: Shingles that are hashed at a time, which bounds the memory for very long texts.
 BLOCK = 1 << 16
 
+#: Added to documents while they are told apart; no column of theirs should have this name.
+KEY = "near_duplicates_row_key"
+
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -64,14 +67,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) for every row; ``bits`` is the fingerprint as a signed 64-bit integer."""
+    """(doc_id, row_key, bits) for every row; ``bits`` is the fingerprint as a signed 64-bit integer."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in rows.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            ids = [rows.column("doc_id"), rows.column("row_key")]
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(bits.view(np.int64))], ["doc_id", "row_key", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(mark, "doc_id long, bits long")
+    keyed = docs.select(F.col("doc_id").cast("long"), row_key(F.col("text")).alias("row_key"), "text")
+    return keyed.mapInArrow(mark, "doc_id long, row_key long, bits long")
 
 
 def covering_masks(positions: list[int], distance: int) -> np.ndarray:
@@ -162,22 +167,25 @@ def near_duplicates(
 ) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): its fingerprint and its component.
 
-    Returns doc_id, fingerprint (16 hexadecimal digits) and component_id, the smallest doc_id that can be
-    reached over links between fingerprints within ``distance`` bits, the document itself included.
+    Returns doc_id, row_key, fingerprint (16 hexadecimal digits), component_id, the smallest doc_id that can be
+    reached over links between fingerprints within ``distance`` bits, the document itself included, and
+    component_key, the smallest row_key with that doc_id there: different texts may share a doc_id.
     """
     work_root(docs.sparkSession)
     marked = with_fingerprints(docs, shingle_words).checkpoint()
-    distinct = marked.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    distinct = marked.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).checkpoint()
     components = connected_components(near_links(distinct, distance))
     linked = distinct.join(components, distinct["bits"] == components["node"], "left").select(
-        "bits", F.coalesce("component", "bits").alias("component"), "first_id"
+        "bits", F.coalesce("component", "bits").alias("component"), "first"
     )
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_bits = linked.join(smallest, "component").select("bits", "component_id")
+    smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
+    by_bits = linked.join(smallest, "component").select("bits", "smallest")
     return marked.join(by_bits, "bits", "left").select(
         "doc_id",
+        "row_key",
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.col("smallest.doc_id")).alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.col("smallest.row_key")).alias("component_key"),
     )
 
 
@@ -185,13 +193,16 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One document of each component, that with the smallest doc_id, with all its columns. Rows without a
-    doc_id cannot be told to be anyone's copy and stay; repeated rows leave one."""
+    doc_id cannot be told to be anyone's copy and stay; repeated rows leave one. Different texts that share a
+    doc_id are documents of their own."""
     found = near_duplicates(docs, shingle_words, distance)
-    copies = found.where("doc_id <> component_id").select("doc_id")
-    named = docs.where(F.col("doc_id").isNotNull()).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    copies = found.where("doc_id <> component_id OR row_key <> component_key").select("doc_id", "row_key")
+    keyed = docs.where(F.col("doc_id").isNotNull()).withColumn(KEY, row_key(F.col("text")))
+    same = (keyed["doc_id"] == copies["doc_id"]) & (keyed[KEY] == copies["row_key"])
+    named = keyed.join(copies, same, "left_anti").dropDuplicates(["doc_id", KEY]).drop(KEY)
     return named.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
-    return near_duplicates(read(spark, folder, "documents"))
+    return near_duplicates(read(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
