@@ -4,7 +4,9 @@ chat turns and URLs here are made up for the tests."""
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -186,3 +188,19 @@ def test_damaged_records_are_reported():
     assert warc.parse_record(good.replace(b"WARC-Date", b"Other"))[-1] == "missing warc-date"
     with pytest.raises(zstandard.ZstdError):
         list(warc.read_frames(zstandard.compress(good)[:-3]))
+
+
+def test_records_after_a_damaged_stretch_are_read(spark, scratch):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", f"made up {i} " * 30) for i in range(60)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"file://{scratch}/whole")
+    (path,) = Path(f"{scratch}/whole").glob("part-*")
+    ids = [r["page_id"] for r in warc.read_archives(spark, f"file://{scratch}/whole").collect()]
+    data = bytearray(path.read_bytes())
+    starts = [m.start() for m in re.finditer(re.escape(warc.ZSTD_MAGIC), data)][-60:]
+    for i in (10, 11, 30):  # deliberately corrupted: the headers of three frames, two of them neighbours
+        data[starts[i] + 4 : starts[i] + 12] = b"\xff" * 8
+    Path(f"{scratch}/damaged").mkdir()
+    Path(f"{scratch}/damaged/a.warc.zst").write_bytes(data[:-3])  # and the last frame is cut off
+    found = warc.read_archives(spark, f"file://{scratch}/damaged").collect()
+    assert [r["page_id"] for r in found if not r["error"]] == ids[:10] + ids[12:30] + ids[31:59]
+    assert [i for i, r in enumerate(found) if r["error"]] == [10, 29, 58]

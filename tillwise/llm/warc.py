@@ -9,7 +9,8 @@ then renamed. A task that is run again replaces its archive and never adds a sec
 
 Defined results for odd input: a NULL page is an empty payload; repeated rows give a record each; rows without
 a page_id are archived without a page number, never as a revisit; an empty table gives no records. Damaged
-records come back with the reason in ``error`` instead of ending the job.
+records come back with the reason in ``error`` instead of ending the job; where frames cannot be decoded, one row
+stands for the whole damaged stretch, and the records after it are read.
 """
 
 from __future__ import annotations
@@ -106,25 +107,63 @@ def parse_record(data: bytes) -> tuple:
     return page_id, fields.get("warc-target-uri"), kind, first, size, digest, payload, error
 
 
-def read_frames(archive: bytes) -> Iterator[bytes]:
-    """The decoded frames of an archive, one after the other, with the dictionary from its leading frame."""
-    at, dictionary = 0, None
-    if len(archive) >= 8 and struct.unpack_from("<I", archive)[0] == DICTIONARY_MAGIC:
-        at = 8 + struct.unpack_from("<I", archive, 4)[0]
-        content = archive[8:at]
-        if content.startswith(ZSTD_MAGIC):
-            content = zstandard.ZstdDecompressor().decompress(content)
-        dictionary = zstandard.ZstdCompressionDict(content)
-    decoder, view = zstandard.ZstdDecompressor(dict_data=dictionary), memoryview(archive)
+def _opened(archive: bytes) -> tuple[int, zstandard.ZstdDecompressor]:
+    """Where the records of an archive start, and a decoder with the dictionary from its leading frame."""
+    if len(archive) < 8 or struct.unpack_from("<I", archive)[0] != DICTIONARY_MAGIC:
+        return 0, zstandard.ZstdDecompressor()
+    at = 8 + struct.unpack_from("<I", archive, 4)[0]
+    content = archive[8:at]
+    if content.startswith(ZSTD_MAGIC):
+        content, at = _frame(zstandard.ZstdDecompressor(), memoryview(archive), 8)  # its end, even if the length is damaged
+    return at, zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
+
+
+def _frame(decoder: zstandard.ZstdDecompressor, view: memoryview, at: int) -> tuple[bytes, int]:
+    """The decoded frame that starts at ``at``, and where it ends."""
+    frame, parts = decoder.decompressobj(), []
+    while not frame.eof:
+        if at >= len(view):
+            raise zstandard.ZstdError("the last frame is cut off")
+        chunk = view[at : at + CHUNK]
+        parts.append(frame.decompress(chunk))
+        at += len(chunk) - len(frame.unused_data)
+    return b"".join(parts), at
+
+
+def frames_and_errors(archive: bytes) -> Iterator[bytes | zstandard.ZstdError]:
+    """The decoded frames of an archive, one after the other, with one error in place of each damaged stretch.
+
+    After an error, reading goes on at the next place that looks like a frame and holds a WARC record. The
+    bytes that mark a frame can also occur within a damaged one.
+    """
+    at, error, decoder, view = 0, None, zstandard.ZstdDecompressor(), memoryview(archive)
+    try:
+        at, decoder = _opened(archive)
+    except zstandard.ZstdError as damage:
+        error, at = damage, max(archive.find(ZSTD_MAGIC), 0)
     while at < len(archive):
-        frame, parts = decoder.decompressobj(), []
-        while not frame.eof:
-            if at >= len(archive):
-                raise zstandard.ZstdError("the last frame is cut off")
-            chunk = view[at : at + CHUNK]
-            parts.append(frame.decompress(chunk))
-            at += len(chunk) - len(frame.unused_data)
-        yield b"".join(parts)
+        try:
+            record, end = _frame(decoder, view, at)
+        except zstandard.ZstdError as damage:
+            error, record = error or damage, b""
+        if error is None or record.startswith(b"WARC/"):
+            if error is not None:
+                yield error
+            yield record
+            at, error = end, None
+        else:
+            found = archive.find(ZSTD_MAGIC, at + 1)
+            at = found if found >= 0 else len(archive)
+    if error is not None:
+        yield error
+
+
+def read_frames(archive: bytes) -> Iterator[bytes]:
+    """The decoded frames of an archive up to the first damaged one, which raises its error."""
+    for frame in frames_and_errors(archive):
+        if isinstance(frame, zstandard.ZstdError):
+            raise frame
+        yield frame
 
 
 def _compressed(records: Iterator[bytes]) -> Iterator[bytes]:
@@ -203,10 +242,9 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
         )
 
         def parsed(archive: bytes) -> Iterator[tuple]:
-            try:
-                yield from map(parse_record, read_frames(archive))
-            except zstandard.ZstdError as error:
-                yield (None,) * 7 + (f"unreadable frame: {error}",)
+            for frame in frames_and_errors(archive):
+                damaged = isinstance(frame, zstandard.ZstdError)
+                yield (None,) * 7 + (f"unreadable frame: {frame}",) if damaged else parse_record(frame)
 
         for rows in batches:
             for archive in rows.column("content"):
