@@ -30,6 +30,14 @@ def row_key(text: Column) -> Column:
     return F.xxhash64(text.isNull(), text)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first longer one that no column of ``df`` has, whatever the case of its letters."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``kept`` (doc_id, row_key) names, with all their columns."""
     named = kept.select(F.col("doc_id").alias("kept_id"), F.col("row_key").alias("kept_key"))
