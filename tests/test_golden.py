@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillwise.plans import checkout, contacts, loyalty, orders
 from tillwise.operators import allocate_in_order, delete_where, insert_with_defaults, merge_by_key, tombstones, update_where
 from tillwise.sources import TABLE_SCHEMAS, latest_version, materialize, publish
+from tillwise.streaming import current_final_bill, current_stock_allocation, start_final_bill, start_stock_allocation
+from tillwise.streaming.common import run_to_completion
 
 D = dt.date
 T0 = dt.datetime(2024, 1, 1)
@@ -318,20 +320,19 @@ def test_merge_rejects_repeated_keys(spark, sync_scenario):
 @pytest.fixture(scope="module")
 def shop(spark):
     stock = spark.createDataFrame(
-        [("Leek", 15, 9), ("Plum", 25, 4), ("Fig", 35, 7), ("Kale", 45, 11), ("Quince", 55, 2)],
-        TABLE_SCHEMAS["store_stock"],
+        [("Oat milk", 4, 10), ("Crème", 7, 1), ("Rye bread", 12, 5), ("Eggs", 2, 0)], TABLE_SCHEMAS["store_stock"]
     )
     typed = [
-        (1, 1, "leek", "6"), (1, 2, "LEEK", "8"), (1, 3, "Leek", "3"), (1, 4, "soap", None),
-        (1, 5, "plum", "2"), (1, 6, "Done", None), (1, 7, "fig", "1"),
-        (2, 1, "quince", "3"), (2, 2, "quince", "-1"), (2, 3, "quince", "3"), (2, 4, "kale", "0"),
-        (2, 5, " leek", "1"),
-        (4, 1, "leek", "1"), (4, 1, "leek", "1"),
-        (5, 1, "fig", "two"), (5, 2, "fig", " +7 "), (5, 3, "fig", "1\n"),
+        (1, 1, "oat milk", "7"), (1, 2, "OAT MILK", "5"), (1, 3, "Oat Milk", "3"), (1, 4, "candle", None),
+        (1, 5, "rye bread", "2"), (1, 6, "dONE", None), (1, 7, "rye bread", "1"),
+        (2, 1, "crème", "2"), (2, 2, "CRÈME", "-1"), (2, 3, "crème", "2"), (2, 4, "eggs", "0"),
+        (2, 5, " rye bread", "1"),
+        (4, 1, "rye bread", "1"), (4, 1, "rye bread", "1"),
+        (5, 1, "eggs", "one"), (5, 2, "rye bread", " +5 "), (5, 3, "rye bread", "1\n"),
     ]
     requests = spark.createDataFrame([(*r, T0) for r in typed], TABLE_SCHEMAS["cart_requests"])
     shoppers = spark.createDataFrame(
-        [(s, f"shopper{s}", f"street {s}", d) for s, d in [(1, "15"), (2, "16"), (3, "30"), (4, "31"), (5, "0"), (6, "5 km")]],
+        [(s, f"shopper{s}", f"lane {s}", d) for s, d in [(1, "12"), (2, "16"), (3, "30"), (4, "31"), (5, "15"), (6, "near")]],
         TABLE_SCHEMAS["shoppers"],
     )
     return stock, requests, shoppers
@@ -342,10 +343,10 @@ def test_allocation(shop):
     got = rows(checkout.stock_allocation(requests, stock), "session_id", "seq", "status", "stock_after")
     assert got == [
         (1, 1, "accepted", 3), (1, 2, "insufficient_stock", 3), (1, 3, "accepted", 0), (1, 4, "not_found", None),
-        (1, 5, "accepted", 2),
-        (2, 1, "insufficient_stock", 2), (2, 2, "accepted", 3), (2, 3, "accepted", 0), (2, 4, "accepted", 11),
+        (1, 5, "accepted", 3),
+        (2, 1, "insufficient_stock", 1), (2, 2, "accepted", 2), (2, 3, "accepted", 0), (2, 4, "accepted", 0),
         (2, 5, "not_found", None),
-        (4, 1, "accepted", 8),
+        (4, 1, "accepted", 4),
         (5, 1, "invalid_quantity", None), (5, 2, "accepted", 0), (5, 3, "invalid_quantity", None),
     ]
 
@@ -368,21 +369,75 @@ def test_carts_and_bills(shop):
     decisions = checkout.stock_allocation(requests, stock)
     lines = checkout.cart_lines(decisions, stock)
     assert rows(lines, "session_id", "line_no", "item", "quantity", "amount") == [
-        (1, 1, "Leek", 9, 135), (1, 2, "Plum", 2, 50),
-        (2, 1, "Quince", 2, 110), (2, 2, "Kale", 0, 0),
-        (4, 1, "Leek", 1, 15),
-        (5, 1, "Fig", 7, 245),
+        (1, 1, "Oat milk", 10, 40), (1, 2, "Rye bread", 2, 24),
+        (2, 1, "Crème", 1, 7), (2, 2, "Eggs", 0, 0),
+        (4, 1, "Rye bread", 1, 12),
+        (5, 1, "Rye bread", 5, 60),
     ]
     bills = checkout.final_bill(shoppers, lines)
     assert rows(bills, "session_id", "subtotal", "delivery_fee", "total") == [
-        (1, 185, 50, 235), (2, 110, 100, 210), (3, 0, 100, 100), (5, 245, 50, 295)
+        (1, 64, 50, 114), (2, 7, 100, 107), (3, 0, 100, 100), (5, 60, 50, 110)
     ]
     assert rows(checkout.undeliverable_sessions(shoppers), "session_id", "distance_km") == [(4, 31), (6, None)]
     text = rows(checkout.bill_line_text(shoppers, lines), "*")
-    assert text[0] == (1, 1, "Leek - 9 pcs - Rs 15 each")
+    assert text[0] == (1, 1, "Oat milk - 10 pcs - Rs 4 each")
     assert all(r[0] != 4 for r in text)
     remaining = rows(checkout.remaining_stock(decisions, stock), "*")
-    assert (1, "Leek", 0) in remaining and (5, "Fig", 0) in remaining and (2, "Kale", 11) in remaining
+    assert remaining == [
+        (1, "Oat milk", 0), (1, "Rye bread", 3), (2, "Crème", 0), (2, "Eggs", 0), (4, "Rye bread", 4),
+        (5, "Eggs", 0), (5, "Rye bread", 0),
+    ]
+
+
+def test_summaries_of_the_shop(shop):
+    stock, requests, shoppers = shop
+    decisions = checkout.stock_allocation(requests, stock)
+    assert rows(checkout.catalog_listing(stock), "*") == [
+        ("Crème", 7, 1), ("Eggs", 2, 0), ("Oat milk", 4, 10), ("Rye bread", 12, 5)
+    ]
+    # item, valid, accepted and refused requests, units, sessions, revenue
+    assert rows(checkout.item_demand_summary(decisions, stock), "*") == [
+        ("Crème", 3, 2, 1, 1, 1, 7), ("Eggs", 1, 1, 0, 0, 1, 0), ("Oat milk", 3, 2, 1, 10, 1, 40),
+        ("Rye bread", 3, 3, 0, 8, 3, 96),
+    ]
+    bills = checkout.final_bill(shoppers, checkout.cart_lines(decisions, stock))
+    # session, typed, finished, kept, not found, bad quantity, accepted, refused, billed
+    assert rows(checkout.session_funnel(requests, decisions, bills), "*") == [
+        (1, 7, True, 5, 1, 0, 3, 1, True), (2, 5, False, 5, 1, 0, 3, 1, True), (4, 1, False, 1, 0, 0, 1, 0, False),
+        (5, 3, False, 3, 0, 2, 1, 0, True),
+    ]
+
+
+@pytest.mark.parametrize("typed", ["-999999999999999999", "-9223372036854775808"])
+def test_a_huge_typed_quantity_harms_no_other_session(spark, shop, scratch, typed):
+    stock, requests, shoppers = shop
+    more = spark.createDataFrame(
+        [(3, 1, "rye bread", typed, T0), (3, 2, "rye bread", typed, T0), (3, 3, "oat milk", "1", T0)], requests.schema
+    )
+    both = requests.unionByName(more)
+    least = -(2**63)
+    units = 2 * int(typed)
+
+    def others(df, column="session_id"):
+        return [r for r in rows(df, "*") if r[df.columns.index(column)] != 3]
+
+    decided, before = checkout.stock_allocation(both, stock), checkout.stock_allocation(requests, stock)
+    lines, lines_before = checkout.cart_lines(decided, stock), checkout.cart_lines(before, stock)
+    bills = checkout.final_bill(shoppers, lines)
+    assert others(lines) == rows(lines_before, "*")
+    assert others(bills) == others(checkout.final_bill(shoppers, lines_before))
+    assert others(checkout.remaining_stock(decided, stock)) == rows(checkout.remaining_stock(before, stock), "*")
+    own = [r for r in rows(lines, "session_id", "item", "quantity", "amount") if r[0] == 3]
+    assert own == [(3, "Oat milk", 1, 4), (3, "Rye bread", max(units, least), least)]
+    assert rows(bills.filter("session_id = 3"), "subtotal", "total") == [(least + 4, least + 104)]
+    summary = {r[0]: r[4:] for r in rows(checkout.item_demand_summary(decided, stock), "*")}
+    assert summary["Rye bread"] == (max(units + 8, least), 4, least) and summary["Oat milk"] == (11, 2, 44)
+
+    both.write.parquet(f"{scratch}/in/cart_requests.parquet")
+    run_to_completion(start_stock_allocation(spark, f"{scratch}/in", stock, f"{scratch}/a"))
+    assert rows(current_stock_allocation(spark, f"{scratch}/a"), "*") == rows(decided, "*")
+    run_to_completion(start_final_bill(spark, f"{scratch}/in", stock, f"{scratch}/b"))
+    assert rows(current_final_bill(spark, f"{scratch}/b", shoppers), "*") == rows(bills, "*")
 
 
 def test_table_change_operators_replay_the_sync_exercise(spark, scratch):

@@ -7,12 +7,16 @@ from tillwise.functions.text import (
     parse_whole_number,
 )
 from tillwise.functions.fees import DEFAULT_FEE_TIERS, delivery_fee
+from tillwise.functions.numbers import as_bigint, exact, within_bigint
 
 __all__ = [
     "DEFAULT_FEE_TIERS",
+    "as_bigint",
     "bill_line_text",
     "canonical_customer_id",
     "delivery_fee",
+    "exact",
     "parse_iso_date",
     "parse_whole_number",
+    "within_bigint",
 ]

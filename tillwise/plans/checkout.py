@@ -9,7 +9,8 @@ Rules. A session's first ``done`` (any letter case, not trimmed) ends it. Items
 ignoring case but not spaces. A quantity is an optional sign and ASCII digits; zero and negative
 quantities are valid (a negative one raises the stock). Stock is per session and per item, decided in
 ``seq`` order with no partial fills. Up to 15 km delivery costs 50, up to 30 km 100, and further or
-unreadable distances get no delivery and no bill. An empty cart is still billed for delivery.
+unreadable distances get no delivery and no bill. An empty cart is still billed for delivery. Quantities,
+amounts and totals beyond the range of a BIGINT, which a typed number can cause, are shown as its nearest end.
 
 Scale notes. Sessions are independent; the allocation is a per-(session, item) fold that walks sorted
 partitions, so neither a hot session nor a hot item is collected anywhere. The catalog is broadcast
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import bill_line_text as _bill_text
 from tillwise.functions import delivery_fee as _fee
-from tillwise.functions import parse_whole_number
+from tillwise.functions import as_bigint, exact, parse_whole_number
 from tillwise.operators import allocate_in_order
 from tillwise.sources import Tables
 from tillwise.sources.tables import JobOutput, job_folder
@@ -172,7 +173,7 @@ def cart_lines(decisions: DataFrame, store_stock: DataFrame) -> DataFrame:
     accepted = (
         decisions.filter(F.col("status") == ACCEPTED)
         .groupBy("session_id", "item")
-        .agg(F.sum("quantity").alias("quantity"), F.min("seq").alias("_first"))
+        .agg(as_bigint(F.sum(exact("quantity"))).alias("quantity"), F.min("seq").alias("_first"))
     )
     prices = store_stock.select("item", "price")
     in_order = Window.partitionBy("session_id").orderBy("_first")
@@ -180,9 +181,9 @@ def cart_lines(decisions: DataFrame, store_stock: DataFrame) -> DataFrame:
         "session_id",
         F.row_number().over(in_order).cast("bigint").alias("line_no"),
         "item",
-        F.col("quantity").cast("bigint").alias("quantity"),
+        "quantity",
         "price",
-        (F.col("quantity") * F.col("price")).cast("bigint").alias("amount"),
+        as_bigint(exact("quantity") * exact("price")).alias("amount"),
     )
 
 
@@ -191,11 +192,11 @@ def remaining_stock(decisions: DataFrame, store_stock: DataFrame) -> DataFrame:
     taken = (
         decisions.filter(F.col("item").isNotNull())
         .groupBy("session_id", "item")
-        .agg(F.sum(F.when(F.col("status") == ACCEPTED, F.col("quantity")).otherwise(F.lit(0))).alias("_taken"))
+        .agg(F.sum(F.when(F.col("status") == ACCEPTED, exact("quantity")).otherwise(exact(F.lit(0)))).alias("_taken"))
     )
     opening = store_stock.select("item", "stock")
     return taken.join(opening, "item").select(
-        "session_id", "item", (F.col("stock") - F.col("_taken")).cast("bigint").alias("remaining")
+        "session_id", "item", as_bigint(exact("stock") - F.col("_taken")).alias("remaining")
     )
 
 
@@ -221,7 +222,7 @@ def undeliverable_sessions(shoppers: DataFrame) -> DataFrame:
 
 def final_bill(shoppers: DataFrame, lines: DataFrame) -> DataFrame:
     """One bill per deliverable shopper: cart subtotal (0 for an empty cart) plus the delivery fee."""
-    subtotals = lines.groupBy("session_id").agg(F.sum("amount").alias("_subtotal"))
+    subtotals = lines.groupBy("session_id").agg(as_bigint(F.sum(exact("amount"))).alias("_subtotal"))
     deliverable = shoppers_with_fee(shoppers).filter(F.col("delivery_fee").isNotNull())
     subtotal = F.coalesce("_subtotal", F.lit(0)).cast("bigint")
     return deliverable.join(subtotals, "session_id", "left").select(
@@ -231,7 +232,7 @@ def final_bill(shoppers: DataFrame, lines: DataFrame) -> DataFrame:
         "distance_km",
         subtotal.alias("subtotal"),
         "delivery_fee",
-        (subtotal + F.col("delivery_fee")).cast("bigint").alias("total"),
+        as_bigint(exact(subtotal) + exact("delivery_fee")).alias("total"),
     )
 
 
@@ -255,7 +256,7 @@ def item_demand_summary(decisions: DataFrame, store_stock: DataFrame) -> DataFra
             F.count(F.lit(1)).alias("_valid"),
             F.sum(F.when(accepted, 1).otherwise(0)).alias("_accepted"),
             F.sum(F.when(refused, 1).otherwise(0)).alias("_refused"),
-            F.sum(F.when(accepted, F.col("quantity")).otherwise(0)).alias("_units"),
+            F.sum(F.when(accepted, exact("quantity")).otherwise(exact(F.lit(0)))).alias("_units"),
         )
     )
     per_item = per_session.groupBy("item").agg(
@@ -266,7 +267,7 @@ def item_demand_summary(decisions: DataFrame, store_stock: DataFrame) -> DataFra
         F.sum(F.when(F.col("_accepted") > 0, 1).otherwise(0)).alias("_sessions"),
     )
     zero = F.lit(0)
-    units = F.coalesce("_units", zero).cast("bigint")
+    units = F.coalesce(as_bigint(F.col("_units")), zero).cast("bigint")
     return store_stock.select("item", "price").join(per_item, "item", "left").select(
         "item",
         F.coalesce("_valid", zero).cast("bigint").alias("valid_requests"),
@@ -274,7 +275,7 @@ def item_demand_summary(decisions: DataFrame, store_stock: DataFrame) -> DataFra
         F.coalesce("_refused", zero).cast("bigint").alias("refused_requests"),
         units.alias("accepted_units"),
         F.coalesce("_sessions", zero).cast("bigint").alias("sessions"),
-        (units * F.col("price")).cast("bigint").alias("revenue"),
+        as_bigint(exact(units) * exact("price")).alias("revenue"),
     )
 
 

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillwise.functions.numbers import within_bigint
 from tillwise.operators.allocation import decide_group
 from tillwise.plans.checkout import final_bill
 from tillwise.sources import read_table
 from tillwise.sources.tables import new_run_folder
 from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion, start_stateful
 
-LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 _WHOLE = re.compile(r"[+-]?[0-9]+")
 
 REQUEST_STATE = (
@@ -47,7 +47,7 @@ def _whole_number(text) -> int | None:
     if not _WHOLE.fullmatch(trimmed):
         return None
     value = int(trimmed)
-    return value if LONG_MIN <= value <= LONG_MAX else None
+    return value if value == within_bigint(value) else None
 
 
 def _value(v):
@@ -95,6 +95,16 @@ def decide_session(rows: list[tuple]) -> list[tuple]:
     return [tuple(d) for d in decisions]
 
 
+def cart_value(decisions: list[tuple]) -> tuple[int, int]:
+    """How many different items were accepted, and what they cost together."""
+    quantities: dict[tuple, int] = {}
+    for _, item, quantity, status, _, price in decisions:
+        if status == "accepted":
+            quantities[item, price] = quantities.get((item, price), 0) + quantity
+    amounts = [within_bigint(within_bigint(quantity) * price) for (_, price), quantity in quantities.items()]
+    return len(amounts), within_bigint(sum(amounts))
+
+
 _FIELDS = ("seq", "item_text", "qty_text", "item", "price", "stock")
 
 
@@ -139,8 +149,7 @@ def _subtotal_step(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
     rows, changed = _merge_state(batches, state)
     if not changed:
         return
-    subtotal = sum(d[5] * d[2] for d in decide_session(rows) if d[3] == "accepted")
-    yield pd.DataFrame({"session_id": [key[0]], "subtotal": [subtotal]})
+    yield pd.DataFrame({"session_id": [key[0]], "subtotal": [cart_value(decide_session(rows))[1]]})
 
 
 def _matched_requests(
