@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_folder
-from tillwise.plans import checkout, contacts, loyalty, menu, orders, sales, visits
+from tillwise.plans import backups, checkout, contacts, loyalty, menu, orders, sales, visits
 
 CASES = [
     (checkout.run_catalog_listing, checkout.CATALOG_LISTING_SQL),
@@ -65,7 +65,8 @@ CASES = [
     (contacts.run_contact_constraint_violations, contacts.CONTACT_CONSTRAINT_VIOLATIONS_SQL),
     (contacts.run_contact_snapshot_clone, contacts.CONTACT_SNAPSHOT_CLONE_SQL),
     (contacts.run_contact_backup_sync, contacts.CONTACT_BACKUP_SYNC_SQL),
-    (contacts.run_contact_daily_backup_sync, contacts.CONTACT_DAILY_BACKUP_SYNC_SQL),
+    (backups.run_contact_daily_backup_sync, backups.CONTACT_DAILY_BACKUP_SYNC_SQL),
+    (backups.run_contact_backup_restore, backups.CONTACT_BACKUP_RESTORE_SQL),
     (menu.run_menu_feed_load, menu.MENU_FEED_LOAD_SQL),
     (menu.run_menu_feed_merge, menu.MENU_FEED_MERGE_SQL),
     (menu.run_menu_price_changes, menu.MENU_PRICE_CHANGES_SQL),

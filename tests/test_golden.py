@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.plans import checkout, contacts, loyalty, orders
+from tillwise.plans import backups, checkout, contacts, loyalty, orders
 from tillwise.operators import allocate_in_order, delete_where, insert_with_defaults, merge_by_key, tombstones, update_where
 from tillwise.sources import TABLE_SCHEMAS, latest_version, materialize, publish
 from tillwise.streaming import current_final_bill, current_stock_allocation, start_final_bill, start_stock_allocation
@@ -277,29 +277,59 @@ def test_daily_sync_goes_on_after_the_last_finished_day(spark, sync_scenario, sc
     edits = edits.unionByName(spark.createDataFrame(later, TABLE_SCHEMAS["contact_edits"]))
     first, second = (T1.date(), 2, 1, 1, 1, 3), (T2.date(), 2, 1, 0, 1, 2)
 
-    write, written = contacts.write_version, []
+    commit, committed = backups.commit_version, []
 
-    def write_one_day(*args):
-        if written:
+    def commit_one_day(*args):
+        if committed:
             raise OSError("made-up failure on the second day")
-        written.append(args)
-        return write(*args)
+        committed.append(args)
+        return commit(*args)
 
-    monkeypatch.setattr(contacts, "write_version", write_one_day)
+    monkeypatch.setattr(backups, "commit_version", commit_one_day)
     with pytest.raises(OSError):
-        contacts.contact_daily_backup_sync(start, edits, scratch)
-    assert rows(latest_version(spark, f"{scratch}/backup"), "cid") == [(1,), (3,), (4,)]
+        backups.contact_daily_backup_sync(start, edits, scratch)
+    assert rows(backups.stored_backup(spark, scratch), "cid") == [(1,), (3,), (4,)]
     monkeypatch.undo()
-    assert rows(contacts.contact_daily_backup_sync(start, edits, scratch), "*") == [first, second]
-    assert rows(latest_version(spark, f"{scratch}/backup"), "*") == rows(contacts.applied_contacts(start, edits), "*")
+    for _ in range(2):
+        assert rows(backups.contact_daily_backup_sync(start, edits, scratch), "*") == [first, second]
+        assert rows(backups.stored_backup(spark, scratch), "*") == rows(contacts.applied_contacts(start, edits), "*")
     assert rows(latest_version(spark, f"{scratch}/quarantine"), "edit_id", "reason") == [(4, "null_cid"), (5, "bad_op")]
 
 
+def test_late_edits_reach_the_backup(spark, sync_scenario, scratch):
+    start, edits = sync_scenario
+    T2, T3 = T1 + dt.timedelta(days=1), T1 + dt.timedelta(days=2)
+    late = [(20, 3, "delete", None, None, T1), (21, 4, "update", "late", None, T1), (22, 6, "insert", "six", None, T2)]
+    new = [(23, 4, "update", "newest", "n", T3)]
+    late, new = (spark.createDataFrame(r, TABLE_SCHEMAS["contact_edits"]) for r in (late, new))
+
+    def days(seen):
+        return rows(backups.contact_daily_backup_sync(start, seen, scratch), "sync_date", "backup_rows")
+
+    def restored(day):
+        return rows(backups.contact_backup_restore(spark, scratch, day, f"{scratch}/restored"), "*")
+
+    assert days(edits) == [(T1.date(), 3)]
+    on_time = restored(T1.date())
+    # The next day takes up what came late for the day before.
+    seen = edits.unionByName(late)
+    assert days(seen) == [(T1.date(), 3), (T2.date(), 3)]
+    assert restored(T2.date()) == rows(contacts.applied_contacts(start, seen), "*")
+    assert restored(T1.date()) == on_time and restored(T0.date()) == rows(start, "*")
+    seen = seen.unionByName(new)
+    assert days(seen) == [(T1.date(), 3), (T2.date(), 3), (T3.date(), 3)]
+    # Without a next day, the last one is backed up again.
+    again = seen.unionByName(spark.createDataFrame([(24, 1, "delete", None, None, T2)], edits.schema))
+    assert days(again) == [(T1.date(), 3), (T2.date(), 3), (T3.date(), 2)]
+    assert restored(T3.date()) == rows(contacts.applied_contacts(start, again), "*")
+    assert restored(T2.date()) == rows(contacts.applied_contacts(start, edits.unionByName(late)), "*")
+
+
 def test_daily_sync_of_an_empty_table(spark, scratch):
     nobody = spark.createDataFrame([], TABLE_SCHEMAS["contacts"])
     edits = spark.createDataFrame([(1, 5, "delete", None, None, T1)], TABLE_SCHEMAS["contact_edits"])
-    assert rows(contacts.contact_daily_backup_sync(nobody, edits, scratch), "*") == [(T1.date(), 0, 0, 0, 0, 0)]
-    assert rows(contacts.contact_daily_backup_sync(nobody, edits.limit(0), f"{scratch}/none"), "*") == []
+    assert rows(backups.contact_daily_backup_sync(nobody, edits, scratch), "*") == [(T1.date(), 0, 0, 0, 0, 0)]
+    assert rows(backups.contact_daily_backup_sync(nobody, edits.limit(0), f"{scratch}/none"), "*") == []
 
 
 def test_an_empty_table_reads_back(spark, scratch):

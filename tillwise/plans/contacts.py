@@ -11,28 +11,18 @@ Snapshots are immutable: each job writes a new version of its output table and n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators import apply_edits, constraint_violations, merge_by_key, replay_edits, require_unique_keys
 from tillwise.operators.edits import final_rows
 from tillwise.sources import Tables, latest_version, publish, read_version
-from tillwise.sources.tables import (
-    JobOutput,
-    commit_version,
-    has_version,
-    job_folder,
-    new_run_folder,
-    new_version_stamp,
-    write_version,
-)
+from tillwise.sources.tables import JobOutput, has_version, job_folder, new_run_folder
 
 VALID_OPS = ("insert", "update", "delete")
 VALUE_COLUMNS = ("name", "email")
 # Declared column limits of the system of record, in characters.
 MAX_LENGTHS = {"name": 20, "email": 30}
-# What the daily synchronisation records about each day.
-SYNC_DAY_SCHEMA = "sync_date DATE, updated BIGINT, changed BIGINT, inserted BIGINT, deleted BIGINT, backup_rows BIGINT"
 
 
 def classify_edits(edits: DataFrame) -> DataFrame:
@@ -44,7 +34,8 @@ def classify_edits(edits: DataFrame) -> DataFrame:
     return edits.distinct().withColumn("_op", op).withColumn("reason", reason)
 
 
-def _valid_edits(edits: DataFrame) -> DataFrame:
+def valid_edits(edits: DataFrame) -> DataFrame:
+    """The edits that can be applied, each once, with their operation in lower case."""
     return (
         classify_edits(edits)
         .filter(F.col("reason").isNull())
@@ -55,7 +46,7 @@ def _valid_edits(edits: DataFrame) -> DataFrame:
 def replayed(contacts: DataFrame, edits: DataFrame) -> DataFrame:
     """Every valid edit, and the snapshot row of each edited cid, after replay, with presence, effect
     and held values. Contacts without edits are left out: nothing happens to them."""
-    valid = _valid_edits(edits)
+    valid = valid_edits(edits)
     touched = contacts.join(valid.select("cid").distinct(), "cid", "left_semi")
     return replay_edits(
         touched, valid, key="cid", values=list(VALUE_COLUMNS), stamp="last_change", time_col="changed_at", id_col="edit_id"
@@ -66,7 +57,7 @@ def applied_contacts(contacts: DataFrame, edits: DataFrame) -> DataFrame:
     """The snapshot after the edits: one row per cid present at the end; untouched rows unchanged."""
     return apply_edits(
         contacts,
-        _valid_edits(edits),
+        valid_edits(edits),
         key="cid",
         values=list(VALUE_COLUMNS),
         stamp="last_change",
@@ -105,7 +96,7 @@ def contact_version_history(contacts: DataFrame, edits: DataFrame) -> DataFrame:
         }
     ).filter(F.col("_op") != "delete")
     columns = ("cid", "version", *VALUE_COLUMNS, F.col("last_change").alias("valid_from"), "valid_to", "ended_by")
-    untouched = contacts.join(_valid_edits(edits).select("cid").distinct(), "cid", "left_anti").withColumns(
+    untouched = contacts.join(valid_edits(edits).select("cid").distinct(), "cid", "left_anti").withColumns(
         {
             "version": F.lit(1).cast("bigint"),
             "valid_to": F.lit(None).cast("timestamp"),
@@ -179,72 +170,6 @@ def contact_backup_sync(contacts: DataFrame, edits: DataFrame, out_folder: str)
     return report
 
 
-def _daily_changes(contacts: DataFrame, edits: DataFrame) -> DataFrame:
-    """Per day (UTC) and cid edited on it: the contact's values before and after the day's edits, as the structs
-    ``old`` and ``new``, NULL where the contact is absent."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86400).cast("int"))
-    order = F.struct("changed_at", "edit_id")
-    return (
-        replayed(contacts, edits)
-        .filter("_is_edit")
-        .groupBy("cid", day.alias("sync_date"))
-        .agg(
-            F.min_by(F.when(F.col("_present_before"), F.col("_held")), order).alias("old"),
-            F.max_by(F.when(F.col("_present_after"), F.col("_after")), order).alias("new"),
-        )
-    )
-
-
-def contact_daily_backup_sync(contacts: DataFrame, edits: DataFrame, out_folder: str) -> DataFrame:
-    """Day by day (UTC), apply the day's edits and merge the result into the backup that the day before left.
-
-    After each day the backup equals the contacts, so the next day starts from it. Writes the backup once a day,
-    and the edits that can't be applied to ``quarantine``. A day's counts are committed with its backup: a day
-    that fails leaves the previous backup visible, and a rerun with the same edits goes on after the last
-    finished day. Returns a row for each finished day.
-    """
-    spark, path = contacts.sparkSession, f"{out_folder}/backup"
-    if not has_version(spark, path):
-        require_unique_keys(contacts, "cid", "contacts")
-        contact_snapshot_clone(contacts, path)
-    publish(quarantined_edits(edits), f"{out_folder}/quarantine")
-
-    # The edits are replayed once and stored by day, so that each day reads its own changes only.
-    by_day = f"{out_folder}/changes_by_day/{new_version_stamp()}"
-    changes = _daily_changes(contacts, edits)
-    changes.repartitionByRange("sync_date", "cid").write.partitionBy("sync_date").parquet(by_day)
-    stored = spark.read.schema(changes.schema).parquet(by_day)
-
-    last = _finished_days(spark, path).agg(F.max("sync_date")).first()[0]
-    days = sorted(r[0] for r in stored.select("sync_date").distinct().collect())
-    backup = latest_version(spark, path)
-    values = [*VALUE_COLUMNS, "last_change"]
-    was, now = F.col("old").isNotNull(), F.col("new").isNotNull()
-    for date in days:
-        if last is not None and date <= last:
-            continue
-        version, seen = new_version_stamp(), Observation()
-        edited = stored.filter(F.col("sync_date") == F.lit(date)).select("cid", "old", "new")
-        current = F.struct(*values)
-        others = backup.join(edited, "cid", "left_anti").select("cid", current.alias("old"), current.alias("new"))
-        merged = others.unionByName(edited).observe(
-            seen,
-            F.count(F.when(was & now, 1)).alias("updated"),
-            F.count(F.when(was & now & ~F.col("old").eqNullSafe(F.col("new")), 1)).alias("changed"),
-            F.count(F.when(~was & now, 1)).alias("inserted"),
-            F.count(F.when(was & ~now, 1)).alias("deleted"),
-            F.count(F.when(now, 1)).alias("backup_rows"),
-        )
-        backup = write_version(merged.filter(now).select("cid", "new.*"), path, version)
-        commit_version(spark, path, version, {"sync_date": date, **seen.get}, SYNC_DAY_SCHEMA)
-    return _finished_days(spark, path)
-
-
-def _finished_days(spark: SparkSession, backup_path: str) -> DataFrame:
-    """What the backup's manifest says about each finished day; the first copy of the contacts has no date."""
-    return spark.read.schema(SYNC_DAY_SCHEMA).parquet(f"{backup_path}/_versions").filter("sync_date IS NOT NULL")
-
-
 def contact_edits_apply(contacts: DataFrame, edits: DataFrame, out_folder: str) -> DataFrame:
     """The whole edit job: write the new snapshot, the tombstones, the quarantined edits and the edits
     without effect under ``out_folder``, committed together, never over the input. Returns the snapshot.
@@ -291,16 +216,10 @@ def run_contact_backup_sync(spark: SparkSession, folder: str) -> DataFrame:
     return contact_backup_sync(t.contacts, t.contact_edits, new_run_folder(spark, "contact-sync"))
 
 
-def run_contact_daily_backup_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Starts with a backup of its own, as the input contacts are the state before the edits."""
-    t = Tables(spark, folder)
-    return contact_daily_backup_sync(t.contacts, t.contact_edits, new_run_folder(spark, "contact-daily-sync"))
-
-
 # The same results in DuckDB SQL, over views named after the input tables; tests compare the two.
 # The edit batch is stated as a recursive CTE that applies each cid's edits one at a time.
 
-_REPLAY_CTES = """
+REPLAY_CTES = """
 edits AS (
   SELECT DISTINCT edit_id, cid, op AS stored_op, lower(trim(op)) AS op, name, email, changed_at
   FROM contact_edits),
@@ -332,18 +251,18 @@ final AS (
 """
 
 CONTACT_EDITS_APPLY_SQL = f"""
-WITH RECURSIVE {_REPLAY_CTES}
+WITH RECURSIVE {REPLAY_CTES}
 SELECT cid, name, email, last_change AT TIME ZONE 'UTC' AS last_change FROM final WHERE present
 """
 
 CONTACT_TOMBSTONES_SQL = f"""
-WITH RECURSIVE {_REPLAY_CTES}
+WITH RECURSIVE {REPLAY_CTES}
 SELECT cid, held_name AS name, held_email AS email, changed_at AT TIME ZONE 'UTC' AS deleted_at
 FROM steps WHERE op = 'delete' AND effective
 """
 
 EDIT_BATCH_VALIDATION_SQL = f"""
-WITH RECURSIVE {_REPLAY_CTES}
+WITH RECURSIVE {REPLAY_CTES}
 SELECT edit_id, cid, stored_op AS op,
        CASE WHEN cid IS NULL THEN 'null_cid' ELSE 'bad_op' END AS reason
 FROM edits WHERE cid IS NULL OR op NOT IN ('insert', 'update', 'delete') OR op IS NULL
@@ -369,7 +288,7 @@ SELECT cid, 'email_too_long', CAST(count(*) AS BIGINT) FROM contacts WHERE lengt
 CONTACT_SNAPSHOT_CLONE_SQL = "SELECT cid, name, email, last_change AT TIME ZONE 'UTC' AS last_change FROM contacts"
 
 CONTACT_BACKUP_SYNC_SQL = f"""
-WITH RECURSIVE {_REPLAY_CTES},
+WITH RECURSIVE {REPLAY_CTES},
 source AS (SELECT cid, name, email, last_change FROM final WHERE present)
 SELECT COALESCE(s.cid, t.cid) AS cid,
        CASE WHEN s.cid IS NOT NULL THEN s.name ELSE t.name END AS name,
@@ -380,28 +299,8 @@ SELECT COALESCE(s.cid, t.cid) AS cid,
 FROM contacts t FULL OUTER JOIN source s ON s.cid = t.cid
 """
 
-CONTACT_DAILY_BACKUP_SYNC_SQL = f"""
-WITH RECURSIVE {_REPLAY_CTES},
-daily AS (
-  SELECT cid, CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS sync_date, min(rn) AS first_rn, max(rn) AS last_rn
-  FROM valid GROUP BY ALL),
-moves AS (
-  SELECT d.sync_date, o.present AS was, n.present AS now,
-         o.name IS DISTINCT FROM n.name OR o.email IS DISTINCT FROM n.email
-           OR o.last_change IS DISTINCT FROM n.last_change AS differs
-  FROM daily d JOIN steps o ON o.cid = d.cid AND o.rn = d.first_rn - 1 JOIN steps n ON n.cid = d.cid AND n.rn = d.last_rn),
-counts AS (
-  SELECT sync_date, count(*) FILTER (was AND now AND differs) AS changed, count(*) FILTER (now AND NOT was) AS inserted,
-         count(*) FILTER (was AND NOT now) AS deleted
-  FROM moves GROUP BY sync_date),
-totals AS (
-  SELECT *, CAST((SELECT count(*) FROM contacts) + sum(inserted - deleted) OVER (ORDER BY sync_date) AS BIGINT) AS backup_rows
-  FROM counts)
-SELECT sync_date, backup_rows - inserted AS updated, changed, inserted, deleted, backup_rows FROM totals
-"""
-
 CONTACT_VERSION_HISTORY_SQL = f"""
-WITH RECURSIVE {_REPLAY_CTES},
+WITH RECURSIVE {REPLAY_CTES},
 changes AS (
   SELECT cid, rn, name, email, last_change, coalesce(op, 'insert') AS op,
          lead(changed_at) OVER (PARTITION BY cid ORDER BY rn) AS valid_to,
