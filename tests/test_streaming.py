@@ -3,6 +3,7 @@ re-delivered rows, and when the job is stopped and restarted from its checkpoint
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from tests.conftest import assert_same_rows, data_folder
 from tillwise import streaming
 from tillwise.plans import checkout, contacts, loyalty, sales
 from tillwise.sources import read_table, table_path
+from tillwise.streaming import carts
 
 FOLDER = data_folder("odd")
 
@@ -174,3 +176,32 @@ def test_starting_streams_leaves_the_session_setting_alone(spark, scratch):
     query = streaming.start_customer_spend(spark, FOLDER, menu, os.path.join(scratch, "state"), state_partitions=3)
     streaming.common.run_to_completion(query)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_abandoned_carts_survive_restart(spark, scratch):
+    stock = read_table(spark, FOLDER, "store_stock")
+    state = _run_in_two_sessions(streaming.start_abandoned_carts, "cart_requests", True, scratch, spark, stock)
+    assert_same_rows(streaming.current_abandoned_carts(spark, state), FOLDER, carts.ABANDONED_CARTS_SQL)
+
+
+def test_left_carts_are_published_corrected_and_withdrawn(spark, scratch):
+    """Shoppers and times are made up: minutes after noon, in the order in which the rows arrive."""
+    stock = spark.createDataFrame([("Soap", 3, 5), ("Tea", 4, 9)], "item STRING, price BIGINT, stock BIGINT")
+    noon = dt.datetime(2024, 5, 1, 12)
+    os.makedirs(f"{scratch}/in")
+
+    def after(*rows):
+        typed = [(s, seq, item, qty, noon + dt.timedelta(minutes=minute)) for s, seq, item, qty, minute in rows]
+        batch = spark.createDataFrame(typed, "session_id BIGINT, seq BIGINT, item_text STRING, qty_text STRING, typed_at TIMESTAMP")
+        batch.write.parquet(f"{scratch}/in/cart_requests-{len(os.listdir(f'{scratch}/in'))}.parquet")
+        streaming.common.run_to_completion(streaming.start_abandoned_carts(spark, f"{scratch}/in", stock, f"{scratch}/state"))
+        return sorted((r[0], r[2], int(r[3])) for r in streaming.current_abandoned_carts(spark, f"{scratch}/state").collect())
+
+    assert after((1, 1, "soap", "2", 0), (2, 1, "tea", "1", 1), (3, 1, "rope", None, 0), (4, 1, "tea", "2", 29)) == []
+    # Session 1 has been quiet for exactly 30 minutes, session 2 for 29; session 3 has nothing in its cart.
+    assert after((4, 2, "tea", "2", 30)) == [(1, 1, 6)]
+    # A late row corrects the cart of session 1, and the clock moves on for session 2.
+    assert after((1, 2, "tea", "1", 0), (4, 3, "tea", "2", 31)) == [(1, 2, 10), (2, 1, 4)]
+    # Session 1 goes on; session 2 turns out to have finished long ago, and stays out.
+    assert after((1, 3, "tea", "1", 32), (2, 9, "Done", None, 1)) == []
+    assert after((2, 3, "tea", "1", 2), (5, 1, "x", None, 90)) == [(1, 2, 14), (4, 1, 24)]

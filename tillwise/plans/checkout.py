@@ -414,7 +414,7 @@ validated AS (
   FROM matched)
 """
 
-_ALLOCATION_CTES = (
+ALLOCATION_CTES = (
     _VALIDATION_CTES
     + """,
 ordered AS (
@@ -463,31 +463,31 @@ bills AS (
 
 REQUEST_VALIDATION_SQL = f"WITH {_VALIDATION_CTES} SELECT * FROM validated"
 
-STOCK_ALLOCATION_SQL = f"WITH RECURSIVE {_ALLOCATION_CTES} SELECT * FROM decisions"
+STOCK_ALLOCATION_SQL = f"WITH RECURSIVE {ALLOCATION_CTES} SELECT * FROM decisions"
 
-CART_LINES_SQL = f"WITH RECURSIVE {_ALLOCATION_CTES} SELECT * FROM lines"
+CART_LINES_SQL = f"WITH RECURSIVE {ALLOCATION_CTES} SELECT * FROM lines"
 
 REMAINING_STOCK_SQL = f"""
-WITH RECURSIVE {_ALLOCATION_CTES}
+WITH RECURSIVE {ALLOCATION_CTES}
 SELECT d.session_id, d.item,
        CAST(s.stock - sum(CASE WHEN d.status = 'accepted' THEN d.quantity ELSE 0 END) AS BIGINT) AS remaining
 FROM decisions d JOIN store_stock s ON d.item = s.item
 GROUP BY d.session_id, d.item, s.stock
 """
 
-DELIVERY_FEE_SQL = f"WITH RECURSIVE {_ALLOCATION_CTES} SELECT session_id, distance_km, delivery_fee FROM fees"
+DELIVERY_FEE_SQL = f"WITH RECURSIVE {ALLOCATION_CTES} SELECT session_id, distance_km, delivery_fee FROM fees"
 
 UNDELIVERABLE_SESSIONS_SQL = f"""
-WITH RECURSIVE {_ALLOCATION_CTES}
+WITH RECURSIVE {ALLOCATION_CTES}
 SELECT session_id, name, address, distance_text, distance_km FROM fees WHERE delivery_fee IS NULL
 """
 
-FINAL_BILL_SQL = f"WITH RECURSIVE {_ALLOCATION_CTES} SELECT * FROM bills"
+FINAL_BILL_SQL = f"WITH RECURSIVE {ALLOCATION_CTES} SELECT * FROM bills"
 
 CHECKOUT_BATCH_SQL = FINAL_BILL_SQL
 
 BILL_LINE_TEXT_SQL = f"""
-WITH RECURSIVE {_ALLOCATION_CTES}
+WITH RECURSIVE {ALLOCATION_CTES}
 SELECT l.session_id, l.line_no,
        l.item || ' - ' || CAST(l.quantity AS VARCHAR) || ' pcs - Rs ' || CAST(l.price AS VARCHAR) || ' each'
          AS description
@@ -495,7 +495,7 @@ FROM lines l WHERE l.session_id IN (SELECT session_id FROM bills)
 """
 
 ITEM_DEMAND_SUMMARY_SQL = f"""
-WITH RECURSIVE {_ALLOCATION_CTES}
+WITH RECURSIVE {ALLOCATION_CTES}
 SELECT s.item,
        CAST(count(d.item) AS BIGINT) AS valid_requests,
        CAST(count(CASE WHEN d.status = 'accepted' THEN 1 END) AS BIGINT) AS accepted_requests,
@@ -509,7 +509,7 @@ GROUP BY s.item, s.price
 """
 
 SESSION_FUNNEL_SQL = f"""
-WITH RECURSIVE {_ALLOCATION_CTES}
+WITH RECURSIVE {ALLOCATION_CTES}
 SELECT r.session_id, CAST(r.typed AS BIGINT) AS typed, r.finished,
        CAST(COALESCE(o.kept, 0) AS BIGINT) AS kept,
        CAST(COALESCE(o.not_found, 0) AS BIGINT) AS not_found,

@@ -5,6 +5,7 @@ in checkpoints under a state folder, and publishes results that a restart neithe
 published result; ``run_*`` functions process everything available in a folder and return the result.
 """
 
+from tillwise.streaming.carts import current_abandoned_carts, run_abandoned_carts, start_abandoned_carts
 from tillwise.streaming.checkout import (
     current_final_bill,
     current_stock_allocation,
@@ -36,6 +37,7 @@ from tillwise.streaming.purchases import (
 __all__ = [
     "compact",
     "latest_rows",
+    "current_abandoned_carts",
     "current_contacts",
     "current_customer_spend",
     "current_daily_product_sales",
@@ -43,6 +45,7 @@ __all__ = [
     "current_stock_allocation",
     "current_tombstones",
     "ingested_sales",
+    "run_abandoned_carts",
     "run_stream_contact_tombstones",
     "run_stream_contact_upsert",
     "run_stream_customer_spend",
@@ -50,6 +53,7 @@ __all__ = [
     "run_stream_final_bill",
     "run_stream_purchases_ingest",
     "run_stream_stock_allocation",
+    "start_abandoned_carts",
     "start_contact_upsert",
     "start_customer_spend",
     "start_daily_product_sales",

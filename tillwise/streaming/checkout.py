@@ -18,7 +18,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -95,17 +95,16 @@ def decide_session(rows: list[tuple]) -> list[tuple]:
     return [tuple(d) for d in decisions]
 
 
-def cart_value(decisions: list[tuple]) -> tuple[int, int]:
-    """How many different items were accepted, and what they cost together."""
-    quantities: dict[tuple, int] = {}
+def accepted_quantities(decisions: list[tuple]) -> dict[tuple[str, int], int]:
+    """The accepted quantity of each item and its price."""
+    quantities: dict[tuple[str, int], int] = {}
     for _, item, quantity, status, _, price in decisions:
         if status == "accepted":
             quantities[item, price] = quantities.get((item, price), 0) + quantity
-    amounts = [within_bigint(within_bigint(quantity) * price) for (_, price), quantity in quantities.items()]
-    return len(amounts), within_bigint(sum(amounts))
+    return quantities
 
 
-_FIELDS = ("seq", "item_text", "qty_text", "item", "price", "stock")
+REQUEST_FIELDS = ("seq", "item_text", "qty_text", "item", "price", "stock")
 
 
 def _merge_state(batches: Iterator[pd.DataFrame], state: GroupState) -> tuple[list[tuple], bool]:
@@ -117,7 +116,7 @@ def _merge_state(batches: Iterator[pd.DataFrame], state: GroupState) -> tuple[li
             rows[row[0]] = row
     known = len(rows)
     for batch in batches:
-        for values in zip(*(batch[f].tolist() for f in _FIELDS)):
+        for values in zip(*(batch[f].tolist() for f in REQUEST_FIELDS)):
             row = _row(values)
             rows.setdefault(row[0], row)
     ordered = [rows[s] for s in sorted(rows)]
@@ -149,20 +148,23 @@ def _subtotal_step(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
     rows, changed = _merge_state(batches, state)
     if not changed:
         return
-    yield pd.DataFrame({"session_id": [key[0]], "subtotal": [cart_value(decide_session(rows))[1]]})
+    bought = accepted_quantities(decide_session(rows))
+    amounts = [within_bigint(within_bigint(quantity) * price) for (_, price), quantity in bought.items()]
+    yield pd.DataFrame({"session_id": [key[0]], "subtotal": [within_bigint(sum(amounts))]})
 
 
-def _matched_requests(
-    spark: SparkSession, source_folder: str, store_stock: DataFrame, max_files_per_trigger: int | None
+def matched_requests(
+    spark: SparkSession, source_folder: str, store_stock: DataFrame, max_files_per_trigger: int | None, *more: Column
 ) -> DataFrame:
     """Arriving requests, each joined (stream to static, catalog broadcast after a size check) with the
-    catalog item it names ignoring case, so the state function needs no lookup of its own."""
+    catalog item it names ignoring case, so the state function needs no lookup of its own. ``more`` columns are
+    taken from the requests."""
     catalog = store_stock.select(F.lower("item").alias("_match"), "item", "price", "stock")
     requests = read_stream(spark, source_folder, "cart_requests", max_files_per_trigger)
     return (
         requests.withColumn("_match", F.lower("item_text"))
         .join(catalog, "_match", "left")
-        .select("session_id", "seq", "item_text", "qty_text", "item", "price", "stock")
+        .select("session_id", "seq", "item_text", "qty_text", "item", "price", "stock", *more)
     )
 
 
@@ -171,7 +173,7 @@ def start_stock_allocation(
     trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start deciding requests as they arrive; snapshots go to ``<state>/decisions``."""
-    decided = _matched_requests(spark, source_folder, store_stock, max_files_per_trigger).groupBy(
+    decided = matched_requests(spark, source_folder, store_stock, max_files_per_trigger).groupBy(
         "session_id"
     ).applyInPandasWithState(_decision_step, DECISION_COLUMNS, REQUEST_STATE, "update", GroupStateTimeout.NoTimeout)
     writer = (
@@ -194,7 +196,7 @@ def start_final_bill(
     trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping each session's cart subtotal current; updates go to ``<state>/subtotals``."""
-    subtotals = _matched_requests(spark, source_folder, store_stock, max_files_per_trigger).groupBy(
+    subtotals = matched_requests(spark, source_folder, store_stock, max_files_per_trigger).groupBy(
         "session_id"
     ).applyInPandasWithState(_subtotal_step, SUBTOTAL_COLUMNS, REQUEST_STATE, "update", GroupStateTimeout.NoTimeout)
     writer = (

@@ -19,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.sources import TABLE_SCHEMAS
 
 BATCH_COLUMN = "_batch"
-# Serialises the brief change of the session's shuffle setting in start_stateful across threads.
+#: The state store that timers need.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Serialises the brief change of the session's settings in start_stateful across threads.
 _START_LOCK = threading.Lock()
 
 
@@ -120,9 +122,13 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str) ->
 
 
 def start_stateful(
-    spark: SparkSession, start: Callable[[], StreamingQuery], state_partitions: int | None = None
+    spark: SparkSession,
+    start: Callable[[], StreamingQuery],
+    state_partitions: int | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
-    """Start a stateful query with ``state_partitions`` state-store partitions.
+    """Start a stateful query with ``state_partitions`` state-store partitions, in the session's state store or the
+    given one.
 
     A stateful query fixes its number of state partitions at its first start (later restarts from the
     checkpoint keep it). Each partition costs a fixed amount per trigger, so the count should follow the
@@ -132,14 +138,18 @@ def start_stateful(
     moment would use the same partition count, which changes its task sizes but never its results.
     """
     partitions = state_partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
+    wanted = {"spark.sql.shuffle.partitions": str(partitions)}
+    if state_store:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = state_store
     with _START_LOCK:
-        previous = spark.conf.get(key)
-        spark.conf.set(key, str(partitions))
+        previous = {key: spark.conf.get(key) for key in wanted}
         try:
+            for key, value in wanted.items():
+                spark.conf.set(key, value)
             return start()
         finally:
-            spark.conf.set(key, previous)
+            for key, value in previous.items():
+                spark.conf.set(key, value)
 
 
 def run_to_completion(query: StreamingQuery) -> None:
