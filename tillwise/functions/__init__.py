@@ -3,6 +3,7 @@
 from tillwise.functions.text import (
     bill_line_text,
     canonical_customer_id,
+    folded,
     parse_iso_date,
     parse_whole_number,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "canonical_customer_id",
     "delivery_fee",
     "exact",
+    "folded",
     "parse_iso_date",
     "parse_whole_number",
     "within_bigint",

@@ -30,6 +30,11 @@ def parse_iso_date(text: Column | str) -> Column:
     return F.when(trimmed.rlike(ISO_DATE_PATTERN), trimmed.try_cast("date"))
 
 
+def folded(text: Column | str) -> Column:
+    """The text without outer white space and in lower case, for comparing what people typed."""
+    return F.lower(F.regexp_replace(_col(text), r"^\s+|\s+$", ""))
+
+
 def canonical_customer_id(customer_id: Column | str) -> Column:
     """The id with surrounding white space removed and letters upper-cased."""
     return F.upper(F.regexp_replace(_col(customer_id), r"^\s+|\s+$", ""))

@@ -17,6 +17,7 @@ from tillwise.operators.changes import (
 )
 from tillwise.operators.edits import apply_edits, replay_edits
 from tillwise.operators.allocation import allocate_in_order
+from tillwise.operators.similar import near_texts
 
 __all__ = [
     "allocate_in_order",
@@ -26,6 +27,7 @@ __all__ = [
     "earliest_per_group",
     "insert_with_defaults",
     "merge_by_key",
+    "near_texts",
     "nearest_event",
     "ranks_by_value",
     "replay_edits",

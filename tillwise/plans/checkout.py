@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import bill_line_text as _bill_text
 from tillwise.functions import delivery_fee as _fee
-from tillwise.functions import as_bigint, exact, parse_whole_number
-from tillwise.operators import allocate_in_order
+from tillwise.functions import as_bigint, exact, folded, parse_whole_number
+from tillwise.operators import allocate_in_order, near_texts
 from tillwise.sources import Tables
 from tillwise.sources.tables import JobOutput, job_folder
 
 DONE_WORD = "done"
+#: A text that is at most so many edits away from an item is taken for a slip.
+SLIP_EDITS = 2
 VALID, NOT_FOUND, INVALID_QUANTITY = "valid", "not_found", "invalid_quantity"
 ACCEPTED, INSUFFICIENT = "accepted", "insufficient_stock"
 
@@ -106,18 +108,25 @@ def request_validation(requests: DataFrame, store_stock: DataFrame) -> DataFrame
 def lost_item_requests(requests: DataFrame, store_stock: DataFrame, block_items: int = 500) -> DataFrame:
     """Texts that shoppers typed and the store did not find, beside the item whose name is the fewest edits away.
 
-    Texts are compared ignoring case and outer white space. The store's items are laid out in blocks of about
+    Texts are compared ignoring case and outer white space. Most are slips of one or two letters, which an index of
+    the items' names finds. Only the others are compared with all items: these are laid out in blocks of about
     ``block_items`` names; each different text meets each block once and keeps its closest item there, so no row
     for a pair of a text and an item is ever made. Ties go to the item first in code point order.
     """
-    text = F.lower(F.regexp_replace("item_text", r"^\s+|\s+$", ""))
     lost = (
         _before_done(requests)
         .withColumn("_match", F.lower("item_text"))
         .join(_catalog(store_stock), "_match", "left_anti")
-        .groupBy(text.alias("request_text"))
+        .groupBy(folded("item_text").alias("request_text"))
         .agg(F.count("*").alias("requests"), F.count_distinct("session_id").alias("sessions"))
     )
+    items = store_stock.select("item", F.lower("item").alias("other"))
+    slips = (
+        near_texts(lost.select(F.col("request_text").alias("text")), items.select(F.col("other").alias("text")), SLIP_EDITS)
+        .join(items, "other")
+        .groupBy(F.col("text").alias("request_text"))
+        .agg(F.min(F.struct("distance", "item")).alias("nearest"))
+    )
     n_blocks = store_stock.count() // block_items + 1
     blocks = store_stock.groupBy(F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int").alias("block")).agg(
         F.collect_list("item").alias("items")
@@ -125,13 +134,14 @@ def lost_item_requests(requests: DataFrame, store_stock: DataFrame, block_items:
     nearest = F.array_min(
         F.transform("items", lambda i: F.struct(F.levenshtein("request_text", F.lower(i)).alias("distance"), i.alias("item")))
     )
-    closest = (
-        lost.select("request_text", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
+    others = (
+        lost.join(slips, "request_text", "left_anti")
+        .select("request_text", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
         .join(blocks, "block")
         .groupBy("request_text")
         .agg(F.min(nearest).alias("nearest"))
     )
-    return lost.join(closest, "request_text", "left").select(
+    return lost.join(slips.unionByName(others), "request_text", "left").select(
         "request_text",
         "requests",
         "sessions",

@@ -14,7 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators import apply_edits, constraint_violations, merge_by_key, replay_edits, require_unique_keys
+from tillwise.functions import folded
+from tillwise.operators import (
+    apply_edits,
+    constraint_violations,
+    merge_by_key,
+    near_texts,
+    replay_edits,
+    require_unique_keys,
+)
 from tillwise.operators.edits import final_rows
 from tillwise.sources import Tables, latest_version, publish, read_version
 from tillwise.sources.tables import JobOutput, has_version, job_folder, new_run_folder
@@ -137,6 +145,33 @@ def contact_constraint_violations(contacts: DataFrame) -> DataFrame:
     return constraint_violations(contacts, "cid", MAX_LENGTHS, rule_col="rule", count_col="offending_rows")
 
 
+def contact_duplicates(contacts: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Pairs of contacts whose names are at most ``max_distance`` edits apart, ignoring case and outer white space.
+
+    Different names are compared once, however many contacts have them; only then does each pair of contacts get
+    its row.
+    """
+    named = contacts.select("cid", "name", folded("email").alias("email"), folded("name").alias("text"))
+    names = named.select("text")
+    near = near_texts(names, names, max_distance).filter("text <= other")
+    a = named.select("text", F.struct("cid", "name", "email").alias("a"))
+    b = named.select(F.col("text").alias("other"), F.struct("cid", "name", "email").alias("b"))
+    pairs = near.join(a, "text").join(b, "other").filter("text < other OR a.cid < b.cid")
+    first = F.when(F.col("a.cid") < F.col("b.cid"), F.struct("a", "b")).otherwise(F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return pairs.select(first.alias("pair"), "distance").select(
+        F.col("pair.a.cid").alias("cid_a"),
+        F.col("pair.b.cid").alias("cid_b"),
+        F.col("pair.a.name").alias("name_a"),
+        F.col("pair.b.name").alias("name_b"),
+        "distance",
+        F.coalesce(F.col("pair.a.email") == F.col("pair.b.email"), F.lit(False)).alias("same_email"),
+    )
+
+
+def run_contact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return contact_duplicates(Tables(spark, folder).contacts)
+
+
 def contact_snapshot_clone(contacts: DataFrame, backup_path: str) -> DataFrame:
     """Write the contacts, schema and rows, as a new version of an independent backup table and return
     the stored copy. The source is only read."""
