@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_folder
-from tillwise.plans import backups, checkout, contacts, loyalty, menu, orders, sales, visits
+from tillwise.plans import backups, checkout, contacts, customers, loyalty, menu, orders, sales, visits
 
 CASES = [
     (checkout.run_catalog_listing, checkout.CATALOG_LISTING_SQL),
@@ -73,6 +73,10 @@ CASES = [
     (visits.run_till_lines_load, visits.TILL_LINES_LOAD_SQL),
     (visits.run_customer_visit_rhythm, visits.CUSTOMER_VISIT_RHYTHM_SQL),
     (visits.run_products_bought_together, visits.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (orders.run_account_value_classes, orders.ACCOUNT_VALUE_CLASSES_SQL),
+    (customers.run_last_visit_before_purchase, customers.LAST_VISIT_BEFORE_PURCHASE_SQL),
+    (customers.run_visit_streaks, customers.VISIT_STREAKS_SQL),
+    (customers.run_return_odds, customers.RETURN_ODDS_SQL),
     (orders.run_credit_exposure, orders.CREDIT_EXPOSURE_SQL),
     (sales.run_customer_id_rekey, sales.CUSTOMER_ID_REKEY_SQL),
     (contacts.run_contact_version_history, contacts.CONTACT_VERSION_HISTORY_SQL),

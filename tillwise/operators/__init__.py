@@ -2,8 +2,10 @@
 
 from tillwise.operators.grouping import (
     earliest_per_group,
+    latest_up_to,
     nearest_event,
     ranks_by_value,
+    sums_of_greater,
     top_n_per_group,
 )
 from tillwise.operators.changes import (
@@ -26,12 +28,14 @@ __all__ = [
     "delete_where",
     "earliest_per_group",
     "insert_with_defaults",
+    "latest_up_to",
     "merge_by_key",
     "near_texts",
     "nearest_event",
     "ranks_by_value",
     "replay_edits",
     "require_unique_keys",
+    "sums_of_greater",
     "tombstones",
     "top_n_per_group",
     "update_where",

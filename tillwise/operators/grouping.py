@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.sources.tables import work_root
+
 
 def earliest_per_group(
     df: DataFrame,
@@ -73,6 +76,65 @@ def nearest_event(
     return earliest_per_group(paired, [key], time_col, value_col, latest=(direction == "before"))
 
 
+def latest_up_to(
+    anchors: DataFrame, events: DataFrame, key: str, time_col: str, value_col: str, result_col: str, span: str = "week"
+) -> DataFrame:
+    """As-of join for many anchors per key: every row of ``anchors`` with the latest event at or before its time.
+
+    Adds ``result_col``, a struct (time, value); ties on the time go to the smallest value. It is NULL for anchors
+    without such an event, a key or a time. All rows of ``anchors`` stay, repeated ones included.
+
+    Anchors and events are merged into one order and the last event is carried along. This happens apart for each key
+    and ``span`` of time, which spreads a key with very many rows; the last event before each span is handed to it as
+    its first row.
+    """
+    per_time = (
+        events.filter(F.col(key).isNotNull() & F.col(time_col).isNotNull() & F.col(value_col).isNotNull())
+        .groupBy(key, time_col)
+        .agg(F.min(value_col).alias(value_col))
+    )
+    within = F.date_trunc(span, time_col).alias("_span")
+    event = F.struct(F.col(time_col).alias("time"), F.col(value_col).alias("value")).alias("_event")
+    happened = per_time.select(key, within, time_col, event)
+    waiting = anchors.select("*", within, F.lit(True).alias("_anchor"))
+
+    lasts = happened.groupBy(key, "_span").agg(F.max_by("_event", time_col).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        waiting.select(key, "_span").distinct().join(lasts, [key, "_span"], "full_outer")
+        .select(key, "_span", F.last("_last", ignorenulls=True).over(earlier).alias("_event"))
+        .filter("_event IS NOT NULL")
+    )
+    merged = waiting.unionByName(happened, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    in_order = Window.partitionBy(key, "_span").orderBy(F.col(time_col).asc_nulls_first(), F.col("_anchor").asc_nulls_first())
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        merged.withColumn(result_col, F.last("_event", ignorenulls=True).over(upto))
+        .filter("_anchor")
+        .select(*anchors.columns, result_col)
+    )
+
+
+def sums_of_greater(df: DataFrame, value_col: str, result_col: str) -> tuple[DataFrame, Decimal]:
+    """``df`` with ``result_col``: the sum of ``value_col`` (a decimal, never NULL) over all rows with a greater value;
+    and the sum over all rows.
+
+    A running total over one global order, without bringing it to one task: the different values are cut into ranges,
+    only the ranges' sums reach the driver, and each range starts from the sum of those above it.
+    """
+    work_root(df.sparkSession)
+    values = df.groupBy(value_col).agg(F.sum(value_col).alias("_sum")).repartitionByRange(F.desc(value_col))
+    ranged = values.withColumn("_range", F.spark_partition_id()).checkpoint()
+    sums = dict(ranged.groupBy("_range").agg(F.sum("_sum")).collect())
+    above, starts = Decimal(0), []
+    for place in range(max(sums, default=0) + 1):
+        starts.append(F.lit(above).cast("decimal(38,2)"))
+        above += sums.get(place, 0)
+    before = Window.partitionBy("_range").orderBy(F.desc(value_col)).rowsBetween(Window.unboundedPreceding, -1)
+    greater = F.coalesce(F.sum("_sum").over(before), F.lit(0)) + F.element_at(F.array(*starts), F.col("_range") + 1)
+    return df.join(ranged.select(value_col, greater.cast("decimal(38,2)").alias(result_col)), value_col), above
+
+
 def top_n_per_group(
     df: DataFrame,
     partition_by: Sequence[str],

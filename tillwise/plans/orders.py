@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators import ranks_by_value, top_n_per_group
+from tillwise.operators import ranks_by_value, sums_of_greater, top_n_per_group
 from tillwise.sources import Tables, publish, read_version
 from tillwise.sources.tables import job_folder
 
@@ -228,6 +228,24 @@ def approx_order_amount_quantiles(
     )
 
 
+def account_value_classes(accounts: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Accounts with an order amount above 0, in the classes that bring the first 80 % of it (A), the next 15 % (B)
+    and the rest (C). The account that crosses a limit belongs to the higher class; equal amounts share theirs."""
+    totals = _own_totals(accounts, headers, lines).filter("total_amount > 0")
+    ranked, whole = sums_of_greater(totals, "total_amount", "amount_above")
+
+    def below(percent: int) -> Column:
+        return F.col("amount_above") * 100 < F.lit(whole * percent)
+
+    value_class = F.when(below(80), "A").when(below(95), "B").otherwise("C")
+    return ranked.select("customer_number", "customer_name", "total_amount", "amount_above", value_class.alias("value_class"))
+
+
+def run_account_value_classes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return account_value_classes(t.accounts, t.order_headers, t.order_lines)
+
+
 def order_status_summary(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per order status: orders, orders that have lines, their order lines and total amount (NULL when no
     line adds to it). Shows how much value sits in cancelled, disputed or held orders. Lines are reduced
@@ -390,6 +408,18 @@ LEFT JOIN order_lines l ON h.order_number = l.order_number
 GROUP BY a.customer_number, a.customer_name
 """
 
+ACCOUNT_VALUE_CLASSES_SQL = f"""
+WITH totals AS (SELECT customer_number, customer_name, total_amount FROM ({CUSTOMER_ORDERS_OWN_TOTAL_SQL}) WHERE total_amount > 0),
+ranked AS (
+  SELECT *, CAST(coalesce(sum(total_amount) OVER (ORDER BY total_amount DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+                                                  EXCLUDE GROUP), 0) AS DECIMAL(38,2)) AS amount_above,
+         sum(total_amount) OVER () AS whole
+  FROM totals)
+SELECT * EXCLUDE (whole), CASE WHEN amount_above * 100 < whole * 80 THEN 'A' WHEN amount_above * 100 < whole * 95 THEN 'B' ELSE 'C' END
+         AS value_class
+FROM ranked
+"""
+
 CREDIT_RANKING_SQL = """
 SELECT customer_number, customer_name, credit_limit, country,
        CAST(row_number() OVER (PARTITION BY country ORDER BY credit_limit DESC NULLS LAST, customer_number)

@@ -9,7 +9,9 @@ a quantity of one or more; zero and negative quantities are corrections, not sal
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tillwise.functions import parse_iso_date, parse_whole_number
 from tillwise.sources import Tables
 from tillwise.sources.tables import JobOutput, job_folder
 
+#: Sets of products are listed if this many visits, or one in so many of all visits, have them.
+MEAL_SET_VISITS, MEAL_SET_SHARE = 10, 5000
 SUGGESTIONS = 5
 #: Suggestions are learned from the lines before this date.
 SUGGESTION_CUTOFF = dt.date(2024, 7, 1)
@@ -120,6 +124,22 @@ def products_bought_together(raw: DataFrame) -> DataFrame:
     )
 
 
+def meal_sets(raw: DataFrame, min_visits: float | None = None) -> DataFrame:
+    """Sets of three or more products that occur together in at least ``min_visits`` visits, of any size.
+
+    By default that is one in 5,000 visits, and 10 at least. Frequent sets are grown from shared beginnings
+    (FP-growth), each task following its own products, so that rare combinations of large orders are never listed.
+    """
+    visits = sold_lines(raw).groupBy("visit_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+    n = visits.count()
+    least = math.ceil(max(MEAL_SET_VISITS, n / MEAL_SET_SHARE) if min_visits is None else min_visits)
+    if n == 0 or least > n:
+        return raw.sparkSession.createDataFrame([], "products ARRAY<BIGINT>, visits BIGINT")
+    # Half a visit less, so that rounding cannot turn the share back into a larger number.
+    found = FPGrowth(minSupport=(least - 0.5) / n).fit(visits.select("items")).freqItemsets
+    return found.filter(F.size("items") >= 3).select(F.array_sort("items").alias("products"), F.col("freq").alias("visits"))
+
+
 def menu_suggestions(raw: DataFrame, menu: DataFrame, cutoff: dt.date = SUGGESTION_CUTOFF) -> DataFrame:
     """Up to five menu products for every customer who bought from the menu before ``cutoff``, none of which
     they had bought by then, best first.
@@ -190,6 +210,10 @@ def run_products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return products_bought_together(Tables(spark, folder).till_lines)
 
 
+def run_meal_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return meal_sets(Tables(spark, folder).till_lines)
+
+
 def run_menu_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return menu_suggestions(t.till_lines, t.menu)
@@ -197,7 +221,7 @@ def run_menu_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 # The same results in DuckDB SQL, over views named after the input tables; tests compare the two.
 
-_LOADED_CTE = """
+LOADED_CTE = """
 loaded AS (
   SELECT visit_id, line_no, customer_id, order_date, product_id, quantity
   FROM (SELECT DISTINCT *,
@@ -209,10 +233,10 @@ loaded AS (
   WHERE order_date IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL)
 """
 
-TILL_LINES_LOAD_SQL = f"WITH {_LOADED_CTE} SELECT * FROM loaded"
+TILL_LINES_LOAD_SQL = f"WITH {LOADED_CTE} SELECT * FROM loaded"
 
 CUSTOMER_VISIT_RHYTHM_SQL = f"""
-WITH {_LOADED_CTE}, used AS (SELECT * FROM loaded WHERE customer_id IS NOT NULL AND quantity >= 1)
+WITH {LOADED_CTE}, used AS (SELECT * FROM loaded WHERE customer_id IS NOT NULL AND quantity >= 1)
 SELECT customer_id, count(DISTINCT visit_id) AS visits, count(DISTINCT order_date) AS visit_days,
        CAST(sum(quantity) AS DECIMAL(38,0)) AS units, min(order_date) AS first_date, max(order_date) AS last_date,
        (max(order_date) - min(order_date)) / nullif(count(DISTINCT order_date) - 1, 0) AS mean_gap_days,
@@ -221,7 +245,7 @@ FROM used GROUP BY customer_id
 """
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
-WITH {_LOADED_CTE}, baskets AS (SELECT DISTINCT visit_id, product_id FROM loaded WHERE quantity >= 1),
+WITH {LOADED_CTE}, baskets AS (SELECT DISTINCT visit_id, product_id FROM loaded WHERE quantity >= 1),
 n AS (SELECT product_id, count(*) AS visits FROM baskets GROUP BY product_id),
 pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS visits_together
           FROM baskets a JOIN baskets b ON a.visit_id = b.visit_id AND a.product_id < b.product_id GROUP BY ALL)
