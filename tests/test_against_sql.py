@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_folder
-from tillwise.plans import backups, checkout, contacts, customers, loyalty, menu, orders, sales, visits
+from tillwise.plans import backups, checkout, contacts, customers, demand, loyalty, menu, orders, sales, visits
 
 CASES = [
     (checkout.run_catalog_listing, checkout.CATALOG_LISTING_SQL),
@@ -77,6 +77,8 @@ CASES = [
     (customers.run_last_visit_before_purchase, customers.LAST_VISIT_BEFORE_PURCHASE_SQL),
     (customers.run_visit_streaks, customers.VISIT_STREAKS_SQL),
     (customers.run_return_odds, customers.RETURN_ODDS_SQL),
+    (checkout.run_store_restock_levels, checkout.STORE_RESTOCK_LEVELS_SQL),
+    (demand.run_combined_sales_load, demand.COMBINED_SALES_LOAD_SQL),
     (orders.run_credit_exposure, orders.CREDIT_EXPOSURE_SQL),
     (sales.run_customer_id_rekey, sales.CUSTOMER_ID_REKEY_SQL),
     (contacts.run_contact_version_history, contacts.CONTACT_VERSION_HISTORY_SQL),

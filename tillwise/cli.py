@@ -16,14 +16,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import streaming
-from tillwise.plans import backups, checkout, contacts, customers, loyalty, menu, orders, sales, visits
+from tillwise.plans import backups, checkout, contacts, customers, demand, loyalty, menu, orders, sales, visits
 from tillwise.sources import publish
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query by name: the ``run_<name>`` functions of the plan and streaming modules."""
     found = {}
-    for module in (backups, checkout, contacts, customers, loyalty, menu, orders, sales, visits, streaming):
+    for module in (backups, checkout, contacts, customers, demand, loyalty, menu, orders, sales, visits, streaming):
         for attr in dir(module):
             if attr.startswith("run_"):
                 found[attr.removeprefix("run_")] = getattr(module, attr)

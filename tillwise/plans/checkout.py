@@ -33,6 +33,7 @@ from tillwise.sources.tables import JobOutput, job_folder
 DONE_WORD = "done"
 #: A text that is at most so many edits away from an item is taken for a slip.
 SLIP_EDITS = 2
+SERVICE_PERCENT = 95
 VALID, NOT_FOUND, INVALID_QUANTITY = "valid", "not_found", "invalid_quantity"
 ACCEPTED, INSUFFICIENT = "accepted", "insufficient_stock"
 
@@ -289,6 +290,41 @@ def item_demand_summary(decisions: DataFrame, store_stock: DataFrame) -> DataFra
     )
 
 
+def store_restock_levels(requests: DataFrame, store_stock: DataFrame, service_percent: int = SERVICE_PERCENT) -> DataFrame:
+    """Per store item, how many sessions asked for it and got all they asked for, and the smallest opening stock with
+    which ``service_percent`` of them would.
+
+    A session gets everything if the stock covers its requests at each point, so what it needs is the greatest of its
+    running sums. Sessions are then counted by item and need, and only these counts are put in order.
+    """
+    running = Window.partitionBy("session_id", "item").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valid = request_validation(requests, store_stock).filter(F.col("status") == VALID)
+    needs = (
+        valid.withColumn("running", F.sum(exact("quantity")).over(running))
+        .groupBy("session_id", "item")
+        .agg(F.greatest(F.max("running"), F.lit(0)).cast("decimal(38,0)").alias("need"))
+        .groupBy("item", "need")
+        .agg(F.count("*").alias("n"))
+    )
+    upto = F.sum("n").over(Window.partitionBy("item").orderBy("need"))
+    everyone = F.sum("n").over(Window.partitionBy("item"))
+    counted = needs.withColumns({"upto": upto, "all": everyone}).join(store_stock.select("item", "stock"), "item")
+    per_item = counted.groupBy("item").agg(
+        F.max("all").alias("sessions"),
+        F.sum(F.when(F.col("need") <= F.col("stock"), F.col("n")).otherwise(0)).alias("served"),
+        F.min(F.when(F.col("upto") * 100 >= F.col("all") * service_percent, F.col("need"))).alias("needed_stock"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return store_stock.select("item", "stock").join(per_item, "item", "left").select(
+        "item", "stock", F.coalesce("sessions", zero).alias("sessions"), F.coalesce("served", zero).alias("served"), "needed_stock"
+    )
+
+
+def run_store_restock_levels(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return store_restock_levels(t.cart_requests, t.store_stock)
+
+
 def session_funnel(requests: DataFrame, decisions: DataFrame, bills: DataFrame) -> DataFrame:
     """Per request session: rows typed, whether it typed ``done``, and how many kept rows were not
     found, had a bad quantity, were accepted or refused, and whether the session was billed."""
@@ -518,6 +554,24 @@ LEFT JOIN (SELECT * FROM decisions WHERE status IN ('accepted', 'insufficient_st
 GROUP BY s.item, s.price
 """
 
+STORE_RESTOCK_LEVELS_SQL = f"""
+WITH RECURSIVE {ALLOCATION_CTES},
+needs AS (
+  SELECT session_id, item, greatest(max(running), 0) AS need
+  FROM (SELECT *, sum(CAST(quantity AS HUGEINT)) OVER (PARTITION BY session_id, item ORDER BY seq) AS running
+        FROM validated WHERE status = 'valid')
+  GROUP BY ALL),
+refused AS (SELECT DISTINCT session_id, item FROM decisions WHERE status = 'insufficient_stock'),
+levels AS (
+  SELECT item, need, count(*) OVER (PARTITION BY item ORDER BY need) AS upto, count(*) OVER (PARTITION BY item) AS sessions
+  FROM needs)
+SELECT s.item, s.stock, coalesce(max(l.sessions), 0) AS sessions,
+       coalesce(max(l.sessions), 0) - (SELECT count(*) FROM refused r WHERE r.item = s.item) AS served,
+       CAST(min(CASE WHEN l.upto * 100 >= l.sessions * {SERVICE_PERCENT} THEN l.need END) AS DECIMAL(38,0)) AS needed_stock
+FROM store_stock s LEFT JOIN levels l ON l.item = s.item
+GROUP BY s.item, s.stock
+"""
+
 SESSION_FUNNEL_SQL = f"""
 WITH RECURSIVE {ALLOCATION_CTES}
 SELECT r.session_id, CAST(r.typed AS BIGINT) AS typed, r.finished,
