@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -13,6 +14,9 @@ import pandas as pd
 import pytest
 import xxhash
 import zstandard
+from tokenizers import Tokenizer
+
+from pyspark.sql import functions as F
 
 from tillwise.llm import chat, packing, simhash, url_rules, warc
 from tillwise.llm.components import connected_components
@@ -79,6 +83,7 @@ def test_near_duplicates_on_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, bits string")
     found = {(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()}
     assert found == {(5, 3), (3, 3), (9, 3), (None, None), (1, 1), (2, 1), (4, 4)}
+    docs = docs.withColumn("own_row_key", F.lit(1)).withColumn("row_key", F.lit("x"))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and Counter(r["doc_id"] for r in kept.collect()) == Counter([3, None, 1, 4])
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
@@ -131,6 +136,18 @@ def test_packed_documents(spark):
     assert packing.pack_documents(docs.limit(0), packing.default_tokenizer_file()).count() == 0
 
 
+def test_token_ids_are_those_of_the_tokenizer_file(spark):
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer_file())
+    texts = ["a<|endoftext|>b", "<|endoftext|>", "x  <|endoftext|>  y\n\n <|endo", "It's 12 été  \n 漢字😀", " lead", "a\u00a0b   ", "z" * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.token_pieces(docs, packing.default_tokenizer_file(), with_ids=True).collect()
+    found = defaultdict(list)
+    for piece in sorted(pieces, key=lambda p: (p["doc_id"], p["piece"])):
+        found[piece["doc_id"]] += piece["ids"]
+        assert piece["ids_crc32"] == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in piece["ids"]))
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_snapshots_of_longer_conversations_are_dropped(spark):
     def turns(conv_id, *texts):
         return [(conv_id, i, "user" if i % 2 == 0 else "assistant", t, "extra") for i, t in enumerate(texts)]

@@ -57,8 +57,8 @@ def test_rules_reject_junk_that_is_a_large_share_of_a_source(spark):
     rng = random.Random(5)
     clean = [made_up_text(rng, 60) for _ in range(120)]
     mixed = [t.replace(" ", "## $$ ") for t in clean[:80]]  # 40 % of the source
-    copies = mixed[:1] * 52  # 30 % of the source
-    for junk in (mixed, copies):
+    few, most = mixed[:1] * 52, mixed[:1] * 280  # 30 % and 70 % of the source
+    for junk in (mixed, few, most):
         rows = quality_rules.judge(documents(spark, clean + junk)).collect()
         assert {r["doc_id"] for r in rows if r["kept"]} == set(range(120))
 
@@ -74,6 +74,17 @@ def test_rules_judge_rare_languages_by_the_whole_corpus(spark):
         assert {r["doc_id"] for r in judged if r["kept"]} == set(range(10))
 
 
+def test_groups_are_judged_alike_at_every_size(spark):
+    rng = random.Random(6)
+    clean = [made_up_text(rng, 60) for _ in range(200)]
+    junk = [clean[0].replace(" ", "## $$ "), clean[1].replace(" ", " & ** ## ")]
+    for size in (1, 8, 49, 50, 51):
+        tables = [documents(spark, clean[:100]), documents(spark, [*clean[100 : 100 + size], *junk], source="b")]
+        rows = quality_rules.judge(tables[0].union(tables[1])).collect()
+        assert {r["doc_id"] for r in rows if r["source"] == "b" and r["kept"]} == set(range(size))
+        assert sum(r["kept"] for r in rows) == 100 + size
+
+
 def test_rules_on_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS, lang=None, source=None)
     assert not any(r["kept"] for r in quality_rules.judge(docs).collect())
@@ -161,6 +172,13 @@ def test_language_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, untaught).collect()} == {"und"}
 
 
+def test_language_sample_is_bounded_where_ids_repeat(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "_weighted", lambda counts, idf, known=language._weighted: seen.append(len(counts)) or known(counts, idf))
+    docs = spark.createDataFrame([(i // 300, f"text {i} of many", "aa") for i in range(900)], "doc_id long, text string, lang string")
+    assert language.fit(docs, sample_docs=10).languages and seen == [3]
+
+
 def test_language_counts_do_not_depend_on_blocks(monkeypatch):
     text = "abcdefg hij" * 50
     whole = language.count_ngrams(text)

@@ -102,7 +102,7 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     languages = usable.select("lang").distinct().count()
     wanted = max(sample_docs // max(languages, 1), 1)
-    chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("lot"))
+    chosen = usable.select("doc_id", "lang").distinct().withColumn("lot", F.xxhash64("doc_id"))
     # The first of each part, then the first of those: a common language isn't ranked in one task.
     for keys in (["lang", F.pmod("lot", F.lit(SAMPLE_PARTS))], ["lang"]):
         nth = F.row_number().over(Window.partitionBy(*keys).orderBy("lot", "doc_id"))
@@ -110,12 +110,16 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            kept = [(t, lang) for t, lang in zip(*map(pa.Array.to_pylist, rows.columns), strict=True) if _has_letter(t)]
-            counts = [count_ngrams(t).astype("<i4").tobytes() for t, _ in kept]
-            yield pa.RecordBatch.from_arrays([pa.array([k[1] for k in kept], pa.string()), pa.array(counts, pa.binary())], ["lang", "counts"])
+            kept = rows.filter(pa.array([_has_letter(t.as_py()) for t in rows.column("text")], pa.bool_()))
+            counts = [count_ngrams(t.as_py()).astype("<i4").tobytes() for t in kept.column("text")]
+            columns = [kept.column("doc_id"), kept.column("lang"), pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "counts"])
 
     # At most ``sample_docs`` ids (or one for each language) are sent to the texts, which stay where they are.
-    sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("text", "lang").mapInArrow(count, "lang string, counts binary")
+    texts = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select(F.col("doc_id").cast("long"), "lang", "text")
+    counted = texts.mapInArrow(count, "doc_id long, lang string, counts binary")
+    # One text for each id, even if a table repeats ids.
+    sample = counted.groupBy("doc_id", "lang").agg(F.min("counts").alias("counts"))
     rows = sorted((r["lang"], bytes(r["counts"])) for r in sample.collect())
     if not rows:
         return LanguageModel(np.ones(DIMENSIONS), np.empty((0, DIMENSIONS)), [], np.empty(0))

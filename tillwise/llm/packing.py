@@ -34,13 +34,15 @@ from tillwise.sources.tables import work_root
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 
+
 @lru_cache(maxsize=1)
 def _encoding(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizer file's ``vocabulary`` (JSON: token to id). Its ids are its ranks."""
+    """The byte-level BPE of a tokenizer file: ``vocabulary`` is JSON with the ids of its tokens, which are their
+    ranks, and those of the tokens that were added to them."""
     to_byte = {name: b for b, name in enumerate(byte_characters())}
-    tokens = {k: i for k, i in json.loads(vocabulary).items() if all(c in to_byte for c in k)}
-    ranks = {bytes(to_byte[c] for c in token): i for token, i in tokens.items()}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    learned, added = json.loads(vocabulary)
+    ranks = {bytes(to_byte[c] for c in token): i for token, i in learned.items() if all(c in to_byte for c in token)}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
@@ -48,13 +50,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
     ``size``. All pieces of a cut document but the first are full.
 
     Returns doc_id, piece, start, length and ids_crc32 (of the little-endian 32-bit ids), and the ids
-    themselves if ``with_ids``. Special tokens written out in a text are ordinary text.
+    themselves if ``with_ids``. Added tokens of the file that a text spells out, such as ``<|endoftext|>``, become
+    their own ids.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         model = json.load(file)
-    special = {t["content"] for t in model.get("added_tokens", [])}
-    ranks = json.dumps({k: i for k, i in model["model"]["vocab"].items() if k not in special})
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)  # as large as the tokenizer's file at most
+    added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
+    learned = {k: i for k, i in model["model"]["vocab"].items() if k not in added}
+    vocabulary = docs.sparkSession.sparkContext.broadcast(json.dumps([learned, added]))  # as large as the tokenizer's file at most
 
     schema = "doc_id long, piece int, start long, length int, ids_crc32 long" + ", ids array<int>" * with_ids
 
@@ -63,7 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
         for rows in batches:
             out: list[tuple] = []
             for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text"), strict=True):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), END_TOKEN).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END_TOKEN).astype("<u4")
                 first = (len(ids) - 1) % size + 1
                 bounds = [0, *range(first, len(ids) + 1, size)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):

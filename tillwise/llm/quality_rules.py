@@ -4,8 +4,10 @@ Every text is summed up in a few counts. Texts that are too short, or mostly rep
 counts of the others become a vector of length-independent statistics. For each (language, source) group a
 minimum covariance determinant (MCD) estimate gives the centre and spread of the group's ordinary documents,
 unmoved by junk as long as that is less than half of the group; documents far from that centre by Mahalanobis
-distance are rejected. Everything runs as built-in expressions and grouped aggregates, so a source that holds
-a third of the corpus is summed up on the map side like any other.
+distance are rejected. Estimates are made from different texts, each counted once, as copies of one text would
+otherwise pass for the ordinary documents of their source. A group's estimate is drawn towards those of its language
+and of the whole corpus, the more so the fewer documents it has. Everything runs as built-in expressions and grouped
+aggregates, so a source that holds a third of the corpus is summed up on the map side like any other.
 
 Defined results for odd input: NULL text counts as having no words and fails; NULL language or source is a
 value of its own; repeated rows are judged alike; an empty table gives an empty result; columns beyond those
@@ -29,9 +31,8 @@ MAX_REPEAT_PERCENT = 30
 CORE_SHARE = 0.5
 #: Concentration steps: each re-estimates the group from the documents nearest to the last estimate.
 CONCENTRATION_STEPS = 3
-#: Groups with fewer documents are pooled by language; pools that stay smaller are judged by an estimate over the
-#: whole corpus. If even that has fewer documents, there is nothing to compare them with.
-MIN_GROUP_DOCS = 50
+#: The wider estimate counts as much as so many documents in the core of a group.
+SHRINKAGE_DOCS = 25
 #: Group of all documents. The names of other groups are empty or start with '=' or a line break.
 WHOLE_CORPUS = "*"
 #: Parts in which each group meets its estimates, so that a dominant source isn't joined in one task.
@@ -43,6 +44,8 @@ MAX_SQUARED_DISTANCE = 60.0
 #: Statistic: the spread that is always tolerated. Most groups have no symbols or repeated lines at all, and
 #: a zero variance would make the first '&' an outlier.
 STATISTICS = {"word_length": 0.05, "symbols": 0.1, "capitals": 0.05, "repeats": 0.3}
+#: So many times that spread is assumed of a corpus about which nothing is known.
+UNKNOWN_SPREAD = 5
 
 
 def _window_hashes(words: Column) -> Column:
@@ -170,7 +173,7 @@ def _moments(members: DataFrame) -> DataFrame:
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates for each ``grp`` of ``vectors`` (grp, part, statistics): centre
-    m_*, Cholesky factor l_*, size of the core.
+    m_*, covariance c_*, and the size of the core as ``n_core``.
 
     Starts from coordinate-wise medians and quartile ranges, then repeats the concentration step: keep the
     ``CORE_SHARE`` of the group nearest to the estimate, and estimate anew from those. Each step can only
@@ -193,21 +196,42 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
             ],
         )
     ).checkpoint()
-    for _ in range(CONCENTRATION_STEPS):
+    for step in range(1, CONCENTRATION_STEPS + 1):
         measured = vectors.join(_for_each_part(estimates), ["grp", "part"]).select(
             "grp", "part", *names, _squared_distance().alias("d2")
         )
         reach = measured.groupBy("grp").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("reach"))
         core = measured.join(_for_each_part(reach), ["grp", "part"]).where(F.col("d2") <= F.col("reach"))
-        estimates = _with_cholesky(_moments(core)).checkpoint()
+        moments = _moments(core)
+        estimates = (moments if step == CONCENTRATION_STEPS else _with_cholesky(moments)).checkpoint()
     return estimates
 
 
+def _drawn_together(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """For each row of ``groups`` (grp, lang_key, ...): the centre and covariance of the group, weighed against those of
+    its language, weighed against those of the corpus, weighed against a wide spread."""
+    names = list(STATISTICS)
+    covariances = [f"c_{i}_{j}" for i in range(len(names)) for j in range(i + 1)]
+    columns = [f"m_{n}" for n in names] + covariances
+    wide = {f"c_{i}_{i}": F.lit((UNKNOWN_SPREAD * least) ** 2) for i, least in enumerate(STATISTICS.values())}
+    out = groups.withColumn("corpus_key", F.lit(WHOLE_CORPUS))
+    before: dict[str, Column] = {}
+    for level, key in enumerate(("corpus_key", "lang_key", "grp")):
+        named = estimates.select(F.col("grp").alias(f"g{level}"), F.col("n_core").alias(f"n{level}"), *[F.col(c).alias(f"{c}_{level}") for c in columns])
+        out = out.join(named, out[key] == named[f"g{level}"])
+        own = F.col(f"n{level}") / (F.col(f"n{level}") + SHRINKAGE_DOCS)
+        wider = before or {c: wide.get(c, F.lit(0.0)) if c in covariances else F.col(f"{c}_0") for c in columns}
+        for c in columns:
+            out = out.withColumn(f"{c}_{level}", own * F.col(f"{c}_{level}") + (1 - own) * wider[c])
+        before = {c: F.col(f"{c}_{level}") for c in columns}
+    return out.select(*groups.columns, F.col("n2").alias("n_core"), *[before[c].alias(c) for c in columns])
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Counts and verdict for every row of ``docs`` (doc_id, text, lang, source).
 
     Adds to :func:`text_counts`: base_failed (too few words, or mostly repeated windows), squared_distance
-    (NULL for failed documents and in a corpus too small to judge) and kept.
+    (NULL for failed documents) and kept.
     """
     work_root(docs.sparkSession)
     # The counts cost far more than all later steps, which read them several times.
@@ -216,29 +240,16 @@ def judge(docs: DataFrame) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     lang, source = (F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in ("lang", "source"))
-    part = F.pmod(F.xxhash64("doc_id", "row_key"), F.lit(PARTS)).cast("int")
-    judged = counts.withColumns({"base_failed": failed, "lang_key": lang, "source_key": source, "part": part})
-    passed = judged.where(~F.col("base_failed"))
-    sizes = passed.groupBy("lang_key", "source_key").agg(F.count("*").alias("n")).checkpoint()
-    pools = sizes.where(F.col("n") < MIN_GROUP_DOCS).groupBy("lang_key").agg(F.sum("n").alias("pooled"))
-    groups = sizes.join(pools, "lang_key", "left").select(
-        "lang_key",
-        "source_key",
-        F.when(F.col("n") >= MIN_GROUP_DOCS, F.concat_ws("\n", "lang_key", "source_key"))
-        .when(F.col("pooled") >= MIN_GROUP_DOCS, F.col("lang_key"))
-        .otherwise(WHOLE_CORPUS)
-        .alias("grp"),
-    ).checkpoint()
-    group = ["lang_key", "source_key", "part"]
-    own = passed.join(_for_each_part(groups.where(F.col("grp") != WHOLE_CORPUS)), group)
-    # All documents count for the whole corpus, but only if some are judged by it.
-    needed = groups.where(F.col("grp") == WHOLE_CORPUS).select("grp").limit(1)
-    vectors = own.unionByName(passed.crossJoin(F.broadcast(needed)), allowMissingColumns=True).select(
-        "grp", "part", *[c.alias(n) for n, c in _vector().items()]
-    )
-    estimates = robust_estimates(vectors).where(F.col("n_core") >= CORE_SHARE * MIN_GROUP_DOCS)
-    by_group = groups.join(estimates, "grp").drop("grp")
-    measured = judged.withColumns(_vector()).join(_for_each_part(by_group), group, "left")
+    part = F.pmod(F.xxhash64("row_key"), F.lit(PARTS)).cast("int")
+    keys = {"base_failed": failed, "lang_key": lang, "grp": F.concat_ws("\n", lang, source), "part": part}
+    judged = counts.withColumns(keys | _vector())
+    # Each text counts once in its group, its language and the corpus.
+    texts = judged.where(~F.col("base_failed")).select("lang_key", "grp", "part", "row_key", *STATISTICS).distinct()
+    levels = F.explode(F.array_distinct(F.array("grp", "lang_key", F.lit(WHOLE_CORPUS)))).alias("grp")
+    estimates = robust_estimates(texts.select(levels, "part", *STATISTICS))
+    groups = texts.select("grp", "lang_key").distinct()
+    by_group = _with_cholesky(_drawn_together(groups, estimates)).checkpoint()
+    measured = judged.join(_for_each_part(by_group), ["grp", "part"], "left")
     distance = F.when(~F.col("base_failed"), _squared_distance())
     kept = ~F.col("base_failed") & (F.coalesce(F.col("squared_distance"), F.lit(0.0)) <= MAX_SQUARED_DISTANCE)
     return (

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import connected_components
-from tillwise.llm.text import read, row_key
+from tillwise.llm.text import read, row_key, unused_name
 from tillwise.sources.tables import work_root
 
 BITS = 64
@@ -44,9 +44,6 @@ DIRECT_COMPARE = 2048
 #: Shingles that are hashed at a time, which bounds the memory for very long texts.
 BLOCK = 1 << 16
 
-#: Added to documents while they are told apart; no column of theirs should have this name.
-KEY = "near_duplicates_row_key"
-
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -197,9 +194,10 @@ def drop_near_duplicates(
     doc_id are documents of their own."""
     found = near_duplicates(docs, shingle_words, distance)
     copies = found.where("doc_id <> component_id OR row_key <> component_key").select("doc_id", "row_key")
-    keyed = docs.where(F.col("doc_id").isNotNull()).withColumn(KEY, row_key(F.col("text")))
-    same = (keyed["doc_id"] == copies["doc_id"]) & (keyed[KEY] == copies["row_key"])
-    named = keyed.join(copies, same, "left_anti").dropDuplicates(["doc_id", KEY]).drop(KEY)
+    key = unused_name(docs, "own_row_key")
+    keyed = docs.where(F.col("doc_id").isNotNull()).withColumn(key, row_key(F.col("text")))
+    same = (keyed["doc_id"] == copies["doc_id"]) & (keyed[key] == copies["row_key"])
+    named = keyed.join(copies, same, "left_anti").dropDuplicates(["doc_id", key]).drop(key)
     return named.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
 
 

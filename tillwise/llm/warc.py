@@ -16,6 +16,7 @@ stands for the whole damaged stretch, and the records after it are read.
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 from uuid import NAMESPACE_URL, uuid5
@@ -40,6 +41,8 @@ MIN_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Compressed bytes given to the decoder at a time; what it leaves over belongs to the next record.
 CHUNK = 1 << 14
+#: Bytes of an archive that are fetched at a time.
+HELD_BYTES = 1 << 22
 
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
@@ -107,43 +110,70 @@ def parse_record(data: bytes) -> tuple:
     return page_id, fields.get("warc-target-uri"), kind, first, size, digest, payload, error
 
 
-def _opened(archive: bytes) -> tuple[int, zstandard.ZstdDecompressor]:
+class Archive:
+    """An archive file of any size, of which ``HELD_BYTES`` are held at a time."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.file, self.size = file, file.size()
+        self.start, self.held = 0, b""
+
+    def read(self, at: int, n: int) -> bytes:
+        """``n`` bytes from ``at`` on, or as many as there are."""
+        end = min(at + n, self.size)
+        if not self.start <= at <= end <= self.start + len(self.held):
+            self.file.seek(at)
+            self.start, self.held = at, self.file.read(max(n, HELD_BYTES))
+        return self.held[at - self.start : end - self.start]
+
+    def find(self, mark: bytes, at: int) -> int:
+        """Where ``mark`` occurs next from ``at`` on, or the end of the archive."""
+        while at < self.size:
+            found = self.read(at, CHUNK).find(mark)
+            if found >= 0:
+                return at + found
+            at += CHUNK - len(mark) + 1
+        return self.size
+
+
+def _opened(archive: Archive) -> tuple[int, zstandard.ZstdDecompressor]:
     """Where the records of an archive start, and a decoder with the dictionary from its leading frame."""
-    if len(archive) < 8 or struct.unpack_from("<I", archive)[0] != DICTIONARY_MAGIC:
+    head = archive.read(0, 8)
+    if len(head) < 8 or struct.unpack_from("<I", head)[0] != DICTIONARY_MAGIC:
         return 0, zstandard.ZstdDecompressor()
-    at = 8 + struct.unpack_from("<I", archive, 4)[0]
-    content = archive[8:at]
-    if content.startswith(ZSTD_MAGIC):
-        content, at = _frame(zstandard.ZstdDecompressor(), memoryview(archive), 8)  # its end, even if the length is damaged
+    at = 8 + struct.unpack_from("<I", head, 4)[0]
+    if archive.read(8, len(ZSTD_MAGIC)) == ZSTD_MAGIC:
+        content, at = _frame(zstandard.ZstdDecompressor(), archive, 8)  # its end, even if the length is damaged
+    else:
+        content = archive.read(8, at - 8)
     return at, zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
 
 
-def _frame(decoder: zstandard.ZstdDecompressor, view: memoryview, at: int) -> tuple[bytes, int]:
+def _frame(decoder: zstandard.ZstdDecompressor, archive: Archive, at: int) -> tuple[bytes, int]:
     """The decoded frame that starts at ``at``, and where it ends."""
     frame, parts = decoder.decompressobj(), []
     while not frame.eof:
-        if at >= len(view):
+        if at >= archive.size:
             raise zstandard.ZstdError("the last frame is cut off")
-        chunk = view[at : at + CHUNK]
+        chunk = archive.read(at, CHUNK)
         parts.append(frame.decompress(chunk))
         at += len(chunk) - len(frame.unused_data)
     return b"".join(parts), at
 
 
-def frames_and_errors(archive: bytes) -> Iterator[bytes | zstandard.ZstdError]:
+def frames_and_errors(archive: Archive) -> Iterator[bytes | zstandard.ZstdError]:
     """The decoded frames of an archive, one after the other, with one error in place of each damaged stretch.
 
     After an error, reading goes on at the next place that looks like a frame and holds a WARC record. The
     bytes that mark a frame can also occur within a damaged one.
     """
-    at, error, decoder, view = 0, None, zstandard.ZstdDecompressor(), memoryview(archive)
+    at, error, decoder = 0, None, zstandard.ZstdDecompressor()
     try:
         at, decoder = _opened(archive)
     except zstandard.ZstdError as damage:
-        error, at = damage, max(archive.find(ZSTD_MAGIC), 0)
-    while at < len(archive):
+        error, at = damage, archive.find(ZSTD_MAGIC, 0)
+    while at < archive.size:
         try:
-            record, end = _frame(decoder, view, at)
+            record, end = _frame(decoder, archive, at)
         except zstandard.ZstdError as damage:
             error, record = error or damage, b""
         if error is None or record.startswith(b"WARC/"):
@@ -152,15 +182,14 @@ def frames_and_errors(archive: bytes) -> Iterator[bytes | zstandard.ZstdError]:
             yield record
             at, error = end, None
         else:
-            found = archive.find(ZSTD_MAGIC, at + 1)
-            at = found if found >= 0 else len(archive)
+            at = archive.find(ZSTD_MAGIC, at + 1)
     if error is not None:
         yield error
 
 
 def read_frames(archive: bytes) -> Iterator[bytes]:
     """The decoded frames of an archive up to the first damaged one, which raises its error."""
-    for frame in frames_and_errors(archive):
+    for frame in frames_and_errors(Archive(pa.BufferReader(archive))):
         if isinstance(frame, zstandard.ZstdError):
             raise frame
         yield frame
@@ -232,7 +261,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """All records of the archives in ``folder``, with the columns of ``RECORD_SCHEMA``.
 
-    ``payload_bytes`` is the size of the full payload also for revisits, whose own ``payload`` is NULL.
+    ``payload_bytes`` is the size of the full payload also for revisits, whose own ``payload`` is NULL. Tasks get the
+    archives' names and read them piece by piece, so an archive may be of any size.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,15 +271,20 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
             + [("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("error", pa.string())]
         )
 
-        def parsed(archive: bytes) -> Iterator[tuple]:
+        def parsed(path: str) -> Iterator[tuple]:
+            files, name = pa.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+            with files.open_input_file(name) as file:
+                yield from records(Archive(file))
+
+        def records(archive: Archive) -> Iterator[tuple]:
             for frame in frames_and_errors(archive):
                 damaged = isinstance(frame, zstandard.ZstdError)
                 yield (None,) * 7 + (f"unreadable frame: {frame}",) if damaged else parse_record(frame)
 
         for rows in batches:
-            for archive in rows.column("content"):
+            for path in rows.column("path"):
                 out: list[tuple] = []
-                for record in parsed(archive.as_py()):
+                for record in parsed(path.as_py()):
                     out.append(record if with_payload else (*record[:6], None, record[7]))
                     if len(out) == 1000:
                         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
@@ -258,7 +293,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
-    return files.select("content").mapInArrow(decode, RECORD_SCHEMA)
+    return files.select("path").mapInArrow(decode, RECORD_SCHEMA)
 
 
 def run_web_archive(spark: SparkSession, folder: str) -> DataFrame:
