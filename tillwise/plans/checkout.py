@@ -28,7 +28,7 @@ from tillwise.functions import delivery_fee as _fee
 from tillwise.functions import as_bigint, exact, folded, parse_whole_number
 from tillwise.operators import allocate_in_order, near_texts
 from tillwise.sources import Tables
-from tillwise.sources.tables import JobOutput, job_folder
+from tillwise.sources.tables import JobOutput, job_folder, work_root
 
 DONE_WORD = "done"
 #: A text that is at most so many edits away from an item is taken for a slip.
@@ -114,12 +114,14 @@ def lost_item_requests(requests: DataFrame, store_stock: DataFrame, block_items:
     ``block_items`` names; each different text meets each block once and keeps its closest item there, so no row
     for a pair of a text and an item is ever made. Ties go to the item first in code point order.
     """
+    work_root(requests.sparkSession)
     lost = (
         _before_done(requests)
         .withColumn("_match", F.lower("item_text"))
         .join(_catalog(store_stock), "_match", "left_anti")
         .groupBy(folded("item_text").alias("request_text"))
         .agg(F.count("*").alias("requests"), F.count_distinct("session_id").alias("sessions"))
+        .checkpoint()  # a row for each text, read by all steps below
     )
     items = store_stock.select("item", F.lower("item").alias("other"))
     slips = (
