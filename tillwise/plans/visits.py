@@ -153,7 +153,8 @@ def menu_suggestions(raw: DataFrame, menu: DataFrame, cutoff: dt.date = SUGGESTI
         .filter(F.col("customer_id").isNotNull() & (F.col("order_date") < F.lit(cutoff)))
         .join(menu.select("product_id"), "product_id", "left_semi")
     )
-    bought = lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
+    # Placed by customer, so that all sums and ranks of a customer's products are made where they are.
+    bought = lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")).repartition("customer_id")
     baskets = _baskets(lines)
     pairs = _pairs(baskets)
     both_ways = pairs.selectExpr("product_a product_id", "product_b other", "visits_together").unionByName(
@@ -164,10 +165,15 @@ def menu_suggestions(raw: DataFrame, menu: DataFrame, cutoff: dt.date = SUGGESTI
         .join(_visits_per_product(baskets, "other", "others"), "other")
         .select("product_id", "other", (F.col("visits_together") / F.col("own") / F.sqrt("others")).alias("weight"))
     )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     scored = (
         bought.join(affinity, "product_id")
         .groupBy("customer_id", F.col("other").alias("product_id"))
         .agg(F.sum(F.col("times") * F.col("weight")).alias("score"))
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .withColumn("position", F.row_number().over(best_first))
+        .filter(F.col("position") <= SUGGESTIONS)
+        .drop("position")
     )
     # Among the n + 5 most visited products, a customer who bought n has not bought at least five. This window
     # orders the menu, a small table, as a whole.
@@ -190,7 +196,6 @@ def menu_suggestions(raw: DataFrame, menu: DataFrame, cutoff: dt.date = SUGGESTI
         .agg(F.max("score").alias("score"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
     )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         candidates.withColumn("position", F.row_number().over(best_first))
         .filter(F.col("position") <= SUGGESTIONS)
