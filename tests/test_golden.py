@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.plans import backups, checkout, contacts, loyalty, orders
 from tillwise.operators import allocate_in_order, delete_where, insert_with_defaults, merge_by_key, tombstones, update_where
 from tillwise.sources import TABLE_SCHEMAS, latest_version, materialize, publish
-from tillwise.streaming import current_final_bill, current_stock_allocation, start_final_bill, start_stock_allocation
+from tillwise.streaming import current_final_bill, current_stock_allocation, start_stock_allocation
 from tillwise.streaming.common import run_to_completion
 
 D = dt.date
@@ -466,8 +466,7 @@ def test_a_huge_typed_quantity_harms_no_other_session(spark, shop, scratch, type
     both.write.parquet(f"{scratch}/in/cart_requests.parquet")
     run_to_completion(start_stock_allocation(spark, f"{scratch}/in", stock, f"{scratch}/a"))
     assert rows(current_stock_allocation(spark, f"{scratch}/a"), "*") == rows(decided, "*")
-    run_to_completion(start_final_bill(spark, f"{scratch}/in", stock, f"{scratch}/b"))
-    assert rows(current_final_bill(spark, f"{scratch}/b", shoppers), "*") == rows(bills, "*")
+    assert rows(current_final_bill(spark, f"{scratch}/a", shoppers, stock), "*") == rows(bills, "*")
 
 
 def test_table_change_operators_replay_the_sync_exercise(spark, scratch):

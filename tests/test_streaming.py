@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from tillwise import streaming
 from tillwise.plans import checkout, contacts, loyalty, sales
 from tillwise.sources import read_table, table_path
 from tillwise.streaming import carts
+from tillwise.streaming import checkout as checkout_stream
 
 FOLDER = data_folder("odd")
 
@@ -113,9 +115,24 @@ def test_stock_allocation_stream_equals_batch(spark, scratch, redeliver):
 
 def test_final_bill_stream_equals_batch(spark, scratch):
     stock = read_table(spark, FOLDER, "store_stock")
-    state = _run_in_two_sessions(streaming.start_final_bill, "cart_requests", True, scratch, spark, stock)
+    state = _run_in_two_sessions(streaming.start_stock_allocation, "cart_requests", True, scratch, spark, stock)
     shoppers = read_table(spark, FOLDER, "shoppers")
-    assert_same_rows(streaming.current_final_bill(spark, state, shoppers), FOLDER, checkout.FINAL_BILL_SQL)
+    assert_same_rows(streaming.current_final_bill(spark, state, shoppers, stock), FOLDER, checkout.FINAL_BILL_SQL)
+
+
+def test_sessions_forget_what_follows_their_end(spark, scratch):
+    """Requests are made up. Rows after the first ``done`` leave the state, and an earlier ``done`` may still come."""
+    state, columns = _FakeState(), ["seq", "item_text", "qty_text", "item", "price", "stock"]
+
+    def step(*seqs_and_texts):
+        rows = [(seq, text, "1", None if text == "DONE" else "Tea", 4, 9) for seq, text in seqs_and_texts]
+        found = list(checkout_stream._decision_step((7,), iter([pd.DataFrame(rows, columns=columns)]), state))
+        return [seq for snapshot in found for seq in snapshot["seq"].dropna()], list(state.get[0])
+
+    assert step((5, "tea"), (1, "tea"), (9, "tea")) == ([1, 5, 9], [1, 5, 9])
+    assert step((6, "DONE")) == ([1, 5], [1, 5, 6])
+    assert step((8, "tea"), (9, "tea"), (5, "tea")) == ([], [1, 5, 6])
+    assert step((3, "DONE"), (2, "tea")) == ([1, 2], [1, 2, 3])
 
 
 def test_contact_upsert_stream_equals_batch(spark, scratch):

@@ -11,7 +11,6 @@ from tillwise.streaming.checkout import (
     current_stock_allocation,
     run_stream_final_bill,
     run_stream_stock_allocation,
-    start_final_bill,
     start_stock_allocation,
 )
 from tillwise.streaming.common import compact, latest_rows
@@ -57,7 +56,6 @@ __all__ = [
     "start_contact_upsert",
     "start_customer_spend",
     "start_daily_product_sales",
-    "start_final_bill",
     "start_purchases_ingest",
     "start_stock_allocation",
 ]

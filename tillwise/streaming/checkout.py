@@ -5,7 +5,9 @@ distinct, matched requests so far live in Spark's state store (``applyInPandasWi
 session). When new rows arrive for a session, its decisions are recomputed from all its rows in ``seq``
 order, so rows that arrive late, after rows with a higher ``seq``, or twice, end in exactly the batch
 result. Every update publishes the session's whole current snapshot to a change log; readers take the
-newest snapshot per session. A session's state is bounded by what one shopper typed.
+newest snapshot per session, and bills are worked out from these stored decisions. A session's state is
+bounded by what one shopper typed up to the first ``done``: an earlier one may still arrive, but no later
+row can count again.
 
 The per-session rules mirror the batch plan in ``tillwise.plans.checkout``: cut at the first ``done``
 (any case), match items ignoring case without trimming, read quantities as an optional sign and ASCII
@@ -25,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwise.functions.numbers import within_bigint
 from tillwise.operators.allocation import decide_group
-from tillwise.plans.checkout import final_bill
+from tillwise.plans.checkout import DONE_WORD, cart_lines, final_bill
 from tillwise.sources import read_table
 from tillwise.sources.tables import new_run_folder
 from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion, start_stateful
@@ -37,7 +39,6 @@ REQUEST_STATE = (
     "items ARRAY<STRING>, prices ARRAY<BIGINT>, stocks ARRAY<BIGINT>"
 )
 DECISION_COLUMNS = "session_id BIGINT, seq BIGINT, item STRING, quantity BIGINT, status STRING, stock_after BIGINT"
-SUBTOTAL_COLUMNS = "session_id BIGINT, subtotal BIGINT"
 
 
 def _whole_number(text) -> int | None:
@@ -68,6 +69,10 @@ def _row(values) -> tuple:
     )
 
 
+def _is_done(text: str | None) -> bool:
+    return str(text).lower() == DONE_WORD
+
+
 def decide_session(rows: list[tuple]) -> list[tuple]:
     """Decisions of one session's distinct rows, given sorted by seq as (seq, item_text, qty_text, item,
     price, stock) where item, price and stock come from the catalog match (NULL when none), as tuples of
@@ -76,7 +81,7 @@ def decide_session(rows: list[tuple]) -> list[tuple]:
     by_item: dict[str, list[int]] = {}
     opening: dict[str, int] = {}
     for seq, text, qty, item, price, stock in rows:
-        if str(text).lower() == "done":
+        if _is_done(text):
             break
         if item is None:
             decisions.append([seq, None, None, "not_found", None, None])
@@ -108,19 +113,16 @@ REQUEST_FIELDS = ("seq", "item_text", "qty_text", "item", "price", "stock")
 
 
 def _merge_state(batches: Iterator[pd.DataFrame], state: GroupState) -> tuple[list[tuple], bool]:
-    """The session's distinct rows after this trigger, sorted by seq, and whether any row was new."""
-    rows: dict[int, tuple] = {}
-    if state.exists:
-        for values in zip(*state.get):
-            row = _row(values)
-            rows[row[0]] = row
-    known = len(rows)
+    """The session's distinct rows up to its first ``done``, sorted by seq, and whether this trigger changed them."""
+    known = [_row(values) for values in zip(*state.get)] if state.exists else []
+    rows = {row[0]: row for row in known}
     for batch in batches:
         for values in zip(*(batch[f].tolist() for f in REQUEST_FIELDS)):
             row = _row(values)
             rows.setdefault(row[0], row)
-    ordered = [rows[s] for s in sorted(rows)]
-    changed = len(rows) > known
+    end = min((seq for seq, text, *_ in rows.values() if _is_done(text)), default=None)
+    ordered = [rows[seq] for seq in sorted(rows) if end is None or seq <= end]
+    changed = [row[0] for row in ordered] != [row[0] for row in known]
     if changed:
         state.update(tuple(list(column) for column in zip(*ordered)))
     return ordered, changed
@@ -144,15 +146,6 @@ def _decision_step(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
     )
 
 
-def _subtotal_step(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
-    rows, changed = _merge_state(batches, state)
-    if not changed:
-        return
-    bought = accepted_quantities(decide_session(rows))
-    amounts = [within_bigint(within_bigint(quantity) * price) for (_, price), quantity in bought.items()]
-    yield pd.DataFrame({"session_id": [key[0]], "subtotal": [within_bigint(sum(amounts))]})
-
-
 def matched_requests(
     spark: SparkSession, source_folder: str, store_stock: DataFrame, max_files_per_trigger: int | None, *more: Column
 ) -> DataFrame:
@@ -191,28 +184,9 @@ def current_stock_allocation(spark: SparkSession, state_folder: str) -> DataFram
     return snapshots.filter(F.col("seq").isNotNull())
 
 
-def start_final_bill(
-    spark: SparkSession, source_folder: str, store_stock: DataFrame, state_folder: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Start keeping each session's cart subtotal current; updates go to ``<state>/subtotals``."""
-    subtotals = matched_requests(spark, source_folder, store_stock, max_files_per_trigger).groupBy(
-        "session_id"
-    ).applyInPandasWithState(_subtotal_step, SUBTOTAL_COLUMNS, REQUEST_STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = (
-        subtotals.writeStream.outputMode("update")
-        .foreachBatch(ChangelogSink(f"{state_folder}/subtotals"))
-        .option("checkpointLocation", f"{state_folder}/_checkpoints/subtotals")
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    return start_stateful(spark, writer.start, state_partitions)
-
-
-def current_final_bill(spark: SparkSession, state_folder: str, shoppers: DataFrame) -> DataFrame:
-    """Current bills: every deliverable shopper with the newest subtotal of their session (0 if none)."""
-    subtotals = latest_rows(spark, f"{state_folder}/subtotals", ["session_id"], SUBTOTAL_COLUMNS)
-    as_lines = subtotals.select("session_id", F.col("subtotal").alias("amount"))
-    return final_bill(shoppers, as_lines)
+def current_final_bill(spark: SparkSession, state_folder: str, shoppers: DataFrame, store_stock: DataFrame) -> DataFrame:
+    """Current bills of all deliverable shoppers, from the newest decisions of their sessions (0 if none)."""
+    return final_bill(shoppers, cart_lines(current_stock_allocation(spark, state_folder), store_stock))
 
 
 def run_stream_stock_allocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,5 +197,6 @@ def run_stream_stock_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stream_final_bill(spark: SparkSession, folder: str) -> DataFrame:
     state = new_run_folder(spark, "stream-final-bill")
-    run_to_completion(start_final_bill(spark, folder, read_table(spark, folder, "store_stock"), state))
-    return current_final_bill(spark, state, read_table(spark, folder, "shoppers"))
+    store_stock = read_table(spark, folder, "store_stock")
+    run_to_completion(start_stock_allocation(spark, folder, store_stock, state))
+    return current_final_bill(spark, state, read_table(spark, folder, "shoppers"), store_stock)
