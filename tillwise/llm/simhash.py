@@ -41,6 +41,9 @@ HASH_SEED = 42
 #: Fingerprints of one bucket that are compared directly; larger buckets are covered a second time.
 DIRECT_COMPARE = 2048
 
+#: Parts over which the fingerprints of a component are dealt, so that a very large one is spread over tasks.
+PARTS = 32
+
 #: Shingles that are hashed at a time, which bounds the memory for very long texts.
 BLOCK = 1 << 16
 
@@ -172,11 +175,13 @@ def near_duplicates(
     marked = with_fingerprints(docs, shingle_words).checkpoint()
     distinct = marked.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).checkpoint()
     components = connected_components(near_links(distinct, distance))
-    linked = distinct.join(components, distinct["bits"] == components["node"], "left").select(
-        "bits", F.coalesce("component", "bits").alias("component"), "first"
-    )
+    part = F.pmod(F.xxhash64("bits"), F.lit(PARTS)).cast("int").alias("part")
+    linked = distinct.join(components, distinct["bits"] == components["node"]).select("bits", "component", "first", part)
     smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
-    by_bits = linked.join(smallest, "component").select("bits", "smallest")
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    reached = linked.join(smallest.select("component", "smallest", every_part), ["component", "part"]).select("bits", "smallest")
+    # A fingerprint without links is a component of its own.
+    by_bits = distinct.join(reached, "bits", "left").select("bits", F.coalesce("smallest", "first").alias("smallest"))
     return marked.join(by_bits, "bits", "left").select(
         "doc_id",
         "row_key",
