@@ -89,6 +89,17 @@ def test_near_duplicates_on_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("share", [1, 4, simhash.COMMON_SHARE])
+def test_common_fingerprints_give_the_same_components(spark, monkeypatch, share):
+    monkeypatch.setattr(simhash, "COMMON_SHARE", share)
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    rows = [(i, texts[0] if i % 2 else texts[1 + i % 3 // 2]) for i in range(1, 40)] + [(None, texts[0])] * 9
+    smallest = {text: min(i for i, t in rows if i and t == text) for text in texts}
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = Counter((i, smallest[text] if i else None) for i, text in rows)
+    assert Counter((r["doc_id"], r["component_id"]) for r in found) == want
+
+
 def test_texts_that_share_an_id_are_judged_apart(spark):
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
     rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (4, d), (5, b), (6, a + " end"), (6, a)]

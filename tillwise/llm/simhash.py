@@ -44,6 +44,9 @@ DIRECT_COMPARE = 2048
 #: Parts over which the fingerprints of a component are dealt, so that a very large one is spread over tasks.
 PARTS = 32
 
+#: A fingerprint of more than one in so many rows is common. Fewer than that many can be, so a list of them is small.
+COMMON_SHARE = 1000
+
 #: Shingles that are hashed at a time, which bounds the memory for very long texts.
 BLOCK = 1 << 16
 
@@ -173,7 +176,8 @@ def near_duplicates(
     """
     work_root(docs.sparkSession)
     marked = with_fingerprints(docs, shingle_words).checkpoint()
-    distinct = marked.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).checkpoint()
+    first = F.min(F.struct("doc_id", "row_key")).alias("first")
+    distinct = marked.where("doc_id IS NOT NULL").groupBy("bits").agg(first, F.count("*").alias("copies")).checkpoint()
     components = connected_components(near_links(distinct, distance))
     part = F.pmod(F.xxhash64("bits"), F.lit(PARTS)).cast("int").alias("part")
     linked = distinct.join(components, distinct["bits"] == components["node"]).select("bits", "component", "first", part)
@@ -181,8 +185,17 @@ def near_duplicates(
     every_part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
     reached = linked.join(smallest.select("component", "smallest", every_part), ["component", "part"]).select("bits", "smallest")
     # A fingerprint without links is a component of its own.
-    by_bits = distinct.join(reached, "bits", "left").select("bits", F.coalesce("smallest", "first").alias("smallest"))
-    return marked.join(by_bits, "bits", "left").select(
+    by_bits = (
+        distinct.join(reached, "bits", "left")
+        .select("bits", "copies", F.coalesce("smallest", "first").alias("smallest"))
+        .checkpoint()
+    )
+    # Rows with a common fingerprint stay where they are; only the others are brought together by fingerprint.
+    common = by_bits.where(F.col("copies") * COMMON_SHARE > marked.count()).select("bits", "smallest")
+    rows = marked.join(F.broadcast(common), "bits", "left")
+    known = F.col("doc_id").isNull() | F.col("smallest").isNotNull()
+    others = rows.where(~known).drop("smallest").join(by_bits.drop("copies"), "bits")
+    return rows.where(known).unionByName(others).select(
         "doc_id",
         "row_key",
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
