@@ -53,12 +53,14 @@ def near_texts(texts: DataFrame, others: DataFrame, distance: int) -> DataFrame:
     edits apart: single characters inserted, deleted or replaced. Equal texts are 0 apart.
 
     Two texts that are so near have a common rest after up to ``distance`` characters are left out of each. Texts
-    are joined on hashes of these rests, and the distance of those that meet is then measured.
+    are joined on hashes of these rests, and the distance of those that meet is then measured. Equal texts would
+    meet in all their rests, so they are joined as they are.
     """
     texts, others = (df.select("text").filter("text IS NOT NULL").distinct() for df in (texts, others))
     short, long = F.length("text") <= LONG_TEXT, F.length("text") > LONG_TEXT - distance
     keyed = _shortened(texts.filter(short), distance).union(_parts(texts.filter(long), distance, probe=True))
     index = _shortened(others.filter(short), distance).union(_parts(others.filter(long), distance, probe=False))
     edits = F.levenshtein("text", "other", distance)
-    met = keyed.join(index.withColumnRenamed("text", "other"), "key").withColumn("distance", edits)
-    return met.filter("distance >= 0").select("text", "other", "distance").distinct()
+    met = keyed.join(index.withColumnRenamed("text", "other"), "key").filter("text <> other").withColumn("distance", edits)
+    near = met.filter("distance >= 0").select("text", "other", "distance").distinct()
+    return texts.join(others, "text").select("text", F.col("text").alias("other"), F.lit(0).alias("distance")).unionByName(near)
