@@ -11,19 +11,23 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import parse_iso_date, parse_whole_number
 from tillwise.sources import Tables
-from tillwise.sources.tables import JobOutput, job_folder
+from tillwise.sources.tables import JobOutput, job_folder, work_root
 
 #: Sets of products are listed if this many visits, or one in so many of all visits, have them.
 MEAL_SET_VISITS, MEAL_SET_SHARE = 10, 5000
 SUGGESTIONS = 5
 #: Suggestions are learned from the lines before this date.
 SUGGESTION_CUTOFF = dt.date(2024, 7, 1)
+#: Customers and related products are scored in blocks of about so many products bought and pairs of products.
+BOUGHT_ROWS, RELATED_PAIRS = 1_000_000, 4_000_000
 
 
 def split_till_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -140,6 +144,72 @@ def meal_sets(raw: DataFrame, min_visits: float | None = None) -> DataFrame:
     return found.filter(F.size("items") >= 3).select(F.array_sort("items").alias("products"), F.col("freq").alias("visits"))
 
 
+def _best_in_block(bought: pa.Table, related: pa.Table) -> pa.Table:
+    """The best new products of one block's customers among one block's related products; ties to the smaller id."""
+    lists = related.column("others").combine_chunks()
+    targets, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    weights = related.column("weights").combine_chunks().flatten().to_numpy()
+    ends = np.cumsum(lists.value_lengths().to_numpy())[:-1]
+    rows = dict(zip(related.column("product_id").to_pylist(), zip(np.split(places, ends), np.split(weights, ends))))
+
+    customers = bought.column("customer_id").combine_chunks().dictionary_encode()
+    codes, products = customers.indices.to_numpy(), bought.column("product_id").to_numpy()
+    order = np.lexsort((products, codes))
+    codes, products, times = codes[order], products[order], bought.column("times").to_numpy()[order]
+    own = np.searchsorted(targets, products)
+    known = np.append(targets, -1)[own] == products if len(targets) else np.zeros(len(products), bool)
+    starts = np.flatnonzero(np.diff(codes, prepend=-1))
+    found_customers, found_products, found_scores = [], [], []
+    for start, end in zip(starts, [*starts[1:], len(codes)]):
+        scores = np.zeros(len(targets))
+        for product, n in zip(products[start:end].tolist(), times[start:end].tolist()):
+            if product in rows:
+                others, weight = rows[product]
+                scores[others] += n * weight
+        scores[own[start:end][known[start:end]]] = 0
+        least = np.partition(scores, -SUGGESTIONS)[-SUGGESTIONS] if len(scores) > SUGGESTIONS else 0
+        best = np.flatnonzero((scores >= least) & (scores > 0))
+        best = best[np.argsort(-scores[best], kind="stable")][:SUGGESTIONS]
+        found_customers.append(np.full(len(best), codes[start]))
+        found_products.append(targets[best])
+        found_scores.append(scores[best])
+    names = customers.dictionary.take(pa.array(np.concatenate([np.empty(0, np.int32), *found_customers])))
+    columns = [names, *(pa.array(np.concatenate([np.empty(0, kind), *c])) for kind, c in ((np.int64, found_products), (float, found_scores)))]
+    return pa.Table.from_arrays(columns, ["customer_id", "product_id", "score"])
+
+
+def _best_related(bought: DataFrame, affinity: DataFrame) -> DataFrame:
+    """(customer_id, product_id, score) with each customer's best new products by ``affinity`` (product_id, other,
+    weight), at most five from each block of products.
+
+    A score sums the weights of all products that the customer ``bought`` (customer_id, product_id, times). There are
+    far more such weights than rows of either table, so they are added up in memory, block by block, and never become
+    rows. The blocks' sizes are fixed; only their number grows with the tables.
+    """
+    parallel = bought.sparkSession.sparkContext.defaultParallelism
+    customer_blocks = max(parallel, math.ceil(bought.count() / BOUGHT_ROWS))
+    product_blocks = math.ceil(affinity.count() / RELATED_PAIRS) or 1
+
+    def block(column: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    related = (
+        affinity.groupBy("product_id", block("other", product_blocks).alias("p"))
+        .agg(F.collect_list(F.struct("other", "weight")).alias("related"))
+        .select("product_id", "p", F.col("related.other").alias("others"), F.col("related.weight").alias("weights"))
+        .withColumn("c", every(customer_blocks))
+    )
+    customers = bought.withColumns({"c": block("customer_id", customer_blocks), "p": every(product_blocks)})
+    return (
+        customers.groupBy("c", "p")
+        .cogroup(related.groupBy("c", "p"))
+        .applyInArrow(_best_in_block, "customer_id string, product_id long, score double")
+    )
+
+
 def menu_suggestions(raw: DataFrame, menu: DataFrame, cutoff: dt.date = SUGGESTION_CUTOFF) -> DataFrame:
     """Up to five menu products for every customer who bought from the menu before ``cutoff``, none of which
     they had bought by then, best first.
@@ -153,8 +223,9 @@ def menu_suggestions(raw: DataFrame, menu: DataFrame, cutoff: dt.date = SUGGESTI
         .filter(F.col("customer_id").isNotNull() & (F.col("order_date") < F.lit(cutoff)))
         .join(menu.select("product_id"), "product_id", "left_semi")
     )
-    # Placed by customer, so that all sums and ranks of a customer's products are made where they are.
-    bought = lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")).repartition("customer_id")
+    work_root(raw.sparkSession)
+    # A row for each customer and product, read by all steps below.
+    bought = lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")).checkpoint()
     baskets = _baskets(lines)
     pairs = _pairs(baskets)
     both_ways = pairs.selectExpr("product_a product_id", "product_b other", "visits_together").unionByName(
@@ -164,17 +235,9 @@ def menu_suggestions(raw: DataFrame, menu: DataFrame, cutoff: dt.date = SUGGESTI
         both_ways.join(_visits_per_product(baskets, "product_id", "own"), "product_id")
         .join(_visits_per_product(baskets, "other", "others"), "other")
         .select("product_id", "other", (F.col("visits_together") / F.col("own") / F.sqrt("others")).alias("weight"))
+        .checkpoint()
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    scored = (
-        bought.join(affinity, "product_id")
-        .groupBy("customer_id", F.col("other").alias("product_id"))
-        .agg(F.sum(F.col("times") * F.col("weight")).alias("score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-        .withColumn("position", F.row_number().over(best_first))
-        .filter(F.col("position") <= SUGGESTIONS)
-        .drop("position")
-    )
     # Among the n + 5 most visited products, a customer who bought n has not bought at least five. This window
     # orders the menu, a small table, as a whole.
     ranked = (
@@ -191,7 +254,8 @@ def menu_suggestions(raw: DataFrame, menu: DataFrame, cutoff: dt.date = SUGGESTI
         .select("customer_id", "product_id", (-F.col("place")).cast("double").alias("score"))
     )
     candidates = (
-        scored.unionByName(fillers)
+        _best_related(bought, affinity)
+        .unionByName(fillers)
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
