@@ -6,6 +6,7 @@ from tillwise.operators.grouping import (
     nearest_event,
     ranks_by_value,
     sums_of_greater,
+    tasks_for,
     top_n_per_group,
 )
 from tillwise.operators.changes import (
@@ -36,6 +37,7 @@ __all__ = [
     "replay_edits",
     "require_unique_keys",
     "sums_of_greater",
+    "tasks_for",
     "tombstones",
     "top_n_per_group",
     "update_where",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -11,6 +12,19 @@ from pyspark.sql import functions as F
 from tillwise.sources.tables import work_root
 
 
+#: Rows that a task groups or sorts at once, where a query deals them out by :func:`tasks_for`.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(df: DataFrame) -> int:
+    """The number of partitions for ``df`` that keeps what one task holds the same, however large the table is.
+
+    For use with ``repartition`` before rows are grouped: the session's fixed number of shuffle partitions would let
+    the memory of each task grow with the table. Counts the rows, which for a stored table reads no column.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_PER_TASK))
+
+
 def earliest_per_group(
     df: DataFrame,
     keys: Sequence[str],

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators import latest_up_to
+from tillwise.operators import latest_up_to, tasks_for
 from tillwise.plans.loyalty import customer_visit_dates
 from tillwise.plans.visits import LOADED_CTE, sold_lines
 from tillwise.sources import Tables
@@ -70,8 +70,18 @@ def rolling_active_customers(purchases: DataFrame, path: str, window: int = ACTI
 
 
 def visit_streaks(purchases: DataFrame) -> DataFrame:
-    """Each customer's longest run of consecutive weeks (from Monday) with a purchase; of equally long ones the latest."""
-    weeks = purchases.filter("order_date IS NOT NULL").select("customer_id", F.trunc("order_date", "week").alias("week")).distinct()
+    """Each customer's longest run of consecutive weeks (from Monday) with a purchase; of equally long ones the latest.
+
+    Rows are placed by customer and week first, which spreads a customer with very many purchases, and then by customer.
+    """
+    n = tasks_for(purchases)
+    weeks = (
+        purchases.filter("order_date IS NOT NULL")
+        .select("customer_id", F.trunc("order_date", "week").alias("week"))
+        .repartition(n, "customer_id", "week")
+        .distinct()
+        .repartition(n, "customer_id")
+    )
     # Weeks of one run are as many weeks after their run's start as they are rows after its first row.
     nth = F.row_number().over(Window.partitionBy("customer_id").orderBy("week"))
     runs = weeks.withColumn("start", F.date_sub("week", nth * 7)).groupBy("customer_id", "start")
