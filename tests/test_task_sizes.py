@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tillwise.operators import grouping
-from tillwise.plans import customers
+from tillwise.plans import customers, loyalty
 from tillwise.sources import TABLE_SCHEMAS
 
 
@@ -21,3 +21,13 @@ def test_visit_streaks_are_dealt_by_size(spark, monkeypatch):
     found = customers.visit_streaks(_purchases(spark))
     assert found.rdd.getNumPartitions() == 40
     assert {tuple(r)[1:] for r in found.collect()} == {(10, dt.date(2024, 1, 1), dt.date(2024, 3, 4))}
+
+
+def test_monthly_statements_are_dealt_by_size(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 10)
+    menu = spark.createDataFrame([(i, f"dish {i}", 5, "made up") for i in (1, 2, 3)], TABLE_SCHEMAS["menu"])
+    members = spark.createDataFrame([("c1", dt.date(2024, 1, 1))], TABLE_SCHEMAS["memberships"])
+    found = loyalty.monthly_points_statement(_purchases(spark), menu, members)
+    assert found.rdd.getNumPartitions() == 40
+    rows = {(r["customer_id"], r["month"].month): (r["items"], r["spend"], r["total_points"]) for r in found.collect()}
+    assert rows["c1", 1] == (5, 25, 300) and rows["c2", 1] == (5, 25, 250) and len(rows) == 120

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators import earliest_per_group, nearest_event
+from tillwise.operators import earliest_per_group, nearest_event, tasks_for
 from tillwise.sources import Tables
 
 # Loyalty scheme constants: the bonus product earns BASE_RATE * BONUS_FACTOR points per currency unit,
@@ -281,8 +281,13 @@ def points_ledger(
 def monthly_points_statement(
     purchases: DataFrame, menu: DataFrame, memberships: DataFrame, bonus: str = BONUS_PRODUCT, week_days: int = WEEK_DAYS
 ) -> DataFrame:
-    """Per customer and calendar month: items, spend and points under the ledger's first-week rule."""
-    days = daily_baskets(purchases.filter(F.col("order_date").isNotNull()), menu, bonus)
+    """Per customer and calendar month: items, spend and points under the ledger's first-week rule.
+
+    Rows are placed by customer and day first, which spreads a customer with very many purchases, and then by customer.
+    """
+    n = tasks_for(purchases)
+    dated = purchases.filter(F.col("order_date").isNotNull()).repartition(n, "customer_id", "order_date")
+    days = daily_baskets(dated, menu, bonus).repartition(n, "customer_id")
     days = days.join(memberships.select("customer_id", "join_date"), "customer_id", "left")
     day_points = F.when(
         _in_first_week("order_date", "join_date", week_days), F.col("spend") * F.lit(BASE_RATE * BONUS_FACTOR)
