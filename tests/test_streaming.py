@@ -106,6 +106,17 @@ def test_daily_sales_revise_late_days(spark, scratch):
     )
 
 
+def test_daily_sales_keep_no_buyers_in_task_memory_and_count_repeated_batches_once(spark, scratch):
+    menu, state = read_table(spark, FOLDER, "menu"), f"{scratch}/state"
+    streaming.common.run_to_completion(streaming.start_daily_product_sales(spark, FOLDER, menu, state))
+    stores = [folder for folder, _, _ in os.walk(state) if os.path.basename(folder) == "state" and folder != state]
+    assert stores == []
+    # As if the batch had failed after its write and been run again.
+    spark.read.parquet(f"{state}/daily_units").write.parquet(f"{scratch}/again")
+    spark.read.parquet(f"{scratch}/again").write.mode("append").parquet(f"{state}/daily_units")
+    assert_same_rows(streaming.current_daily_product_sales(spark, state, menu), FOLDER, sales.DAILY_PRODUCT_SALES_SQL)
+
+
 @pytest.mark.parametrize("redeliver", [False, True])
 def test_stock_allocation_stream_equals_batch(spark, scratch, redeliver):
     stock = read_table(spark, FOLDER, "store_stock")

@@ -49,6 +49,15 @@ class ChangelogSink:
         batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.path)
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of a change log with the id of their batch; none if no batch has written to it yet."""
+    with_batch = f"{schema}, {BATCH_COLUMN} BIGINT"
+    try:
+        return spark.read.schema(with_batch).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], with_batch)
+
+
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """Current view of a change log: per key, the rows written by the newest batch, each once.
 

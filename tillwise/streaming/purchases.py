@@ -1,8 +1,9 @@
 """Streaming purchase jobs: exactly-once ingest, running customer spend and daily product sales.
 
 Late rows (received long after their order date) are ordinary input: no watermark drops them, so every
-total equals the batch query over the same rows. State therefore grows with the number of keys
-(customers, or day-product-customer triples).
+total equals the batch query over the same rows. The spend keeps its totals in the state store, one row per
+customer. Daily sales need every buyer of every day, which is too much for a state store: each batch adds what it
+sold to a table, and readers sum it up.
 """
 
 from __future__ import annotations
@@ -11,9 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.operators import tasks_for
 from tillwise.sources import read_table, split_purchases
 from tillwise.sources.tables import new_run_folder
-from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion, start_stateful
+from tillwise.streaming.common import (
+    BATCH_COLUMN,
+    ChangelogSink,
+    latest_rows,
+    read_log,
+    read_stream,
+    run_to_completion,
+    start_stateful,
+)
 
 SALES_SCHEMA = "customer_id STRING, order_date DATE, product_id BIGINT, received_at TIMESTAMP"
 
@@ -86,38 +96,47 @@ def start_daily_product_sales(
     state_folder: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the daily product sales; state is kept per (day, product, buyer) so that distinct buyers
-    stay exact, and a late row revises its own day whenever it arrives."""
-    purchases = read_stream(spark, source_folder, "purchases", max_files_per_trigger)
-    per_buyer = (
-        purchases.filter(F.col("order_date").isNotNull())
+    """Start the daily product sales: each batch adds its units and revenue per day, product and buyer to
+    ``<state>/daily_units``, so that distinct buyers stay exact and a late row revises its own day whenever it arrives.
+
+    These rows add up; :func:`tillwise.streaming.compact`, which keeps the newest row of a key, is not for them."""
+    sink = ChangelogSink(f"{state_folder}/daily_units")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.repartition(tasks_for(batch), "order_date", "product_id")
+        units, revenue = F.count(F.lit(1)).alias("units"), F.sum(F.col("price").cast("bigint")).alias("revenue")
+        sink(placed.groupBy("order_date", "product_id", "customer_id").agg(units, revenue), batch_id)
+
+    return (
+        read_stream(spark, source_folder, "purchases", max_files_per_trigger)
+        .filter(F.col("order_date").isNotNull())
         .join(menu.select("product_id", "price"), "product_id")
-        .groupBy("order_date", "product_id", "customer_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("units"), F.sum("price").cast("bigint").alias("revenue"))
-        .select("order_date", "product_id", "customer_id", "units", "revenue")
-    )
-    writer = (
-        per_buyer.writeStream.outputMode("update")
-        .foreachBatch(ChangelogSink(f"{state_folder}/daily_buyers"))
-        .option("checkpointLocation", f"{state_folder}/_checkpoints/daily_buyers")
+        .select("order_date", "product_id", "customer_id", "price")
+        .writeStream.foreachBatch(add)
+        .option("checkpointLocation", f"{state_folder}/_checkpoints/daily_units")
         .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    return start_stateful(spark, writer.start, state_partitions)
 
 
 def current_daily_product_sales(spark: SparkSession, state_folder: str, menu: DataFrame) -> DataFrame:
-    per_buyer = latest_rows(
+    """Sales of all batches so far. A batch that was written twice, after a failure, has the same rows each time and
+    counts once."""
+    log = read_log(
         spark,
-        f"{state_folder}/daily_buyers",
-        ["order_date", "product_id", "customer_id"],
+        f"{state_folder}/daily_units",
         "order_date DATE, product_id BIGINT, customer_id STRING, units BIGINT, revenue BIGINT",
     )
-    per_day = per_buyer.groupBy("order_date", "product_id").agg(
-        F.sum("units").cast("bigint").alias("units"),
-        F.sum("revenue").cast("bigint").alias("revenue"),
-        F.count(F.lit(1)).cast("bigint").alias("buyers"),
+    buyer = ("order_date", "product_id", "customer_id")
+    per_day = (
+        log.repartition(tasks_for(log), "order_date", "product_id")
+        .groupBy(*buyer, BATCH_COLUMN)
+        .agg(F.max("units").alias("units"), F.max("revenue").alias("revenue"))
+        .groupBy(*buyer)
+        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+        .groupBy("order_date", "product_id")
+        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("buyers"))
     )
     return per_day.join(menu.select("product_id", "product_name"), "product_id").select(
         "order_date", "product_id", "product_name", "units", "revenue", "buyers"
