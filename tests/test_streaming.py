@@ -153,6 +153,24 @@ def test_contact_upsert_stream_equals_batch(spark, scratch):
     assert_same_rows(streaming.current_tombstones(spark, state), FOLDER, contacts.CONTACT_TOMBSTONES_SQL)
 
 
+EDITS = "edit_id BIGINT, cid BIGINT, op STRING, name STRING, email STRING, changed_at TIMESTAMP"
+
+
+def _edits(spark, *rows):
+    """Made-up edits, stamped in minutes after noon."""
+    noon = dt.datetime(2024, 7, 1, 12)
+    return spark.createDataFrame([(*r[:4], None, noon + dt.timedelta(minutes=r[4])) for r in rows], EDITS)
+
+
+def test_all_edits_of_a_contact_give_its_state(spark):
+    start = spark.createDataFrame([(1, "Ann", None, None), (2, "Bo", None, None)], "cid BIGINT, name STRING, email STRING, last_change TIMESTAMP")
+    edits = _edits(spark, (5, 1, "update", "Anna", 3), (4, 1, "delete", None, 4), (6, 3, "insert", "Cy", 1), (6, 3, "insert", "Cy", 1))
+    states = {r["cid"]: r for r in streaming.contacts.contact_states(start, edits).collect()}
+    assert set(states) == {1, 3}
+    assert not states[1]["present"] and [r["name"] for r in states[1]["removed"]] == ["Anna"]
+    assert (states[3]["present"], states[3]["name"], states[3]["removed"]) == (True, "Cy", [])
+
+
 class _FakeState:
     """Stands in for Spark's per-key state in a direct call of a state function."""
 

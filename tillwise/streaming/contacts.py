@@ -1,8 +1,7 @@
 """Streaming contact upserts: apply contact edits as they arrive to a snapshot that survives restarts.
 
-Valid edits are joined with the starting snapshot (a static table) and grouped by ``cid`` into
-``applyInPandasWithState``. The state of a cid is its starting row and its distinct edits; on every
-update the cid's current row is recomputed by applying the edits in (``changed_at``, ``edit_id``) order,
+The state of a cid is the set of its valid edits. On every update, all edits of the cids that got new ones are
+applied to the starting snapshot (a static table) in (``changed_at``, ``edit_id``) order, like in the batch job,
 so re-delivered edits and edits arriving after later-stamped ones end in the batch result. Invalid edits
 (NULL cid, unknown op) go to a quarantine file sink. The current snapshot is the starting snapshot with
 every touched cid replaced by its newest state.
@@ -10,107 +9,31 @@ every touched cid replaced by its newest state.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillwise.plans.contacts import VALID_OPS
+from tillwise.plans.contacts import VALID_OPS, replayed
 from tillwise.sources import read_table
 from tillwise.sources.tables import new_run_folder
 from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion, start_stateful
 
-EDIT_STATE = (
-    "start_present BOOLEAN, start_name STRING, start_email STRING, start_stamp BIGINT, "
-    "edit_ids ARRAY<BIGINT>, ops ARRAY<STRING>, names ARRAY<STRING>, emails ARRAY<STRING>, times ARRAY<BIGINT>"
-)
 CONTACT_STATE_COLUMNS = (
     "cid BIGINT, present BOOLEAN, name STRING, email STRING, last_change TIMESTAMP, "
     "removed ARRAY<STRUCT<name: STRING, email: STRING, deleted_at: TIMESTAMP>>"
 )
 
 
-def _micros(ts) -> int | None:
-    return None if ts is None or pd.isna(ts) else int(pd.Timestamp(ts).value // 1000)
-
-
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def apply_contact_edits(start: tuple, edits: pd.DataFrame) -> tuple:
-    """Apply one cid's distinct edits, ordered by (time, edit id), to its starting state
-    (present, name, email, stamp); return the final (present, name, email, stamp) and the (name, email, time)
-    of every deletion that took effect."""
-    present, name, email, stamp = start
-    removed = []
-    for op, new_name, new_email, when in zip(edits["op"], edits["name"], edits["email"], edits["time"]):
-        if op == "insert" and not present:
-            present, name, email, stamp = True, new_name, new_email, when
-        elif op == "update" and present:
-            name, email, stamp = new_name, new_email, when
-        elif op == "delete" and present:
-            present = False
-            removed.append((name, email, when))
-    return present, name, email, stamp, removed
-
-
-def _contact_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One cid's state function. Every distinct edit is kept, so any arrival order gives the exact result."""
-    incoming = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        s = state.get
-        start = (bool(s[0]), s[1], s[2], s[3])
-        known = pd.DataFrame(
-            {"edit_id": list(s[4]), "op": list(s[5]), "name": list(s[6]), "email": list(s[7]), "time": list(s[8])}
-        )
-    else:
-        first = incoming.iloc[0]
-        start = (
-            bool(first["_start_present"]),
-            _none(first["_start_name"]),
-            _none(first["_start_email"]),
-            _micros(first["_start_stamp"]),
-        )
-        known = pd.DataFrame({"edit_id": [], "op": [], "name": [], "email": [], "time": []})
-    fresh = pd.DataFrame(
-        {
-            "edit_id": incoming["edit_id"].astype("int64"),
-            "op": incoming["op"],
-            "name": [_none(v) for v in incoming["name"]],
-            "email": [_none(v) for v in incoming["email"]],
-            "time": [_micros(t) for t in incoming["changed_at"]],
-        }
-    )
-    edits = pd.concat([known, fresh], ignore_index=True).drop_duplicates("edit_id", keep="first")
-    if len(edits) == len(known):
-        return
-    edits = edits.sort_values(["time", "edit_id"], kind="mergesort")
-    state.update(
-        (
-            *start,
-            edits["edit_id"].astype("int64").tolist(),
-            edits["op"].tolist(),
-            [_none(v) for v in edits["name"]],
-            [_none(v) for v in edits["email"]],
-            [int(t) for t in edits["time"]],
-        )
-    )
-    present, name, email, stamp, removed = apply_contact_edits(start, edits)
-    yield pd.DataFrame(
-        {
-            "cid": [key[0]],
-            "present": [present],
-            "name": [name],
-            "email": [email],
-            "last_change": [pd.Timestamp(stamp, unit="us") if stamp is not None else None],
-            "removed": [
-                [{"name": n, "email": e, "deleted_at": pd.Timestamp(when, unit="us")} for n, e, when in removed]
-            ],
-        }
+def contact_states(contacts: DataFrame, edits: DataFrame) -> DataFrame:
+    """The final state of every cid that ``edits`` touch, and the deletions that took effect."""
+    rows = replayed(contacts, edits)
+    final = F.struct(F.col("_present_after").alias("present"), "_after.name", "_after.email", "_after.last_change")
+    deletion = F.struct("_held.name", "_held.email", F.col("changed_at").alias("deleted_at"))
+    took_effect = F.col("_is_edit") & (F.col("_op") == "delete") & F.col("_effective")
+    return (
+        rows.groupBy("cid")
+        .agg(F.max(F.when(F.col("_is_last"), final)).alias("final"), F.collect_list(F.when(took_effect, deletion)).alias("removed"))
+        .select("cid", "final.*", "removed")
     )
 
 
@@ -124,26 +47,21 @@ def start_contact_upsert(
     op = F.lower(F.trim("op"))
     reason = F.when(F.col("cid").isNull(), F.lit("null_cid")).when(~op.isin(*VALID_OPS), F.lit("bad_op"))
     tagged = edits.withColumn("reason", reason)
-    start = contacts.select(
-        "cid",
-        F.lit(True).alias("_start_present"),
-        F.col("name").alias("_start_name"),
-        F.col("email").alias("_start_email"),
-        F.col("last_change").alias("_start_stamp"),
-    )
-    valid = (
-        tagged.filter(F.col("reason").isNull())
-        .select("edit_id", "cid", op.alias("op"), "name", "email", "changed_at")
-        .join(start, "cid", "left")
-        .withColumn("_start_present", F.coalesce("_start_present", F.lit(False)))
-    )
-    states = valid.groupBy("cid").applyInPandasWithState(
-        _contact_step, CONTACT_STATE_COLUMNS, EDIT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    edit = F.struct("edit_id", "op", "name", "email", "changed_at")
+    histories = tagged.filter(F.col("reason").isNull()).groupBy("cid").agg(F.collect_set(edit).alias("edits"))
+    sink = ChangelogSink(f"{state_folder}/contact_states")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Stored first, as the state must be updated once only and the replay reads the edits twice.
+        stored = batch.select("cid", F.inline("edits")).persist()
+        stored.count()
+        sink(contact_states(contacts, stored), batch_id)
+        stored.unpersist()
+
     trig = trigger or {"availableNow": True}
     writer = (
-        states.writeStream.outputMode("update")
-        .foreachBatch(ChangelogSink(f"{state_folder}/contact_states"))
+        histories.writeStream.outputMode("update")
+        .foreachBatch(publish)
         .option("checkpointLocation", f"{state_folder}/_checkpoints/contact_states")
         .trigger(**trig)
     )
