@@ -171,6 +171,23 @@ def test_all_edits_of_a_contact_give_its_state(spark):
     assert (states[3]["present"], states[3]["name"], states[3]["removed"]) == (True, "Cy", [])
 
 
+def test_late_edits_correct_and_withdraw_deletions(spark, scratch):
+    start = spark.createDataFrame([(1, "Ann", None, None), (2, "Bo", None, None)], "cid BIGINT, name STRING, email STRING, last_change TIMESTAMP")
+    os.makedirs(f"{scratch}/in")
+
+    def after(*rows):
+        _edits(spark, *rows).write.parquet(f"{scratch}/in/contact_edits-{len(os.listdir(f'{scratch}/in'))}.parquet")
+        for query in streaming.start_contact_upsert(spark, f"{scratch}/in", start, f"{scratch}/state"):
+            streaming.common.run_to_completion(query)
+        return sorted((r["cid"], r["name"]) for r in streaming.current_tombstones(spark, f"{scratch}/state").collect())
+
+    assert after((1, 1, "delete", None, 5), (2, 2, "delete", None, 5), (3, 3, "delete", None, 5)) == [(1, "Ann"), (2, "Bo")]
+    # An earlier update changes what was removed, and an earlier insert gives the third deletion something to remove.
+    assert after((4, 1, "update", "Anna", 4), (5, 3, "insert", "Cy", 4), (2, 2, "delete", None, 5)) == [(1, "Anna"), (2, "Bo"), (3, "Cy")]
+    # An earlier deletion takes the place of the later one.
+    assert after((6, 3, "delete", None, 4)) == [(1, "Anna"), (2, "Bo"), (3, "Cy")]
+
+
 class _FakeState:
     """Stands in for Spark's per-key state in a direct call of a state function."""
 
