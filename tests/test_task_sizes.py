@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.fpm import FPGrowth
+
 from tillwise.operators import grouping
-from tillwise.plans import customers, loyalty
+from tillwise.plans import customers, loyalty, visits
 from tillwise.sources import TABLE_SCHEMAS
 
 
@@ -31,3 +33,14 @@ def test_monthly_statements_are_dealt_by_size(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 40
     rows = {(r["customer_id"], r["month"].month): (r["items"], r["spend"], r["total_points"]) for r in found.collect()}
     assert rows["c1", 1] == (5, 25, 300) and rows["c2", 1] == (5, 25, 250) and len(rows) == 120
+
+
+def test_visits_for_meal_sets_are_dealt_by_size(spark, monkeypatch):
+    """Twelve made-up visits with the same three products each."""
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 2)
+    used = []
+    monkeypatch.setattr(visits, "FPGrowth", lambda **options: used.append(options) or FPGrowth(**options))
+    lines = [(v, p, None, p, "2024-01-01", "1") for v in range(12) for p in (1, 2, 3)]
+    raw = spark.createDataFrame(lines, TABLE_SCHEMAS["till_lines"])
+    assert [tuple(r) for r in visits.meal_sets(raw).collect()] == [([1, 2, 3], 12)]
+    assert used[0]["numPartitions"] == 18

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import parse_iso_date, parse_whole_number
+from tillwise.operators import tasks_for
 from tillwise.sources import Tables
 from tillwise.sources.tables import JobOutput, job_folder, work_root
 
@@ -134,13 +135,16 @@ def meal_sets(raw: DataFrame, min_visits: float | None = None) -> DataFrame:
     By default that is one in 5,000 visits, and 10 at least. Frequent sets are grown from shared beginnings
     (FP-growth), each task following its own products, so that rare combinations of large orders are never listed.
     """
-    visits = sold_lines(raw).groupBy("visit_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+    # Copies of a line and all lines of a visit are placed together once, for all steps below.
+    tasks = tasks_for(raw)
+    placed = raw.repartition(tasks, "visit_id")
+    visits = sold_lines(placed).groupBy("visit_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
     n = visits.count()
     least = math.ceil(max(MEAL_SET_VISITS, n / MEAL_SET_SHARE) if min_visits is None else min_visits)
     if n == 0 or least > n:
         return raw.sparkSession.createDataFrame([], "products ARRAY<BIGINT>, visits BIGINT")
     # Half a visit less, so that rounding cannot turn the share back into a larger number.
-    found = FPGrowth(minSupport=(least - 0.5) / n).fit(visits.select("items")).freqItemsets
+    found = FPGrowth(minSupport=(least - 0.5) / n, numPartitions=tasks).fit(visits.select("items")).freqItemsets
     return found.filter(F.size("items") >= 3).select(F.array_sort("items").alias("products"), F.col("freq").alias("visits"))
 
 
