@@ -146,6 +146,45 @@ def test_sessions_forget_what_follows_their_end(spark, scratch):
     assert step((3, "DONE"), (2, "tea")) == ([1, 2], [1, 2, 3])
 
 
+def test_sessions_are_decided_together_and_keep_nothing_past_their_end(spark, scratch):
+    """Requests are made up. There is no call or state store entry for each session; the snapshots are the state."""
+    stock = spark.createDataFrame([("Tea", 4, 9)], "item STRING, price BIGINT, stock BIGINT")
+    source, state = f"{scratch}/in", f"{scratch}/state"
+    os.makedirs(source)
+
+    def after(*seqs_and_texts):
+        rows = [(7, seq, text, "4", dt.datetime(2024, 5, 1)) for seq, text in seqs_and_texts]
+        batch = spark.createDataFrame(rows, "session_id BIGINT, seq BIGINT, item_text STRING, qty_text STRING, typed_at TIMESTAMP")
+        batch.write.parquet(f"{source}/cart_requests-{len(os.listdir(source))}.parquet")
+        streaming.common.run_to_completion(streaming.start_stock_allocation(spark, source, stock, state))
+        decided = streaming.current_stock_allocation(spark, state).orderBy("seq").collect()
+        kept = streaming.latest_rows(spark, f"{state}/decisions", ["session_id"], checkout_stream.DECISION_COLUMNS)
+        return [(r["seq"], r["stock_after"]) for r in decided], sorted(r["seq"] for r in kept.collect())
+
+    assert after((5, "tea"), (1, "tea"), (9, "tea")) == ([(1, 5), (5, 1), (9, 1)], [1, 5, 9])
+    assert after((6, "DONE")) == ([(1, 5), (5, 1)], [1, 5, 6])
+    written = spark.read.parquet(f"{state}/decisions").count()
+    assert after((8, "tea"), (9, "tea"), (5, "tea")) == ([(1, 5), (5, 1)], [1, 5, 6])
+    assert spark.read.parquet(f"{state}/decisions").count() == written
+    assert after((3, "DONE"), (2, "tea")) == ([(1, 5), (2, 1)], [1, 2, 3])
+    assert after((1, "tea"), (0, "done")) == ([], [0])
+    assert [folder for folder, _, _ in os.walk(state) if os.path.basename(folder) == "state" and folder != state] == []
+
+
+def test_a_batch_run_again_builds_on_earlier_ones_only(spark, scratch):
+    """Rows are made up. The second batch counts as half written, and a base may reach up to it."""
+    log, schema = f"{scratch}/log", "k BIGINT, v STRING"
+    for batch_id, value in enumerate(["first", "half written"]):
+        streaming.common.ChangelogSink(log)(spark.createDataFrame([(1, value)], schema), batch_id)
+
+    def seen(before):
+        return [r["v"] for r in streaming.latest_rows(spark, log, ["k"], schema, before=before).collect()]
+
+    assert (seen(0), seen(1), seen(2)) == ([], ["first"], ["half written"])
+    streaming.compact(spark, log, ["k"], schema)
+    assert (seen(0), seen(1), seen(2)) == ([], ["first"], ["half written"])
+
+
 def test_contact_upsert_stream_equals_batch(spark, scratch):
     start = read_table(spark, FOLDER, "contacts")
     state = _run_in_two_sessions(streaming.start_contact_upsert, "contact_edits", True, scratch, spark, start)

@@ -1,16 +1,14 @@
 """Streaming checkout: decide cart requests as they arrive and keep bills current.
 
-Arriving requests are joined with the catalog (a broadcast, stream-to-static join) and each session's
-distinct, matched requests so far live in Spark's state store (``applyInPandasWithState`` keyed by
-session). When new rows arrive for a session, its decisions are recomputed from all its rows in ``seq``
-order, so rows that arrive late, after rows with a higher ``seq``, or twice, end in exactly the batch
-result. Every update publishes the session's whole current snapshot to a change log; readers take the
-newest snapshot per session, and bills are worked out from these stored decisions. A session's state is
-bounded by what one shopper typed up to the first ``done``: an earlier one may still arrive, but no later
-row can count again.
-
-The per-session rules mirror the batch plan in ``tillwise.plans.checkout``: cut at the first ``done``
-(any case), match items ignoring case without trimming, read quantities as an optional sign and ASCII
+Every batch publishes the sessions it adds to, each as a whole snapshot, to a change log: its distinct requests so
+far, up to the first ``done``, with their decisions. These snapshots are also the state that later batches build on.
+All sessions of a batch are decided together, by the plan of the batch job (``tillwise.plans.checkout``), in ``seq``
+order, so rows that arrive late, after rows with a higher ``seq``, or twice, end in exactly the batch result. Readers
+take the newest snapshot per session, and bills are worked out from these decisions. Rows after the first ``done``
+are forgotten: an earlier one may still arrive, but no later row can count again.
+
+For streams that watch single sessions, this module also has the rules for one session at a time: cut at the first
+``done`` (any case), match items ignoring case without trimming, read quantities as an optional sign and ASCII
 digits after trimming spaces, and allocate per item with no partial fills.
 """
 
@@ -20,17 +18,18 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from tillwise.functions.numbers import within_bigint
 from tillwise.operators.allocation import decide_group
-from tillwise.plans.checkout import DONE_WORD, cart_lines, final_bill
+from tillwise.operators.grouping import tasks_for
+from tillwise.plans.checkout import DONE_WORD, cart_lines, decided_requests, final_bill
 from tillwise.sources import read_table
 from tillwise.sources.tables import new_run_folder
-from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion, start_stateful
+from tillwise.streaming.common import ChangelogSink, latest_rows, read_stream, run_to_completion
 
 _WHOLE = re.compile(r"[+-]?[0-9]+")
 
@@ -38,7 +37,10 @@ REQUEST_STATE = (
     "seqs ARRAY<BIGINT>, texts ARRAY<STRING>, qtys ARRAY<STRING>, "
     "items ARRAY<STRING>, prices ARRAY<BIGINT>, stocks ARRAY<BIGINT>"
 )
-DECISION_COLUMNS = "session_id BIGINT, seq BIGINT, item STRING, quantity BIGINT, status STRING, stock_after BIGINT"
+DECISION_COLUMNS = (
+    "session_id BIGINT, seq BIGINT, item STRING, quantity BIGINT, status STRING, stock_after BIGINT, "
+    "item_text STRING, qty_text STRING"
+)
 
 
 def _whole_number(text) -> int | None:
@@ -129,6 +131,7 @@ def _merge_state(batches: Iterator[pd.DataFrame], state: GroupState) -> tuple[li
 
 
 def _decision_step(key, batches, state: GroupState) -> Iterator[pd.DataFrame]:
+    """One session's new snapshot, ended by an empty row, for use with ``applyInPandasWithState``."""
     rows, changed = _merge_state(batches, state)
     if not changed:
         return
@@ -161,27 +164,56 @@ def matched_requests(
     )
 
 
+def session_requests(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All distinct requests, up to and with the first ``done``, of the sessions to which ``arrived`` adds any.
+
+    ``earlier`` holds what was kept of the sessions before. Sessions that only got copies, or rows after their end,
+    are left out.
+    """
+    columns = ("session_id", "seq", "item_text", "qty_text")
+    known = earlier.join(arrived.select("session_id"), "session_id", "left_semi").select(*columns, F.lit(False).alias("_new"))
+    session = Window.partitionBy("session_id")
+    done = F.when(F.lower("item_text") == DONE_WORD, F.col("seq"))
+    return (
+        known.unionByName(arrived.select(*columns, F.lit(True).alias("_new")))
+        .repartition(tasks_for(arrived), "session_id")
+        .groupBy("session_id", "seq")
+        .agg(F.min(F.struct("_new", "item_text", "qty_text")).alias("_request"))
+        .select("session_id", "seq", "_request.*")
+        .withColumn("_end", F.min(done).over(session))
+        .filter("_end IS NULL OR seq <= _end")
+        .withColumn("_changed", F.max("_new").over(session))
+        .filter("_changed")
+        .select(*columns)
+    )
+
+
 def start_stock_allocation(
     spark: SparkSession, source_folder: str, store_stock: DataFrame, state_folder: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start deciding requests as they arrive; snapshots go to ``<state>/decisions``."""
-    decided = matched_requests(spark, source_folder, store_stock, max_files_per_trigger).groupBy(
-        "session_id"
-    ).applyInPandasWithState(_decision_step, DECISION_COLUMNS, REQUEST_STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = (
-        decided.writeStream.outputMode("update")
-        .foreachBatch(ChangelogSink(f"{state_folder}/decisions"))
+    log = f"{state_folder}/decisions"
+    sink = ChangelogSink(log)
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is run again after a failure must not build on what it wrote itself.
+        earlier = latest_rows(batch.sparkSession, log, ["session_id"], DECISION_COLUMNS, before=batch_id)
+        sink(decided_requests(session_requests(earlier, batch), store_stock, "item_text", "qty_text"), batch_id)
+
+    return (
+        read_stream(spark, source_folder, "cart_requests", max_files_per_trigger)
+        .writeStream.foreachBatch(decide)
         .option("checkpointLocation", f"{state_folder}/_checkpoints/decisions")
         .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    return start_stateful(spark, writer.start, state_partitions)
 
 
 def current_stock_allocation(spark: SparkSession, state_folder: str) -> DataFrame:
-    """Current decisions: the newest snapshot of every session, without its marker row."""
+    """Current decisions: the newest snapshot of every session, without the ``done`` that ends it."""
     snapshots = latest_rows(spark, f"{state_folder}/decisions", ["session_id"], DECISION_COLUMNS)
-    return snapshots.filter(F.col("seq").isNotNull())
+    return snapshots.filter(F.lower("item_text") != DONE_WORD).drop("item_text", "qty_text")
 
 
 def current_final_bill(spark: SparkSession, state_folder: str, shoppers: DataFrame, store_stock: DataFrame) -> DataFrame:

@@ -58,13 +58,15 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], with_batch)
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+def latest_rows(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, before: int | None = None
+) -> DataFrame:
     """Current view of a change log: per key, the rows written by the newest batch, each once.
 
     When the log has been compacted, the newest base snapshot stands in for every batch up to its own,
     and only later batches are read; the batch id of each log file is constant, so Parquet statistics
     skip the older files. A log that no batch has written to yet reads as empty (``schema`` gives its
-    columns).
+    columns). With ``before``, the view as it was before that batch, for batches that build on earlier ones.
     """
     reader = spark.read
     if schema is not None:
@@ -75,8 +77,10 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
+    if before is not None:
+        log = log.filter(F.col(BATCH_COLUMN) < F.lit(before))
     base = _latest_base(spark, path)
-    if base is not None:
+    if base is not None and (before is None or base[1] < before):
         base_rows, base_batch = base
         log = base_rows.unionByName(log.filter(F.col(BATCH_COLUMN) > F.lit(base_batch)))
     newest = Window.partitionBy(*keys)
