@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from tillwise.operators import near_texts
+from tillwise.operators import near_pairs, near_texts, similar
 from tillwise.operators.similar import LONG_TEXT
 from tillwise.plans import contacts
 from tillwise.sources import TABLE_SCHEMAS
@@ -45,6 +45,26 @@ def test_near_texts_equal_comparing_all(spark, distance):
     assert set(found) == want and len(found) == len(want)
 
 
+@pytest.mark.parametrize("distance", [0, 2])
+def test_near_pairs_equal_comparing_all(spark, distance):
+    names = made_up_names()
+    want = {(a, b, edits(a, b)) for a in names for b in names if a < b and edits(a, b) <= distance}
+    texts = spark.createDataFrame([(t,) for t in [*names, *names[:9], None]], "text string")
+    found = list(map(tuple, near_pairs(texts, distance).collect()))
+    assert set(found) == want and len(found) == len(want)
+
+
+def test_keys_of_contact_names_are_made_once_and_dealt_by_size(spark, monkeypatch):
+    texts = spark.createDataFrame([("abcd",), ("a",), ("",)], "text string")
+    monkeypatch.setattr(similar, "KEYS_PER_TASK", 0.5)
+    # 1 + 4 + 6 ways to leave out up to two of four letters, 1 + 1 for one letter, and 1 for none.
+    assert similar._tasks_for_keys(texts, 2) == 28
+    people = spark.createDataFrame([(1, "Anna", None, dt.datetime(2024, 1, 1))], TABLE_SCHEMAS["contacts"])
+    plan = contacts.contact_duplicates(people)._jdf.queryExecution().optimizedPlan().toString()
+    # The step that leaves out a second letter.
+    assert plan.count("explode(sequence(start") == 1
+
+
 def test_contact_duplicates(spark):
     when = dt.datetime(2024, 1, 1)
     people = [(i * 37 % 1009, name, None, when) for i, name in enumerate(made_up_names()[::3])]

@@ -20,7 +20,7 @@ from tillwise.operators.changes import (
 )
 from tillwise.operators.edits import apply_edits, replay_edits
 from tillwise.operators.allocation import allocate_in_order
-from tillwise.operators.similar import near_texts
+from tillwise.operators.similar import near_pairs, near_texts
 
 __all__ = [
     "allocate_in_order",
@@ -31,6 +31,7 @@ __all__ = [
     "insert_with_defaults",
     "latest_up_to",
     "merge_by_key",
+    "near_pairs",
     "near_texts",
     "nearest_event",
     "ranks_by_value",

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Texts longer than this are looked up by their parts, as the ways to leave out letters grow with a power of the length.
 LONG_TEXT = 40
+#: Keys that a task sorts at once, few enough to stay in memory.
+KEYS_PER_TASK = 4_000_000
 
 
 def _shortened(texts: DataFrame, distance: int) -> DataFrame:
@@ -64,3 +67,37 @@ def near_texts(texts: DataFrame, others: DataFrame, distance: int) -> DataFrame:
     met = keyed.join(index.withColumnRenamed("text", "other"), "key").filter("text <> other").withColumn("distance", edits)
     near = met.filter("distance >= 0").select("text", "other", "distance").distinct()
     return texts.join(others, "text").select("text", F.col("text").alias("other"), F.lit(0).alias("distance")).unionByName(near)
+
+
+def near_pairs(texts: DataFrame, distance: int) -> DataFrame:
+    """(text, other, distance) for every two different texts of ``texts`` (text) that are at most ``distance`` edits apart,
+    with the smaller one as ``text``.
+
+    Finds what :func:`near_texts` finds for a table and itself, but every key is shuffled and sorted once instead of
+    once for each side, in as many tasks as keep the sort in memory. Most keys belong to one text only and end there.
+    """
+    texts = texts.select("text").filter("text IS NOT NULL").distinct()
+    short, long = texts.filter(F.length("text") <= LONG_TEXT), texts.filter(F.length("text") > LONG_TEXT - distance)
+    key = Window.partitionBy("key")
+    shared = (
+        _shortened(short, distance)
+        .repartition(_tasks_for_keys(short, distance), "key")
+        .withColumns({"least": F.min("text").over(key), "greatest": F.max("text").over(key)})
+        .filter("least < greatest")
+        .groupBy("key")
+        .agg(F.collect_set("text").alias("texts"))
+    )
+    met = shared.select("texts", F.explode("texts").alias("text")).select("text", F.explode(F.expr("filter(texts, t -> t > text)")).alias("other"))
+    index = _parts(long, distance, probe=False).withColumnRenamed("text", "other")
+    met_in_parts = _parts(long, distance, probe=True).join(index, "key").filter("text < other").select("text", "other")
+    edits = F.levenshtein("text", "other", distance)
+    return met.unionByName(met_in_parts).withColumn("distance", edits).filter("distance >= 0").distinct()
+
+
+def _tasks_for_keys(texts: DataFrame, distance: int) -> int:
+    """The number of tasks for the keys of :func:`_shortened`, from the ways to leave out letters of each text."""
+    ways = [F.lit(1.0)]
+    for left_out in range(distance):
+        ways.append(ways[-1] * F.greatest(F.length("text") - left_out, F.lit(0)) / (left_out + 1))
+    keys = texts.agg(F.sum(reduce(lambda a, b: a + b, ways))).first()[0] or 0
+    return max(texts.sparkSession.sparkContext.defaultParallelism, ceil(keys / KEYS_PER_TASK))

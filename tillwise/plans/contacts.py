@@ -19,7 +19,7 @@ from tillwise.operators import (
     apply_edits,
     constraint_violations,
     merge_by_key,
-    near_texts,
+    near_pairs,
     replay_edits,
     require_unique_keys,
 )
@@ -152,8 +152,9 @@ def contact_duplicates(contacts: DataFrame, max_distance: int = 2) -> DataFrame:
     its row.
     """
     named = contacts.select("cid", "name", folded("email").alias("email"), folded("name").alias("text"))
-    names = named.select("text")
-    near = near_texts(names, names, max_distance).filter("text <= other")
+    shared = named.groupBy("text").count().filter("count > 1 AND text IS NOT NULL")
+    equal = shared.select("text", F.col("text").alias("other"), F.lit(0).alias("distance"))
+    near = near_pairs(named, max_distance).unionByName(equal)
     a = named.select("text", F.struct("cid", "name", "email").alias("a"))
     b = named.select(F.col("text").alias("other"), F.struct("cid", "name", "email").alias("b"))
     pairs = near.join(a, "text").join(b, "other").filter("text < other OR a.cid < b.cid")
