@@ -37,6 +37,7 @@ REQUEST_STATE = (
     "seqs ARRAY<BIGINT>, texts ARRAY<STRING>, qtys ARRAY<STRING>, "
     "items ARRAY<STRING>, prices ARRAY<BIGINT>, stocks ARRAY<BIGINT>"
 )
+#: Columns of the snapshots. Compacting them needs all: the texts are what later batches build on.
 DECISION_COLUMNS = (
     "session_id BIGINT, seq BIGINT, item STRING, quantity BIGINT, status STRING, stock_after BIGINT, "
     "item_text STRING, qty_text STRING"
